@@ -55,3 +55,9 @@ def has_valid_distance() -> Column:
 def is_on_step(distance: str = DISTANCE) -> Column:
     """True if the distance shows a foot on the step."""
     return F.col(distance) < ON_STEP_BELOW_MM
+
+
+def is_usable_example() -> Column:
+    """True for a training row with a valid distance and finite acceleration on every axis."""
+    x, y, z = map(is_finite, AXES)
+    return has_valid_distance() & x & y & z

@@ -114,7 +114,7 @@ def trusted_json_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def ml_partitioned_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training table by day, then rebuild its latest day."""
     export, lake = Export(spark, data_dir), Lake.scratch(spark)
-    landing = export.device_readings, export.phone_readings, export.customers
+    landing = export.readings_and_customers()
     layout.publish_by_day(lake, zones.training_rows(*landing))
     if date := layout.latest_day(lake):
         layout.rebuild_day(lake, date, *landing)

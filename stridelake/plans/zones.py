@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.consent import has_consent
+from stridelake.functions.consent import RESEARCH_CONSENT, has_consent
 from stridelake.operators.alignment import align_readings
-from stridelake.operators.matching import keep_matching
+from stridelake.operators.matching import distinct_keys, keep_matching
 from stridelake.sources.lake import Lake, Table
 
 CUSTOMER_TRUSTED = Table("customer_trusted", "customer/trusted", "json")
@@ -23,6 +23,11 @@ def trusted_customers(customers: DataFrame) -> DataFrame:
     return customers.where(has_consent())
 
 
+def consenting_people(customers: DataFrame) -> DataFrame:
+    """The folded ``user_email`` of everyone with a consenting record, once each."""
+    return distinct_keys(trusted_customers(customers), "email", "user_email")
+
+
 def trusted_phone_readings(phone_readings: DataFrame, customers: DataFrame) -> DataFrame:
     """The phone readings with a time whose user consents to research, whenever they consented."""
     timed = phone_readings.where(F.col("timestamp_ms").isNotNull())
@@ -35,6 +40,12 @@ def curated_customers(customers: DataFrame, phone_readings: DataFrame) -> DataFr
     return keep_matching(trusted_customers(customers), "email", timed, "user_email").distinct()
 
 
+def curated_devices(customers: DataFrame, phone_readings: DataFrame) -> DataFrame:
+    """The folded ``serialnumber`` of every curated customer, once each."""
+    owners = customers.select("email", "serialnumber", RESEARCH_CONSENT)
+    return distinct_keys(curated_customers(owners, phone_readings), "serialnumber")
+
+
 def trusted_device_readings(device_readings: DataFrame, curated: DataFrame) -> DataFrame:
     """The readings of devices that belong to at least one curated customer."""
     return keep_matching(device_readings, "serialnumber", curated, "serialnumber")

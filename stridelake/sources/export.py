@@ -44,6 +44,10 @@ class Export:
     def device_readings(self) -> DataFrame:
         return self.landing(STEP_TRAINER)
 
+    def readings_and_customers(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Device readings, phone readings and customers, in the order that functions take them."""
+        return self.device_readings, self.phone_readings, self.customers
+
     def lines(self, source: Source) -> DataFrame:
         return self.spark.read.schema(LINES_SCHEMA).parquet(self.path(source.lines_table))
 
