@@ -9,8 +9,8 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MINUTE_MS = 60_000
-HOUR_MS = 60 * MINUTE_MS
+SECOND_MS = 1_000
+HOUR_MS = 3_600 * SECOND_MS
 DAY_MS = 24 * HOUR_MS
 
 # The last millisecond of the year 9999.

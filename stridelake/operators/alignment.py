@@ -18,6 +18,10 @@ from stridelake.sources.scratch import materialize
 PHONE_INSTANT = ["user_email", "timestamp_ms"]
 DEVICE_INSTANT = ["serialnumber", "sensorreadingtime"]
 ALIGNED_COLUMNS = [*PHONE_INSTANT, *AXES, *DEVICE_INSTANT, DISTANCE]
+ALIGNED_SCHEMA = (
+    "user_email string, timestamp_ms bigint, x double, y double, z double,"
+    " serialnumber string, sensorreadingtime bigint, distancefromobject int"
+)
 
 # Up to this many devices, a person's phone readings are simply copied once per device.
 FEW_DEVICES = 8

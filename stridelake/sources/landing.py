@@ -10,6 +10,11 @@ from stridelake.sources.records import read_records, records_query
 from stridelake.sources.schemas import SOURCES, Source
 
 
+def typed_table(source: Source) -> Table:
+    """Where landing records go that arrive as a stream of lines and not as files."""
+    return Table(f"{source.name}_landing_typed", f"{source.name}/landing_typed")
+
+
 def _files_table(source: Source) -> Table:
     return Table(f"{source.name}_landing_files", f"{source.name}/landing", "text")
 
@@ -28,15 +33,16 @@ def register_landing(lake: Lake, source: Source, loaded: Export | None = None) -
 
     The name is a view with the fixed schema over the files' lines, so nothing is moved or copied
     and files that land later show up by themselves. The records of a ``loaded`` export count as
-    landing data too, from then on. Registering again changes nothing.
+    landing data too, from then on, and so do those in the source's ``typed_table``. Registering
+    again changes nothing.
     """
     files, history = _files_table(source), f"{source.name}_landing_history"
     lake.ensure(files, "raw_line string")
     if loaded:
         lake.register(_export_table(history, loaded, source), source.schema)
     query = records_query(lake.qualified(files.name), source)
-    if lake.has(history):
-        query += f" UNION ALL SELECT * FROM {lake.qualified(history)}"
+    for typed in filter(lake.has, (history, typed_table(source).name)):
+        query += f" UNION ALL SELECT * FROM {lake.qualified(typed)}"
     lake.spark.sql(f"CREATE OR REPLACE VIEW {lake.qualified(source.landing_table)} AS {query}")
 
 
