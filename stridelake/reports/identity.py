@@ -7,7 +7,7 @@ from stridelake.functions.consent import has_consent
 from stridelake.functions.keys import fold
 from stridelake.operators.alignment import device_links, timed_device_readings, timed_phone_readings
 from stridelake.operators.components import connected_components
-from stridelake.operators.matching import drop_matching
+from stridelake.operators.matching import drop_matching, join_by_key
 from stridelake.operators.named_sql import sql_over
 from stridelake.operators.overlaps import count_overlaps
 from stridelake.operators.skew import lookup_join
