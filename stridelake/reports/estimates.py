@@ -93,24 +93,22 @@ def heavy_keys(readings: Mapping[Source, DataFrame], min_share: float = 0.001) -
     # The sketch's error is below 3.5 times the number of rows divided by its size.
     size = math.ceil(14 / min_share)
     listed = math.ceil(2 / min_share)
-
-    def heavy(source: Source) -> DataFrame:
-        return (
-            readings[source]
-            .where(F.col(source.key).isNotNull())
-            .select(fold(source.key, "key"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
-            .groupBy("group")
-            .agg(
-                F.expr(f"approx_top_k_accumulate(key, {size})").alias("sketch"),
-                F.count("*").alias("total"),
-            )
-            .agg(
-                F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"),
-                F.sum("total").alias("total"),
-            )
-            .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")), "total")
-            .where(F.col("count") >= 0.75 * min_share * F.col("total"))
-            .toDF("sensor_key", "readings", "total_readings")
+    keys = {source.name: rows.select(fold(source.key, "key")) for source, rows in readings.items()}
+    return (
+        stack("source", keys)
+        .where(F.col("key").isNotNull())
+        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("source", "group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(key, {size})").alias("sketch"),
+            F.count("*").alias("total"),
         )
-
-    return stack("source", {source.name: heavy(source) for source in readings})
+        .groupBy("source")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"),
+            F.sum("total").alias("total"),
+        )
+        .select("source", F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")), "total")
+        .where(F.col("count") >= 0.75 * min_share * F.col("total"))
+        .toDF("source", "sensor_key", "readings", "total_readings")
+    )
