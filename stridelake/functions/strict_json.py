@@ -16,71 +16,55 @@ _STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 
 _OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'error')"
+    " 'columnNameOfCorruptRecord', '_error')"
 )
 
 
-def _one_object(line: str, object_type: str) -> str:
-    """A generator of one value per line: its object, or null unless it is exactly one object.
+def parse_fields(line: str, keys: Sequence[str]) -> str:
+    """A generator of one struct per line, with the text of each key's value.
 
-    The line is parsed as the middle item of an array, between two seals that carry its hash. Text
-    before or after the object then breaks the array or moves a seal. Being a generator, the
-    expression is evaluated once however many filters and columns use its result.
+    Strings are unescaped, other values keep their JSON text, and keys match in exact spelling.
+    The struct means something only where ``is_object`` holds.
     """
-    digest = f"cast(xxhash64({line}) AS string)"
-    envelope = (
-        f"""concat('{{"items":[{{"_seal":"', {digest}, '"}},', {line},"""
-        f""" ',{{"_seal":"', {digest}, '"}}]}}')"""
-    )
-    parsed = f"from_json({envelope}, 'items array<{object_type}>, error string', {_OPTIONS})"
-    sealed = (
-        "parsed.error IS NULL AND size(parsed.items) = 3"
-        " AND get(parsed.items, 0)._seal = get(parsed.items, 2)._seal"
-        f" AND get(parsed.items, 2)._seal = {digest}"
-    )
-    content = f"CASE WHEN {sealed} THEN get(parsed.items, 1) END"
-    return f"explode(transform(array({parsed}), parsed -> {content}))"
+    return _parse(line, line, ", ".join(f"`{key}` string" for key in keys))
 
 
-def object_fields(line: str, keys: Sequence[str]) -> str:
-    """A generator of a struct with the text of each key's value; null if the line is no object.
+def parse_entries(line: str) -> str:
+    """Like ``parse_fields``, but with all top-level keys in one map ``entries``.
 
-    Strings are unescaped, other values keep their JSON text, and keys match in exact spelling.
+    Every string, keys included, gets an ``s`` in front, so that "1" and 1 can be told apart.
     """
-    fields = ", ".join(f"`{key}`: string" for key in (*keys, "_seal"))
-    return _one_object(line, f"struct<{fields}>")
+    marked = f"""regexp_replace({line}, r'{_STRING}', '"s$1')"""
+    return _parse(line, f"""concat('{{"entries":', {marked}, '}}')""", "entries map<string, string>")
+
+
+def is_object(parsed: str) -> str:
+    """Whether the line behind a parsed struct is exactly one strict JSON object."""
+    return f"({parsed} IS NOT NULL AND {parsed}._error IS NULL)"
 
 
 def typed_value(text: str, sql_type: str) -> str:
     """A field's text as ``sql_type``; null unless it is a JSON number of that type and range."""
     if sql_type == "string":
         return text
-    pattern = _NUMBER if sql_type == "double" else _INTEGER
-    value = f"""try_cast(replace({text}, '"') AS {sql_type})"""
-    return rf"CASE WHEN {text} RLIKE r'\A(?:{pattern})\z' THEN {value} END"
-
-
-def mark_strings(line: str) -> str:
-    """The line with an ``s`` at the start of every string, so that "1" and 1 parse differently."""
-    return f"""regexp_replace({line}, r'{_STRING}', '"s$1')"""
-
-
-def marked_object(marked_line: str) -> str:
-    """A generator of a map of all top-level keys of a line that went through ``mark_strings``."""
-    return _one_object(marked_line, "map<string, string>")
-
-
-def key_types(marked_map: str) -> str:
-    """A generator of one ``json_key`` and ``json_type`` per distinct key of a ``marked_object``."""
-    json_type = f"""
-        CASE coalesce(left({marked_map}[key], 1), 'n')
-            WHEN 's' THEN 'string'
-            WHEN 'n' THEN 'null'
-            WHEN 't' THEN 'boolean'
-            WHEN 'f' THEN 'boolean'
-            WHEN '[' THEN 'array'
-            WHEN '{{' THEN 'object'
-            ELSE 'number'
-        END"""
-    entry = f"struct(substring(key, 2) AS json_key, {json_type} AS json_type)"
-    return f"inline(transform(array_distinct(map_keys({marked_map})), key -> {entry}))"
+    pattern, digits = (_NUMBER, f"replace({text}, '\"')") if sql_type == "double" else (_INTEGER, text)
+    return rf"CASE WHEN {text} RLIKE r'\A(?:{pattern})\z' THEN try_cast({digits} AS {sql_type}) END"
+
+
+def _parse(line: str, document: str, schema: str) -> str:
+    """Being a generator, this is evaluated once however many filters and columns use it."""
+    checked = f"CASE WHEN {_nothing_follows(line)} THEN {document} END"
+    return f"explode(array(from_json({checked}, '{schema}, _error string', {_OPTIONS})))"
+
+
+def _nothing_follows(line: str) -> str:
+    """Whether the line ends with its first JSON value, given that it starts with one.
+
+    That is plain for nearly all lines: their only closing brace is their last character. Any
+    other line is put into an array before its own hash, which must then be the second item.
+    """
+    digest = f"cast(xxhash64({line}) AS string)"
+    return (
+        f"(startswith({line}, '{{') AND substring_index({line}, '}}', 1) || '}}' = {line})"
+        f" OR get_json_object(concat('[', {line}, ',', {digest}, ']'), '$[1]') = {digest}"
+    )

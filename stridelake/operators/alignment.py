@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.keys import fold
 from stridelake.functions.measures import AXES, DISTANCE
-from stridelake.functions.times import slot, slots_in_reach
+from stridelake.functions.times import MINUTE_MS, slot, slots_in_reach
 from stridelake.operators.skew import lookup_join
 from stridelake.sources.scratch import materialize
 
@@ -56,25 +56,21 @@ def tag_with_devices(
 ) -> DataFrame:
     """Phone rows joined to their person's links, at least wherever the device has a time nearby.
 
-    A showroom account may own more devices than any of them has owners. Its readings are not
-    copied to all of them: each device first tells when it was in use, and takes only those.
+    If some account, such as a showroom's, owns many devices, its readings must not be copied to
+    them all. Links then count only in the minutes in which both their ends were in use.
     """
-    devices = links.groupBy("user_email").agg(F.count("*").alias("_devices"))
-    fleets = devices.where(F.col("_devices") > FEW_DEVICES)
-    if fleets.isEmpty():
+    if links.groupBy("user_email").count().where(F.col("count") > FEW_DEVICES).isEmpty():
         return lookup_join(phone, links, "user_email")
 
-    owners = links.groupBy("serialnumber").agg(F.count("*").alias("_owners"))
-    counted = lookup_join(lookup_join(links, fleets, "user_email", "left"), owners, "serialnumber")
-    ask_device = F.coalesce(F.col("_devices") > F.col("_owners"), F.lit(False))
-    routed = materialize(counted.select(*links.columns, ask_device.alias("_ask_device")))
-    direct = routed.where(~F.col("_ask_device")).drop("_ask_device")
-    asking = routed.where(F.col("_ask_device")).drop("_ask_device")
-
-    in_use = _in_cells_near(device, "sensorreadingtime", tolerance_ms)
-    wanted = lookup_join(in_use.select("serialnumber", "_cell"), asking, "serialnumber").distinct()
-    asked = _in_cell(phone, "timestamp_ms", tolerance_ms).join(wanted, ["user_email", "_cell"])
-    return lookup_join(phone, direct, "user_email").unionByName(asked.drop("_cell"))
+    width_ms = max(MINUTE_MS, tolerance_ms)
+    phone = phone.withColumn("_minute", slot("timestamp_ms", width_ms))
+    nearby = slots_in_reach("sensorreadingtime", width_ms, tolerance_ms, tolerance_ms)
+    in_use = _links_in_use(
+        phone.select("user_email", "_minute").distinct(),
+        device.select("serialnumber", F.explode(nearby).alias("_minute")).distinct(),
+        links,
+    )
+    return phone.join(in_use, ["user_email", "_minute"]).drop("_minute")
 
 
 def join_on_time(tagged_phone: DataFrame, device: DataFrame, tolerance_ms: int = 0) -> DataFrame:
@@ -147,6 +143,27 @@ def align_nearest(
     return chosen.select(*ALIGNED_COLUMNS, "lag_ms")
 
 
+def _links_in_use(
+    phone_minutes: DataFrame, device_minutes: DataFrame, links: DataFrame
+) -> DataFrame:
+    """Each link with every ``_minute`` that its person and its device have in common.
+
+    A link is expanded by the minutes of whichever end has fewer links, and then checked against
+    the other. So no minute is copied more often than the square root of the number of links.
+    """
+    counted = links = materialize(links)
+    for end, degree in (("user_email", "_devices"), ("serialnumber", "_owners")):
+        counted = lookup_join(counted, links.groupBy(end).agg(F.count("*").alias(degree)), end)
+    counted, from_phone = materialize(counted), F.col("_devices") <= F.col("_owners")
+    by_phone = counted.where(from_phone).join(phone_minutes, "user_email")
+    by_device = counted.where(~from_phone).join(device_minutes, "serialnumber")
+    return (
+        by_phone.join(device_minutes, ["serialnumber", "_minute"], "semi")
+        .unionByName(by_device.join(phone_minutes, ["user_email", "_minute"], "semi"))
+        .drop("_devices", "_owners")
+    )
+
+
 def _pair(phone: DataFrame, device: DataFrame, links: DataFrame, tolerance_ms: int = 0) -> DataFrame:
     return join_on_time(tag_with_devices(phone, device, links, tolerance_ms), device, tolerance_ms)
 

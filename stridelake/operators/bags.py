@@ -16,12 +16,6 @@ def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Count several tables in one query."""
-    counts = {name: rows.groupBy().count() for name, rows in tables.items()}
-    return dict(stack("name", counts).collect())
-
-
 def absent_from(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows, unchanged, that equal no stored row in ``columns``. Null equals null."""
     equal = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in columns]

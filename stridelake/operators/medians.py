@@ -4,23 +4,21 @@ Spark's ``median`` holds a whole group in the memory of one task. That suits ord
 ones get their median from a few distributed histogram passes instead.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.operators.bags import union_all
 from stridelake.operators.skew import lookup_join
 from stridelake.sources.scratch import materialize
 
-MAX_ROWS_IN_MEMORY = 100_000
-HISTOGRAM_BINS = 32_768
-
 
 def with_median_and_spread(
-    rows: DataFrame, key: str, value: str, max_rows_in_memory: int = MAX_ROWS_IN_MEMORY
+    rows: DataFrame, key: str, value: str, max_rows_in_memory: int = 100_000
 ) -> DataFrame:
     """Add the key's exact ``median`` and ``spread``, the median absolute difference from it.
 
-    Keys must not be null, and values and their differences must be finite.
+    Keys must not be null, and values and their differences must be finite. No task holds more
+    than about ``max_rows_in_memory`` rows or bins of one key.
     """
     deviation = F.abs(F.col(value) - F.col("median"))
 
@@ -29,59 +27,56 @@ def with_median_and_spread(
         centred = small.withColumn("median", F.median(value).over(group))
         return centred.withColumn("spread", F.median(deviation).over(group))
 
-    large_keys = _extents(rows, key, value).where(F.col("size") > max_rows_in_memory)
-    large_keys = materialize(large_keys)
+    extents = rows.groupBy(key).agg(
+        F.count("*").alias("size"), F.min(value).alias("least"), F.max(value).alias("greatest")
+    )
+    large_keys = materialize(extents.where(F.col("size") > max_rows_in_memory))
     if large_keys.isEmpty():
         return in_memory(rows)
 
     large = materialize(lookup_join(rows, large_keys, key, "semi"))
-    medians = _narrow_down(large, key, value, large_keys)
-    centred = lookup_join(large, medians, key)
-    deviations = centred.select(key, deviation.alias(value))
-    widest = large_keys.withColumns({"low": F.lit(0.0), "high": F.col("high") - F.col("low")})
-    spreads = _narrow_down(deviations, key, value, widest).withColumnRenamed("median", "spread")
+    bounds = large_keys.withColumns({"low": F.col("least"), "high": F.col("greatest")})
+    medians = _search(large, key, F.col(value), bounds, "median", max_rows_in_memory)
+    bounds = medians.withColumns({"low": F.lit(0.0), "high": F.col("greatest") - F.col("least")})
+    both = _search(large, key, deviation, bounds, "spread", max_rows_in_memory)
     small = in_memory(lookup_join(rows, large_keys, key, "anti"))
-    return small.unionByName(lookup_join(centred, spreads, key))
+    return small.unionByName(lookup_join(large, both.select(key, "median", "spread"), key))
 
 
-def _extents(rows: DataFrame, key: str, value: str) -> DataFrame:
-    return rows.groupBy(key).agg(
-        F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high")
-    )
-
-
-def _narrow_down(rows: DataFrame, key: str, value: str, extents: DataFrame) -> DataFrame:
-    """Each key's ``median``, given its ``size`` and bounds ``low`` and ``high`` on its values.
+def _search(
+    rows: DataFrame, key: str, value: Column, bounds: DataFrame, name: str, bins: int
+) -> DataFrame:
+    """Turn each key's ``size`` and bounds ``low`` and ``high`` into the median of ``value``.
 
-    A pass counts the values between the bounds in equal bins and keeps the bins that hold the two
-    middle ranks. The search ends when these are two bins, or one that holds a single value.
+    A pass counts the values between the bounds in equal bins, or one by one once they are few,
+    and keeps the bins that hold the two middle ranks. The search ends when these are two bins, or
+    one that holds a single value.
     """
-    in_order = Window.partitionBy(key).orderBy("bin")
-    up_to_bin = F.col("below") + F.sum("count").over(in_order)
-    holds_middle = (2 * F.col("below") <= F.col("size")) & (
-        2 * (F.col("below") + F.col("count")) >= F.col("size")
-    )
+    carried = bounds.drop("low", "high").columns
+    below, inside, size = F.col("below"), F.col("inside"), F.col("size")
+    in_bin = F.when(inside <= bins, value).otherwise(F.width_bucket(value, "low", "high", bins))
+    before_bin = F.sum(inside).over(Window.partitionBy(key).orderBy("bin")) - inside
     settled = (F.count("*") == 2) | (F.min("low") == F.max("high"))
 
     found = []
-    searching = extents.withColumn("below", F.lit(0))
-    while not searching.isEmpty():
+    searching = bounds.withColumns({"below": F.lit(0), "inside": size})
+    while not found or not searching.isEmpty():
         narrowed = materialize(
-            lookup_join(rows.select(key, value), searching, key)
-            .where(F.col(value).between(F.col("low"), F.col("high")))
-            .withColumn("bin", F.width_bucket(value, "low", "high", HISTOGRAM_BINS))
-            .groupBy(key, "size", "below", "bin")
-            .agg(F.count("*").alias("count"), F.min(value).alias("low"), F.max(value).alias("high"))
-            .withColumn("below", up_to_bin - F.col("count"))
-            .where(holds_middle)
-            .groupBy(key, "size")
+            lookup_join(rows, searching, key)
+            .where(value.between(F.col("low"), F.col("high")))
+            .groupBy(*carried, "below", in_bin.alias("bin"))
+            .agg(F.count("*").alias("inside"), F.min(value).alias("low"), F.max(value).alias("high"))
+            .withColumn("below", below + before_bin)
+            .where((2 * below <= size) & (2 * (below + inside) >= size))
+            .groupBy(*carried)
             .agg(
-                F.when(settled, (F.min("high") + F.max("low")) / 2).alias("median"),
-                F.min("below").alias("below"),
+                F.when(settled, (F.min("high") + F.max("low")) / 2).alias(name),
+                F.min(below).alias("below"),
+                F.sum(inside).alias("inside"),
                 F.min("low").alias("low"),
                 F.max("high").alias("high"),
             )
         )
-        found.append(narrowed.where(F.col("median").isNotNull()).select(key, "median"))
-        searching = narrowed.where(F.col("median").isNull()).drop("median")
+        found.append(narrowed.where(F.col(name).isNotNull()).select(*carried, name))
+        searching = narrowed.where(F.col(name).isNull()).drop(name)
     return union_all(found)

@@ -18,6 +18,7 @@ def count_overlaps(left: DataFrame, right: DataFrame, element: str, at_least: in
     (left_name,) = left.drop(element).columns
     (right_name,) = right.drop(element).columns
     pair = [left_name, right_name]
+    right = right.where(F.col(right_name).isNotNull())
 
     crowds = right.groupBy(element).agg(F.count("*").alias("_crowd"))
     place = F.row_number().over(Window.partitionBy(left_name).orderBy(F.desc("_crowd"), element))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # A key is hot if it fills more than one such part of an average shuffle partition.
 PARTS_PER_PARTITION = 4
 
+# Pieces land in partitions at random, so it takes many small ones to fill the partitions evenly.
+PIECES_PER_PART = 16
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """``rows.join(lookup, key, how)`` for inner, left, semi and anti joins, safe for hot keys.
@@ -42,7 +45,7 @@ def _pieces_per_key(rows: DataFrame, key: str) -> Column:
     for key_hash, count in largest[1:]:
         load = parts * count / largest[0]["count"]
         if load > 1:
-            hashes_by_pieces[2 ** math.ceil(math.log2(load))].append(key_hash)
+            hashes_by_pieces[PIECES_PER_PART * 2 ** math.ceil(math.log2(load))].append(key_hash)
     pieces = F.lit(1)
     for number, hashes in hashes_by_pieces.items():
         pieces = F.when(F.xxhash64(key).isin(hashes), number).otherwise(pieces)

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.plans.validation import require_valid_zones
 from stridelake.plans.zones import JOBS, MACHINE_LEARNING_CURATED
 from stridelake.sources.lake import Lake
-from stridelake.sources.landing import register_landing
+from stridelake.sources.landing import open_with_landing
 from stridelake.sources.location import Location
-from stridelake.sources.schemas import SOURCES
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +32,7 @@ def resume_zones(lake: Lake) -> dict[str, int]:
 
 def build_from_files(spark: SparkSession, root: str, database: str) -> DataFrame:
     """Go from the JSON landing folders below ``root`` to a validated training table."""
-    lake = Lake.open(spark, root, database)
-    for source in SOURCES:
-        register_landing(lake, source)
+    lake = open_with_landing(spark, root, database)
     build_zones(lake)
     require_valid_zones(lake)
     return lake.read(MACHINE_LEARNING_CURATED.name)

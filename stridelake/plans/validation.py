@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.consent import consent_gap_counts, has_consent
 from stridelake.functions.keys import fold
-from stridelake.operators.bags import row_counts, stack, union_all
+from stridelake.operators.bags import stack, union_all
 from stridelake.plans.zones import ZONE_TABLES
 from stridelake.sources.lake import Lake
 
@@ -67,7 +67,8 @@ def require_valid_zones(lake: Lake) -> None:
 
 def zone_sizes(lake: Lake) -> dict[str, int]:
     """The number of rows that each zone table holds now."""
-    return row_counts({table.name: lake.read(table.name) for table in ZONE_TABLES})
+    counts = {table.name: lake.read(table.name).groupBy().count() for table in ZONE_TABLES}
+    return dict(stack("table_name", counts).collect())
 
 
 def preview(tables: Mapping[str, DataFrame], size: int = 25, ordered: bool = False) -> DataFrame:

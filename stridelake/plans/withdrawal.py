@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.consent import RESEARCH_CONSENT, has_consent
 from stridelake.functions.keys import fold
-from stridelake.operators.bags import row_counts
-from stridelake.operators.matching import drop_matching
+from stridelake.operators.matching import distinct_keys, join_by_key
 from stridelake.operators.versions import latest_record
 from stridelake.plans.layout import TRAINING_BY_DAY
 from stridelake.plans.zones import (
@@ -16,7 +15,6 @@ from stridelake.plans.zones import (
     MACHINE_LEARNING_CURATED,
     STEP_TRAINER_TRUSTED,
     ZONE_TABLES,
-    trusted_device_readings,
 )
 from stridelake.sources.lake import Lake, Table
 from stridelake.sources.scratch import materialize, shared_folder
@@ -52,20 +50,28 @@ def purge_withdrawn(lake: Lake) -> DataFrame:
     with shared_folder(lake.spark).temporary_folder("withdrawn") as folder:
         people = materialize(withdrawn_people(lake.read("customer_landing")), folder)
         report = [
-            _purge(lake, table, drop_matching(lake.read(table.name), column, people, "email"))
+            _purge(lake, table, column, people, "anti")
             for table, column in _EMAIL_COLUMNS.items()
             if table in ZONE_TABLES or lake.has(table.name)
         ]
-    readings, curated = lake.read(STEP_TRAINER_TRUSTED.name), lake.read(CUSTOMER_CURATED.name)
-    report.append(_purge(lake, STEP_TRAINER_TRUSTED, trusted_device_readings(readings, curated)))
+    devices = distinct_keys(lake.read(CUSTOMER_CURATED.name), "serialnumber")
+    report.append(_purge(lake, STEP_TRAINER_TRUSTED, "serialnumber", devices, "semi"))
     return summary_table(lake.spark, report, _REPORT_SCHEMA)
 
 
-def _purge(lake: Lake, table: Table, kept: DataFrame) -> tuple[str, int, int, int]:
-    sizes = row_counts({"before": lake.read(table.name), "after": kept})
+def _purge(
+    lake: Lake, table: Table, column: str, keys: DataFrame, how: str
+) -> tuple[str, int, int, int]:
+    """Keep the rows that a semi or anti join with a table of folded keys keeps."""
+    rows, (key,) = lake.read(table.name), keys.columns
+    per_key = rows.groupBy(fold(column, key)).count()
+    listed = per_key.join(keys.withColumn("listed", F.lit(True)), key, "left")
+    is_kept = F.col("listed").isNotNull() == F.lit(how == "semi")
+    sizes = listed.agg(F.sum("count"), F.sum(F.when(is_kept, F.col("count")))).first()
+    before, after = (size or 0 for size in sizes)
     if lake.current(table).folder != table.folder:
         # The JSON files that a conversion to Parquet left behind hold the same people.
-        table.writer(kept.where(F.lit(False))).mode("overwrite").save(str(lake.root / table.folder))
-    if sizes["after"] < sizes["before"]:
-        lake.rewrite(table, kept)
-    return table.name, sizes["before"], sizes["before"] - sizes["after"], sizes["after"]
+        table.writer(rows.where(F.lit(False))).mode("overwrite").save(str(lake.root / table.folder))
+    if after < before:
+        lake.rewrite(table, join_by_key(rows, column, keys, key, how))
+    return table.name, before, before - after, after

@@ -18,7 +18,6 @@ from stridelake.operators.alignment import DEVICE_INSTANT, device_instants, time
 from stridelake.operators.medians import with_median_and_spread
 from stridelake.operators.sequences import constant_runs, with_previous
 from stridelake.operators.sessions import cut_sessions
-from stridelake.operators.skew import lookup_join
 from stridelake.plans.zones import consenting_people, curated_devices, trusted_customers
 
 
@@ -67,11 +66,12 @@ def jolts(phone_readings: DataFrame, customers: DataFrame, spreads: float = 10)
         .select("user_email", "timestamp_ms", magnitude().alias("magnitude"))
         .where(F.col("magnitude").isNotNull())
     )
-    trusted = lookup_join(measured, consenting_people(customers), "user_email", "semi")
     deviation, spread = F.abs(F.col("magnitude") - F.col("median")), F.col("spread")
     return (
-        with_median_and_spread(trusted, "user_email", "magnitude")
+        with_median_and_spread(measured, "user_email", "magnitude")
         .where((spread > 0) & (deviation > spreads * spread))
+        # Not a semi join: Spark would push that down to all readings, hot keys included.
+        .join(consenting_people(customers), "user_email")
         .withColumnRenamed("median", "median_magnitude")
     )
 

@@ -7,7 +7,7 @@ from stridelake.functions.consent import has_consent
 from stridelake.functions.keys import fold
 from stridelake.operators.alignment import device_links, timed_device_readings, timed_phone_readings
 from stridelake.operators.components import connected_components
-from stridelake.operators.matching import drop_matching, join_by_key
+from stridelake.operators.matching import distinct_keys, join_by_key
 from stridelake.operators.named_sql import sql_over
 from stridelake.operators.overlaps import count_overlaps
 from stridelake.operators.skew import lookup_join
@@ -116,7 +116,9 @@ def suggest_owners(
     """
     device = timed_device_readings(device_readings).where(F.col("serialnumber") != "")
     device = device.select("serialnumber", F.col("sensorreadingtime").alias("instant"))
-    device = materialize(drop_matching(device, "serialnumber", customers, "serialnumber").distinct())
+    registered = distinct_keys(customers, "serialnumber")
+    unregistered = distinct_keys(device, "serialnumber").join(registered, "serialnumber", "anti")
+    device = materialize(lookup_join(device, materialize(unregistered), "serialnumber").distinct())
     phone = timed_phone_readings(phone_readings)
     phone = phone.select("user_email", F.col("timestamp_ms").alias("instant"))
     phone = lookup_join(phone, device.select("instant").distinct(), "instant", "semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.consent import RESEARCH_CONSENT, consent_gap_counts
 from stridelake.functions.keys import fold
-from stridelake.functions.strict_json import key_types, mark_strings, marked_object
+from stridelake.functions.strict_json import is_object, parse_entries
 from stridelake.functions.times import DAY_MS, HOUR_MS, utc_date
 from stridelake.operators.bags import stack
 from stridelake.sources.records import read_records
@@ -16,6 +16,9 @@ from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, STEP_TRAINER, So
 # The customer column that each sensor's key points to.
 _CUSTOMER_KEYS = {ACCELEROMETER: "email", STEP_TRAINER: "serialnumber"}
 
+# The JSON type of a value from ``parse_entries``, by its first character. Any other is a number.
+_JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+
 
 def consent_gaps(customer_lines: DataFrame) -> DataFrame:
     """Count null and empty consent in raw customer lines, where the two still differ."""
@@ -25,19 +28,29 @@ def consent_gaps(customer_lines: DataFrame) -> DataFrame:
 
 def schema_drift(lines: Mapping[Source, DataFrame]) -> DataFrame:
     """Every top-level key and JSON type delivered: whether declared, how often and since when."""
+    entries = F.col("parsed.entries")
+    keys = F.array_distinct(F.map_keys(entries))
+    first_of_each = F.map_from_arrays(keys, F.transform(keys, lambda key: entries[key]))
+    unrepeated = F.when(F.size(keys) == F.size(entries), entries).otherwise(first_of_each)
+    json_type = F.when(F.isnull("initial"), "null")
+    for initial, name in _JSON_TYPES.items():
+        json_type = json_type.when(F.col("initial") == initial, name)
 
     def keys_seen(source: Source) -> DataFrame:
+        json_key = F.substr("key", F.lit(2))
         return (
             lines[source]
-            .selectExpr("landed_ms", f"{mark_strings('raw_line')} AS marked")
-            .selectExpr("landed_ms", f"{marked_object('marked')} AS entries")
-            .selectExpr("landed_ms", key_types("entries"))
-            .groupBy("json_key", "json_type")
-            .agg(
-                F.col("json_key").isin(source.json_keys).alias("declared"),
-                F.count("*").alias("records"),
-                F.min("landed_ms").alias("first_landed_ms"),
+            .selectExpr("landed_ms", f"{parse_entries('raw_line')} AS parsed")
+            .where(is_object("parsed"))
+            .select("landed_ms", F.explode(unrepeated))
+            .groupBy("key", F.substring("value", 1, 1).alias("initial"))
+            .agg(F.count("*").alias("records"), F.min("landed_ms").alias("landed_ms"))
+            .groupBy(
+                json_key.alias("json_key"),
+                json_type.otherwise("number").alias("json_type"),
+                json_key.isin(source.json_keys).alias("declared"),
             )
+            .agg(F.sum("records").alias("records"), F.min("landed_ms").alias("first_landed_ms"))
         )
 
     return stack("source", {source.name: keys_seen(source) for source in lines})

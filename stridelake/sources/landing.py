@@ -1,6 +1,6 @@
 """The landing zone: raw files that stay where they are, readable as typed tables."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridelake.sources.export import MAX_BATCH_BYTES, Export
@@ -46,6 +46,14 @@ def register_landing(lake: Lake, source: Source, loaded: Export | None = None) -
     lake.spark.sql(f"CREATE OR REPLACE VIEW {lake.qualified(source.landing_table)} AS {query}")
 
 
+def open_with_landing(spark: SparkSession, root: str, database: str) -> Lake:
+    """Open a lake and register its three landing folders."""
+    lake = Lake.open(spark, root, database)
+    for source in SOURCES:
+        register_landing(lake, source)
+    return lake
+
+
 def lake_over(export: Export) -> Lake:
     """A new scratch lake whose landing tables are those of an export, read in place."""
     lake = Lake.scratch(export.spark)
@@ -54,6 +62,15 @@ def lake_over(export: Export) -> Lake:
     return lake
 
 
+def export_landing(lake: Lake, folder: str) -> Export:
+    """Write the lake's landing data as a new export, so that many reports share one parse."""
+    export = Export(lake.spark, folder)
+    for source in SOURCES:
+        lake.read(source.landing_table).write.parquet(export.path(source.landing_table))
+        landed_lines(lake, source).write.parquet(export.path(source.lines_table))
+    return export
+
+
 def stream_landing(lake: Lake, source: Source) -> DataFrame:
     """The records of the source's landing folder as a stream."""
     reader = lake.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)

@@ -10,12 +10,14 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.strict_json import object_fields, typed_value
+from stridelake.functions.strict_json import is_object, parse_fields, typed_value
 from stridelake.sources.schemas import Field, Source
 
+_IS_RECORD = is_object("fields")
+
 
 def _fields(source: Source) -> str:
-    return f"{object_fields('raw_line', source.json_keys)} AS fields"
+    return f"{parse_fields('raw_line', source.json_keys)} AS fields"
 
 
 def _text(field: Field) -> str:
@@ -38,7 +40,7 @@ def records_query(lines_table: str, source: Source) -> str:
     """``read_records`` as a SQL query over a catalog table, for use in a view."""
     return (
         f"SELECT {', '.join(_typed_columns(source))}"
-        f" FROM (SELECT {_fields(source)} FROM {lines_table}) WHERE fields IS NOT NULL"
+        f" FROM (SELECT {_fields(source)} FROM {lines_table}) WHERE {_IS_RECORD}"
     )
 
 
@@ -54,7 +56,7 @@ def read_records(
     ``keep`` names columns of ``lines`` to carry along, and ``as_text`` number columns to leave as
     text. Lines that are no record give no row; with ``fail_fast``, any but a blank one is an error.
     """
-    is_record = F.col("fields").isNotNull()
+    is_record = F.expr(_IS_RECORD)
     if fail_fast:
         error = F.raise_error(F.lit(f"a {source.name} line is not one JSON object"))
         is_record = F.when(is_record | _is_blank(), is_record).otherwise(error)
@@ -67,7 +69,8 @@ def classify_lines(lines: DataFrame, source: Source) -> DataFrame:
 
     ``blank``: only spaces and tabs. ``malformed``: not a record. ``no_known_key``: a record with
     none of the source's keys. ``unfit_value``: a number column holds something other than a
-    fitting number, null or the empty string. Otherwise ``ok``.
+    fitting number, null or the empty string. Otherwise ``ok``. The landing columns of a blank
+    or malformed line mean nothing.
     """
     typed = lines.selectExpr("*", _fields(source)).selectExpr("*", *_typed_columns(source))
     has_value = F.coalesce(*map(_text, source.fields)).isNotNull()
@@ -76,7 +79,7 @@ def classify_lines(lines: DataFrame, source: Source) -> DataFrame:
     unfit = [(F.col(_text(field)) != "") & F.col(field.column).isNull() for field in source.fields]
     status = (
         F.when(_is_blank(), "blank")
-        .when(F.col("fields").isNull(), "malformed")
+        .when(~F.expr(_IS_RECORD), "malformed")
         .when(~has_key, "no_known_key")
         .when(F.greatest(*unfit), "unfit_value")
         .otherwise("ok")
