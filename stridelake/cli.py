@@ -1,6 +1,7 @@
 """Build, check and maintain the zones of a lake, or run a named query on an export."""
 
 import argparse
+import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -9,7 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators.named_sql import sql_over
-from stridelake.plans import build, deliveries, layout, validation, withdrawal, zones
+from stridelake.plans import build, deliveries, layout, release, validation, withdrawal, zones
 from stridelake.session import start_session
 from stridelake.sources import landing
 from stridelake.sources.export import Export
@@ -76,7 +77,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stridelake").setLevel(logging.INFO)
-    spark = spark or start_session(f"stridelake {args.command} {vars(args).get('name', '')}")
+    app_name = f"stridelake {args.command} {vars(args).get('name', '')}".strip()
+    spark = spark or start_session(app_name, dict(args.conf))
     try:
         if args.command == "query":
             result = named_queries()[args.name](spark, args.export)
@@ -122,9 +124,14 @@ def _validate(lake: Lake, _: argparse.Namespace) -> None:
     validation.require_valid_zones(lake)
 
 
+def _reconcile(lake: Lake, _: argparse.Namespace) -> DataFrame:
+    """Count the rows that each zone job would add and remove if it ran now."""
+    return validation.reconcile_zones(lake)
+
+
 def _preview(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Show some rows of tables."""
-    return validation.preview({name: lake.read(name) for name in args.tables})
+    return validation.preview(lake.spark, {name: lake.read(name) for name in args.tables})
 
 
 def _sql(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -140,8 +147,22 @@ def _quarantine(lake: Lake, _: argparse.Namespace) -> DataFrame:
     return lake.read(deliveries.QUARANTINE.name).groupBy("source", "reason").count()
 
 
+def _deliver(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Land the lines of an export, rebuild all zones and validate them."""
+    lines = Export(lake.spark, args.export).lines_by_source()
+    sizes = deliveries.refresh_after_delivery(lake, lines)
+    validation.require_valid_zones(lake)
+    return sizes
+
+
+def _merge(lake: Lake, args: argparse.Namespace) -> None:
+    """Merge the customer and phone lines of an export into the stored tables, without a rebuild."""
+    delivery = Export(lake.spark, args.export)
+    deliveries.merge_delivery(lake, delivery.delivered(CUSTOMER), delivery.delivered(ACCELEROMETER))
+
+
 def _purge(lake: Lake, _: argparse.Namespace) -> DataFrame:
-    """Remove the people who have withdrawn their consent from the zones."""
+    """Remove the people who have withdrawn their consent, from the zones and from later builds."""
     return withdrawal.purge_withdrawn(lake)
 
 
@@ -150,11 +171,25 @@ def _convert(lake: Lake, args: argparse.Namespace) -> None:
     layout.convert_to_parquet(lake, _ZONE_TABLES[args.name])
 
 
+def _partition(lake: Lake, args: argparse.Namespace) -> None:
+    """Store a copy of the training table by day, or rebuild one day of that copy."""
+    training = zones.JOBS[-1]
+    if args.date:
+        layout.rebuild_day(lake, args.date, *map(lake.read, training.inputs))
+    else:
+        layout.publish_by_day(lake, lake.read(training.target.name))
+
+
+def _release(lake: Lake, _: argparse.Namespace) -> DataFrame:
+    """Give out the training table with pseudonyms for emails and serial numbers."""
+    return release.pseudonymize(lake, lake.read(zones.MACHINE_LEARNING_CURATED.name))
+
+
 def _follow(lake: Lake, args: argparse.Namespace) -> None:
     """Bring a table up to date with the files that have landed since its last run."""
     job, sources, lookups = _STREAMS[args.name]
     streams = (landing.stream_landing(lake, source) for source in sources)
-    job(lake, *streams, *map(lake.read, lookups))
+    job(lake, *streams, *(zones.read_input(lake, name) for name in lookups))
 
 
 def _export(lake: Lake, args: argparse.Namespace) -> None:
@@ -162,11 +197,22 @@ def _export(lake: Lake, args: argparse.Namespace) -> None:
     landing.export_landing(lake, args.folder)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not (name and equals):
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stridelake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    on_lake = argparse.ArgumentParser(add_help=False)
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument(
+        "--conf", action="append", default=[], type=_setting, help="a Spark setting, as NAME=VALUE"
+    )
+    on_lake = argparse.ArgumentParser(add_help=False, parents=[on_spark])
     on_lake.add_argument("--root", required=True, help="the folder that holds the zones")
     on_lake.add_argument("--database", default="stridelake", help="the lake's catalog database")
     with_result = argparse.ArgumentParser(add_help=False)
@@ -184,16 +230,21 @@ def _parser() -> argparse.ArgumentParser:
     lake_command(_build)
     lake_command(_resume)
     lake_command(_validate)
+    lake_command(_reconcile, with_result)
     lake_command(_preview, with_result).add_argument("tables", nargs="+")
     lake_command(_sql, with_result).add_argument("statement")
     lake_command(_quarantine, with_result)
+    lake_command(_deliver, with_result).add_argument("export")
+    lake_command(_merge).add_argument("export")
     lake_command(_purge, with_result)
     lake_command(_convert).add_argument("name", choices=_ZONE_TABLES)
+    lake_command(_partition).add_argument("--date", type=datetime.date.fromisoformat)
+    lake_command(_release, with_result)
     lake_command(_follow).add_argument("name", choices=_STREAMS)
     lake_command(_export).add_argument("folder")
 
     commands.add_parser("queries", help="List the named queries.")
-    query = commands.add_parser("query", help="Run a named query.", parents=[with_result])
+    query = commands.add_parser("query", help="Run a named query.", parents=[on_spark, with_result])
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--export", required=True, help="the folder of Parquet tables to read")
     return parser

@@ -35,7 +35,8 @@ def parse_entries(line: str) -> str:
     Every string, keys included, gets an ``s`` in front, so that "1" and 1 can be told apart.
     """
     marked = f"""regexp_replace({line}, r'{_STRING}', '"s$1')"""
-    return _parse(line, f"""concat('{{"entries":', {marked}, '}}')""", "entries map<string, string>")
+    document = f"""concat('{{"entries":', {marked}, '}}')"""
+    return _parse(line, document, "entries map<string, string>")
 
 
 def is_object(parsed: str) -> str:
@@ -47,7 +48,10 @@ def typed_value(text: str, sql_type: str) -> str:
     """A field's text as ``sql_type``; null unless it is a JSON number of that type and range."""
     if sql_type == "string":
         return text
-    pattern, digits = (_NUMBER, f"replace({text}, '\"')") if sql_type == "double" else (_INTEGER, text)
+    if sql_type == "double":
+        pattern, digits = _NUMBER, f"""replace({text}, '"')"""
+    else:
+        pattern, digits = _INTEGER, text
     return rf"CASE WHEN {text} RLIKE r'\A(?:{pattern})\z' THEN try_cast({digits} AS {sql_type}) END"
 
 

@@ -46,11 +46,12 @@ def train(examples: DataFrame, target: Column) -> DataFrame:
 
 def predict(rows: DataFrame, model: DataFrame, name: str) -> DataFrame:
     """Add the model's prediction as column ``name``. It stays within the targets seen."""
-    value = F.col("band_fit.level")
+    fit = F.col("band_fit")
+    value = fit["level"]
     for i, axis in enumerate(AXES):
-        centre, reach, slope = (F.col(f"band_fit.{part}")[i] for part in ("centre", "reach", "slope"))
+        centre, reach, slope = fit["centre"][i], fit["reach"][i], fit["slope"][i]
         value += slope * _clamp(_clipped(axis) - centre, -reach, reach)
-    prediction = _clamp(value, F.col("band_fit.lowest"), F.col("band_fit.highest"))
+    prediction = _clamp(value, fit["lowest"], fit["highest"])
     fits = model.select("band", F.struct("*").alias("band_fit"))
     # The model has 2 * _MAX_ACCELERATION + 1 rows, whatever it was trained on.
     banded = rows.select("*", _band()).join(F.broadcast(fits), "band", "left")

@@ -42,9 +42,10 @@ def movement_styles(spreads: DataFrame, styles: int = 3) -> DataFrame:
     style = _equal_groups(people, styles)
     groups = _summarize(people, style, before=style)
     while groups:
-        nearest = _nearest_style(groups)
+        nearest = _nearest(_centres(people, groups, styles))["style"]
         regrouped = _summarize(people, nearest, before=style)
-        settled = _total(regrouped, "moved") <= _SETTLED_SHARE * _total(groups, "people")
+        few_moved = _total(regrouped, "moved") <= _SETTLED_SHARE * _total(groups, "people")
+        settled = few_moved and len(regrouped) <= len(groups)
         if settled or _total(regrouped, "cost") >= _total(groups, "cost"):
             break
         style, groups = nearest, regrouped
@@ -79,12 +80,23 @@ def _summarize(people: DataFrame, style: Column, before: Column) -> list[Row]:
     return summary.collect()
 
 
-def _nearest_style(groups: list[Row]) -> Column:
-    def option(group: Row) -> Column:
-        distance = sum((F.col(name) - group[name]) ** 2 for name in SPREADS)
-        return F.struct(distance.alias("distance"), F.lit(group.style).alias("style"))
+def _centres(people: DataFrame, groups: list[Row], styles: int) -> dict[int, Row]:
+    """Each style's mean. One that has lost its people starts again at the worst served person."""
+    centres = {group.style: group for group in groups}
+    for emptied in sorted(set(range(styles)) - centres.keys()):
+        farthest = F.max(F.struct(_nearest(centres)["distance"], *SPREADS))
+        (centres[emptied],) = people.agg(farthest).first()
+    return centres
 
-    return F.array_min(F.array(*map(option, groups)))["style"]
+
+def _nearest(centres: dict[int, Row]) -> Column:
+    """A struct of the squared ``distance`` to the nearest centre and that centre's ``style``."""
+
+    def option(style: int, centre: Row) -> Column:
+        distance = sum((F.col(name) - centre[name]) ** 2 for name in SPREADS)
+        return F.struct(distance.alias("distance"), F.lit(style).alias("style"))
+
+    return F.array_min(F.array(*(option(*each) for each in centres.items())))
 
 
 def _total(groups: list[Row], column: str) -> float:

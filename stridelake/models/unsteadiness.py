@@ -18,7 +18,12 @@ from stridelake.functions.measures import (
     is_on_step,
 )
 from stridelake.models.traits import Trait, learn_traits, personal_totals
-from stridelake.operators.alignment import PHONE_INSTANT, align_one_per_instant, timed_phone_readings
+from stridelake.operators.alignment import (
+    PHONE_INSTANT,
+    align_one_per_instant,
+    timed_phone_readings,
+)
+from stridelake.operators.bags import union_all
 from stridelake.operators.sessions import cut_sessions
 from stridelake.operators.skew import lookup_join
 from stridelake.plans.zones import consenting_people, trusted_customers
@@ -44,7 +49,7 @@ def session_signs(
     on_step = device_readings.where(has_valid_distance() & is_on_step())
     footfalls = align_one_per_instant(on_step, phone_readings, trusted_customers(customers))
     # A footfall has the time of a phone reading, so it joins a session without changing its bounds.
-    values = motion.unionByName(footfalls.select(*PHONE_INSTANT, DISTANCE), allowMissingColumns=True)
+    values = union_all([motion, footfalls.select(*PHONE_INSTANT, DISTANCE)])
     powers = {f"{name}_{power}": F.pow(name, power) for name in MEASUREMENTS for power in (0, 1, 2)}
     sessions = cut_sessions(
         values.withColumns(powers), *PHONE_INSTANT, SESSION_GAP_MS, dict.fromkeys(powers, F.sum)

@@ -73,16 +73,37 @@ def tag_with_devices(
     return phone.join(in_use, ["user_email", "_minute"]).drop("_minute")
 
 
-def join_on_time(tagged_phone: DataFrame, device: DataFrame, tolerance_ms: int = 0) -> DataFrame:
-    """The pairs of a tagged phone row and a row of that device at most ``tolerance_ms`` apart.
+def at_same_instant(tagged_phone: DataFrame, device: DataFrame) -> DataFrame:
+    """The pairs of a tagged phone row and a row of that device with the same time."""
+    claims = tagged_phone.withColumnRenamed("timestamp_ms", "sensorreadingtime")
+    pairs = claims.join(device, DEVICE_INSTANT)
+    return pairs.withColumn("timestamp_ms", F.col("sensorreadingtime"))
 
-    The range condition becomes an equality on cells of time. ``lag_ms`` is device minus phone time.
+
+def count_lags(tagged_phone: DataFrame, device: DataFrame, max_lag_ms: int) -> DataFrame:
+    """Per device and ``lag_ms``, the ``pairs`` of a distinct device time and a distinct phone time.
+
+    A lag is device minus phone time, up to ``max_lag_ms`` either way. The null lag counts the
+    device's distinct times. Both sensors meet in one shuffle, as sets of times per cell of a few
+    seconds, so that a set holds at most one item per millisecond in reach of its cell.
     """
-    pairs = _in_cell(tagged_phone, "timestamp_ms", tolerance_ms).join(
-        _in_cells_near(device, "sensorreadingtime", tolerance_ms), ["serialnumber", "_cell"]
+    width_ms = _cell_width(max_lag_ms)
+    marks = _in_own_cell(device.select(*DEVICE_INSTANT), width_ms).unionByName(
+        _in_cells_near(tagged_phone.select("serialnumber", "timestamp_ms"), width_ms, max_lag_ms),
+        allowMissingColumns=True,
+    )
+    cells = marks.groupBy("serialnumber", "_cell").agg(
+        F.collect_set("sensorreadingtime").alias("device_times"),
+        F.array_append(F.collect_set("timestamp_ms"), F.lit(None)).alias("phone_times"),
+    )
+    lag = F.col("device_ms") - F.col("phone_ms")
+    return (
+        cells.withColumn("device_ms", F.explode("device_times"))
+        .withColumn("phone_ms", F.explode("phone_times"))
+        .where(lag.isNull() | (F.abs(lag) <= max_lag_ms))
+        .groupBy("serialnumber", lag.alias("lag_ms"))
+        .agg(F.count("*").alias("pairs"))
     )
-    lag = F.col("sensorreadingtime") - F.col("timestamp_ms")
-    return pairs.drop("_cell").withColumn("lag_ms", lag).where(F.abs("lag_ms") <= tolerance_ms)
 
 
 def align_readings(
@@ -106,7 +127,7 @@ def align_distinct_readings(
     phone = timed_phone_readings(phone_readings)
     device = timed_device_readings(device_readings).distinct()
     tagged = tag_with_devices(phone, device, device_links(customers).drop("records")).distinct()
-    return join_on_time(tagged, device).select(*ALIGNED_COLUMNS)
+    return at_same_instant(tagged, device).select(*ALIGNED_COLUMNS)
 
 
 def align_one_per_instant(
@@ -117,7 +138,7 @@ def align_one_per_instant(
     It is the one with the smallest x, y, z and distance in turn, nulls last, so the choice does
     not depend on the order or repetition of the input.
     """
-    phone = _smallest_per(timed_phone_readings(phone_readings), PHONE_INSTANT)
+    phone = _one_per_instant(timed_phone_readings(phone_readings))
     device = timed_device_readings(device_readings)
     device = device.groupBy(*DEVICE_INSTANT).agg(F.min(DISTANCE).alias(DISTANCE))
     return _pair(phone, device, device_links(customers)).select(*ALIGNED_COLUMNS)
@@ -131,15 +152,23 @@ def align_nearest(
 ) -> DataFrame:
     """Each distinct device reading beside each owner's nearest phone reading within a tolerance.
 
-    Ties go to the earlier time, then to the smallest x, y and z in turn, nulls last.
+    Ties go to the earlier time, then to the smallest x, y and z in turn, nulls last. ``lag_ms`` is
+    device minus phone time. The range condition becomes an equality on cells of time.
     """
-    phone = _smallest_per(timed_phone_readings(phone_readings), PHONE_INSTANT)
-    device = timed_device_readings(device_readings).distinct()
-    pairs = _pair(phone, device, device_links(customers), tolerance_ms)
+    phone, device = timed_phone_readings(phone_readings), timed_device_readings(device_readings)
+    links, width_ms = device_links(customers), _cell_width(tolerance_ms)
+    tagged = tag_with_devices(_one_per_instant(phone), device, links, tolerance_ms)
+    pairs = (
+        _in_own_cell(device.distinct(), width_ms)
+        .join(_in_cells_near(tagged, width_ms, tolerance_ms), ["serialnumber", "_cell"])
+        .withColumn("lag_ms", F.col("sensorreadingtime") - F.col("timestamp_ms"))
+        .where(F.abs("lag_ms") <= tolerance_ms)
+    )
     # Ranks the lags 0, 1, -1, 2, -2, ...; a positive lag is the earlier phone reading.
     rank = 2 * F.abs("lag_ms") - (F.col("lag_ms") > 0).cast("long")
     nearest = [F.min_by(name, rank).alias(name) for name in ("timestamp_ms", *AXES, "lag_ms")]
-    chosen = pairs.groupBy("user_email", *DEVICE_INSTANT, DISTANCE).agg(*nearest)
+    # Grouping by the cell as well keeps the join's partitions and saves a shuffle.
+    chosen = pairs.groupBy("_cell", *DEVICE_INSTANT, DISTANCE, "user_email").agg(*nearest)
     return chosen.select(*ALIGNED_COLUMNS, "lag_ms")
 
 
@@ -164,29 +193,26 @@ def _links_in_use(
     )
 
 
-def _pair(phone: DataFrame, device: DataFrame, links: DataFrame, tolerance_ms: int = 0) -> DataFrame:
-    return join_on_time(tag_with_devices(phone, device, links, tolerance_ms), device, tolerance_ms)
+def _pair(phone: DataFrame, device: DataFrame, links: DataFrame) -> DataFrame:
+    return at_same_instant(tag_with_devices(phone, device, links), device)
 
 
-def _smallest_per(phone: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the reading with the smallest x, y and z in turn: numbers, then NaN, then null."""
+def _one_per_instant(phone: DataFrame) -> DataFrame:
+    """Of each instant, the reading with the smallest x, y and z in turn: numbers, NaN, null."""
     order = [part for axis in AXES for part in (F.isnull(axis).alias(f"no_{axis}"), F.col(axis))]
-    smallest = phone.groupBy(*keys).agg(F.min(F.struct(*order)).alias("reading"))
-    return smallest.select(*keys, *(f"reading.{axis}" for axis in AXES))
+    smallest = phone.groupBy(*PHONE_INSTANT).agg(F.min(F.struct(*order)).alias("reading"))
+    return smallest.select(*PHONE_INSTANT, *(f"reading.{axis}" for axis in AXES))
 
 
 def _cell_width(tolerance_ms: int) -> int:
-    """At four times the tolerance, half of one side's rows are needed in a second cell."""
-    return 4 * tolerance_ms
+    """At eight times the tolerance, a quarter of the phone rows are needed in a second cell."""
+    return max(8 * tolerance_ms, 1)
 
 
-def _in_cell(rows: DataFrame, time: str, tolerance_ms: int) -> DataFrame:
-    cell = slot(time, _cell_width(tolerance_ms)) if tolerance_ms else F.col(time)
-    return rows.withColumn("_cell", cell)
+def _in_own_cell(device: DataFrame, width_ms: int) -> DataFrame:
+    return device.withColumn("_cell", slot("sensorreadingtime", width_ms))
 
 
-def _in_cells_near(rows: DataFrame, time: str, tolerance_ms: int) -> DataFrame:
-    if not tolerance_ms:
-        return _in_cell(rows, time, tolerance_ms)
-    cells = slots_in_reach(time, _cell_width(tolerance_ms), tolerance_ms, tolerance_ms)
-    return rows.withColumn("_cell", F.explode(cells))
+def _in_cells_near(phone: DataFrame, width_ms: int, tolerance_ms: int) -> DataFrame:
+    cells = slots_in_reach("timestamp_ms", width_ms, tolerance_ms, tolerance_ms)
+    return phone.withColumn("_cell", F.explode(cells))

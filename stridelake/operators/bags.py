@@ -1,14 +1,15 @@
 """Combining and comparing tables as bags of rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+    """All rows of all parts, matched by column name. A column that a part lacks is null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
@@ -23,10 +24,27 @@ def absent_from(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> D
     return rows.alias("new").join(stored.select(*columns).distinct().alias("stored"), equal, "anti")
 
 
+def new_distinct_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows.subtract(stored)`` in a single shuffle, before which copies are folded."""
+    tables = {False: rows, True: stored.select(*rows.columns)}
+    marked = union_all(table.withColumn("_stored", F.lit(mark)) for mark, table in tables.items())
+    seen = marked.groupBy(*rows.columns).agg(F.bool_or("_stored").alias("_stored"))
+    return seen.where(~F.col("_stored")).drop("_stored")
+
+
+def count_differences(actual: DataFrame, expected: DataFrame) -> DataFrame:
+    """One row: the ``missing_rows`` and ``surplus_rows`` of a table, where every repeat counts."""
+    tables = {1: actual, -1: expected}
+    signed = union_all(table.withColumn("_sign", F.lit(sign)) for sign, table in tables.items())
+    excess = F.sum("_sign")
+    balances = signed.groupBy(*expected.columns).agg(
+        F.greatest(-excess, F.lit(0)).alias("_missing"),
+        F.greatest(excess, F.lit(0)).alias("_surplus"),
+    )
+    totals = F.sum("_missing").alias("missing_rows"), F.sum("_surplus").alias("surplus_rows")
+    return balances.agg(*totals).fillna(0)
+
+
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two tables have the same columns and hold every row equally often."""
-    if left.dtypes != right.dtypes:
-        return False
-    signed = left.withColumn("_sign", F.lit(1)).union(right.withColumn("_sign", F.lit(-1)))
-    balance = signed.groupBy(*left.columns).agg(F.sum("_sign").alias("_sign"))
-    return balance.where(F.col("_sign") != 0).isEmpty()
+    return left.dtypes == right.dtypes and not any(count_differences(left, right).first())

@@ -55,6 +55,7 @@ def _search(
     carried = bounds.drop("low", "high").columns
     below, inside, size = F.col("below"), F.col("inside"), F.col("size")
     in_bin = F.when(inside <= bins, value).otherwise(F.width_bucket(value, "low", "high", bins))
+    extent = F.min(value).alias("low"), F.max(value).alias("high")
     before_bin = F.sum(inside).over(Window.partitionBy(key).orderBy("bin")) - inside
     settled = (F.count("*") == 2) | (F.min("low") == F.max("high"))
 
@@ -65,7 +66,7 @@ def _search(
             lookup_join(rows, searching, key)
             .where(value.between(F.col("low"), F.col("high")))
             .groupBy(*carried, "below", in_bin.alias("bin"))
-            .agg(F.count("*").alias("inside"), F.min(value).alias("low"), F.max(value).alias("high"))
+            .agg(F.count("*").alias("inside"), *extent)
             .withColumn("below", below + before_bin)
             .where((2 * below <= size) & (2 * (below + inside) >= size))
             .groupBy(*carried)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelake.operators.skew import lookup_join
+from stridelake.operators.skew import lookup_join, splittable
 
 
 def count_overlaps(left: DataFrame, right: DataFrame, element: str, at_least: int) -> DataFrame:
@@ -32,7 +32,8 @@ def count_overlaps(left: DataFrame, right: DataFrame, element: str, at_least: in
 
     others = left.join(held_back, [left_name, element], "anti")
     found = others.join(right, element).groupBy(*pair).agg(F.count("*").alias("overlap"))
-    confirmed = found.join(held_back, left_name).join(right, [right_name, element], "semi")
+    to_look_up = found.join(splittable(held_back), left_name)
+    confirmed = to_look_up.join(right, [right_name, element], "semi")
     return (
         found.unionByName(confirmed.select(*pair, F.lit(1).alias("overlap")))
         .groupBy(*pair)

@@ -3,7 +3,6 @@
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def distinct_values(rows: DataFrame, partition: Column) -> set:
@@ -12,6 +11,6 @@ def distinct_values(rows: DataFrame, partition: Column) -> set:
 
 
 def among(partition: Column, values: Collection) -> Column:
-    """A filter for these values, null included, that Spark can prune partitions with."""
+    """Whether a partition has one of these values, null included. Spark can prune with it."""
     known = partition.isin([value for value in values if value is not None])
-    return known | (partition.isNull() & F.lit(None in values))
+    return partition.isNull() | known if None in values else partition.isNotNull() & known

@@ -6,38 +6,70 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# With these, adaptive execution splits every oversized partition of a join.
+SKEW_JOIN_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Also where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark would otherwise record average block sizes, which hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5.0",
+}
+
 # A key is hot if it fills more than one such part of an average shuffle partition.
-PARTS_PER_PARTITION = 4
+_PARTS_PER_PARTITION = 4
 
 # Pieces land in partitions at random, so it takes many small ones to fill the partitions evenly.
-PIECES_PER_PART = 16
+_PIECES_PER_PART = 16
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """``rows.join(lookup, key, how)`` for inner, left, semi and anti joins, safe for hot keys.
 
-    If ``lookup`` is within ``spark.sql.autoBroadcastJoinThreshold``, Spark broadcasts it and the
-    rows are not shuffled. Otherwise one job counts the keys of ``rows``. The rows of each hot key
-    are then salted over partitions in proportion to their number, and only that key's lookup rows
-    are copied. The salt is a hash of the row, so a retried task sends it to the same place.
+    It takes the cheapest way that is open:
+
+    1. If ``lookup`` is within the broadcast threshold, the rows are not shuffled at all.
+    2. In a session with the ``SKEW_JOIN_SETTINGS``, Spark splits the hot partitions as it runs.
+    3. In any other session, one more pass over the rows finds the hot keys, which are then salted.
     """
-    if is_broadcast_size(lookup):
+    if _is_broadcast_size(lookup):
         return rows.join(lookup, key, how)
-    pieces = _pieces_per_key(rows, key)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    conf = rows.sparkSession.conf
+    if all(conf.get(name, None) == value for name, value in SKEW_JOIN_SETTINGS.items()):
+        return rows.join(splittable(lookup), key, how)
+    return _salted_join(rows, lookup, key, how)
+
+
+def splittable(lookup: DataFrame) -> DataFrame:
+    """A lookup table in the form that lets Spark split the hot partitions of the other side.
+
+    Spark does that only if both sides are shuffled for the join itself. A table that was grouped by
+    the join key would not be, so it is made to forget its partitioning.
+    """
+    return lookup.hint("rebalance")
 
 
-def is_broadcast_size(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the session's broadcast threshold."""
+def _is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Spread each hot key's rows in proportion to their number, and copy only its lookup rows.
+
+    The salt is a hash of the row and its partition. That parts exact copies too, and unlike a
+    random salt it sends a row to the same place when its task is retried.
+    """
+    pieces = _pieces_per_key(rows, key)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def _pieces_per_key(rows: DataFrame, key: str) -> Column:
     """Into how many pieces to cut the rows of a key: 1, or a power of two for a hot key."""
-    parts = PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = _PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(F.xxhash64(key).alias("key_hash")).rollup("key_hash").count()
     # No more than `parts` keys can be hot. The grand total has a null hash and sorts first.
     largest = counts.orderBy(F.desc("count"), "key_hash").take(parts + 1)
@@ -45,7 +77,7 @@ def _pieces_per_key(rows: DataFrame, key: str) -> Column:
     for key_hash, count in largest[1:]:
         load = parts * count / largest[0]["count"]
         if load > 1:
-            hashes_by_pieces[PIECES_PER_PART * 2 ** math.ceil(math.log2(load))].append(key_hash)
+            hashes_by_pieces[_PIECES_PER_PART * 2 ** math.ceil(math.log2(load))].append(key_hash)
     pieces = F.lit(1)
     for number, hashes in hashes_by_pieces.items():
         pieces = F.when(F.xxhash64(key).isin(hashes), number).otherwise(pieces)

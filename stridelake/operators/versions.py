@@ -1,11 +1,12 @@
-"""Choosing the latest of a person's customer records."""
+"""What a person's several customer records amount to."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from stridelake.functions.consent import has_consent
+from stridelake.functions.consent import RESEARCH_CONSENT, has_consent
+from stridelake.functions.keys import fold
 
 
 def latest_record(columns: Sequence[str]) -> Column:
@@ -23,3 +24,25 @@ def latest_record(columns: Sequence[str]) -> Column:
         F.struct(*columns).alias("record"),
     )
     return F.min(newest_first)["record"]
+
+
+def consent_state(ever_consented: Column) -> Column:
+    """An aggregate over one person's records: consent is ``given``, ``withdrawn`` or ``none``.
+
+    The latest record decides. If it has no consent, there was one to withdraw only if
+    ``ever_consented`` holds for some record.
+    """
+    latest_consent = latest_record([RESEARCH_CONSENT])[RESEARCH_CONSENT]
+    state = F.when(latest_consent.isNotNull(), "given")
+    return state.when(F.bool_or(ever_consented), "withdrawn").otherwise("none")
+
+
+def by_person(customers: DataFrame) -> GroupedData:
+    """The customer records grouped by folded ``email``. Those without one belong to nobody."""
+    return customers.where(F.col("email").isNotNull()).groupBy(fold("email"))
+
+
+def withdrawn_people(customers: DataFrame) -> DataFrame:
+    """The folded ``email`` of everyone who once consented but whose latest record does not."""
+    people = by_person(customers).agg(consent_state(has_consent()).alias("state"))
+    return people.where(F.col("state") == "withdrawn").select("email")

@@ -1,7 +1,6 @@
 """Taking in a delivery: by a full refresh, or by merges that can safely be run again."""
 
 from collections.abc import Mapping
-from contextlib import ExitStack
 from posixpath import basename
 
 from pyspark.sql import DataFrame
@@ -11,16 +10,21 @@ from stridelake.functions.consent import RESEARCH_CONSENT
 from stridelake.functions.keys import fold
 from stridelake.functions.measures import AXES
 from stridelake.functions.times import utc_date
-from stridelake.operators.bags import absent_from, stack
+from stridelake.operators.bags import absent_from
 from stridelake.operators.matching import drop_matching, keep_matching
 from stridelake.operators.partitions import among, distinct_values
 from stridelake.operators.versions import latest_record
 from stridelake.plans.build import build_zones
 from stridelake.plans.validation import zone_sizes
-from stridelake.plans.zones import ACCELEROMETER_TRUSTED, trusted_customers, trusted_phone_readings
+from stridelake.plans.zones import (
+    ACCELEROMETER_TRUSTED,
+    admitted,
+    trusted_customers,
+    trusted_phone_readings,
+)
 from stridelake.sources.lake import Lake, Table
-from stridelake.sources.landing import land_lines
-from stridelake.sources.records import classify_lines
+from stridelake.sources.landing import land_delivery
+from stridelake.sources.records import classify_delivery
 from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, Source
 from stridelake.sources.scratch import cached, materialize
 from stridelake.sources.summaries import summary_table
@@ -37,10 +41,9 @@ def accepted_table(source: Source) -> Table:
 
 
 def refresh_after_delivery(lake: Lake, lines: Mapping[Source, DataFrame]) -> DataFrame:
-    """Land a delivery and rebuild all zones in place. Returns each table's size before and after."""
+    """Land a delivery and rebuild all zones in place. Returns their sizes before and after."""
     before = zone_sizes(lake)
-    for source, source_lines in lines.items():
-        land_lines(lake, source, source_lines)
+    land_delivery(lake, lines)
     build_zones(lake)
     sizes = [(table, before[table], after) for table, after in zone_sizes(lake).items()]
     return summary_table(lake.spark, sizes, "table_name string, rows_before long, rows_after long")
@@ -53,18 +56,27 @@ def quarantine_delivery(lake: Lake, lines: Mapping[Source, DataFrame]) -> None:
     place and the reason. Blank lines are skipped. Every line is parsed once.
     """
     status = F.col("status")
-    with ExitStack() as caches:
-        rejected = {}
-        for source, source_lines in lines.items():
-            classified = classify_lines(source_lines, source).where(status != "blank")
-            lean = classified.withColumn("raw_line", F.when(status != "ok", F.col("raw_line")))
-            parsed = caches.enter_context(cached(lean))
-            accepted = parsed.where(status == "ok").select(*source.columns)
-            lake.publish(accepted_table(source), accepted)
-            rejected[source.name] = parsed.where(status != "ok").select(
-                "file_path", "line_no", status.alias("reason"), "raw_line"
-            )
-        lake.publish(QUARANTINE, stack("source", rejected))
+    with cached(classify_delivery(lines)) as parsed:
+        rejected = parsed.where(~status.isin("ok", "blank")).withColumnRenamed("status", "reason")
+        place = "source", "file_path", "line_no"
+        lake.publish(QUARANTINE, rejected.select(*place, "reason", "raw_line"))
+        for source in lines:
+            accepted = parsed.where((F.col("source") == source.name) & (status == "ok"))
+            lake.publish(accepted_table(source), accepted.select(*source.columns))
+
+
+def merge_delivery(lake: Lake, customers: DataFrame, phone_readings: DataFrame) -> None:
+    """Let records that have not landed yet into ``customer_latest`` and ``accelerometer_trusted``.
+
+    This is much cheaper than a rebuild, and can safely be run again.
+    """
+    known = lake.read(CUSTOMER.landing_table)
+    if not lake.has(CUSTOMER_LATEST.name):
+        start_latest_customers(lake, known)
+    upsert_customers(lake, customers)
+    before, now = admitted(lake, known), admitted(lake, known.unionByName(customers))
+    backfill_late_consent(lake, lake.read(ACCELEROMETER.landing_table), before, now)
+    merge_phone_readings(lake, phone_readings, now)
 
 
 def start_latest_customers(lake: Lake, customers: DataFrame) -> None:
@@ -126,8 +138,8 @@ def backfill_late_consent(
     Incremental loads dropped these readings when they arrived. ``customers`` are the records known
     until now, and ``delivered`` the new ones. Returns the readings, appended now or earlier.
     """
-    newly = drop_matching(trusted_customers(delivered), "email", trusted_customers(customers), "email")
-    newly = materialize(newly.select("email", RESEARCH_CONSENT))
+    consents = trusted_customers(delivered).select("email", RESEARCH_CONSENT)
+    newly = materialize(drop_matching(consents, "email", trusted_customers(customers), "email"))
     recovered = trusted_phone_readings(phone_readings, newly)
     present = keep_matching(lake.read(ACCELEROMETER_TRUSTED.name), "user_email", newly, "email")
     missing = absent_from(_with_person(recovered), _with_person(present), _SAME_READING)

@@ -16,11 +16,16 @@ TRAINING_BY_DAY = Table(
 )
 
 
+def json_copy_name(name: str) -> str:
+    """The catalog name under which ``convert_to_parquet`` leaves a table's JSON files."""
+    return f"{name}_json"
+
+
 def convert_to_parquet(lake: Lake, table: Table) -> None:
     """Switch a JSON table to snappy Parquet under the same catalog name.
 
     The copy goes to ``<folder>_parquet``, and the name follows only if it holds the same rows.
-    Later jobs keep the new format. The JSON files stay, as a way back.
+    Later jobs keep the new format. The JSON files stay as ``<name>_json``, as a way back.
     """
     table = lake.current(table)
     if table.format == "parquet":
@@ -31,6 +36,7 @@ def convert_to_parquet(lake: Lake, table: Table) -> None:
     converted.writer(rows).mode("overwrite").save(folder)
     if not same_rows(rows, lake.spark.read.schema(rows.schema).parquet(folder)):
         raise RuntimeError(f"the Parquet copy of {table.name} differs; the table stays as it is")
+    lake.register(replace(table, name=json_copy_name(table.name), stream=None), schema_of(rows))
     lake.register(converted, schema_of(rows))
 
 
@@ -41,7 +47,7 @@ def publish_by_day(lake: Lake, aligned: DataFrame) -> None:
 
 def latest_day(lake: Lake) -> datetime.date | None:
     """The latest date in the table that ``publish_by_day`` stored."""
-    return lake.read(TRAINING_BY_DAY.name).agg(F.max("reading_date")).first()[0]
+    return lake.partitions(TRAINING_BY_DAY).agg(F.max("reading_date")).first()[0]
 
 
 def rebuild_day(

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.consent import RESEARCH_CONSENT
 from stridelake.operators import alignment
-from stridelake.plans import build, deliveries, layout, validation, withdrawal, zones
+from stridelake.plans import build, clocks, deliveries, layout, validation, withdrawal, zones
 from stridelake.sources.export import Export
 from stridelake.sources.lake import Lake
-from stridelake.sources.landing import lake_over, land_lines, register_landing
+from stridelake.sources.landing import lake_over, land_delivery, register_landing
 from stridelake.sources.records import read_records
 from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, SOURCES
 
@@ -50,26 +50,31 @@ def zone_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def zones_from_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivery as JSON files and build a validated training table from them alone."""
     export, lake = Export(spark, data_dir), Lake.scratch(spark)
-    for source in SOURCES:
-        land_lines(lake, source, export.lines(source))
+    land_delivery(lake, export.lines_by_source())
     return build.build_from_files(spark, str(lake.root), lake.database)
 
 
 def zones_refresh_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the zones, land the delivery, rebuild in place, and compare the tables' sizes."""
-    export, lake = Export(spark, data_dir), Lake.scratch(spark)
-    for source in SOURCES:
-        register_landing(lake, source, loaded=export)
-    build.build_zones(lake)
+    export = Export(spark, data_dir)
+    lake = _lake_before_delivery(export)
     return deliveries.refresh_after_delivery(lake, export.lines_by_source())
 
 
+def zone_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the zones, land the delivery, and count the rows by which each table now lags."""
+    export = Export(spark, data_dir)
+    lake = _lake_before_delivery(export)
+    land_delivery(lake, export.lines_by_source())
+    return validation.reconcile_zones(lake)
+
+
 def zone_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show 25 rows of each landing table and of customer_trusted."""
     export = Export(spark, data_dir)
     tables = {source.landing_table: export.landing(source) for source in SOURCES}
     tables[zones.CUSTOMER_TRUSTED.name] = zones.trusted_customers(export.customers)
-    return validation.preview(tables)
+    return validation.preview(spark, tables)
 
 
 def customer_trusted_text_consent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +98,13 @@ def ml_nearest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.align_nearest(*_alignment_inputs(Export(spark, data_dir)))
 
 
+def ml_clock_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table after setting right the device clocks that are clearly off."""
+    device, phone, customers = Export(spark, data_dir).readings_and_customers()
+    corrected = clocks.correct_clocks(device, clocks.clock_offsets(device, phone, customers))
+    return zones.training_rows(corrected, phone, customers)
+
+
 def catalog_schema_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish customer_trusted, then publish it again without names, phones and birthdays."""
     lake = Lake.scratch(spark)
@@ -167,6 +179,15 @@ def _run_up_to(export: Export, name: str) -> DataFrame:
     return zones.run_job(lake, name)
 
 
+def _lake_before_delivery(export: Export) -> Lake:
+    """A lake with zones built from the loaded data, and with landing folders for more."""
+    lake = Lake.scratch(export.spark)
+    for source in SOURCES:
+        register_landing(lake, source, loaded=export)
+    build.build_zones(lake)
+    return lake
+
+
 def _lake_with_trusted_readings(export: Export) -> Lake:
     lake = Lake.scratch(export.spark)
     readings = zones.trusted_phone_readings(export.phone_readings, export.customers)

@@ -3,14 +3,15 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.functions.consent import consent_gap_counts, has_consent
 from stridelake.functions.keys import fold
-from stridelake.operators.bags import stack, union_all
-from stridelake.plans.zones import ZONE_TABLES
+from stridelake.operators.bags import count_differences, stack, union_all
+from stridelake.plans.zones import JOBS, ZONE_TABLES
 from stridelake.sources.lake import Lake
+from stridelake.sources.summaries import summary_table
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +33,9 @@ def validate_zones(lake: Lake) -> DataFrame:
         return F.count("*").alias(f"{table}_count")
 
     missing_consent = F.count_if(~has_consent()).alias("trusted_missing_share_with_research")
-    curated = lake.read("customer_curated")
-    by_email = _reconcile(curated, "email", lake.read("accelerometer_trusted"), "user_email")
-    by_serial = _reconcile(lake.read("step_trainer_trusted"), "serialnumber", curated, "serialnumber")
+    curated, device = lake.read("customer_curated"), lake.read("step_trainer_trusted")
+    by_email = _count_matches(curated, "email", lake.read("accelerometer_trusted"), "user_email")
+    by_serial = _count_matches(device, "serialnumber", curated, "serialnumber")
     summaries = [
         lake.read("customer_landing").agg(size("customer_landing"), *consent_gap_counts()),
         lake.read("accelerometer_landing").agg(size("accelerometer_landing")),
@@ -65,31 +66,48 @@ def require_valid_zones(lake: Lake) -> None:
         raise InvalidZones(f"expected 0 but found {failed}")
 
 
+def reconcile_zones(lake: Lake) -> DataFrame:
+    """Per zone table, the rows that its job would add and remove if it ran now.
+
+    This shows how far each table lags behind its inputs, and whether merges and streams have left
+    exactly what a full refresh would.
+    """
+    differences = {
+        job.target.name: count_differences(lake.read(job.target.name), job.derive(lake))
+        for job in JOBS
+    }
+    up_to_date = F.col("missing_rows") + F.col("surplus_rows") == 0
+    return stack("table_name", differences).withColumn("up_to_date", up_to_date)
+
+
 def zone_sizes(lake: Lake) -> dict[str, int]:
     """The number of rows that each zone table holds now."""
     counts = {table.name: lake.read(table.name).groupBy().count() for table in ZONE_TABLES}
     return dict(stack("table_name", counts).collect())
 
 
-def preview(tables: Mapping[str, DataFrame], size: int = 25, ordered: bool = False) -> DataFrame:
+def preview(
+    spark: SparkSession, tables: Mapping[str, DataFrame], size: int = 25, ordered: bool = False
+) -> DataFrame:
     """Up to ``size`` rows of each table as ``table_name``, ``row_no`` and ``row_json``.
 
-    They are any rows, which is cheap, or with ``ordered`` the smallest, which is repeatable.
+    They are any rows, for which only the first files are opened, or with ``ordered`` the smallest,
+    which is repeatable.
     """
-
-    def numbered(rows: DataFrame) -> DataFrame:
-        shown = (rows.orderBy(*rows.columns) if ordered else rows).limit(size)
-        listed = shown.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
-        return listed.select(F.posexplode("rows")).select(
-            (F.col("pos") + 1).alias("row_no"), F.to_json("col").alias("row_json")
-        )
-
-    return stack("table_name", {name: numbered(rows) for name, rows in tables.items()})
+    shown = []
+    for name, rows in tables.items():
+        arranged = rows.orderBy(*rows.columns) if ordered else rows
+        texts = arranged.select(F.to_json(F.struct("*"))).take(size)
+        shown += [(name, row_no, text) for row_no, (text,) in enumerate(texts, start=1)]
+    return summary_table(spark, shown, "table_name string, row_no int, row_json string")
 
 
-def _reconcile(rows: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
+def _count_matches(rows: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
     """Count ``rows``, ``other_rows``, and the rows whose key is ``unmatched`` in the other."""
-    keys = {"this": rows.select(fold(column, "key")), "other": other.select(fold(other_column, "key"))}
+    keys = {
+        "this": rows.select(fold(column, "key")),
+        "other": other.select(fold(other_column, "key")),
+    }
     per_key = (
         stack("side", keys)
         .groupBy("key")

@@ -1,77 +1,97 @@
 """Removing the data of people who have withdrawn their consent to research."""
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.consent import RESEARCH_CONSENT, has_consent
 from stridelake.functions.keys import fold
-from stridelake.operators.matching import distinct_keys, join_by_key
-from stridelake.operators.versions import latest_record
-from stridelake.plans.layout import TRAINING_BY_DAY
-from stridelake.plans.zones import (
-    ACCELEROMETER_TRUSTED,
-    CUSTOMER_CURATED,
-    CUSTOMER_TRUSTED,
-    MACHINE_LEARNING_CURATED,
-    STEP_TRAINER_TRUSTED,
-    ZONE_TABLES,
-)
-from stridelake.sources.lake import Lake, Table
+from stridelake.operators.bags import new_distinct_rows, stack
+from stridelake.operators.matching import join_by_key
+from stridelake.operators.versions import withdrawn_people
+from stridelake.plans.layout import json_copy_name
+from stridelake.plans.zones import CUSTOMER_CURATED, ZONE_TABLES, honour_withdrawals
+from stridelake.session import run_concurrently
+from stridelake.sources.lake import Lake
 from stridelake.sources.scratch import materialize, shared_folder
 from stridelake.sources.summaries import summary_table
 
-_EMAIL_COLUMNS = {
-    CUSTOMER_TRUSTED: "email",
-    ACCELEROMETER_TRUSTED: "user_email",
-    CUSTOMER_CURATED: "email",
-    MACHINE_LEARNING_CURATED: "user_email",
-    TRAINING_BY_DAY: "user_email",
+# The tables that may hold only consenting people's data, and the column that says whose a row is.
+_OWNER_COLUMNS = {
+    "customer_trusted": "email",
+    "accelerometer_trusted": "user_email",
+    "customer_curated": "email",
+    "step_trainer_trusted": "serialnumber",
+    "machine_learning_curated": "user_email",
+    "machine_learning_by_day": "user_email",
+    "seen_readings": "user_email",
 }
 
 _REPORT_SCHEMA = "table_name string, rows_before long, rows_removed long, rows_after long"
 
 
-def withdrawn_people(customers: DataFrame) -> DataFrame:
-    """The folded ``email`` of everyone who once consented but whose latest record does not."""
-    people = customers.where(F.col("email").isNotNull()).groupBy(fold("email"))
-    history = people.agg(
-        latest_record([RESEARCH_CONSENT]).alias("latest"), F.bool_or(has_consent()).alias("ever")
-    )
-    return history.where(F.col("ever") & ~has_consent(f"latest.{RESEARCH_CONSENT}")).select("email")
+@dataclass(frozen=True)
+class _Removal:
+    """The ``rows`` of a table, of which those go whose ``column`` matches a ``key`` of ``keys``."""
+
+    rows: DataFrame
+    column: str
+    keys: DataFrame
+
+    def kept(self) -> DataFrame:
+        return join_by_key(self.rows, self.column, self.keys, "key", "anti")
+
+    def sizes(self) -> DataFrame:
+        per_key = self.rows.groupBy(fold(self.column, "key")).count()
+        listed = per_key.join(self.keys.withColumn("listed", F.lit(1)), "key", "left")
+        removed = F.sum(F.col("count") * F.col("listed"))
+        sizes = listed.agg(F.sum("count").alias("before"), removed.alias("removed")).fillna(0)
+        return sizes.withColumn("after", F.col("before") - F.col("removed"))
 
 
 def purge_withdrawn(lake: Lake) -> DataFrame:
     """Leave in each stored zone table what a build without the withdrawn people would hold.
 
     A shared device's readings stay while another curated customer has it. Landing data is left as
-    it is, so a purge has to follow every rebuild. A table with nothing to remove is not rewritten.
-    Returns each table's number of rows before, removed and after.
+    it is, but later builds of this lake leave withdrawn people out, so that they do not come back.
+    A table with nothing to remove is not rewritten. Returns each table's number of rows before,
+    removed and after.
     """
+    honour_withdrawals(lake)
     with shared_folder(lake.spark).temporary_folder("withdrawn") as folder:
-        people = materialize(withdrawn_people(lake.read("customer_landing")), folder)
-        report = [
-            _purge(lake, table, column, people, "anti")
-            for table, column in _EMAIL_COLUMNS.items()
-            if table in ZONE_TABLES or lake.has(table.name)
-        ]
-    devices = distinct_keys(lake.read(CUSTOMER_CURATED.name), "serialnumber")
-    report.append(_purge(lake, STEP_TRAINER_TRUSTED, "serialnumber", devices, "semi"))
+        people = materialize(withdrawn_people(lake.read("customer_landing")).toDF("key"), folder)
+        devices = materialize(_abandoned_devices(lake, people), folder)
+        removals = {
+            name: _Removal(lake.read(name), column, devices if column == "serialnumber" else people)
+            for name, column in _stored_owner_columns(lake).items()
+        }
+        report = stack("name", {name: each.sizes() for name, each in removals.items()}).collect()
+
+        def purge(name: str) -> None:
+            lake.rewrite(lake.layout(name), removals[name].kept())
+
+        run_concurrently(lake.spark, [partial(purge, row.name) for row in report if row.removed])
     return summary_table(lake.spark, report, _REPORT_SCHEMA)
 
 
-def _purge(
-    lake: Lake, table: Table, column: str, keys: DataFrame, how: str
-) -> tuple[str, int, int, int]:
-    """Keep the rows that a semi or anti join with a table of folded keys keeps."""
-    rows, (key,) = lake.read(table.name), keys.columns
-    per_key = rows.groupBy(fold(column, key)).count()
-    listed = per_key.join(keys.withColumn("listed", F.lit(True)), key, "left")
-    is_kept = F.col("listed").isNotNull() == F.lit(how == "semi")
-    sizes = listed.agg(F.sum("count"), F.sum(F.when(is_kept, F.col("count")))).first()
-    before, after = (size or 0 for size in sizes)
-    if lake.current(table).folder != table.folder:
-        # The JSON files that a conversion to Parquet left behind hold the same people.
-        table.writer(rows.where(F.lit(False))).mode("overwrite").save(str(lake.root / table.folder))
-    if after < before:
-        lake.rewrite(table, join_by_key(rows, column, keys, key, how))
-    return table.name, before, before - after, after
+def _stored_owner_columns(lake: Lake) -> dict[str, str]:
+    """The zone tables, which have to be there, and whichever copies of them the lake has."""
+    required = {table.name for table in ZONE_TABLES}
+    return {
+        name: column
+        for table, column in _OWNER_COLUMNS.items()
+        for name in (table, json_copy_name(table))
+        if name in required or lake.has(name)
+    }
+
+
+def _abandoned_devices(lake: Lake, people: DataFrame) -> DataFrame:
+    """The folded serial numbers of these people that no other curated customer has."""
+
+    def serials(table: str, how: str) -> DataFrame:
+        owners = lake.read(table).select("email", "serialnumber")
+        return join_by_key(owners, "email", people, "key", how).select(fold("serialnumber", "key"))
+
+    theirs, others = serials("customer_landing", "semi"), serials(CUSTOMER_CURATED.name, "anti")
+    return new_distinct_rows(theirs, others)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.consent import RESEARCH_CONSENT, has_consent
 from stridelake.operators.alignment import align_readings
-from stridelake.operators.matching import distinct_keys, keep_matching
+from stridelake.operators.matching import distinct_keys, join_by_key, keep_matching
+from stridelake.operators.versions import withdrawn_people
 from stridelake.sources.lake import Lake, Table
 
 CUSTOMER_TRUSTED = Table("customer_trusted", "customer/trusted", "json")
@@ -17,6 +18,9 @@ CUSTOMER_CURATED = Table("customer_curated", "customer/curated", "json")
 STEP_TRAINER_TRUSTED = Table("step_trainer_trusted", "step_trainer/trusted", "json")
 MACHINE_LEARNING_CURATED = Table("machine_learning_curated", "step_trainer/curated", "parquet")
 
+# An empty file of this name in the lake's root.
+_HONOURS_WITHDRAWALS = "_honours_withdrawals"
+
 
 def trusted_customers(customers: DataFrame) -> DataFrame:
     """The customer records that carry research consent. Each record is judged by itself."""
@@ -34,10 +38,15 @@ def trusted_phone_readings(phone_readings: DataFrame, customers: DataFrame) -> D
     return keep_matching(timed, "user_email", trusted_customers(customers), "email")
 
 
+def customers_with_readings(customers: DataFrame, phone_readings: DataFrame) -> DataFrame:
+    """The distinct records of people who have at least one of these phone readings."""
+    return keep_matching(customers, "email", phone_readings, "user_email").distinct()
+
+
 def curated_customers(customers: DataFrame, phone_readings: DataFrame) -> DataFrame:
     """The distinct consenting records of people who have a phone reading with a time."""
     timed = phone_readings.where(F.col("timestamp_ms").isNotNull())
-    return keep_matching(trusted_customers(customers), "email", timed, "user_email").distinct()
+    return customers_with_readings(trusted_customers(customers), timed)
 
 
 def curated_devices(customers: DataFrame, phone_readings: DataFrame) -> DataFrame:
@@ -61,6 +70,24 @@ def training_rows(
     return align_readings(device_readings, phone_readings, trusted_customers(customers).distinct())
 
 
+def honour_withdrawals(lake: Lake) -> None:
+    """From now on, keep people whose latest record withdraws consent out of this lake's zones."""
+    (lake.root / _HONOURS_WITHDRAWALS).write_text("")
+
+
+def admitted(lake: Lake, customers: DataFrame) -> DataFrame:
+    """The landing records that may enter the zones: all, unless the lake honours withdrawals."""
+    if not (lake.root / _HONOURS_WITHDRAWALS).exists():
+        return customers
+    return join_by_key(customers, "email", withdrawn_people(customers), "email", "anti")
+
+
+def read_input(lake: Lake, name: str) -> DataFrame:
+    """A table by its catalog name, as the jobs that fill the zones have to see it."""
+    rows = lake.read(name)
+    return admitted(lake, rows) if name == "customer_landing" else rows
+
+
 @dataclass(frozen=True)
 class Job:
     """Builds ``target`` by calling ``transform`` with the tables named in ``inputs``."""
@@ -70,8 +97,12 @@ class Job:
     transform: Callable[..., DataFrame]
     target: Table
 
+    def derive(self, lake: Lake) -> DataFrame:
+        """What the job would write, given its inputs as they are stored now."""
+        return self.transform(*(read_input(lake, name) for name in self.inputs))
+
     def run(self, lake: Lake) -> None:
-        lake.publish(self.target, self.transform(*map(lake.read, self.inputs)))
+        lake.publish(self.target, self.derive(lake))
 
 
 # In the order in which they run: each job reads what the ones before it wrote.
@@ -91,7 +122,7 @@ JOBS = (
     Job(
         name="customer_trusted_to_curated",
         inputs=("customer_trusted", "accelerometer_trusted"),
-        transform=curated_customers,
+        transform=customers_with_readings,
         target=CUSTOMER_CURATED,
     ),
     Job(

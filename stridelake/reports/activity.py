@@ -18,6 +18,7 @@ from stridelake.operators.alignment import DEVICE_INSTANT, device_instants, time
 from stridelake.operators.medians import with_median_and_spread
 from stridelake.operators.sequences import constant_runs, with_previous
 from stridelake.operators.sessions import cut_sessions
+from stridelake.operators.skew import splittable
 from stridelake.plans.zones import consenting_people, curated_devices, trusted_customers
 
 
@@ -40,7 +41,9 @@ def phone_sessions(
     )
 
 
-def daily_steps(device_readings: DataFrame, phone_readings: DataFrame, customers: DataFrame) -> DataFrame:
+def daily_steps(
+    device_readings: DataFrame, phone_readings: DataFrame, customers: DataFrame
+) -> DataFrame:
     """Steps per trusted device and date. A step is the instant at which a foot comes down."""
     instants = device_instants(device_readings.where(has_valid_distance()))
     return (
@@ -71,7 +74,7 @@ def jolts(phone_readings: DataFrame, customers: DataFrame, spreads: float = 10)
         with_median_and_spread(measured, "user_email", "magnitude")
         .where((spread > 0) & (deviation > spreads * spread))
         # Not a semi join: Spark would push that down to all readings, hot keys included.
-        .join(consenting_people(customers), "user_email")
+        .join(splittable(consenting_people(customers)), "user_email")
         .withColumnRenamed("median", "median_magnitude")
     )
 

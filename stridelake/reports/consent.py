@@ -9,6 +9,7 @@ from stridelake.functions.times import utc_date
 from stridelake.operators import alignment
 from stridelake.operators.bags import union_all
 from stridelake.operators.matching import distinct_keys, drop_matching, join_by_key, keep_matching
+from stridelake.operators.versions import by_person
 from stridelake.plans.zones import consenting_people, curated_devices, trusted_customers
 
 _SHARING_CHOICES = {
@@ -33,7 +34,7 @@ def customers_without_readings(customers: DataFrame, phone_readings: DataFrame)
 
 def readings_since_consent(phone_readings: DataFrame, customers: DataFrame) -> DataFrame:
     """The strict reading of consent: phone readings from the person's first ``consent_ms`` on."""
-    people = trusted_customers(customers).groupBy(fold("email"))
+    people = by_person(trusted_customers(customers))
     first_consent = people.agg(F.min(RESEARCH_CONSENT).alias("consent_ms"))
     dated = join_by_key(phone_readings, "user_email", first_consent, "email")
     return dated.where(F.col("timestamp_ms") >= F.col("consent_ms"))
@@ -79,9 +80,12 @@ def orphan_devices(
     )
 
 
-def funnel(device_readings: DataFrame, phone_readings: DataFrame, customers: DataFrame) -> DataFrame:
+def funnel(
+    device_readings: DataFrame, phone_readings: DataFrame, customers: DataFrame
+) -> DataFrame:
     """How many people reach each stage from registration to the training table."""
     links = alignment.device_links(trusted_customers(customers)).drop("records")
+    used_links = keep_matching(links, "serialnumber", device_readings, "serialnumber")
     phone = alignment.timed_phone_readings(phone_readings).select(*alignment.PHONE_INSTANT)
     device = alignment.timed_device_readings(device_readings).select(*alignment.DEVICE_INSTANT)
     tagged = alignment.tag_with_devices(phone, device, links)
@@ -89,8 +93,8 @@ def funnel(device_readings: DataFrame, phone_readings: DataFrame, customers: Dat
         "registered": distinct_keys(customers, "email", "user_email"),
         "consenting": consenting_people(customers),
         "curated": phone,
-        "with_device_readings": keep_matching(links, "serialnumber", device_readings, "serialnumber"),
-        "aligned": alignment.join_on_time(tagged, device.distinct()),
+        "with_device_readings": used_links,
+        "aligned": alignment.at_same_instant(tagged.distinct(), device.distinct()),
     }
     # One bit per kind of evidence. A stage takes its own bit and all lower ones.
     marks = union_all(
@@ -111,13 +115,9 @@ def funnel(device_readings: DataFrame, phone_readings: DataFrame, customers: Dat
 
 def sharing_choices(customers: DataFrame) -> DataFrame:
     """How many people agree to each kind of sharing, by month of first registration and in all."""
-    people = (
-        customers.where(F.col("email").isNotNull())
-        .groupBy(fold("email"))
-        .agg(
-            F.min("registrationdate").alias("registered_ms"),
-            *(F.bool_or(has_consent(date)).alias(name) for name, date in _SHARING_CHOICES.items()),
-        )
+    people = by_person(customers).agg(
+        F.min("registrationdate").alias("registered_ms"),
+        *(F.bool_or(has_consent(date)).alias(name) for name, date in _SHARING_CHOICES.items()),
     )
     month = F.substring(utc_date("registered_ms").cast("string"), 1, len("YYYY-MM"))
     counts = [F.count("*").alias("people"), *(F.count_if(c).alias(c) for c in _SHARING_CHOICES)]

@@ -20,8 +20,8 @@ DAILY_ACTIVITY = Table("daily_activity", "accelerometer/daily_activity")
 # A HyperLogLog sketch of 2**14 bytes has a standard error of 0.8%.
 _PEOPLE_SKETCH_BITS = 14
 
-# A percentile is off by at most the number of values divided by this.
-_PERCENTILE_ACCURACY = 4_000
+# A KLL sketch of this size has a standard error of about 0.01% of the ranks.
+_PERCENTILE_SKETCH_SIZE = 12_000
 
 # The sketches of all tasks are first combined in this many groups, so that no task reads them all.
 _MERGE_GROUPS = 512
@@ -64,7 +64,6 @@ def percentiles(
     aligned: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Estimated percentiles of the finite values of each measurement, in one pass."""
-    fractions = [percent / 100 for percent in percents]
 
     def summary(name: str) -> Column:
         value = F.col(name).cast("double")
@@ -72,13 +71,20 @@ def percentiles(
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(finite).alias("value_count"),
-            F.percentile_approx(finite, fractions, _PERCENTILE_ACCURACY).alias("estimates"),
+            F.kll_sketch_agg_double(finite, _PERCENTILE_SKETCH_SIZE).alias("sketch"),
         )
 
+    fractions = F.lit([percent / 100 for percent in percents])
+    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), fractions)
     by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
     return (
-        aligned.agg(F.array(*map(summary, MEASUREMENTS)).alias("columns"))
+        aligned.withColumn("group", _merge_group())
+        .groupBy("group")
+        .agg(F.array(*map(summary, MEASUREMENTS)).alias("columns"))
         .select(F.inline("columns"))
+        .where(F.col("value_count") > 0)
+        .groupBy("column_name")
+        .agg(F.sum("value_count").alias("value_count"), estimates.alias("estimates"))
         .select("*", F.explode(by_percent).alias("percent", "estimate"))
         .select("column_name", "percent", "value_count", "estimate")
     )
@@ -97,7 +103,7 @@ def heavy_keys(readings: Mapping[Source, DataFrame], min_share: float = 0.001) -
     return (
         stack("source", keys)
         .where(F.col("key").isNotNull())
-        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .withColumn("group", _merge_group())
         .groupBy("source", "group")
         .agg(
             F.expr(f"approx_top_k_accumulate(key, {size})").alias("sketch"),
@@ -112,3 +118,7 @@ def heavy_keys(readings: Mapping[Source, DataFrame], min_share: float = 0.001) -
         .where(F.col("count") >= 0.75 * min_share * F.col("total"))
         .toDF("source", "sensor_key", "readings", "total_readings")
     )
+
+
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS

@@ -22,7 +22,10 @@ WITH owned AS (
     WHERE email IS NOT NULL AND sharewithresearchasofdate IS NOT NULL
 ),
 used AS (
-    SELECT lower(serialnumber) AS device, count(*) AS reading_count FROM readings GROUP BY ALL
+    -- The hint lets Spark split the join below where one serial number has very many owners.
+    SELECT /*+ REBALANCE */ lower(serialnumber) AS device, count(*) AS reading_count
+    FROM readings
+    GROUP BY ALL
 )
 SELECT email, count(device) AS devices, coalesce(sum(reading_count), 0) AS step_readings
 FROM owned LEFT JOIN used USING (device)
@@ -59,9 +62,9 @@ def shared_devices(
     device_readings: DataFrame, phone_readings: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Devices of several people; ``at_risk`` if readings are trusted but one never consented."""
-    owners = join_by_key(device_links(customers), "user_email", consent_by(customers, "email"), "email")
     shared = (
-        owners.groupBy("serialnumber")
+        join_by_key(device_links(customers), "user_email", consent_by(customers, "email"), "email")
+        .groupBy("serialnumber")
         .agg(
             F.count("*").alias("people"),
             F.count_if(~F.col("consents")).alias("people_without_consent"),

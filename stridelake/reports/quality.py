@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.consent import RESEARCH_CONSENT, consent_gap_counts
 from stridelake.functions.keys import fold
+from stridelake.functions.measures import DISTANCE, has_valid_distance
 from stridelake.functions.strict_json import is_object, parse_entries
 from stridelake.functions.times import DAY_MS, HOUR_MS, utc_date
 from stridelake.operators.bags import stack
@@ -124,6 +125,29 @@ def repeated_readings(readings: Mapping[Source, DataFrame]) -> DataFrame:
     return stack("source", {source.name: repeats(source) for source in readings})
 
 
+def device_faults(device_readings: DataFrame) -> DataFrame:
+    """The devices with faulty readings: how many of each kind, and their ``fault_share``.
+
+    A clock that has lost its power starts again on 1 January 1970.
+    """
+    faults = {
+        "no_time": F.isnull("sensorreadingtime"),
+        "reset_clock": F.col("sensorreadingtime").between(0, DAY_MS - 1),
+        "no_distance": F.isnull(DISTANCE),
+        "error_codes": ~has_valid_distance(),
+    }
+    return (
+        device_readings.where(F.col("serialnumber").isNotNull())
+        .groupBy(fold("serialnumber"))
+        .agg(
+            F.count("*").alias("readings"),
+            *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+            (F.count_if(F.greatest(*faults.values())) / F.count("*")).alias("fault_share"),
+        )
+        .where(F.col("fault_share") > 0)
+    )
+
+
 def near_misses(readings: Mapping[Source, DataFrame], customers: DataFrame) -> DataFrame:
     """Sensor keys that miss their customer only by surrounding spaces, and their readings."""
 

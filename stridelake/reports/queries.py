@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.plans.clocks import clock_offsets
 from stridelake.plans.zones import training_rows
-from stridelake.reports import activity, consent, estimates, identity, quality, training
+from stridelake.reports import activity, consent, estimates, identity, privacy, quality, training
 from stridelake.sources.export import Export
 from stridelake.sources.lake import Lake
 from stridelake.sources.schemas import CUSTOMER, SENSORS, SOURCES
@@ -36,6 +37,11 @@ def repeated_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_readings(Export(spark, data_dir).landing_by_source(SENSORS))
 
 
+def device_fault_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each device's readings with a missing value, an error code or a reset clock."""
+    return quality.device_faults(Export(spark, data_dir).device_readings)
+
+
 def key_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sensor keys that miss their customer only because of surrounding spaces."""
     export = Export(spark, data_dir)
@@ -80,6 +86,17 @@ def sharing_choices_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return consent.sharing_choices(Export(spark, data_dir).customers)
 
 
+def person_data_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each person's consent and how much of their data is held, for access requests."""
+    return privacy.inventory(*Export(spark, data_dir).readings_and_customers())
+
+
+def readings_outside_consent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each person's trusted readings from before their consent or after its withdrawal."""
+    export = Export(spark, data_dir)
+    return privacy.outside_consent(export.phone_readings, export.customers)
+
+
 def sql_over_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each consenting person's devices and readings, by SQL over tables bound to aliases."""
     export = Export(spark, data_dir)
@@ -118,7 +135,7 @@ def alignment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each device's clock offset from its owners' phones."""
-    return training.clock_offsets(*Export(spark, data_dir).readings_and_customers())
+    return clock_offsets(*Export(spark, data_dir).readings_and_customers())
 
 
 def ml_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

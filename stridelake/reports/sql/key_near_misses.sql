@@ -9,7 +9,8 @@ known AS (
     UNION SELECT 'step_trainer', lower(serialnumber) FROM customer_landing
 )
 SELECT sensor.source, sensor_key, min(spelled) AS customer_key, readings
-FROM sensor JOIN known ON sensor.source = known.source AND trim(sensor_key, ' ') = trim(spelled, ' ')
+FROM sensor
+JOIN known ON sensor.source = known.source AND trim(sensor_key, ' ') = trim(spelled, ' ')
 WHERE trim(sensor_key, ' ') <> ''
 GROUP BY sensor.source, sensor_key, readings
 HAVING NOT bool_or(spelled = sensor_key)

@@ -14,7 +14,6 @@ from stridelake.operators.alignment import (
     DEVICE_INSTANT,
     PHONE_INSTANT,
     device_links,
-    join_on_time,
     tag_with_devices,
     timed_device_readings,
     timed_phone_readings,
@@ -67,40 +66,6 @@ def coverage(
     )
 
 
-def clock_offsets(
-    device_readings: DataFrame,
-    phone_readings: DataFrame,
-    customers: DataFrame,
-    max_offset_ms: int = 1_000,
-) -> DataFrame:
-    """Each device's clock offset: the most frequent lag between its and its owners' instants.
-
-    Ties go to the smallest absolute lag, then to the negative one. Both sides are distinct per
-    device, so an instant has at most one partner for each possible lag.
-    """
-    device = timed_device_readings(device_readings).select(*DEVICE_INSTANT).distinct()
-    phone = timed_phone_readings(phone_readings).select(*PHONE_INSTANT)
-    links = device_links(trusted_customers(customers))
-    tagged = tag_with_devices(phone, device, links, max_offset_ms)
-    owners_instants = tagged.select("serialnumber", "timestamp_ms").distinct()
-    lag, pairs = F.col("lag_ms"), F.col("count")
-    # More pairs always win; among equals the lags rank 0, -1, 1, -2, 2, ...
-    rank = 2 * F.abs(lag) - (lag < 0).cast("long") - pairs * (2 * max_offset_ms + 1)
-    sizes = device.groupBy("serialnumber").agg(F.count("*").alias("device_instants"))
-    return (
-        join_on_time(owners_instants, device, max_offset_ms)
-        .groupBy("serialnumber", "lag_ms")
-        .count()
-        .groupBy("serialnumber")
-        .agg(
-            F.min_by(lag, rank).alias("offset_ms"),
-            F.max(pairs).alias("pairs_at_offset"),
-            F.sum(F.when(lag == 0, pairs).otherwise(0)).alias("pairs_at_zero"),
-        )
-        .join(sizes, "serialnumber")
-    )
-
-
 def column_statistics(aligned: DataFrame) -> DataFrame:
     """Range, mean, spread and correlation with distance of each measurement in the usable rows."""
 

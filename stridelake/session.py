@@ -1,17 +1,26 @@
-"""The Spark session that the command line uses. The library itself runs on any session."""
+"""Starting a Spark session that suits the jobs, and keeping it busy.
 
-from collections.abc import Mapping
+The library runs on any session. These settings only make it faster.
+"""
 
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from stridelake.operators.skew import SKEW_JOIN_SETTINGS
+
 SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split an oversized join partition even where that costs a further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_JOIN_SETTINGS,
+    # Join by hashing and not by sorting wherever every partition of one side turns out small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds code to its session, so all can share one class loader and its generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
 }
 
 
@@ -19,3 +28,14 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start a session. Master, memory and catalog come from ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+    """Run independent Spark actions at the same time, so that one's last tasks idle no executors.
+
+    All have ended when this returns or raises the first failure.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()

@@ -7,9 +7,10 @@ from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from stridelake.sources.location import Location
-from stridelake.sources.scratch import shared_folder
+from stridelake.sources.scratch import materialize, shared_folder
 
 _FORMAT_OPTIONS = {
     "json": {},
@@ -26,12 +27,16 @@ PartitionValue = datetime.date | int | None
 
 @dataclass(frozen=True)
 class Table:
-    """A table's catalog name and its files. ``folder`` is relative to the root, or absolute."""
+    """A table's catalog name and its files. ``folder`` is relative to the root, or absolute.
+
+    ``stream`` names the incremental job whose progress the rows reflect, if there is one.
+    """
 
     name: str
     folder: str
     format: str = "parquet"
     partition_by: tuple[str, ...] = ()
+    stream: str | None = None
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that gives rows this table's format and partitions."""
@@ -52,8 +57,9 @@ def _quoted(text: str) -> str:
 
 
 def _reads_from(rows: DataFrame, folder: Location) -> bool:
+    files = (unquote(file).replace(":///", ":/", 1) for file in rows.inputFiles())
     prefix = f"{folder}/"
-    return any(unquote(file).replace(":///", ":/", 1).startswith(prefix) for file in rows.inputFiles())
+    return any(file.startswith(prefix) for file in files)
 
 
 @dataclass(frozen=True)
@@ -99,11 +105,20 @@ class Lake:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
+    def layout(self, name: str) -> Table | None:
+        """How a table is stored in this lake, if it ever was."""
+        return self._read_note(name)["table"] if self._note(name).exists() else None
+
     def current(self, table: Table) -> Table:
         """The layout that a table has in this lake; ``table`` itself if it was never stored."""
-        if not (self.root / f"_tables/{table.name}").exists():
-            return table
-        return self._read_note(table.name)["table"]
+        return self.layout(table.name) or table
+
+    def partitions(self, table: Table) -> DataFrame:
+        """A table's partitions in its partition columns, from the catalog and without a scan."""
+        types = dict(self.spark.table(self.qualified(table.name)).dtypes)
+        values = F.str_to_map("partition", F.lit("/"), F.lit("="))
+        columns = (values[name].try_cast(types[name]).alias(name) for name in table.partition_by)
+        return self.spark.sql(f"SHOW PARTITIONS {self.qualified(table.name)}").select(*columns)
 
     def register(self, table: Table, schema: str) -> None:
         """Point the table's catalog name at its folder. No data file is touched."""
@@ -129,25 +144,20 @@ class Lake:
         """Replace all files of a table, and let its catalog entry follow the rows' columns.
 
         The table is out of the catalog while it is written, and stays out if the write fails, so
-        nobody reads half of it.
+        nobody reads half of it. A stream that filled the table cannot go on afterwards.
         """
-        table = self.current(table)
-        folder = self.root / table.folder
-        if _reads_from(rows, folder):
+        table = replace(self.current(table), stream=None)
+        if _reads_from(rows, self.root / table.folder):
             raise ValueError(f"{table.name} cannot be replaced while it is read; use rewrite()")
-        self._drop(table.name)
-        self._write_note(table, schema=None)
-        table.writer(rows).mode("overwrite").save(str(folder))
-        self.register(table, schema_of(rows))
+        self._replace(table, rows)
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """``publish`` for rows that are computed from the table itself.
+        """Replace a table by rows that are computed from it. Its stream, if any, can go on.
 
-        They are first saved below ``<root>/_rewrites``, where a failed rewrite leaves them.
+        The rows are first saved below ``<root>/_rewrites``, where a failed rewrite leaves them.
         """
         with (self.root / "_rewrites").temporary_folder(table.name) as folder:
-            rows.write.mode("append").parquet(str(folder))
-            self.publish(table, self.spark.read.schema(rows.schema).parquet(str(folder)))
+            self._replace(self.current(table), materialize(rows, folder))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a stored table."""
@@ -156,7 +166,10 @@ class Lake:
         self._find_partitions(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``; the files of all others stay untouched."""
+        """Replace the partitions that occur in ``rows``, and leave the files of all others.
+
+        An unpartitioned table counts as one partition.
+        """
         table = self.current(table)
         writer = table.writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(str(self.root / table.folder))
@@ -171,6 +184,12 @@ class Lake:
         writer.mode("overwrite").save(str(self.root / folder))
         self._find_partitions(table)
 
+    def _replace(self, table: Table, rows: DataFrame) -> None:
+        self._drop(table.name)
+        self._write_note(table, schema=None)
+        table.writer(rows).mode("overwrite").save(str(self.root / table.folder))
+        self.register(table, schema_of(rows))
+
     def _claim_database(self) -> None:
         label = f"Lake at {self.root}"
         if not self.spark.catalog.databaseExists(self.database):
@@ -195,12 +214,14 @@ class Lake:
         if table.partition_by:
             self.spark.catalog.recoverPartitions(self.qualified(table.name))
 
+    def _note(self, name: str) -> Location:
+        return self.root / f"_tables/{name}"
+
     def _write_note(self, table: Table, schema: str | None) -> None:
         """Note a table's layout, and its schema once its files are whole."""
-        note = json.dumps({"table": asdict(table), "schema": schema})
-        (self.root / f"_tables/{table.name}").write_text(note)
+        self._note(table.name).write_text(json.dumps({"table": asdict(table), "schema": schema}))
 
     def _read_note(self, name: str) -> dict:
-        note = json.loads((self.root / f"_tables/{name}").read_text())
+        note = json.loads(self._note(name).read_text())
         table = Table(**note["table"])
         return {**note, "table": replace(table, partition_by=tuple(table.partition_by))}

@@ -1,8 +1,12 @@
 """The landing zone: raw files that stay where they are, readable as typed tables."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stridelake.session import run_concurrently
 from stridelake.sources.export import MAX_BATCH_BYTES, Export
 from stridelake.sources.lake import Lake, Table
 from stridelake.sources.location import Location
@@ -28,6 +32,11 @@ def land_lines(lake: Lake, source: Source, lines: DataFrame) -> None:
     lake.append(_files_table(source), lines.select("raw_line"))
 
 
+def land_delivery(lake: Lake, lines: Mapping[Source, DataFrame]) -> None:
+    """``land_lines`` for several sources."""
+    run_concurrently(lake.spark, [partial(land_lines, lake, *each) for each in lines.items()])
+
+
 def register_landing(lake: Lake, source: Source, loaded: Export | None = None) -> None:
     """Make the JSON files in ``<source>/landing`` readable as ``<source>_landing``.
 

@@ -5,12 +5,13 @@ unknown keys are ignored. Numbers may be quoted. A value that is missing, null o
 column reads as null in that column only.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.strict_json import is_object, parse_fields, typed_value
+from stridelake.operators.bags import stack
 from stridelake.sources.schemas import Field, Source
 
 _IS_RECORD = is_object("fields")
@@ -85,3 +86,13 @@ def classify_lines(lines: DataFrame, source: Source) -> DataFrame:
         .otherwise("ok")
     )
     return typed.withColumn("status", status).drop("fields")
+
+
+def classify_delivery(lines: Mapping[Source, DataFrame]) -> DataFrame:
+    """``classify_lines`` for several sources in one table, with the ``source`` of each line.
+
+    ``raw_line`` is kept only where the status is not ``ok``, which makes the table cheap to cache.
+    """
+    classified = {source.name: classify_lines(rows, source) for source, rows in lines.items()}
+    faulty_line = F.when(F.col("status") != "ok", F.col("raw_line"))
+    return stack("source", classified).withColumn("raw_line", faulty_line)

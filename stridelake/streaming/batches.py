@@ -35,22 +35,25 @@ class Batch:
         table = self.lake.current(table)
         self._stage(table, table.writer(rows)).move_files_to(self.lake.root / table.folder)
 
-    def revise(
-        self, table: Table, partitions: Collection[PartitionValue], rows: DataFrame
-    ) -> DataFrame:
-        """Make ``rows``, which may be computed from these partitions, their whole content.
+    def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
+        """``Lake.replace_partitions`` for rows that may be computed from the table itself.
 
         Returns the rows as they were stored.
         """
-        (column,) = table.partition_by
         staged = self._stage(table, rows.write.format("parquet"))
         rows = self.lake.spark.read.schema(rows.schema).parquet(str(staged))
         self.lake.replace_partitions(table, rows)
-        if unfilled := set(partitions) - distinct_values(rows, F.col(column)):
-            for emptied in distinct_values(self.stored(table, unfilled), F.col(column)):
-                self.lake.replace_partition(table, emptied, rows.where(F.lit(False)))
         return rows
 
+    def revise(self, table: Table, partitions: Collection[PartitionValue], rows: DataFrame) -> None:
+        """Like ``overwrite``, but also empty those of the ``partitions`` that get no rows."""
+        column = F.col(table.partition_by[0])
+        rows = self.overwrite(table, rows)
+        stored = distinct_values(self.lake.partitions(table), column)
+        if earlier := stored.intersection(partitions):
+            for emptied in earlier - distinct_values(rows, column):
+                self.lake.replace_partition(table, emptied, rows.where(F.lit(False)))
+
     def _stage(self, table: Table, writer: DataFrameWriter) -> Location:
         folder = self.staging / table.name
         finished = folder / f"_batch_{self.number}"
@@ -69,17 +72,26 @@ def run_stream(
 ) -> None:
     """Pass all input that has arrived since the last run of ``name`` to ``handle``.
 
-    ``tables`` gives the schema of each table that the stream writes. A first run takes all input,
-    so it refuses tables that have rows already.
+    ``tables`` gives the schema of each table that the stream writes. A table that anything else
+    has filled or rebuilt is refused, since the stream cannot tell which input it holds.
     """
     folder = lake.root / f"_streams/{name}"
     for table, schema in tables.items():
-        if not folder.exists() and lake.has(table.name) and not lake.read(table.name).isEmpty():
-            raise ValueError(f"{table.name} has rows that the stream {name} did not write")
-        lake.ensure(table, schema)
+        if not folder.exists():
+            _claim(lake, replace(lake.current(table), stream=name), schema)
+        elif lake.current(table).stream != name or not lake.has(table.name):
+            raise ValueError(f"{table.name} was replaced after the stream {name} last ran")
 
     def on_batch(rows: DataFrame, number: int) -> None:
         handle(Batch(rows, number, replace(lake, spark=rows.sparkSession), folder / "staging"))
 
     writer = stream.writeStream.option("checkpointLocation", str(folder / "checkpoint"))
     writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
+
+
+def _claim(lake: Lake, table: Table, schema: str) -> None:
+    """Register an empty table for the first run of its stream."""
+    if lake.has(table.name) and not lake.read(table.name).isEmpty():
+        raise ValueError(f"{table.name} has rows that the stream {table.stream} did not write")
+    (lake.root / table.folder).make_folder()
+    lake.register(table, schema)

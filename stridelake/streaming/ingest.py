@@ -1,18 +1,17 @@
 """Loading landing data as it arrives."""
 
 from collections.abc import Mapping
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.times import utc_date
 from stridelake.operators.alignment import timed_device_readings
-from stridelake.operators.bags import absent_from, stack, union_all
+from stridelake.operators.bags import new_distinct_rows
 from stridelake.operators.partitions import distinct_values
 from stridelake.sources.lake import Lake, Table
 from stridelake.sources.landing import typed_table
-from stridelake.sources.records import classify_lines
+from stridelake.sources.records import classify_delivery
 from stridelake.sources.schemas import LINES_SCHEMA, STEP_TRAINER, Source
 from stridelake.sources.scratch import cached
 from stridelake.streaming.batches import Batch, run_stream
@@ -39,28 +38,23 @@ def ingest_lines(lake: Lake, line_streams: Mapping[Source, DataFrame]) -> None:
     is_record = ~(is_blank | is_malformed)
 
     def handle(batch: Batch) -> None:
-        with ExitStack() as caches:
-            parts = []
-            for source in line_streams:
-                lines = classify_lines(batch.rows.where(F.col("source") == source.name), source)
-                lean = lines.withColumn("raw_line", F.when(is_malformed, F.col("raw_line")))
-                parsed = caches.enter_context(cached(lean))
-                batch.append(typed_table(source), parsed.where(is_record).select(*source.columns))
-                parts.append(parsed.drop(*source.columns))
-            lines = union_all(parts)
+        with cached(batch.rows) as lines:
             entries = lines.groupBy("source", "file_path").agg(
                 F.max("landed_ms").alias("landed_ms"),
                 F.count_if(is_record).alias("records"),
                 F.count_if(is_blank).alias("blank_lines"),
                 F.count_if(is_malformed).alias("malformed_lines"),
             )
-            batch.append(MALFORMED_LINES, lines.where(is_malformed).drop("status"))
+            for source in line_streams:
+                records = lines.where(is_record & (F.col("source") == source.name))
+                batch.append(typed_table(source), records.select(*source.columns))
+            place = "source", "file_path", "line_no", "landed_ms"
+            batch.append(MALFORMED_LINES, lines.where(is_malformed).select(*place, "raw_line"))
             batch.append(LEDGER_ENTRIES, entries)
 
     tables = {typed_table(source): source.schema for source in line_streams}
     tables |= {MALFORMED_LINES: f"source string, {LINES_SCHEMA}", LEDGER_ENTRIES: _LEDGER_SCHEMA}
-    stream = stack("source", {source.name: lines for source, lines in line_streams.items()})
-    run_stream(lake, "landing_ingest", stream, tables, handle)
+    run_stream(lake, "landing_ingest", classify_delivery(line_streams), tables, handle)
 
 
 def ledger(lake: Lake) -> DataFrame:
@@ -79,9 +73,9 @@ def drop_resent_readings(lake: Lake, device_stream: DataFrame) -> None:
 
     def handle(batch: Batch) -> None:
         stored = batch.stored(DISTINCT_READINGS, distinct_values(batch.rows, F.col("reading_date")))
-        new = absent_from(batch.rows.distinct(), stored, STEP_TRAINER.columns)
-        batch.lake.append(DISTINCT_READINGS, new)
+        batch.lake.append(DISTINCT_READINGS, new_distinct_rows(batch.rows, stored))
 
-    stream = timed_device_readings(device_stream).withColumn("reading_date", utc_date(STEP_TRAINER.time))
+    date = utc_date(STEP_TRAINER.time)
+    stream = timed_device_readings(device_stream).withColumn("reading_date", date)
     tables = {DISTINCT_READINGS: f"{STEP_TRAINER.schema}, reading_date date"}
     run_stream(lake, DISTINCT_READINGS.name, stream, tables, handle)

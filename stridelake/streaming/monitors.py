@@ -9,16 +9,18 @@ from stridelake.functions.measures import SESSION_GAP_MS
 from stridelake.functions.times import HOUR_MS, slot_start, utc_date
 from stridelake.operators import sessions
 from stridelake.operators.alignment import DEVICE_INSTANT, timed_device_readings
-from stridelake.operators.partitions import distinct_values
-from stridelake.operators.versions import latest_record
+from stridelake.operators.partitions import among, distinct_values
+from stridelake.operators.versions import consent_state, latest_record
 from stridelake.plans.zones import consenting_people
 from stridelake.sources.lake import Lake, Table
 from stridelake.sources.scratch import cached
 from stridelake.streaming.batches import Batch, run_stream
 
-HOURLY_CONSENT = Table("hourly_consent", "monitors/hourly_consent", partition_by=("reading_date",))
+HOURLY_CONSENT = Table("hourly_consent", "monitors/hourly_consent")
 HOURLY_PEOPLE = Table("hourly_people", "monitors/hourly_people", partition_by=("reading_date",))
-DEVICE_SESSIONS = Table("device_sessions", "monitors/device_sessions", partition_by=("within_date",))
+DEVICE_SESSIONS = Table(
+    "device_sessions", "monitors/device_sessions", partition_by=("within_date",)
+)
 CONSENT_STATE = Table("consent_state", "monitors/consent_state", partition_by=("bucket",))
 
 # Part of the stored layout: a table cannot be carried on with another number.
@@ -32,31 +34,30 @@ def monitor_hourly_consent(lake: Lake, phone_stream: DataFrame, customers: DataF
     row per hour and consenting person, and one without an email for all other readings.
     """
     people = consenting_people(customers).withColumn("person", F.col("user_email"))
-    date, readings = utc_date("timestamp_ms"), F.sum("readings").alias("readings")
+    hour = slot_start("timestamp_ms", HOUR_MS).alias("hour_start_ms")
+    date, readings = utc_date("hour_start_ms"), F.sum("readings").alias("readings")
+    trusted = F.when(F.col("person").isNotNull(), F.col("readings")).otherwise(0)
 
     def handle(batch: Batch) -> None:
-        dates = distinct_values(batch.rows, date)
-        hour = slot_start("timestamp_ms", HOUR_MS).alias("hour_start_ms")
-        per_person = (
-            batch.rows.groupBy(fold("user_email"), hour, date.alias("reading_date"))
-            .agg(F.count("*").alias("readings"))
-            .join(people, "user_email", "left")
-            .drop("user_email")
-            .unionByName(batch.stored(HOURLY_PEOPLE, dates))
-            .groupBy("reading_date", "hour_start_ms", "person")
-            .agg(readings)
+        counted = batch.rows.groupBy(fold("user_email"), hour).agg(F.count("*").alias("readings"))
+        with cached(counted.withColumn("reading_date", date)) as new:
+            dates = distinct_values(new, F.col("reading_date"))
+            known = batch.stored(HOURLY_PEOPLE, dates)
+            named = new.join(people, "user_email", "left").drop("user_email")
+            merged = known.unionByName(named).groupBy("reading_date", "hour_start_ms", "person")
+            per_person = batch.overwrite(HOURLY_PEOPLE, merged.agg(readings))
+        revised = per_person.groupBy("hour_start_ms").agg(
+            readings,
+            F.sum(trusted).alias("trusted_readings"),
+            F.count("person").alias("trusted_people"),
         )
-        trusted = F.when(F.col("person").isNotNull(), F.col("readings")).otherwise(0)
-        hours = batch.revise(HOURLY_PEOPLE, dates, per_person).groupBy("reading_date", "hour_start_ms")
-        counts = hours.agg(
-            readings, F.sum(trusted).alias("trusted_readings"), F.count("person").alias("trusted_people")
-        )
-        batch.lake.replace_partitions(HOURLY_CONSENT, counts)
+        others = batch.lake.read(HOURLY_CONSENT.name).where(~among(date, dates))
+        batch.overwrite(HOURLY_CONSENT, others.unionByName(revised))
 
     tables = {
         HOURLY_PEOPLE: "hour_start_ms bigint, person string, readings bigint, reading_date date",
         HOURLY_CONSENT: "hour_start_ms bigint, readings bigint, trusted_readings bigint,"
-        " trusted_people bigint, reading_date date",
+        " trusted_people bigint",
     }
     stream = phone_stream.select("user_email", "timestamp_ms").dropna(subset="timestamp_ms")
     run_stream(lake, HOURLY_CONSENT.name, stream, tables, handle)
@@ -79,24 +80,21 @@ def monitor_device_sessions(lake: Lake, device_stream: DataFrame) -> None:
         dated = merged.withColumn("within_date", F.when(enclosed, utc_date("start_ms")))
         batch.revise(DEVICE_SESSIONS, dates, dated)
 
-    schema = "serialnumber string, start_ms bigint, end_ms bigint, readings bigint, within_date date"
+    schema = (
+        "serialnumber string, start_ms bigint, end_ms bigint, readings bigint, within_date date"
+    )
     stream = timed_device_readings(device_stream).select(*DEVICE_INSTANT)
     run_stream(lake, DEVICE_SESSIONS.name, stream, {DEVICE_SESSIONS: schema}, handle)
 
 
 def monitor_consent(lake: Lake, customer_stream: DataFrame) -> None:
-    """Keep ``consent_state``: whether each person's consent is ``given``, ``withdrawn`` or ``none``.
+    """Keep ``consent_state``: each person's consent, as ``given``, ``withdrawn`` or ``none``.
 
     The latest record decides. A stale one never displaces it, but may show that there was a
     consent to withdraw.
     """
     record = ["lastupdatedate", RESEARCH_CONSENT]
-    ever_consented = F.bool_or(has_consent() | (F.col("consent_state") == "withdrawn"))
-    state = (
-        F.when(has_consent(f"latest.{RESEARCH_CONSENT}"), "given")
-        .when(F.col("ever_consented"), "withdrawn")
-        .otherwise("none")
-    )
+    state = consent_state(has_consent() | (F.col("consent_state") == "withdrawn"))
 
     def handle(batch: Batch) -> None:
         with cached(batch.rows) as new:
@@ -105,8 +103,8 @@ def monitor_consent(lake: Lake, customer_stream: DataFrame) -> None:
                 batch.stored(CONSENT_STATE, buckets)
                 .unionByName(new, allowMissingColumns=True)
                 .groupBy("email", "bucket")
-                .agg(latest_record(record).alias("latest"), ever_consented.alias("ever_consented"))
-                .select("email", "latest.*", state.alias("consent_state"), "bucket")
+                .agg(latest_record(record).alias("latest"), state.alias("consent_state"))
+                .select("email", "latest.*", "consent_state", "bucket")
             )
             batch.revise(CONSENT_STATE, buckets, people)
 

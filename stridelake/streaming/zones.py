@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.times import utc_date
-from stridelake.operators.alignment import ALIGNED_SCHEMA, timed_device_readings, timed_phone_readings
-from stridelake.operators.bags import absent_from
+from stridelake.operators.alignment import (
+    ALIGNED_SCHEMA,
+    timed_device_readings,
+    timed_phone_readings,
+)
+from stridelake.operators.bags import new_distinct_rows, union_all
+from stridelake.operators.matching import distinct_keys
 from stridelake.operators.partitions import distinct_values
+from stridelake.operators.skew import lookup_join
 from stridelake.plans import zones
 from stridelake.sources.lake import Lake, Table
 from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, STEP_TRAINER, Source
@@ -38,9 +44,10 @@ def follow_curated_customers(lake: Lake, phone_stream: DataFrame, customers: Dat
 
     def handle(batch: Batch) -> None:
         active = zones.curated_customers(customers, batch.rows)
-        batch.append(table, absent_from(active, batch.lake.read(table.name), CUSTOMER.columns))
+        batch.append(table, new_distinct_rows(active, batch.lake.read(table.name)))
 
-    run_stream(lake, table.name, phone_stream, {table: CUSTOMER.schema}, handle)
+    stream = phone_stream.select("user_email", "timestamp_ms")
+    run_stream(lake, table.name, stream, {table: CUSTOMER.schema}, handle)
 
 
 def follow_device_readings(lake: Lake, device_stream: DataFrame, curated: DataFrame) -> None:
@@ -68,20 +75,19 @@ def follow_training_rows(
         return zones.training_rows(device, phone, customers)
 
     def handle(batch: Batch) -> None:
-        arrived = _both(
-            zones.trusted_device_readings(_of(STEP_TRAINER, batch.rows), zones.trusted_customers(customers)),
-            zones.trusted_phone_readings(_of(ACCELEROMETER, batch.rows), customers),
-        )
-        date = F.coalesce(utc_date("sensorreadingtime"), utc_date("timestamp_ms"))
-        arrived = arrived.withColumns({"reading_date": date, "batch_no": F.lit(batch.number)})
+        arrived = _of_consenting(batch.rows, customers).withColumn("batch_no", F.lit(batch.number))
         batch.lake.replace_partitions(SEEN_READINGS, arrived)
 
-        seen = batch.stored(SEEN_READINGS, distinct_values(batch.rows, date))
         is_new = F.col("batch_no") == batch.number
+        written = batch.lake.partitions(SEEN_READINGS).where(is_new)
+        seen = batch.stored(SEEN_READINGS, distinct_values(written, F.col("reading_date")))
         new, old = seen.where(is_new), seen.where(~is_new)
-        batch.append(table, pairs(new, seen).union(pairs(old, new)))
+        completed = pairs(new, seen)
+        batch.append(table, completed if old.isEmpty() else completed.union(pairs(old, new)))
 
-    stream = _both(timed_device_readings(device_stream), timed_phone_readings(phone_stream))
+    readings = union_all([timed_device_readings(device_stream), timed_phone_readings(phone_stream)])
+    date = F.coalesce(utc_date("sensorreadingtime"), utc_date("timestamp_ms"))
+    stream = readings.withColumn("reading_date", date)
     tables = {
         table: ALIGNED_SCHEMA,
         SEEN_READINGS: f"{ALIGNED_SCHEMA}, reading_date date, batch_no bigint",
@@ -89,8 +95,13 @@ def follow_training_rows(
     run_stream(lake, table.name, stream, tables, handle)
 
 
-def _both(device_readings: DataFrame, phone_readings: DataFrame) -> DataFrame:
-    return device_readings.unionByName(phone_readings, allowMissingColumns=True)
+def _of_consenting(readings: DataFrame, customers: DataFrame) -> DataFrame:
+    """Those readings of both sensors whose phone or device is on a consenting record."""
+    trusted, sender = zones.trusted_customers(customers), F.struct("user_email", "serialnumber")
+    known = union_all([zones.consenting_people(customers), distinct_keys(trusted, "serialnumber")])
+    senders = known.select(sender.alias("sender"))
+    kept = lookup_join(readings.withColumn("sender", sender), senders, "sender", "semi")
+    return kept.drop("sender")
 
 
 def _of(sensor: Source, readings: DataFrame) -> DataFrame:

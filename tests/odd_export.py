@@ -33,7 +33,8 @@ _SESSION_STARTS = [
     LONG_MAX - 9_000,
 ]
 
-_BROKEN_LINES = ["", " \t", "[]", "7", "null", "upload failed", '{"a":', "{} {}", '{"a":1} x', '"{}"']
+_BLANK_LINES = ["", " \t"]
+_BROKEN_LINES = ["[]", "7", "null", "upload failed", '{"a":', "{} {}", '{"a":1} x', '"{}"']
 _ODD_OBJECTS = ["{}", ' {"Email": "a", "X": 1} ', '{"extra":{"x":[1,"2"]},"on":true,"":null}']
 _ODD_VALUES = [None, "", "  ", "n/a", True, [1], {"value": 1}, "007", "1.5", 2**31, 2**63, "NaN"]
 
@@ -67,7 +68,8 @@ def _customers(rng: random.Random, links: list[tuple[str, str]]) -> list[tuple]:
     for email, serial in links:
         for _ in range(rng.choice([1, 2, 3])):
             person = rng.choice(names), _respelled(rng, email), rng.choice([None, "555"])
-            record = (*person, rng.choice(birthdays), _respelled(rng, serial), *rng.choices(dates, k=5))
+            texts = *person, rng.choice(birthdays), _respelled(rng, serial)
+            record = (*texts, *rng.choices(dates, k=5))
             rows += [record] * rng.choice([1, 1, 2])
     return [*rows, (None,) * 10, (None, None, None, None, "sn-lost", *[1] * 5)]
 
@@ -76,7 +78,8 @@ def _readings(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     strangers = [("p1@x.example", "sn-new"), ("late@x.example", "sn-late"), ("nobody", "sn-lost")]
     phone, device = [(None,) * 5, ("p0@x.example", 5, 1e200, 0.0, 0.0)], [(None,) * 3]
     for email, serial in [*_LINKS[:-8], *_LINKS[:4], *_LINKS[-2:], *strangers]:
-        start, clock_offset = rng.choice(_SESSION_STARTS), rng.choice([0, 0, 0, 0, 0, 100, 150, 700])
+        start = rng.choice(_SESSION_STARTS)
+        clock_offset = rng.choice([0, 0, 0, 0, 0, 100, 150, 700])
         stuck, has_phone = rng.random() < 0.2, rng.random() < 0.9
         for sample in range(31):
             time, wave = start + 300 * sample, math.sin(sample)
@@ -85,9 +88,10 @@ def _readings(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
                 reading = (_respelled(rng, email), _or_null(rng, time), *axes)
                 phone += [reading] * rng.choice([1, 1, 1, 2])
             for _ in range(rng.choice([1, 1, 1, 2])):
-                distance = rng.choices([int(300 - 150 * wave), 250, -1, 8190, None], [30, 1, 1, 1, 1])
+                distances = [int(300 - 150 * wave), 250, -1, 8190, None]
+                (distance,) = rng.choices(distances, [30, 1, 1, 1, 1])
                 device_time = _or_null(rng, min(time + clock_offset, LONG_MAX))
-                device.append((device_time, _respelled(rng, serial), 400 if stuck else distance[0]))
+                device.append((device_time, _respelled(rng, serial), 400 if stuck else distance))
     return phone, device
 
 
@@ -102,7 +106,7 @@ def _or_null(rng: random.Random, time: int) -> int | None:
 
 
 def _lines(rng: random.Random, source: Source, records: list[tuple]) -> list[tuple]:
-    texts = [*_BROKEN_LINES, *_ODD_OBJECTS, json.dumps({source.json_keys[0]: None})]
+    texts = [*_BLANK_LINES, *_BROKEN_LINES, *_ODD_OBJECTS, json.dumps({source.json_keys[0]: None})]
     for record in records:
         entries = [(key, _json_value(rng, value)) for key, value in zip(source.json_keys, record)]
         kept = rng.sample(entries, len(entries) - (rng.random() < 0.05))

@@ -19,6 +19,9 @@ EXPORT_SCHEMAS |= {source.lines_table: LINES_SCHEMA for source in SOURCES}
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# Spark's default, with which the library has to salt hot keys itself.
+NO_FORCED_SPLITS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
+
 _ARROW_TYPES = {"string": "string", "bigint": "int64", "int": "int32", "double": "float64"}
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 

@@ -6,6 +6,7 @@ from uuid import uuid4
 import pytest
 
 from stridelake.cli import main
+from tests.support import add_to_export
 
 # A made-up delivery: one person who consents and one who does not.
 FILES = {
@@ -61,13 +62,28 @@ def test_follow_the_landing_folders(spark, run, tmp_path):
     assert run("follow", "machine_learning_curated") == 0
     (tmp_path / "step_trainer/landing/again.json").write_text(json.dumps(FILES["step_trainer"][0]))
     assert run("follow", "machine_learning_curated") == 0
-    assert spark.read.parquet(str(tmp_path / "step_trainer/curated")).collect() == [TRAINING_ROW] * 2
+    training = spark.read.parquet(str(tmp_path / "step_trainer/curated"))
+    assert training.collect() == [TRAINING_ROW] * 2
+
+
+def test_take_in_a_delivery_and_hand_out_the_training_table(spark, run, tmp_path, capsys):
+    line = json.dumps({"user": "ann@x.example", "timestamp": 10, "x": 7.5})
+    delivery = add_to_export(tmp_path / "delivery", {"accelerometer_lines": [("f", 1, 0, line)]})
+    assert run("build") == run("partition") == run("merge", delivery) == 0
+    assert spark.read.json(str(tmp_path / "accelerometer/trusted")).count() == 2
+
+    assert run("deliver", delivery) == run("partition", "--date", "1970-01-01") == 0
+    assert spark.read.parquet(str(tmp_path / "step_trainer/curated_by_day")).count() == 2
+    assert run("reconcile") == run("release") == 0
+    printed = capsys.readouterr().out
+    assert "7.5" in printed and "false" not in printed and "ann@" not in printed
 
 
 def test_named_queries_run_on_an_export_of_the_lake(spark, run, tmp_path, capsys):
     export, output = str(tmp_path / "export"), str(tmp_path / "result")
     assert run("export", export) == 0
-    assert main(["query", "orphan_step_readings", "--export", export, "--output", output], spark) == 0
+    words = ["query", "orphan_step_readings", "--export", export, "--output", output]
+    assert main(words, spark) == 0
     assert spark.read.parquet(output).collect() == [("b", "no_consent", 1)]
     assert main(["queries"]) == 0
     assert "orphan_step_readings" in capsys.readouterr().out

@@ -29,9 +29,10 @@ def assert_heavy_keys(listed, keys):
 
 
 def test_active_people_per_day_week_and_in_all(spark, export):
+    trusted = trusted_phone_readings(export.phone_readings, export.customers)
     dated = [
         (datetime.date(1970, 1, 1) + datetime.timedelta(time // DAY_MS), email.lower())
-        for email, time, *_ in trusted_phone_readings(export.phone_readings, export.customers).collect()
+        for email, time, *_ in trusted.collect()
         if 0 <= time <= LAST_CALENDAR_MS
     ]
     periods, first_date = defaultdict(list), min(dated)[0]

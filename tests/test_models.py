@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -30,7 +31,8 @@ def customer(email, serial, consent=1):
 def split_examples(export):
     """The training and held-out examples, computed with pandas."""
     rows = training_rows(*export.readings_and_customers()).drop("sensorreadingtime").toPandas()
-    usable = np.isfinite(rows[["x", "y", "z"]]).all(axis=1) & rows.distancefromobject.between(0, 2000)
+    finite = np.isfinite(rows[["x", "y", "z"]]).all(axis=1)
+    usable = finite & rows.distancefromobject.between(0, 2000)
     rows = rows[usable].drop_duplicates().assign(on_step=lambda r: r.distancefromobject < 250)
     held_out = rows.timestamp_ms // DAY_MS % 5 == 0
     assert min(held_out.sum(), (~held_out).sum()) >= 200
@@ -78,7 +80,8 @@ def test_predictions_stay_sane_far_from_the_examples_and_are_null_without_any(sp
 
 
 def test_an_exact_plane_is_fitted_without_residual(spark):
-    points = [(x, y, z, 900 + 2 * x - 3 * y + 5 * z) for x in (0, 7) for y in (1, 4) for z in (2, 99)]
+    corners = product((0, 7), (1, 4), (2, 99))
+    points = [(x, y, z, 900 + 2 * x - 3 * y + 5 * z) for x, y, z in corners]
     fit = linear.fit_distance(frame(spark, points, EXAMPLES))
     assert_same_rows(fit, [(8, 900.0, 2.0, -3.0, 5.0, 0.0)])
 
@@ -163,7 +166,7 @@ def test_unsteadiness_is_judged_against_the_persons_own_habit(spark, tmp_path):
     assert_same_rows(scored.where("unusual").select("user_email", "start_ms"), planted)
 
 
-def test_sessions_go_to_the_owner_with_that_rhythm_and_never_to_one_without_consent(spark, tmp_path):
+def test_sessions_go_to_the_owner_with_that_rhythm_but_only_one_who_consents(spark, tmp_path):
     rng, phone, device, customers, expected = random.Random(9), [], [], [], []
     for serial in map(str, range(12)):
         for place, interval in enumerate(rng.sample([200, 320, 500], 3)):

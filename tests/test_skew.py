@@ -7,22 +7,58 @@ from stridelake.operators.alignment import align_readings, device_links, tag_wit
 from stridelake.operators.overlaps import count_overlaps
 from stridelake.operators.skew import lookup_join
 from stridelake.plans.zones import trusted_phone_readings
+from stridelake.reports.identity import devices_per_person
 from tests.support import NO_BROADCAST, assert_same_rows, physical_plan, settings
 
 FIXED_PARTITIONS = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}
 
+# Adaptive execution with its sizes scaled down to the rows of these tests.
+SMALL_SPLITS = {
+    **NO_BROADCAST,
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+}
 
+
+def largest_task_share(rows):
+    tasks = rows.select(F.spark_partition_id().alias("task"), "*").toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
+@pytest.mark.parametrize("session", [FIXED_PARTITIONS, SMALL_SPLITS], ids=["salted", "adaptive"])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_hot_and_null_keys_are_spread_and_the_result_stays_whole(spark, how):
+def test_hot_and_null_keys_are_spread_and_the_result_stays_whole(spark, how, session):
     key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END AS key"
-    rows = spark.range(20_000).selectExpr(key, "id")
+    rows = spark.range(20_000, numPartitions=8).selectExpr(key, "id")
     lookup = spark.range(10_000).selectExpr("id div 2 AS key", "id AS extra")
-    with settings(spark, FIXED_PARTITIONS):
+    with settings(spark, session):
         joined = lookup_join(rows, lookup, "key", how)
         assert_same_rows(joined, rows.join(lookup, "key", how))
-        tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-        sizes = [row["count"] for row in tasks.collect()]
-    assert max(sizes) < 0.25 * sum(sizes)
+        assert largest_task_share(joined) < 0.25
+
+
+@pytest.mark.parametrize("session", [FIXED_PARTITIONS, SMALL_SPLITS], ids=["salted", "adaptive"])
+def test_copies_of_one_reading_are_spread_through_the_consent_filter(spark, session):
+    readings = spark.range(300_000, numPartitions=32).selectExpr(
+        "IF(id % 16 > 0, 'flood', string(id)) AS user_email", "1L AS timestamp_ms"
+    )
+    customers = readings.selectExpr("user_email AS email", "1L AS sharewithresearchasofdate")
+    with settings(spark, session | {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}):
+        assert largest_task_share(trusted_phone_readings(readings, customers)) < 0.4
+
+
+def test_sql_over_a_stock_serial_lets_spark_split_its_owners(spark):
+    customers = spark.range(30_000, numPartitions=8).selectExpr(
+        "string(id) AS email",
+        "IF(id % 3 = 0, 'stock', string(id)) AS serialnumber",
+        "1L AS sharewithresearchasofdate",
+    )
+    with settings(spark, SMALL_SPLITS):
+        result = devices_per_person(customers, customers.select("serialnumber"))
+        assert len(result.collect()) == 30_000
+        assert "skew=true" in physical_plan(result)
 
 
 def test_readings_are_not_shuffled_while_the_customers_fit_a_broadcast(sample):

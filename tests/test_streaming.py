@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from stridelake.definitions import definition
 from stridelake.functions.times import DAY_MS, MINUTE_MS
-from stridelake.plans.zones import curated_customers
+from stridelake.plans.zones import ACCELEROMETER_TRUSTED, curated_customers
 from stridelake.sources.export import Export
 from stridelake.sources.lake import Lake, Table
 from stridelake.sources.landing import register_landing
@@ -166,3 +166,16 @@ def test_a_new_stream_refuses_a_table_that_a_batch_job_has_filled(lake, odd):
     lake.publish(Table("accelerometer_trusted", "accelerometer/trusted"), odd.phone_readings)
     with pytest.raises(ValueError, match="did not write"):
         zones.follow_phone_readings(lake, phone(odd), odd.customers)
+
+
+def test_a_stream_goes_on_after_a_rewrite_but_not_after_a_rebuild(lake, odd):
+    def follow():
+        zones.follow_phone_readings(lake, phone(odd), odd.customers)
+
+    follow()
+    lake.rewrite(ACCELEROMETER_TRUSTED, lake.read("accelerometer_trusted").limit(3))
+    follow()
+    assert lake.read("accelerometer_trusted").count() == 3
+    lake.publish(ACCELEROMETER_TRUSTED, odd.phone_readings)
+    with pytest.raises(ValueError, match="was replaced"):
+        follow()

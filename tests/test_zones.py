@@ -1,6 +1,7 @@
 """The stored zones: building, resuming, validating, converting, merging and purging."""
 
 import datetime
+import hashlib
 import json
 from collections import Counter
 
@@ -8,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridelake.operators.matching import drop_matching
-from stridelake.plans import build, deliveries, layout, validation, withdrawal, zones
+from stridelake.operators.versions import withdrawn_people
+from stridelake.plans import build, deliveries, layout, release, validation, withdrawal, zones
+from stridelake.plans.clocks import clock_offsets, correct_clocks
 from stridelake.plans.queries import zone_previews
 from stridelake.sources.landing import register_landing
 from stridelake.sources.records import read_records
-from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, SOURCES
-from tests.support import assert_same_rows, files_in, physical_plan
+from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, SOURCES, STEP_TRAINER
+from tests.support import assert_same_rows, files_in, frame, physical_plan
 
 
 @pytest.fixture
@@ -81,7 +84,8 @@ def test_faulty_tables_fail_their_checks(landed, sample):
     validation.require_valid_zones(landed)
     strangers = sample.customers.limit(2).withColumn("email", F.lit(None).cast("string"))
     orphans = sample.device_readings.limit(3).withColumn("serialnumber", F.lit("nobody's"))
-    landed.append(zones.CUSTOMER_TRUSTED, sample.customers.where("sharewithresearchasofdate IS NULL").limit(1))
+    unwilling = sample.customers.where("sharewithresearchasofdate IS NULL").limit(1)
+    landed.append(zones.CUSTOMER_TRUSTED, unwilling)
     landed.append(zones.CUSTOMER_CURATED, strangers)
     landed.append(zones.STEP_TRAINER_TRUSTED, orphans)
     before = zone_files(landed)
@@ -92,6 +96,16 @@ def test_faulty_tables_fail_their_checks(landed, sample):
     assert zone_files(landed) == before
 
 
+def test_reconciliation_counts_lost_and_doubled_rows(landed):
+    build.build_zones(landed)
+    training = landed.read("machine_learning_curated")
+    lost, doubled = training.where("x > 1").count(), training.where("x < -1").count()
+    faulty = training.where("(x > 1) IS NOT TRUE").union(training.where("x < -1"))
+    landed.rewrite(zones.MACHINE_LEARNING_CURATED, faulty)
+    stale = validation.reconcile_zones(landed).where("NOT up_to_date")
+    assert stale.collect() == [("machine_learning_curated", lost, doubled, False)]
+
+
 def test_previews_show_numbered_rows_of_their_tables(spark, sample):
     tables = {source.landing_table: sample.landing(source) for source in SOURCES}
     tables["customer_trusted"] = zones.trusted_customers(sample.customers)
@@ -104,7 +118,7 @@ def test_previews_show_numbered_rows_of_their_tables(spark, sample):
 
 
 def test_an_ordered_preview_shows_the_smallest_rows(spark):
-    shown = validation.preview({"t": spark.range(99, 0, -1)}, size=2, ordered=True)
+    shown = validation.preview(spark, {"t": spark.range(99, 0, -1)}, size=2, ordered=True)
     assert shown.collect() == [("t", 1, '{"id":1}'), ("t", 2, '{"id":2}')]
 
 
@@ -172,18 +186,30 @@ def test_merging_the_same_readings_again_adds_nothing(with_readings, odd):
 
 
 def test_a_backfill_makes_up_the_difference_to_a_rebuild_once(with_readings, odd):
-    delivered = odd.delivered(CUSTOMER)
-    rebuilt = zones.trusted_phone_readings(odd.phone_readings, odd.customers.union(delivered))
+    phone, delivered = odd.phone_readings, odd.delivered(CUSTOMER)
+    rebuilt = zones.trusted_phone_readings(phone, odd.customers.union(delivered))
     for _ in range(2):
-        deliveries.backfill_late_consent(with_readings, odd.phone_readings, odd.customers, delivered)
+        deliveries.backfill_late_consent(with_readings, phone, odd.customers, delivered)
         assert_same_rows(with_readings.read("accelerometer_trusted"), rebuilt)
 
 
+def test_a_merged_delivery_gives_the_distinct_readings_of_a_rebuild(landed, sample):
+    def readings():
+        rows = landed.read("accelerometer_trusted")
+        return rows.withColumn("user_email", F.lower("user_email")).distinct().collect()
+
+    build.build_zones(landed)
+    deliveries.merge_delivery(landed, sample.delivered(CUSTOMER), sample.delivered(ACCELEROMETER))
+    merged = readings()
+    deliveries.refresh_after_delivery(landed, sample.lines_by_source())
+    assert_same_rows(merged, readings())
+
+
 def test_a_purge_leaves_no_trace_of_withdrawn_people_in_the_zones(landed, sample):
     build.build_zones(landed)
     layout.convert_to_parquet(landed, zones.ACCELEROMETER_TRUSTED)
     layout.publish_by_day(landed, landed.read("machine_learning_curated"))
-    people = withdrawal.withdrawn_people(sample.customers)
+    people = withdrawn_people(sample.customers)
 
     report = withdrawal.purge_withdrawn(landed)
     assert all(row.rows_removed > 0 for row in report.collect())
@@ -199,3 +225,40 @@ def test_a_purge_leaves_no_trace_of_withdrawn_people_in_the_zones(landed, sample
     assert all(row.rows_removed == 0 for row in withdrawal.purge_withdrawn(landed).collect())
     assert zone_files(landed) == before
     assert_same_rows(landed.read("customer_landing"), sample.customers)
+
+    build.build_zones(landed)
+    assert_zones_follow_from(landed, sample, remaining)
+
+
+def test_only_clocks_that_are_clearly_off_are_corrected(spark):
+    times = [i * i + 300 * i for i in range(40)]
+    late = [time + 170 for time in times]
+    reported = {"late": late, "right": times, "brief": late[:4], "two clocks": late + times[:20]}
+
+    def device_rows(clocks):
+        return [(time, serial, 1) for serial in clocks for time in clocks[serial]]
+
+    owners = "email string, serialnumber string, sharewithresearchasofdate bigint"
+    customers = frame(spark, [("a", serial, 1) for serial in reported], owners)
+    phone = frame(spark, [("a", time, 0, 0, 0) for time in times], ACCELEROMETER.schema)
+    device = frame(spark, device_rows(reported), STEP_TRAINER.schema)
+    corrected = correct_clocks(device, clock_offsets(device, phone, customers))
+    assert_same_rows(corrected, device_rows(reported | {"late": times}))
+
+
+def test_pseudonyms_are_keyed_hashes_that_last_and_keep_the_key_out_of_plans(lake, odd):
+    aligned = zones.training_rows(*odd.readings_and_customers())
+    first = release.pseudonymize(lake, aligned).collect()
+    (key,) = lake.read("pseudonym_key").first()
+
+    def pseudonym(kind, value):
+        return hashlib.sha256(f"{key}:{kind}_id:{value}".encode()).hexdigest()[:32]
+
+    expected = [
+        (pseudonym("person", email), pseudonym("device", serial), time, x, y, z, distance)
+        for email, time, x, y, z, serial, _, distance in aligned.collect()
+    ]
+    second = release.pseudonymize(lake, aligned)
+    assert_same_rows(first, expected)
+    assert_same_rows(second, expected)
+    assert key not in physical_plan(second)
