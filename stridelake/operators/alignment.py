@@ -66,11 +66,11 @@ def tag_with_devices(
     phone = phone.withColumn("_minute", slot("timestamp_ms", width_ms))
     nearby = slots_in_reach("sensorreadingtime", width_ms, tolerance_ms, tolerance_ms)
     in_use = _links_in_use(
-        phone.select("user_email", "_minute").distinct(),
-        device.select("serialnumber", F.explode(nearby).alias("_minute")).distinct(),
-        links,
+        materialize(phone.select("user_email", "_minute").distinct()),
+        materialize(device.select("serialnumber", F.explode(nearby).alias("_minute")).distinct()),
+        materialize(links),
     )
-    return phone.join(in_use, ["user_email", "_minute"]).drop("_minute")
+    return phone.join(materialize(in_use), ["user_email", "_minute"]).drop("_minute")
 
 
 def at_same_instant(tagged_phone: DataFrame, device: DataFrame) -> DataFrame:
@@ -180,12 +180,12 @@ def _links_in_use(
     A link is expanded by the minutes of whichever end has fewer links, and then checked against
     the other. So no minute is copied more often than the square root of the number of links.
     """
-    counted = links = materialize(links)
+    counted = links
     for end, degree in (("user_email", "_devices"), ("serialnumber", "_owners")):
         counted = lookup_join(counted, links.groupBy(end).agg(F.count("*").alias(degree)), end)
     counted, from_phone = materialize(counted), F.col("_devices") <= F.col("_owners")
-    by_phone = counted.where(from_phone).join(phone_minutes, "user_email")
-    by_device = counted.where(~from_phone).join(device_minutes, "serialnumber")
+    by_phone = lookup_join(phone_minutes, counted.where(from_phone), "user_email")
+    by_device = lookup_join(device_minutes, counted.where(~from_phone), "serialnumber")
     return (
         by_phone.join(device_minutes, ["serialnumber", "_minute"], "semi")
         .unionByName(by_device.join(phone_minutes, ["user_email", "_minute"], "semi"))

@@ -82,6 +82,25 @@ def test_neither_a_stock_serial_nor_a_showroom_account_multiplies_readings(spark
     assert_same_rows(aligned.select("user_email", "serialnumber", "timestamp_ms"), uses)
 
 
+@pytest.mark.parametrize("flooded", ["phone", "device"])
+def test_spark_can_split_an_instant_that_is_sent_over_and_over(spark, flooded):
+    def times(sensor):
+        time = "IF(id % 3 = 0, 0, id)" if sensor == flooded else "id"
+        return spark.range(60_000, numPartitions=8).selectExpr("id", f"{time} AS time")
+
+    phone = times("phone").selectExpr(
+        "'a' AS user_email", "time AS timestamp_ms", "sin(id) x", "0d y", "0d z"
+    )
+    device = times("device").selectExpr(
+        "time AS sensorreadingtime", "'b' AS serialnumber", "hash(id) AS distancefromobject"
+    )
+    owner = spark.range(1).selectExpr("'a' AS email", "'b' AS serialnumber")
+    with settings(spark, SMALL_SPLITS | {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        aligned = align_readings(device, phone, owner)
+        assert len(aligned.collect()) == 60_000
+        assert "skew=true" in physical_plan(aligned)
+
+
 def test_an_instant_that_everyone_shares_does_not_pair_everyone(spark):
     size = 100_000
     sets = spark.range(size).selectExpr("id", "explode(array(-1, id)) AS element")
