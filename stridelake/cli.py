@@ -9,6 +9,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.models import holdout
 from stridelake.operators.named_sql import sql_over
 from stridelake.plans import build, deliveries, layout, release, validation, withdrawal, zones
 from stridelake.session import start_session
@@ -16,6 +17,7 @@ from stridelake.sources import landing
 from stridelake.sources.export import Export
 from stridelake.sources.lake import Lake
 from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, SOURCES, STEP_TRAINER
+from stridelake.sources.scratch import materialize, scratch_scope
 from stridelake.streaming import ingest, monitors
 from stridelake.streaming import zones as zone_streams
 
@@ -81,18 +83,24 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or start_session(app_name, dict(args.conf))
     try:
         if args.command == "query":
-            result = named_queries()[args.name](spark, args.export)
+            _hand_over(named_queries()[args.name](spark, args.export), args)
         else:
-            result = args.run(landing.open_with_landing(spark, args.root, args.database), args)
+            with scratch_scope(spark):
+                lake = landing.open_with_landing(spark, args.root, args.database)
+                _hand_over(args.run(lake, args), args)
     except validation.InvalidZones as error:
         log.error("%s", error)
         return 1
+    return 0
+
 
-    if result is not None and args.output:
+def _hand_over(result: DataFrame | None, args: argparse.Namespace) -> None:
+    if result is None:
+        return
+    if args.output:
         result.write.parquet(args.output)
-    elif result is not None:
+    else:
         result.show(args.show, truncate=False)
-    return 0
 
 
 def _register(lake: Lake, args: argparse.Namespace) -> None:
@@ -161,6 +169,13 @@ def _merge(lake: Lake, args: argparse.Namespace) -> None:
     deliveries.merge_delivery(lake, delivery.delivered(CUSTOMER), delivery.delivered(ACCELEROMETER))
 
 
+def _ingest(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Add the lines that are new in an export to the landing data, and show the ledger of files."""
+    export = Export(lake.spark, args.export)
+    ingest.ingest_lines(lake, {source: export.lines_stream(source) for source in SOURCES})
+    return ingest.ledger(lake)
+
+
 def _purge(lake: Lake, _: argparse.Namespace) -> DataFrame:
     """Remove the people who have withdrawn their consent, from the zones and from later builds."""
     return withdrawal.purge_withdrawn(lake)
@@ -173,11 +188,16 @@ def _convert(lake: Lake, args: argparse.Namespace) -> None:
 
 def _partition(lake: Lake, args: argparse.Namespace) -> None:
     """Store a copy of the training table by day, or rebuild one day of that copy."""
-    training = zones.JOBS[-1]
     if args.date:
-        layout.rebuild_day(lake, args.date, *map(lake.read, training.inputs))
+        layout.rebuild_day(lake, args.date, *map(lake.read, zones.TRAINING_INPUTS))
     else:
-        layout.publish_by_day(lake, lake.read(training.target.name))
+        layout.publish_by_day(lake, lake.read(zones.MACHINE_LEARNING_CURATED.name))
+
+
+def _train(lake: Lake, _: argparse.Namespace) -> DataFrame:
+    """Store the distance and step models, and show their errors on held-out days."""
+    examples = holdout.examples(*map(lake.read, zones.TRAINING_INPUTS))
+    return holdout.train_both(lake, materialize(examples))
 
 
 def _release(lake: Lake, _: argparse.Namespace) -> DataFrame:
@@ -236,9 +256,11 @@ def _parser() -> argparse.ArgumentParser:
     lake_command(_quarantine, with_result)
     lake_command(_deliver, with_result).add_argument("export")
     lake_command(_merge).add_argument("export")
+    lake_command(_ingest, with_result).add_argument("export")
     lake_command(_purge, with_result)
     lake_command(_convert).add_argument("name", choices=_ZONE_TABLES)
     lake_command(_partition).add_argument("--date", type=datetime.date.fromisoformat)
+    lake_command(_train, with_result)
     lake_command(_release, with_result)
     lake_command(_follow).add_argument("name", choices=_STREAMS)
     lake_command(_export).add_argument("folder")

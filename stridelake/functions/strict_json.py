@@ -7,9 +7,12 @@ mend both. They are SQL text, so that catalog views and DataFrames share one def
 
 from collections.abc import Sequence
 
-# The number grammar of RFC 8259. The parser renders a number too large for a double as "Infinity".
-_INTEGER = r"-?(?:0|[1-9][0-9]*)"
-_NUMBER = _INTEGER + r'(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|"-?Infinity"'
+# The number grammar of RFC 8259.
+_INTEGER = r"-?+(?:0|[1-9][0-9]*+)"
+_NUMBER = _INTEGER + r"(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+
+# How the parser renders a number that is too large for a double.
+_OVERFLOW = '"-?Infinity"'
 
 # A string literal. The possessive loops keep long strings off the regex engine's stack.
 _STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
@@ -44,17 +47,27 @@ def is_object(parsed: str) -> str:
     return f"({parsed} IS NOT NULL AND {parsed}._error IS NULL)"
 
 
-def typed_value(text: str, sql_type: str) -> str:
+def number_value(text: str, sql_type: str) -> str:
     """A field's text as ``sql_type``; null unless it is a JSON number of that type and range."""
-    if sql_type == "string":
-        return text
     if sql_type == "double":
-        pattern, digits = _NUMBER, f"""replace({text}, '"')"""
+        pattern, digits = f"{_NUMBER}|{_OVERFLOW}", f"""replace({text}, '"')"""
     else:
         pattern, digits = _INTEGER, text
     return rf"CASE WHEN {text} RLIKE r'\A(?:{pattern})\z' THEN try_cast({digits} AS {sql_type}) END"
 
 
+def text_value(text: str, line: str, key: str) -> str:
+    """A field's text, with a bare number spelled as in its line.
+
+    The parser turns the phone number 5551234567.0 into 5.551234567E9, and -0 into 0. Only texts
+    that could be such a number are looked up again.
+    """
+    suspect = f"left({text}, 1) <= '9' AND (contains({text}, '.') OR {text} = '0')"
+    spelled = rf"""regexp_extract({line}, r'"{key}"\s*:\s*({_NUMBER})')"""
+    same_number = f"try_cast({spelled} AS double) = try_cast({text} AS double)"
+    return f"IF({suspect} AND {same_number}, {spelled}, {text})"
+
+
 def _parse(line: str, document: str, schema: str) -> str:
     """Being a generator, this is evaluated once however many filters and columns use it."""
     checked = f"CASE WHEN {_nothing_follows(line)} THEN {document} END"
@@ -64,11 +77,14 @@ def _parse(line: str, document: str, schema: str) -> str:
 def _nothing_follows(line: str) -> str:
     """Whether the line ends with its first JSON value, given that it starts with one.
 
-    That is plain for nearly all lines: their only closing brace is their last character. Any
-    other line is put into an array before its own hash, which must then be the second item.
+    That is plain for a flat line. Any other is put into an array before its own hash, which must
+    then be the second item.
     """
     digest = f"cast(xxhash64({line}) AS string)"
-    return (
-        f"(startswith({line}, '{{') AND substring_index({line}, '}}', 1) || '}}' = {line})"
-        f" OR get_json_object(concat('[', {line}, ',', {digest}, ']'), '$[1]') = {digest}"
-    )
+    second_item = f"get_json_object(concat('[', {line}, ',', {digest}, ']'), '$[1]')"
+    return f"{_is_flat(line)} OR {second_item} = {digest}"
+
+
+def _is_flat(line: str) -> str:
+    """True for nearly all lines: they open with a brace, and their only closing one ends them."""
+    return f"(startswith({line}, '{{') AND substring_index({line}, '}}', 1) || '}}' = {line})"

@@ -28,11 +28,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
     It takes the cheapest way that is open:
 
-    1. If ``lookup`` is within the broadcast threshold, the rows are not shuffled at all.
+    1. If ``lookup`` is within the broadcast threshold, the rows are not shuffled at all. If the
+       rows are, no key of theirs can be too much for a task.
     2. In a session with the ``SKEW_JOIN_SETTINGS``, Spark splits the hot partitions as it runs.
     3. In any other session, one more pass over the rows finds the hot keys, which are then salted.
     """
-    if _is_broadcast_size(lookup):
+    if _is_broadcast_size(lookup) or _is_broadcast_size(rows):
         return rows.join(lookup, key, how)
     conf = rows.sparkSession.conf
     if all(conf.get(name, None) == value for name, value in SKEW_JOIN_SETTINGS.items()):

@@ -14,7 +14,7 @@ from stridelake.plans.layout import json_copy_name
 from stridelake.plans.zones import CUSTOMER_CURATED, ZONE_TABLES, honour_withdrawals
 from stridelake.session import run_concurrently
 from stridelake.sources.lake import Lake
-from stridelake.sources.scratch import materialize, shared_folder
+from stridelake.sources.scratch import materialize, scratch_scope
 from stridelake.sources.summaries import summary_table
 
 # The tables that may hold only consenting people's data, and the column that says whose a row is.
@@ -59,9 +59,9 @@ def purge_withdrawn(lake: Lake) -> DataFrame:
     removed and after.
     """
     honour_withdrawals(lake)
-    with shared_folder(lake.spark).temporary_folder("withdrawn") as folder:
-        people = materialize(withdrawn_people(lake.read("customer_landing")).toDF("key"), folder)
-        devices = materialize(_abandoned_devices(lake, people), folder)
+    with scratch_scope(lake.spark):
+        people = materialize(withdrawn_people(lake.read("customer_landing")).toDF("key"))
+        devices = materialize(_abandoned_devices(lake, people))
         removals = {
             name: _Removal(lake.read(name), column, devices if column == "serialnumber" else people)
             for name, column in _stored_owner_columns(lake).items()

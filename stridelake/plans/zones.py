@@ -11,6 +11,7 @@ from stridelake.operators.alignment import align_readings
 from stridelake.operators.matching import distinct_keys, join_by_key, keep_matching
 from stridelake.operators.versions import withdrawn_people
 from stridelake.sources.lake import Lake, Table
+from stridelake.sources.scratch import scratch_scope
 
 CUSTOMER_TRUSTED = Table("customer_trusted", "customer/trusted", "json")
 ACCELEROMETER_TRUSTED = Table("accelerometer_trusted", "accelerometer/trusted", "json")
@@ -18,6 +19,8 @@ CUSTOMER_CURATED = Table("customer_curated", "customer/curated", "json")
 STEP_TRAINER_TRUSTED = Table("step_trainer_trusted", "step_trainer/trusted", "json")
 MACHINE_LEARNING_CURATED = Table("machine_learning_curated", "step_trainer/curated", "parquet")
 
+TRAINING_INPUTS = ("step_trainer_trusted", "accelerometer_trusted", "customer_curated")
+
 # An empty file of this name in the lake's root.
 _HONOURS_WITHDRAWALS = "_honours_withdrawals"
 
@@ -102,7 +105,8 @@ class Job:
         return self.transform(*(read_input(lake, name) for name in self.inputs))
 
     def run(self, lake: Lake) -> None:
-        lake.publish(self.target, self.derive(lake))
+        with scratch_scope(lake.spark):
+            lake.publish(self.target, self.derive(lake))
 
 
 # In the order in which they run: each job reads what the ones before it wrote.
@@ -133,7 +137,7 @@ JOBS = (
     ),
     Job(
         name="machine_learning_curated",
-        inputs=("step_trainer_trusted", "accelerometer_trusted", "customer_curated"),
+        inputs=TRAINING_INPUTS,
         transform=align_readings,
         target=MACHINE_LEARNING_CURATED,
     ),

@@ -15,8 +15,12 @@ from stridelake.sources.schemas import (
     Source,
 )
 
-# The most input that one micro-batch takes; a longer backlog is worked off in several.
-MAX_BATCH_BYTES = 256 * 1024**3
+FILE_STREAM_OPTIONS = {
+    # The most input that one micro-batch takes; a longer backlog is worked off in several.
+    "maxBytesPerTrigger": 256 * 1024**3,
+    # Spark would skip a new file that is dated a week before the newest, as restored ones are.
+    "maxFileAge": "36500d",
+}
 
 
 @dataclass(frozen=True)
@@ -70,5 +74,4 @@ class Export:
     def _stream(self, table: str, schema: str) -> DataFrame:
         # A file stream rejects the path of a single file, but takes a pattern that matches it.
         pattern = self.path("{" + table + "}")
-        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-        return reader.parquet(pattern)
+        return self.spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(pattern)

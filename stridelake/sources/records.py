@@ -10,7 +10,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.strict_json import is_object, parse_fields, typed_value
+from stridelake.functions.strict_json import is_object, number_value, parse_fields, text_value
 from stridelake.operators.bags import stack
 from stridelake.sources.schemas import Field, Source
 
@@ -26,11 +26,12 @@ def _text(field: Field) -> str:
 
 
 def _typed_columns(source: Source, as_text: Collection[str] = ()) -> list[str]:
-    return [
-        typed_value(_text(field), "string" if field.column in as_text else field.sql_type)
-        + f" AS {field.column}"
-        for field in source.fields
-    ]
+    def value(field: Field) -> str:
+        if field.sql_type == "string" or field.column in as_text:
+            return text_value(_text(field), "raw_line", field.json_key)
+        return number_value(_text(field), field.sql_type)
+
+    return [f"{value(field)} AS {field.column}" for field in source.fields]
 
 
 def _is_blank() -> Column:
@@ -41,7 +42,7 @@ def records_query(lines_table: str, source: Source) -> str:
     """``read_records`` as a SQL query over a catalog table, for use in a view."""
     return (
         f"SELECT {', '.join(_typed_columns(source))}"
-        f" FROM (SELECT {_fields(source)} FROM {lines_table}) WHERE {_IS_RECORD}"
+        f" FROM (SELECT raw_line, {_fields(source)} FROM {lines_table}) WHERE {_IS_RECORD}"
     )
 
 

@@ -3,17 +3,22 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.sources.location import Location
 
+_scoped_folder: ContextVar[Location | None] = ContextVar("scoped_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
-    """This application's folder below ``spark.checkpoint.dir``.
+    """The folder of this application, or of its ``scratch_scope``, below ``spark.checkpoint.dir``.
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
+    if scoped := _scoped_folder.get():
+        return scoped
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
@@ -24,6 +29,21 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder) / f"stridelake-{context.applicationId}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a shared folder of its own, which is removed when the block succeeds.
+
+    Intermediate results hold personal data and should not linger. DataFrames that were made within
+    the block may not be used after it.
+    """
+    with shared_folder(spark).temporary_folder("scope") as folder:
+        outer = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(outer)
+
+
 def materialize(rows: DataFrame, under: Location | None = None) -> DataFrame:
     """Compute rows once into a new Parquet folder, by default in the shared folder.
 

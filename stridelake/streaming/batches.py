@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stridelake.operators.partitions import among, distinct_values
 from stridelake.sources.lake import Lake, PartitionValue, Table
 from stridelake.sources.location import Location
+from stridelake.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,8 @@ def run_stream(
             raise ValueError(f"{table.name} was replaced after the stream {name} last ran")
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        handle(Batch(rows, number, replace(lake, spark=rows.sparkSession), folder / "staging"))
+        with scratch_scope(lake.spark):
+            handle(Batch(rows, number, replace(lake, spark=rows.sparkSession), folder / "staging"))
 
     writer = stream.writeStream.option("checkpointLocation", str(folder / "checkpoint"))
     writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()

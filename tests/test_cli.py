@@ -87,3 +87,18 @@ def test_named_queries_run_on_an_export_of_the_lake(spark, run, tmp_path, capsys
     assert spark.read.parquet(output).collect() == [("b", "no_consent", 1)]
     assert main(["queries"]) == 0
     assert "orphan_step_readings" in capsys.readouterr().out
+
+
+def test_ingested_lines_count_as_landed_once_and_train_the_models(spark, run, tmp_path):
+    next_day = 86_400_000
+    lines = {
+        "accelerometer_lines": FILES["accelerometer"][0] | {"timestamp": next_day},
+        "step_trainer_lines": FILES["step_trainer"][0] | {"sensorReadingTime": next_day},
+    }
+    tables = {name: [("f", 1, 0, json.dumps(record))] for name, record in lines.items()}
+    export, errors = add_to_export(tmp_path / "delivery", tables), str(tmp_path / "errors")
+    assert run("ingest", export) == run("ingest", export) == run("build") == 0
+    assert spark.read.parquet(str(tmp_path / "step_trainer/curated")).count() == 2
+    assert run("train", "--output", errors) == 0
+    expected = [("distance_model", 1, 0.0), ("step_model", 1, 0.0)]
+    assert sorted(spark.read.parquet(errors).collect()) == expected

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stridelake.sources import landing
 from stridelake.sources.lake import Lake, Table
 from stridelake.sources.schemas import ACCELEROMETER, STEP_TRAINER
-from stridelake.sources.scratch import materialize, shared_folder
+from stridelake.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.support import assert_same_rows, files_in, frame, settings
 
 NUMBERS = Table("numbers", "some/numbers", "json")
@@ -129,6 +129,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).name in file for file in files)
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    outer = materialize(spark.range(3))
+    before = shared_folder(spark).names()
+    with scratch_scope(spark):
+        assert materialize(outer).count() == 3
+    assert shared_folder(spark).names() == before and outer.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

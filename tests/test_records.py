@@ -87,6 +87,7 @@ def test_damaged_lines_are_records_exactly_when_a_strict_parser_says_so(spark):
             "x",
             "x",
             {"1": 1.0, '"-2.5e-3"': -0.0025, "0.30000000000000004": 0.1 + 0.2, "1e999": math.inf}
+            | {'-1e999,"inner":{}': -math.inf, '12345678.9,"inner":{"x":2}': 12345678.9}
             | dict.fromkeys(['"NaN"', '"Infinity"', '"1d"', '"0x1p3"', '".5"', '"n/a"']),
         ),
         (
@@ -94,7 +95,9 @@ def test_damaged_lines_are_records_exactly_when_a_strict_parser_says_so(spark):
             "phone",
             "phone",
             {'" A\\u00e9\\n"': " Aé\n", '""': "", "555": "555", "true": "true", "null": None}
-            | {'"null"': "null", '{"a": [1, "b c"]}': '{"a":[1,"b c"]}'},
+            | {'"null"': "null", '{"a": [1, "b c"]}': '{"a":[1,"b c"]}'}
+            | {text: text for text in ["5551234567.0", "1.10", "1e3", "-0", '{"phone":1}']}
+            | {'"\\"phone\\":1,"': '"phone":1,'},
         ),
     ],
 )

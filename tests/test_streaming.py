@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, the batch cuts and the stops."""
 
+import os
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from stridelake.functions.times import DAY_MS, MINUTE_MS
 from stridelake.plans.zones import ACCELEROMETER_TRUSTED, curated_customers
 from stridelake.sources.export import Export
 from stridelake.sources.lake import Lake, Table
-from stridelake.sources.landing import register_landing
+from stridelake.sources.landing import register_landing, stream_landing
 from stridelake.sources.location import Location
 from stridelake.sources.records import classify_lines, read_records
 from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, SOURCES, STEP_TRAINER
@@ -162,6 +163,16 @@ def test_a_late_reading_unites_sessions_of_several_days(spark, lake, tmp_path):
     assert untouched and untouched.items() <= files_in(lake, "monitors").items()
 
 
+def test_a_file_that_lands_with_an_old_date_is_not_skipped(lake):
+    reading = '{"serialNumber":"a","sensorReadingTime":%d}'
+    (lake.root / "step_trainer/landing/new.json").write_text(reading % 1)
+    ingest.drop_resent_readings(lake, stream_landing(lake, STEP_TRAINER))
+    (lake.root / "step_trainer/landing/restored.json").write_text(reading % 2)
+    os.utime(max(files_in(lake, "step_trainer/landing")), (1e9, 1e9))
+    ingest.drop_resent_readings(lake, stream_landing(lake, STEP_TRAINER))
+    assert lake.read("step_trainer_distinct").count() == 2
+
+
 def test_a_new_stream_refuses_a_table_that_a_batch_job_has_filled(lake, odd):
     lake.publish(Table("accelerometer_trusted", "accelerometer/trusted"), odd.phone_readings)
     with pytest.raises(ValueError, match="did not write"):
