@@ -29,6 +29,11 @@ def slot_start(time: str, width_ms: int) -> Column:
     return F.try_subtract(F.col(time), F.pmod(time, F.lit(width_ms)))
 
 
+def round_down(time: str, width_ms: int) -> Column:
+    """A time rounded towards zero to a multiple of ``width_ms``, which always fits in 64 bits."""
+    return F.col(time) - F.col(time) % width_ms
+
+
 def slots_in_reach(time: str, width_ms: int, back_ms: int, ahead_ms: int) -> Column:
     """An array of the slots touched by the interval from ``back_ms`` before to ``ahead_ms`` after.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.keys import fold
 from stridelake.functions.measures import AXES, DISTANCE
-from stridelake.functions.times import MINUTE_MS, slot, slots_in_reach
+from stridelake.functions.times import SECOND_MS, round_down, slot, slots_in_reach
 from stridelake.operators.skew import lookup_join
 from stridelake.sources.scratch import materialize
 
@@ -26,6 +26,8 @@ ALIGNED_SCHEMA = (
 # Up to this many devices, a person's phone readings are simply copied once per device.
 FEW_DEVICES = 8
 
+_PACK_MS = 5 * SECOND_MS
+
 
 def device_links(customers: DataFrame) -> DataFrame:
     """One row per folded ``user_email`` and ``serialnumber``, with its number of ``records``."""
@@ -51,26 +53,43 @@ def device_instants(readings: DataFrame) -> DataFrame:
     return measured.groupBy(*DEVICE_INSTANT).agg(F.min(DISTANCE).alias(DISTANCE))
 
 
+def pack_times(readings: DataFrame, key: str, time: str, name: str) -> DataFrame:
+    """One row per folded key and span of a few seconds, with its distinct times as ``name``.
+
+    ``time`` is rounded to the span, so packed rows can be tagged and joined like readings, at a
+    fraction of the cost. A set has at most one item per millisecond, however often they are sent.
+    """
+    spans = readings.groupBy(fold(key), round_down(time, _PACK_MS).alias(time))
+    return spans.agg(F.collect_set(time).alias(name))
+
+
 def tag_with_devices(
     phone: DataFrame, device: DataFrame, links: DataFrame, tolerance_ms: int = 0
 ) -> DataFrame:
     """Phone rows joined to their person's links, at least wherever the device has a time nearby.
 
     If some account, such as a showroom's, owns many devices, its readings must not be copied to
-    them all. Links then count only in the minutes in which both their ends were in use.
+    them all. Such links are followed from the device's end, and count only when the device reports.
     """
-    if links.groupBy("user_email").count().where(F.col("count") > FEW_DEVICES).isEmpty():
+    counts = links.groupBy("user_email").agg(F.count("*").alias("_devices"))
+    large_accounts = counts.where(F.col("_devices") > FEW_DEVICES)
+    if large_accounts.isEmpty():
         return lookup_join(phone, links, "user_email")
 
-    width_ms = max(MINUTE_MS, tolerance_ms)
-    phone = phone.withColumn("_minute", slot("timestamp_ms", width_ms))
+    links, large_accounts = materialize(links), materialize(large_accounts)
+    from_device = materialize(_cheaper_from_device(links, large_accounts))
+    from_phone = links.join(from_device, ["user_email", "serialnumber"], "anti")
+
+    width_ms = max(2 * tolerance_ms, 1)
     nearby = slots_in_reach("sensorreadingtime", width_ms, tolerance_ms, tolerance_ms)
-    in_use = _links_in_use(
-        materialize(phone.select("user_email", "_minute").distinct()),
-        materialize(device.select("serialnumber", F.explode(nearby).alias("_minute")).distinct()),
-        materialize(links),
+    cells = device.select("serialnumber", F.explode(nearby).alias("_cell"))
+    in_use = lookup_join(cells, from_device, "serialnumber").distinct()
+    theirs = (
+        lookup_join(phone, large_accounts, "user_email", "semi")
+        .withColumn("_cell", slot("timestamp_ms", width_ms))
+        .join(in_use, ["user_email", "_cell"])
     )
-    return phone.join(materialize(in_use), ["user_email", "_minute"]).drop("_minute")
+    return lookup_join(phone, from_phone, "user_email").unionByName(theirs.drop("_cell"))
 
 
 def at_same_instant(tagged_phone: DataFrame, device: DataFrame) -> DataFrame:
@@ -172,25 +191,16 @@ def align_nearest(
     return chosen.select(*ALIGNED_COLUMNS, "lag_ms")
 
 
-def _links_in_use(
-    phone_minutes: DataFrame, device_minutes: DataFrame, links: DataFrame
-) -> DataFrame:
-    """Each link with every ``_minute`` that its person and its device have in common.
+def _cheaper_from_device(links: DataFrame, large_accounts: DataFrame) -> DataFrame:
+    """The links whose account has more devices than their device has large accounts.
 
-    A link is expanded by the minutes of whichever end has fewer links, and then checked against
-    the other. So no minute is copied more often than the square root of the number of links.
+    Following each link from its less connected end copies no reading more often than about the
+    square root of the number of links.
     """
-    counted = links
-    for end, degree in (("user_email", "_devices"), ("serialnumber", "_owners")):
-        counted = lookup_join(counted, links.groupBy(end).agg(F.count("*").alias(degree)), end)
-    counted, from_phone = materialize(counted), F.col("_devices") <= F.col("_owners")
-    by_phone = lookup_join(phone_minutes, counted.where(from_phone), "user_email")
-    by_device = lookup_join(device_minutes, counted.where(~from_phone), "serialnumber")
-    return (
-        by_phone.join(device_minutes, ["serialnumber", "_minute"], "semi")
-        .unionByName(by_device.join(phone_minutes, ["user_email", "_minute"], "semi"))
-        .drop("_devices", "_owners")
-    )
+    theirs = lookup_join(links, large_accounts, "user_email")
+    counts = theirs.groupBy("serialnumber").agg(F.count("*").alias("_accounts"))
+    counted = lookup_join(theirs, counts, "serialnumber")
+    return counted.where(F.col("_devices") > F.col("_accounts")).select(*links.columns)
 
 
 def _pair(phone: DataFrame, device: DataFrame, links: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -46,5 +46,15 @@ def count_differences(actual: DataFrame, expected: DataFrame) -> DataFrame:
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two tables have the same columns and hold every row equally often."""
-    return left.dtypes == right.dtypes and not any(count_differences(left, right).first())
+    """Whether two tables have the same columns and hold every row equally often.
+
+    Neither is shuffled: they are compared by their size and the exact sum of their rows' 64-bit
+    hashes, which overlooks a difference about once in 10**19 cases.
+    """
+    return left.dtypes == right.dtypes and _fingerprint(left) == _fingerprint(right)
+
+
+def _fingerprint(rows: DataFrame) -> Row:
+    # The hash skips nulls, so it has to be told where they are.
+    row_hash = F.xxhash64(*map(F.isnull, rows.columns), *rows.columns)
+    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28)"))).first()

@@ -140,7 +140,7 @@ def backfill_late_consent(
     """
     consents = trusted_customers(delivered).select("email", RESEARCH_CONSENT)
     newly = materialize(drop_matching(consents, "email", trusted_customers(customers), "email"))
-    recovered = trusted_phone_readings(phone_readings, newly)
+    recovered = materialize(trusted_phone_readings(phone_readings, newly))
     present = keep_matching(lake.read(ACCELEROMETER_TRUSTED.name), "user_email", newly, "email")
     missing = absent_from(_with_person(recovered), _with_person(present), _SAME_READING)
     lake.append(ACCELEROMETER_TRUSTED, missing.drop("person"))

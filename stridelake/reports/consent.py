@@ -6,11 +6,20 @@ from pyspark.sql import functions as F
 from stridelake.functions.consent import RESEARCH_CONSENT, has_consent
 from stridelake.functions.keys import fold
 from stridelake.functions.times import utc_date
-from stridelake.operators import alignment
+from stridelake.operators.alignment import (
+    DEVICE_INSTANT,
+    PHONE_INSTANT,
+    at_same_instant,
+    device_links,
+    pack_times,
+    tag_with_devices,
+    timed_phone_readings,
+)
 from stridelake.operators.bags import union_all
 from stridelake.operators.matching import distinct_keys, drop_matching, join_by_key, keep_matching
 from stridelake.operators.versions import by_person
 from stridelake.plans.zones import consenting_people, curated_devices, trusted_customers
+from stridelake.sources.scratch import materialize
 
 _SHARING_CHOICES = {
     "with_research": RESEARCH_CONSENT,
@@ -28,7 +37,7 @@ def missing_consent(customers: DataFrame) -> DataFrame:
 
 def customers_without_readings(customers: DataFrame, phone_readings: DataFrame) -> DataFrame:
     """The consenting records that miss the curated zone for lack of a phone reading with a time."""
-    timed = alignment.timed_phone_readings(phone_readings)
+    timed = timed_phone_readings(phone_readings)
     return drop_matching(trusted_customers(customers), "email", timed, "user_email")
 
 
@@ -84,17 +93,16 @@ def funnel(
     device_readings: DataFrame, phone_readings: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """How many people reach each stage from registration to the training table."""
-    links = alignment.device_links(trusted_customers(customers)).drop("records")
-    used_links = keep_matching(links, "serialnumber", device_readings, "serialnumber")
-    phone = alignment.timed_phone_readings(phone_readings).select(*alignment.PHONE_INSTANT)
-    device = alignment.timed_device_readings(device_readings).select(*alignment.DEVICE_INSTANT)
-    tagged = alignment.tag_with_devices(phone, device, links)
+    links = device_links(trusted_customers(customers)).drop("records")
+    phone = materialize(pack_times(timed_phone_readings(phone_readings), *PHONE_INSTANT, "taken"))
+    device = materialize(pack_times(device_readings, *DEVICE_INSTANT, "reported"))
+    same_span = at_same_instant(tag_with_devices(phone, device, links), device)
     evidence = {
         "registered": distinct_keys(customers, "email", "user_email"),
         "consenting": consenting_people(customers),
         "curated": phone,
-        "with_device_readings": used_links,
-        "aligned": alignment.at_same_instant(tagged.distinct(), device.distinct()),
+        "with_device_readings": keep_matching(links, "serialnumber", device, "serialnumber"),
+        "aligned": same_span.where(F.arrays_overlap("taken", "reported")),
     }
     # One bit per kind of evidence. A stage takes its own bit and all lower ones.
     marks = union_all(

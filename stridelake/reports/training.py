@@ -20,6 +20,7 @@ from stridelake.operators.alignment import (
 )
 from stridelake.operators.skew import lookup_join
 from stridelake.plans.zones import curated_devices, trusted_customers
+from stridelake.sources.scratch import materialize
 
 
 def ambiguous_instants(
@@ -30,18 +31,15 @@ def ambiguous_instants(
     shared = links.groupBy("serialnumber").count().where(F.col("count") > 1)
     device = timed_device_readings(device_readings)
     claims = _claims(phone_readings, device, lookup_join(links, shared, "serialnumber", "semi"))
-    contested = claims.groupBy(*DEVICE_INSTANT).agg(
+    claimed = claims.groupBy(*DEVICE_INSTANT).agg(
         F.count_distinct("user_email").alias("people"),
         F.min("user_email").alias("first_user"),
         F.max("user_email").alias("last_user"),
         F.sum("records").alias("partners"),
     )
-    return (
-        contested.where(F.col("people") > 1)
-        .join(device.groupBy(*DEVICE_INSTANT).count(), DEVICE_INSTANT)
-        .withColumn("aligned_rows", F.col("partners") * F.col("count"))
-        .drop("partners", "count")
-    )
+    contested = materialize(claimed.where(F.col("people") > 1))
+    copies = device.join(contested, DEVICE_INSTANT).groupBy(*contested.drop("partners").columns)
+    return copies.agg(F.sum("partners").alias("aligned_rows"))
 
 
 def coverage(

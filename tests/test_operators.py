@@ -50,6 +50,8 @@ def test_tables_are_the_same_only_with_equal_repeats(spark):
 
     assert same_rows(bag(1, None, float("nan")), bag(float("nan"), 1, None))
     assert not same_rows(bag(1, 1, 2), bag(1, 2, 2))
+    assert not same_rows(bag(1, 1), bag(2, 2))
+    assert not same_rows(*(frame(spark, [row], "a int, b int") for row in [(1, None), (None, 1)]))
 
 
 @pytest.mark.parametrize("gap", [60_000, 7 * HOUR_MS, 2 * DAY_MS])

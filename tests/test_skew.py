@@ -8,6 +8,7 @@ from stridelake.operators.overlaps import count_overlaps
 from stridelake.operators.skew import lookup_join
 from stridelake.plans.zones import trusted_phone_readings
 from stridelake.reports.identity import devices_per_person
+from stridelake.sources.schemas import STEP_TRAINER
 from tests.support import NO_BROADCAST, assert_same_rows, physical_plan, settings
 
 FIXED_PARTITIONS = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}
@@ -68,12 +69,13 @@ def test_readings_are_not_shuffled_while_the_customers_fit_a_broadcast(sample):
     assert "IsNotNull(timestamp_ms)" in plan
 
 
-def test_neither_a_stock_serial_nor_a_showroom_account_multiplies_readings(spark):
+@pytest.mark.parametrize("interval_ms", [1, 60_000])
+def test_neither_a_stock_serial_nor_a_showroom_account_multiplies_readings(spark, interval_ms):
     size = 3_000
     uses = spark.range(2 * size).selectExpr(
         f"IF(id < {size}, 'showroom', concat('person', id)) AS email",
         f"IF(id < {size}, concat('device', id), 'stock') AS serialnumber",
-        "id * 60000 AS time",
+        f"id * {interval_ms} AS time",
     )
     phone = uses.selectExpr("email AS user_email", "time AS timestamp_ms", "0d x", "0d y", "0d z")
     device = uses.selectExpr("time AS sensorreadingtime", "serialnumber", "0 AS distancefromobject")
@@ -82,6 +84,17 @@ def test_neither_a_stock_serial_nor_a_showroom_account_multiplies_readings(spark
     assert_same_rows(aligned.select("user_email", "serialnumber", "timestamp_ms"), uses)
 
 
+def test_large_accounts_that_share_devices_with_each_other_lose_no_pair(spark):
+    customers = spark.range(900).where("id div 30 + id % 30 < 30")
+    customers = customers.selectExpr("string(id div 30) email", "string(id % 30) serialnumber")
+    readings = spark.range(3_000).selectExpr("string(id % 30) key", "pmod(xxhash64(id), 500) time")
+    phone = readings.selectExpr("key user_email", "time timestamp_ms", "0d x", "0d y", "0d z")
+    device = readings.selectExpr("time", "key", "0").toDF(*STEP_TRAINER.columns)
+    expected = phone.join(customers, F.expr("user_email = email")).join(device, "serialnumber")
+    aligned = align_readings(device, phone, customers)
+    assert_same_rows(aligned, expected.where("timestamp_ms = sensorreadingtime")[aligned.columns])
+
+
 @pytest.mark.parametrize("flooded", ["phone", "device"])
 def test_spark_can_split_an_instant_that_is_sent_over_and_over(spark, flooded):
     def times(sensor):
