@@ -15,10 +15,11 @@ from stridelake.plans import build, deliveries, layout, release, validation, wit
 from stridelake.session import start_session
 from stridelake.sources import landing
 from stridelake.sources.export import Export
-from stridelake.sources.lake import Lake
+from stridelake.sources.lake import Lake, LakeError
+from stridelake.sources.location import Location
 from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, SOURCES, STEP_TRAINER
 from stridelake.sources.scratch import materialize, scratch_scope
-from stridelake.streaming import ingest, monitors
+from stridelake.streaming import batches, ingest, monitors
 from stridelake.streaming import zones as zone_streams
 
 log = logging.getLogger(__name__)
@@ -70,7 +71,7 @@ def named_queries() -> dict[str, Query]:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. Returns the exit status: 1 if the zones fail their checks, else 0."""
+    """Run one command. Returns 0, or 1 if the zones fail their checks, or 2 if it cannot run."""
     args = _parser().parse_args(argv)
     if args.command == "queries":
         for name, query in named_queries().items():
@@ -86,14 +87,22 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             _hand_over(named_queries()[args.name](spark, args.export), args)
         else:
             with scratch_scope(spark):
-                lake = landing.open_with_landing(spark, args.root, args.database)
-                _hand_over(args.run(lake, args), args)
+                _hand_over(args.run(_open_lake(spark, args), args), args)
     except validation.InvalidZones as error:
         log.error("%s", error)
         return 1
+    except LakeError as error:
+        log.error("%s", error)
+        return 2
     return 0
 
 
+def _open_lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    if args.command != "register" and not Location(spark, args.root).exists():
+        raise LakeError(f"{args.root} does not exist; use register to start a new lake")
+    return landing.open_with_landing(spark, args.root, args.database)
+
+
 def _hand_over(result: DataFrame | None, args: argparse.Namespace) -> None:
     if result is None:
         return
@@ -186,6 +195,11 @@ def _convert(lake: Lake, args: argparse.Namespace) -> None:
     layout.convert_to_parquet(lake, _ZONE_TABLES[args.name])
 
 
+def _compact(lake: Lake, args: argparse.Namespace) -> None:
+    """Merge the small files of a zone table."""
+    layout.compact(lake, _ZONE_TABLES[args.name])
+
+
 def _partition(lake: Lake, args: argparse.Namespace) -> None:
     """Store a copy of the training table by day, or rebuild one day of that copy."""
     if args.date:
@@ -207,6 +221,8 @@ def _release(lake: Lake, _: argparse.Namespace) -> DataFrame:
 
 def _follow(lake: Lake, args: argparse.Namespace) -> None:
     """Bring a table up to date with the files that have landed since its last run."""
+    if args.restart:
+        batches.restart_stream(lake, args.name)
     job, sources, lookups = _STREAMS[args.name]
     streams = (landing.stream_landing(lake, source) for source in sources)
     job(lake, *streams, *(zones.read_input(lake, name) for name in lookups))
@@ -259,10 +275,13 @@ def _parser() -> argparse.ArgumentParser:
     lake_command(_ingest, with_result).add_argument("export")
     lake_command(_purge, with_result)
     lake_command(_convert).add_argument("name", choices=_ZONE_TABLES)
+    lake_command(_compact).add_argument("name", choices=_ZONE_TABLES)
     lake_command(_partition).add_argument("--date", type=datetime.date.fromisoformat)
     lake_command(_train, with_result)
     lake_command(_release, with_result)
-    lake_command(_follow).add_argument("name", choices=_STREAMS)
+    follow = lake_command(_follow)
+    follow.add_argument("name", choices=_STREAMS)
+    follow.add_argument("--restart", action="store_true", help="empty the table and start over")
     lake_command(_export).add_argument("folder")
 
     commands.add_parser("queries", help="List the named queries.")

@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 def build_zones(lake: Lake) -> dict[str, int]:
     """Rebuild all five zone tables in place. Returns what ``resume_zones`` returns."""
     builds = lake.root / "_builds"
-    return _run(lake, _numbered(builds, _last_number(builds) + 1))
+    return _run(lake, builds.numbered(builds.last_number() + 1))
 
 
 def resume_zones(lake: Lake) -> dict[str, int]:
@@ -27,7 +27,7 @@ def resume_zones(lake: Lake) -> dict[str, int]:
     each table the number of the run that finished it.
     """
     builds = lake.root / "_builds"
-    return _run(lake, _numbered(builds, _last_number(builds) or 1))
+    return _run(lake, builds.numbered(builds.last_number() or 1))
 
 
 def build_from_files(spark: SparkSession, root: str, database: str) -> DataFrame:
@@ -40,8 +40,8 @@ def build_from_files(spark: SparkSession, root: str, database: str) -> DataFrame
 
 def _run(lake: Lake, build: Location) -> dict[str, int]:
     finished = {table: int(run) for run in build.names() for table in (build / run).names()}
-    run_no = _last_number(build) + 1
-    run = _numbered(build, run_no)
+    run_no = build.last_number() + 1
+    run = build.numbered(run_no)
     run.make_folder()
     inputs_finished_in = 1
     for job in JOBS:
@@ -53,11 +53,3 @@ def _run(lake: Lake, build: Location) -> dict[str, int]:
             finished[table] = run_no
         inputs_finished_in = finished[table]
     return {job.target.name: finished[job.target.name] for job in JOBS}
-
-
-def _numbered(folder: Location, number: int) -> Location:
-    return folder / f"{number:06d}"
-
-
-def _last_number(folder: Location) -> int:
-    return max(map(int, folder.names()), default=0)

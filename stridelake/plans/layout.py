@@ -40,6 +40,11 @@ def convert_to_parquet(lake: Lake, table: Table) -> None:
     lake.register(converted, schema_of(rows))
 
 
+def compact(lake: Lake, table: Table) -> None:
+    """Rewrite a table into files of even size, after merges or a stream have added small ones."""
+    lake.rewrite(table, lake.read(table.name).hint("rebalance"))
+
+
 def publish_by_day(lake: Lake, aligned: DataFrame) -> None:
     """Store training rows with one partition per UTC date, and one for times without a date."""
     lake.publish(TRAINING_BY_DAY, aligned.withColumn("reading_date", utc_date("timestamp_ms")))

@@ -81,9 +81,11 @@ def reconcile_zones(lake: Lake) -> DataFrame:
 
 
 def zone_sizes(lake: Lake) -> dict[str, int]:
-    """The number of rows that each zone table holds now."""
-    counts = {table.name: lake.read(table.name).groupBy().count() for table in ZONE_TABLES}
-    return dict(stack("table_name", counts).collect())
+    """The number of rows that each zone table holds now; 0 for one that is not built."""
+    sizes = {table.name: 0 for table in ZONE_TABLES}
+    if counts := {name: lake.read(name).groupBy().count() for name in filter(lake.has, sizes)}:
+        sizes.update(stack("table_name", counts).collect())
+    return sizes
 
 
 def preview(

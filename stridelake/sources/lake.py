@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 from stridelake.sources.location import Location
 from stridelake.sources.scratch import materialize, shared_folder
 
-_FORMAT_OPTIONS = {
-    "json": {},
-    "parquet": {"compression": "snappy"},
-    # A carriage return is white space within a JSON line, not the end of one.
-    "text": {"lineSep": "\n"},
-}
+# A carriage return is white space within a JSON line, and uploads may be sorted into subfolders.
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+
+_FORMAT_OPTIONS = {"json": {}, "parquet": {"compression": "snappy"}, "text": TEXT_OPTIONS}
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -25,6 +23,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 PartitionValue = datetime.date | int | None
 
 
+class LakeError(ValueError):
+    """A request that does not fit the lake as it is."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's catalog name and its files. ``folder`` is relative to the root, or absolute.
@@ -79,7 +81,7 @@ class Lake:
     def open(cls, spark: SparkSession, root: str, database: str) -> "Lake":
         """Create the database if need be, and register the whole tables that it lacks."""
         if not re.fullmatch(r"\w+", database, re.ASCII):
-            raise ValueError(f"not a database name: {database!r}")
+            raise LakeError(f"not a database name: {database!r}")
         lake = cls(spark, Location(spark, root), database)
         lake._claim_database()
         for name in (lake.root / "_tables").names():
@@ -102,6 +104,8 @@ class Lake:
 
     def read(self, name: str) -> DataFrame:
         """A table or view by its catalog name, with the files that it has now."""
+        if not self.has(name):
+            raise LakeError(f"the lake has no table {name}; run the job that builds it first")
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
@@ -148,7 +152,7 @@ class Lake:
         """
         table = replace(self.current(table), stream=None)
         if _reads_from(rows, self.root / table.folder):
-            raise ValueError(f"{table.name} cannot be replaced while it is read; use rewrite()")
+            raise LakeError(f"{table.name} cannot be replaced while it is read; use rewrite()")
         self._replace(table, rows)
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
@@ -200,14 +204,14 @@ class Lake:
             return
         owner = self.spark.catalog.getDatabase(self.database).description or ""
         if owner.startswith("Lake at ") and owner != label:
-            raise ValueError(f"database {self.database} is taken: {owner}")
+            raise LakeError(f"database {self.database} is taken: {owner}")
 
     def _drop(self, name: str) -> None:
         """Remove a catalog entry, but never a managed table, whose files would go with it."""
         if not self.has(name):
             return
         if self.spark.catalog.getTable(self.qualified(name)).tableType != "EXTERNAL":
-            raise ValueError(f"{self.qualified(name)} exists and is not an external table")
+            raise LakeError(f"{self.qualified(name)} exists and is not an external table")
         self.spark.sql(f"DROP TABLE {self.qualified(name)}")
 
     def _find_partitions(self, table: Table) -> None:

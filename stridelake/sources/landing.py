@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stridelake.session import run_concurrently
 from stridelake.sources.export import FILE_STREAM_OPTIONS, Export
-from stridelake.sources.lake import Lake, Table
+from stridelake.sources.lake import TEXT_OPTIONS, Lake, Table
 from stridelake.sources.location import Location
 from stridelake.sources.records import read_records, records_query
 from stridelake.sources.schemas import SOURCES, Source
@@ -82,8 +82,8 @@ def export_landing(lake: Lake, folder: str) -> Export:
 
 def stream_landing(lake: Lake, source: Source) -> DataFrame:
     """The records of the source's landing folder as a stream."""
-    reader = lake.spark.readStream.options(**FILE_STREAM_OPTIONS)
-    lines = reader.text(str(lake.root / _files_table(source).folder), lineSep="\n")
+    reader = lake.spark.readStream.options(**FILE_STREAM_OPTIONS, **TEXT_OPTIONS)
+    lines = reader.text(str(lake.root / _files_table(source).folder))
     return read_records(lines.toDF("raw_line"), source)
 
 

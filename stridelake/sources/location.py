@@ -38,6 +38,14 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def numbered(self, number: int) -> "Location":
+        """An item of a folder whose items are named by consecutive numbers."""
+        return self / f"{number:06d}"
+
+    def last_number(self) -> int:
+        """The greatest number in such a folder; 0 if it has none."""
+        return max(map(int, self.names()), default=0)
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

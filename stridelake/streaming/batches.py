@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from stridelake.operators.partitions import among, distinct_values
-from stridelake.sources.lake import Lake, PartitionValue, Table
+from stridelake.sources.lake import Lake, LakeError, PartitionValue, Table
 from stridelake.sources.location import Location
 from stridelake.sources.scratch import scratch_scope
+from stridelake.sources.summaries import summary_table
 
 
 @dataclass(frozen=True)
@@ -76,24 +77,42 @@ def run_stream(
     ``tables`` gives the schema of each table that the stream writes. A table that anything else
     has filled or rebuilt is refused, since the stream cannot tell which input it holds.
     """
-    folder = lake.root / f"_streams/{name}"
+    restarts = _attempts(lake, name).last_number()
+    folder = _attempts(lake, name).numbered(restarts)
+    checkpoint = folder / "checkpoint"
     for table, schema in tables.items():
-        if not folder.exists():
+        if not checkpoint.exists():
+            if restarts:
+                lake.publish(table, summary_table(lake.spark, [], schema))
             _claim(lake, replace(lake.current(table), stream=name), schema)
         elif lake.current(table).stream != name or not lake.has(table.name):
-            raise ValueError(f"{table.name} was replaced after the stream {name} last ran")
+            raise LakeError(f"{table.name} was replaced after the stream {name} ran; restart it")
 
     def on_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope(lake.spark):
             handle(Batch(rows, number, replace(lake, spark=rows.sparkSession), folder / "staging"))
 
-    writer = stream.writeStream.option("checkpointLocation", str(folder / "checkpoint"))
+    writer = stream.writeStream.option("checkpointLocation", str(checkpoint))
     writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
 
 
+def restart_stream(lake: Lake, name: str) -> None:
+    """Make the next run of a stream empty its tables and take all input again.
+
+    That is the full refresh of a followed table: it catches up with changed customers.
+    """
+    attempts = _attempts(lake, name)
+    attempts.numbered(attempts.last_number() + 1).make_folder()
+
+
+def _attempts(lake: Lake, name: str) -> Location:
+    """Holds a numbered folder for a stream's first start, and one more for each restart."""
+    return lake.root / f"_streams/{name}"
+
+
 def _claim(lake: Lake, table: Table, schema: str) -> None:
     """Register an empty table for the first run of its stream."""
     if lake.has(table.name) and not lake.read(table.name).isEmpty():
-        raise ValueError(f"{table.name} has rows that the stream {table.stream} did not write")
+        raise LakeError(f"{table.name} has rows that the stream {table.stream} did not write")
     (lake.root / table.folder).make_folder()
     lake.register(table, schema)

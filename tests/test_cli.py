@@ -44,6 +44,7 @@ def run(spark, tmp_path):
 
 def test_build_inspect_and_validate(spark, run, tmp_path, capsys):
     output = str(tmp_path / "result")
+    assert run("job", "machine_learning_curated") == 2
     assert run("build") == 0
     assert run("convert", "accelerometer_trusted") == 0
     assert run("job", "machine_learning_curated") == 0
@@ -62,8 +63,20 @@ def test_follow_the_landing_folders(spark, run, tmp_path):
     assert run("follow", "machine_learning_curated") == 0
     (tmp_path / "step_trainer/landing/again.json").write_text(json.dumps(FILES["step_trainer"][0]))
     assert run("follow", "machine_learning_curated") == 0
+    assert run("compact", "machine_learning_curated") == 0
     training = spark.read.parquet(str(tmp_path / "step_trainer/curated"))
-    assert training.collect() == [TRAINING_ROW] * 2
+    assert training.collect() == [TRAINING_ROW] * 2 and len(training.inputFiles()) == 1
+
+    late_consent = FILES["customer"][1] | {"shareWithResearchAsOfDate": 99}
+    (tmp_path / "customer/landing/bob.json").write_text(json.dumps(late_consent))
+    assert run("follow", "machine_learning_curated", "--restart") == 0
+    training = spark.read.parquet(str(tmp_path / "step_trainer/curated"))
+    assert sorted(row.serialnumber for row in training.collect()) == ["a", "a", "b"]
+
+
+def test_a_mistyped_root_does_not_become_an_empty_lake(spark, tmp_path):
+    assert main(["build", "--root", str(tmp_path / "typo")], spark) == 2
+    assert not (tmp_path / "typo").exists()
 
 
 def test_take_in_a_delivery_and_hand_out_the_training_table(spark, run, tmp_path, capsys):

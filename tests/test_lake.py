@@ -101,7 +101,8 @@ def test_registering_touches_no_file_and_shows_later_ones(lake):
         assert_same_rows(lake.read("step_trainer_landing"), [(None, "A", None), (None, None, 3)])
     assert files_in(lake, "step_trainer") == before
     (folder / "b.json").write_text("{}\n")
-    assert lake.read("step_trainer_landing").count() == 3
+    (folder / "2024/day=01/c.json").write_text("{}\n")
+    assert lake.read("step_trainer_landing").count() == 4
 
 
 def test_loaded_history_stays_part_of_landing(lake, odd):

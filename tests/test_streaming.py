@@ -167,7 +167,7 @@ def test_a_file_that_lands_with_an_old_date_is_not_skipped(lake):
     reading = '{"serialNumber":"a","sensorReadingTime":%d}'
     (lake.root / "step_trainer/landing/new.json").write_text(reading % 1)
     ingest.drop_resent_readings(lake, stream_landing(lake, STEP_TRAINER))
-    (lake.root / "step_trainer/landing/restored.json").write_text(reading % 2)
+    (lake.root / "step_trainer/landing/restored/day=01/old.json").write_text(reading % 2)
     os.utime(max(files_in(lake, "step_trainer/landing")), (1e9, 1e9))
     ingest.drop_resent_readings(lake, stream_landing(lake, STEP_TRAINER))
     assert lake.read("step_trainer_distinct").count() == 2
