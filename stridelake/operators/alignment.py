@@ -26,6 +26,7 @@ ALIGNED_SCHEMA = (
 # Up to this many devices, a person's phone readings are simply copied once per device.
 FEW_DEVICES = 8
 
+# Long enough to hold a dozen samples, and short enough to keep the fullest set small.
 _PACK_MS = 5 * SECOND_MS
 
 

@@ -37,6 +37,7 @@ _SAME_READING = ("person", "timestamp_ms", *AXES)
 
 
 def accepted_table(source: Source) -> Table:
+    """Where ``quarantine_delivery`` puts the records that fit their schema."""
     return Table(f"{source.name}_accepted", f"{source.name}/accepted")
 
 

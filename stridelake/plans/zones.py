@@ -105,6 +105,7 @@ class Job:
         return self.transform(*(read_input(lake, name) for name in self.inputs))
 
     def run(self, lake: Lake) -> None:
+        """Replace the target table in full."""
         with scratch_scope(lake.spark):
             lake.publish(self.target, self.derive(lake))
 

@@ -13,8 +13,6 @@ from stridelake.operators.skew import SKEW_JOIN_SETTINGS
 
 SETTINGS = {
     **SKEW_JOIN_SETTINGS,
-    # Join by hashing and not by sorting wherever every partition of one side turns out small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds code to its session, so all can share one class loader and its generated code.

@@ -34,6 +34,7 @@ class Export:
         return f"{self.folder}/{table}.parquet"
 
     def landing(self, source: Source) -> DataFrame:
+        """The records loaded so far."""
         return self.spark.read.schema(source.schema).parquet(self.path(source.landing_table))
 
     @property
@@ -53,6 +54,7 @@ class Export:
         return self.device_readings, self.phone_readings, self.customers
 
     def lines(self, source: Source) -> DataFrame:
+        """The next delivery, one row per line of its files."""
         return self.spark.read.schema(LINES_SCHEMA).parquet(self.path(source.lines_table))
 
     def delivered(self, source: Source) -> DataFrame:

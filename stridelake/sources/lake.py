@@ -87,7 +87,7 @@ class Lake:
         for name in (lake.root / "_tables").names():
             note = lake._read_note(name)
             if note["schema"] and not lake.has(name):
-                lake.register(note["table"], note["schema"])
+                lake._create_entry(note["table"], note["schema"])
         return lake
 
     @classmethod
@@ -97,9 +97,11 @@ class Lake:
         return cls.open(spark, str(root), root.name)
 
     def qualified(self, name: str) -> str:
+        """A table's name with its database, quoted for SQL."""
         return f"`{self.database}`.`{name}`"
 
     def has(self, name: str) -> bool:
+        """Whether a table or view is there to be read. A half-written table is not."""
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def read(self, name: str) -> DataFrame:
@@ -128,15 +130,7 @@ class Lake:
         """Point the table's catalog name at its folder. No data file is touched."""
         self._drop(table.name)
         self._write_note(table, schema)
-        clauses = [f"CREATE TABLE {self.qualified(table.name)} ({schema}) USING {table.format}"]
-        if options := _FORMAT_OPTIONS[table.format]:
-            pairs = ", ".join(f"{key} {_quoted(value)}" for key, value in options.items())
-            clauses.append(f"OPTIONS ({pairs})")
-        if table.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(table.partition_by)})")
-        clauses.append(f"LOCATION {_quoted(str(self.root / table.folder))}")
-        self.spark.sql(" ".join(clauses))
-        self._find_partitions(table)
+        self._create_entry(table, schema)
 
     def ensure(self, table: Table, schema: str) -> None:
         """Register a table over whatever its folder holds, unless the catalog has it already."""
@@ -206,6 +200,17 @@ class Lake:
         if owner.startswith("Lake at ") and owner != label:
             raise LakeError(f"database {self.database} is taken: {owner}")
 
+    def _create_entry(self, table: Table, schema: str) -> None:
+        clauses = [f"CREATE TABLE {self.qualified(table.name)} ({schema}) USING {table.format}"]
+        if options := _FORMAT_OPTIONS[table.format]:
+            pairs = ", ".join(f"{key} {_quoted(value)}" for key, value in options.items())
+            clauses.append(f"OPTIONS ({pairs})")
+        if table.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(table.partition_by)})")
+        clauses.append(f"LOCATION {_quoted(str(self.root / table.folder))}")
+        self.spark.sql(" ".join(clauses))
+        self._find_partitions(table)
+
     def _drop(self, name: str) -> None:
         """Remove a catalog entry, but never a managed table, whose files would go with it."""
         if not self.has(name):

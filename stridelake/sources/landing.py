@@ -1,6 +1,6 @@
 """The landing zone: raw files that stay where they are, readable as typed tables."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +14,18 @@ from stridelake.sources.records import read_records, records_query
 from stridelake.sources.schemas import SOURCES, Source
 
 
+def read_landing(
+    spark: SparkSession,
+    path: str,
+    source: Source,
+    as_text: Collection[str] = (),
+    fail_fast: bool = False,
+) -> DataFrame:
+    """The records in any file or folder of JSON lines, with the options of ``read_records``."""
+    lines = spark.read.options(**TEXT_OPTIONS).text(path).toDF("raw_line")
+    return read_records(lines, source, as_text=as_text, fail_fast=fail_fast)
+
+
 def typed_table(source: Source) -> Table:
     """Where landing records go that arrive as a stream of lines and not as files."""
     return Table(f"{source.name}_landing_typed", f"{source.name}/landing_typed")

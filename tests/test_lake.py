@@ -73,8 +73,9 @@ def test_a_new_application_finds_whole_tables_only(spark, lake):
     lake.publish(NUMBERS, spark.range(5))
     with pytest.raises(Exception, match="stop"):
         lake.publish(NUMBERS, failing_at(spark.range(5), 3))
+    before = files_in(lake, ".")
     lake = reopened(lake)
-    assert not lake.has("numbers")
+    assert not lake.has("numbers") and files_in(lake, ".") == before
     assert_same_rows(lake.read("by_id"), [("a", 0), ("a", 1), ("a", 2)])
 
 
@@ -105,6 +106,13 @@ def test_registering_touches_no_file_and_shows_later_ones(lake):
     assert lake.read("step_trainer_landing").count() == 4
 
 
+def test_a_folder_can_be_read_without_a_lake(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"distanceFromObject":"3"}\n{"distanceFromObject":""}\n[]')
+    typed = landing.read_landing(spark, str(tmp_path), STEP_TRAINER)
+    texts = landing.read_landing(spark, str(tmp_path), STEP_TRAINER, ["distancefromobject"])
+    assert [row[-1] for row in typed.collect() + texts.collect()] == [3, None, "3", ""]
+
+
 def test_loaded_history_stays_part_of_landing(lake, odd):
     landing.register_landing(lake, ACCELEROMETER, loaded=odd)
     landing.land_lines(lake, ACCELEROMETER, odd.lines(ACCELEROMETER))
