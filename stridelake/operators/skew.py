@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # With these, adaptive execution splits every oversized partition of a join.
@@ -16,6 +16,9 @@ SKEW_JOIN_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
 }
 
+# Spark holds compressed sizes against its broadcast threshold. Rows unpack to about this much more.
+_UNPACKED_RATIO = 12
+
 # A key is hot if it fills more than one such part of an average shuffle partition.
 _PARTS_PER_PARTITION = 4
 
@@ -30,11 +33,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
     1. If ``lookup`` is within the broadcast threshold, the rows are not shuffled at all. If the
        rows are, no key of theirs can be too much for a task.
-    2. In a session with the ``SKEW_JOIN_SETTINGS``, Spark splits the hot partitions as it runs.
-    3. In any other session, one more pass over the rows finds the hot keys, which are then salted.
+    2. A somewhat larger ``lookup`` is measured, and broadcast if it takes no more memory than a
+       compressed table at the threshold would: 120 MB by default.
+    3. In a session with the ``SKEW_JOIN_SETTINGS``, Spark splits the hot partitions as it runs.
+    4. In any other session, one more pass over the rows finds the hot keys, which are then salted.
     """
-    if _is_broadcast_size(lookup) or _is_broadcast_size(rows):
+    threshold, estimate = _broadcast_threshold(rows.sparkSession), _estimated_bytes(lookup)
+    if estimate <= threshold or (rows_estimate := _estimated_bytes(rows)) <= threshold:
         return rows.join(lookup, key, how)
+    limit = _UNPACKED_RATIO * threshold
+    if estimate <= min(limit, rows_estimate) and _measured_bytes(lookup) <= limit:
+        return rows.join(F.broadcast(lookup), key, how)
     conf = rows.sparkSession.conf
     if all(conf.get(name, None) == value for name, value in SKEW_JOIN_SETTINGS.items()):
         return rows.join(splittable(lookup), key, how)
@@ -50,10 +59,19 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
-def _is_broadcast_size(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def _broadcast_threshold(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's guess at a table's size, which costs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    """The size of all rows as JSON, where the names stand in for the overhead of a hash table."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:

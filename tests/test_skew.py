@@ -62,6 +62,17 @@ def test_sql_over_a_stock_serial_lets_spark_split_its_owners(spark):
         assert "skew=true" in physical_plan(result)
 
 
+@pytest.mark.parametrize(("key_length", "is_broadcast"), [(20, True), (2_000, False)])
+def test_beyond_the_estimate_the_measured_size_decides(spark, key_length, is_broadcast):
+    def keys(count):
+        return spark.range(count).selectExpr(f"lpad(string(id), {key_length}, '0') AS key")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        joined = lookup_join(keys(5_000), keys(1_000), "key", "semi")
+        assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+        assert joined.count() == 1_000
+
+
 def test_readings_are_not_shuffled_while_the_customers_fit_a_broadcast(sample):
     plan = physical_plan(trusted_phone_readings(sample.phone_readings, sample.customers))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan and "SortMergeJoin" not in plan
