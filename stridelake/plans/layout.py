@@ -31,7 +31,7 @@ def convert_to_parquet(lake: Lake, table: Table) -> None:
     if table.format == "parquet":
         return
     converted = replace(table, folder=f"{table.folder}_parquet", format="parquet")
-    folder = str(lake.root / converted.folder)
+    folder = lake.output_folder(converted)
     rows = lake.read(table.name)
     converted.writer(rows).mode("overwrite").save(folder)
     if not same_rows(rows, lake.spark.read.schema(rows.schema).parquet(folder)):

@@ -13,6 +13,8 @@ from stridelake.operators.skew import SKEW_JOIN_SETTINGS
 
 SETTINGS = {
     **SKEW_JOIN_SETTINGS,
+    # Uploads are tiny. At the default of 4 MB per file, a task would get only 32 of them.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds code to its session, so all can share one class loader and its generated code.

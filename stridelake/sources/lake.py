@@ -126,6 +126,13 @@ class Lake:
         columns = (values[name].try_cast(types[name]).alias(name) for name in table.partition_by)
         return self.spark.sql(f"SHOW PARTITIONS {self.qualified(table.name)}").select(*columns)
 
+    def output_folder(self, table: Table) -> str:
+        """Where to write a table. One that is not below the root belongs to someone else."""
+        folder, inside = str(self.root / table.folder), str(self.root).rstrip("/") + "/"
+        if not folder.rstrip("/").startswith(inside):
+            raise LakeError(f"{table.name} does not lie within the lake and can only be read")
+        return folder
+
     def register(self, table: Table, schema: str) -> None:
         """Point the table's catalog name at its folder. No data file is touched."""
         self._drop(table.name)
@@ -160,7 +167,7 @@ class Lake:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a stored table."""
         table = self.current(table)
-        table.writer(rows).mode("append").save(str(self.root / table.folder))
+        table.writer(rows).mode("append").save(self.output_folder(table))
         self._find_partitions(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
@@ -170,22 +177,23 @@ class Lake:
         """
         table = self.current(table)
         writer = table.writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(str(self.root / table.folder))
+        writer.mode("overwrite").save(self.output_folder(table))
         self._find_partitions(table)
 
     def replace_partition(self, table: Table, value: PartitionValue, rows: DataFrame) -> None:
         """Replace one partition of a table with one partition column, also by no rows at all."""
         table = self.current(table)
         (column,) = table.partition_by
-        folder = f"{table.folder}/{column}={_NULL_PARTITION if value is None else value}"
+        partition = f"{column}={_NULL_PARTITION if value is None else value}"
         writer = replace(table, partition_by=()).writer(rows.drop(column))
-        writer.mode("overwrite").save(str(self.root / folder))
+        writer.mode("overwrite").save(f"{self.output_folder(table)}/{partition}")
         self._find_partitions(table)
 
     def _replace(self, table: Table, rows: DataFrame) -> None:
+        folder = self.output_folder(table)
         self._drop(table.name)
         self._write_note(table, schema=None)
-        table.writer(rows).mode("overwrite").save(str(self.root / table.folder))
+        table.writer(rows).mode("overwrite").save(folder)
         self.register(table, schema_of(rows))
 
     def _claim_database(self) -> None:

@@ -93,6 +93,14 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, lake):
     assert lake.read("numbers").count() == 2
 
 
+@pytest.mark.parametrize("folder", ["../elsewhere", "."])
+def test_only_folders_below_the_root_are_written(spark, lake, folder):
+    (lake.root / folder / "theirs.txt").write_text("keep")
+    with pytest.raises(ValueError, match="can only be read"):
+        lake.publish(Table("foreign", folder), spark.range(1))
+    assert (lake.root / folder / "theirs.txt").read_text() == "keep"
+
+
 def test_registering_touches_no_file_and_shows_later_ones(lake):
     folder = lake.root / "step_trainer/landing"
     (folder / "a.json").write_text('{"serialNumber":\r"A"}\r\n{"cut\n{"distanceFromObject":"3"}')

@@ -3,6 +3,7 @@
 import datetime
 import hashlib
 import json
+import shutil
 from collections import Counter
 
 import pytest
@@ -13,17 +14,28 @@ from stridelake.operators.versions import withdrawn_people
 from stridelake.plans import build, deliveries, layout, release, validation, withdrawal, zones
 from stridelake.plans.clocks import clock_offsets, correct_clocks
 from stridelake.plans.queries import zone_previews
-from stridelake.sources.landing import register_landing
+from stridelake.sources.lake import Lake
+from stridelake.sources.landing import open_with_landing, register_landing
 from stridelake.sources.records import read_records
 from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, SOURCES, STEP_TRAINER
 from tests.support import assert_same_rows, files_in, frame, physical_plan
 
 
-@pytest.fixture
-def landed(lake, sample):
+@pytest.fixture(scope="module")
+def built_root(spark, sample, tmp_path_factory):
+    root = tmp_path_factory.mktemp("built")
+    lake = Lake.open(spark, str(root), "built_once")
     for source in SOURCES:
         register_landing(lake, source, loaded=sample)
-    return lake
+    build.build_zones(lake)
+    return root
+
+
+@pytest.fixture
+def built(lake, built_root):
+    """A copy of a lake whose zones were built from the sample."""
+    shutil.copytree(built_root, str(lake.root).removeprefix("file:"), dirs_exist_ok=True)
+    return open_with_landing(lake.spark, str(lake.root), lake.database)
 
 
 @pytest.fixture
@@ -44,65 +56,61 @@ def assert_zones_follow_from(lake, export, customers=None):
         assert_same_rows(lake.read(table.name), expected[table.name])
 
 
-def test_each_job_writes_only_its_own_folder_and_can_run_again(landed, sample):
-    build.build_zones(landed)
+def test_each_job_writes_only_its_own_folder_and_can_run_again(built, sample):
     for job in zones.JOBS:
-        before = zone_files(landed)
-        zones.run_job(landed, job.name)
-        after = zone_files(landed)
+        before = zone_files(built)
+        zones.run_job(built, job.name)
+        after = zone_files(built)
         assert [name for name in before if before[name] != after[name]] == [job.target.name]
         suffix = ".snappy.parquet" if job is zones.JOBS[-1] else ".json"
         assert all(file.match(f"{job.target.folder}/*{suffix}") for file in after[job.target.name])
-    assert_zones_follow_from(landed, sample)
+    assert_zones_follow_from(built, sample)
     with pytest.raises(ValueError, match="unknown job"):
-        zones.run_job(landed, "customer_trusted")
+        zones.run_job(built, "customer_trusted")
 
 
-def test_a_build_that_fails_while_writing_is_resumed_at_that_job(landed, sample):
-    build.build_zones(landed)
+def test_a_build_that_fails_while_writing_is_resumed_at_that_job(built, sample):
     # A made-up upload that claims to be compressed: the fourth job fails when it gets there.
-    upload = landed.root / "step_trainer/landing/upload.json.gz"
+    upload = built.root / "step_trainer/landing/upload.json.gz"
     upload.write_text("this is not gzip")
     with pytest.raises(Exception, match="upload.json.gz"):
-        build.build_zones(landed)
-    assert not landed.has("step_trainer_trusted")
-    (landed.root / "step_trainer/trusted/part-left-over.json").write_text("{}\n")
-    before = zone_files(landed)
-
-    (landed.root / "set_aside").make_folder()
-    (landed.root / "step_trainer/landing").move_files_to(landed.root / "set_aside")
-    assert list(build.resume_zones(landed).values()) == [1, 1, 1, 2, 2]
-    after = zone_files(landed)
+        build.build_zones(built)
+    assert not built.has("step_trainer_trusted")
+    (built.root / "step_trainer/trusted/part-left-over.json").write_text("{}\n")
+    before = zone_files(built)
+
+    (built.root / "set_aside").make_folder()
+    (built.root / "step_trainer/landing").move_files_to(built.root / "set_aside")
+    assert list(build.resume_zones(built).values()) == [1, 1, 1, 2, 2]
+    after = zone_files(built)
     assert [before[name] == after[name] for name in after] == [True, True, True, False, False]
-    assert_zones_follow_from(landed, sample)
-    assert list(build.resume_zones(landed).values()) == [1, 1, 1, 2, 2]
-    assert zone_files(landed) == after
+    assert_zones_follow_from(built, sample)
+    assert list(build.resume_zones(built).values()) == [1, 1, 1, 2, 2]
+    assert zone_files(built) == after
 
 
-def test_faulty_tables_fail_their_checks(landed, sample):
-    build.build_zones(landed)
-    validation.require_valid_zones(landed)
+def test_faulty_tables_fail_their_checks(built, sample):
+    validation.require_valid_zones(built)
     strangers = sample.customers.limit(2).withColumn("email", F.lit(None).cast("string"))
     orphans = sample.device_readings.limit(3).withColumn("serialnumber", F.lit("nobody's"))
     unwilling = sample.customers.where("sharewithresearchasofdate IS NULL").limit(1)
-    landed.append(zones.CUSTOMER_TRUSTED, unwilling)
-    landed.append(zones.CUSTOMER_CURATED, strangers)
-    landed.append(zones.STEP_TRAINER_TRUSTED, orphans)
-    before = zone_files(landed)
-    failed = validation.validate_zones(landed).where("NOT passed").select("check_name", "observed")
+    built.append(zones.CUSTOMER_TRUSTED, unwilling)
+    built.append(zones.CUSTOMER_CURATED, strangers)
+    built.append(zones.STEP_TRAINER_TRUSTED, orphans)
+    before = zone_files(built)
+    failed = validation.validate_zones(built).where("NOT passed").select("check_name", "observed")
     assert dict(failed.collect()) == dict(zip(validation.MUST_BE_ZERO, (1, 2, 3)))
     with pytest.raises(validation.InvalidZones, match="orphan_step_rows"):
-        validation.require_valid_zones(landed)
-    assert zone_files(landed) == before
+        validation.require_valid_zones(built)
+    assert zone_files(built) == before
 
 
-def test_reconciliation_counts_lost_and_doubled_rows(landed):
-    build.build_zones(landed)
-    training = landed.read("machine_learning_curated")
+def test_reconciliation_counts_lost_and_doubled_rows(built):
+    training = built.read("machine_learning_curated")
     lost, doubled = training.where("x > 1").count(), training.where("x < -1").count()
     faulty = training.where("(x > 1) IS NOT TRUE").union(training.where("x < -1"))
-    landed.rewrite(zones.MACHINE_LEARNING_CURATED, faulty)
-    stale = validation.reconcile_zones(landed).where("NOT up_to_date")
+    built.rewrite(zones.MACHINE_LEARNING_CURATED, faulty)
+    stale = validation.reconcile_zones(built).where("NOT up_to_date")
     assert stale.collect() == [("machine_learning_curated", lost, doubled, False)]
 
 
@@ -122,12 +130,11 @@ def test_an_ordered_preview_shows_the_smallest_rows(spark):
     assert shown.collect() == [("t", 1, '{"id":1}'), ("t", 2, '{"id":2}')]
 
 
-def test_a_converted_table_stays_parquet(landed, sample):
-    build.build_zones(landed)
-    layout.convert_to_parquet(landed, zones.ACCELEROMETER_TRUSTED)
-    rebuilt = zones.run_job(landed, "accelerometer_landing_to_trusted")
+def test_a_converted_table_stays_parquet(built, sample):
+    layout.convert_to_parquet(built, zones.ACCELEROMETER_TRUSTED)
+    rebuilt = zones.run_job(built, "accelerometer_landing_to_trusted")
     assert all(file.endswith(".snappy.parquet") for file in rebuilt.inputFiles())
-    assert_zones_follow_from(landed, sample)
+    assert_zones_follow_from(built, sample)
 
 
 def test_a_copy_that_differs_is_not_switched_to(with_readings, monkeypatch):
@@ -193,41 +200,39 @@ def test_a_backfill_makes_up_the_difference_to_a_rebuild_once(with_readings, odd
         assert_same_rows(with_readings.read("accelerometer_trusted"), rebuilt)
 
 
-def test_a_merged_delivery_gives_the_distinct_readings_of_a_rebuild(landed, sample):
+def test_a_merged_delivery_gives_the_distinct_readings_of_a_rebuild(built, sample):
     def readings():
-        rows = landed.read("accelerometer_trusted")
+        rows = built.read("accelerometer_trusted")
         return rows.withColumn("user_email", F.lower("user_email")).distinct().collect()
 
-    build.build_zones(landed)
-    deliveries.merge_delivery(landed, sample.delivered(CUSTOMER), sample.delivered(ACCELEROMETER))
+    deliveries.merge_delivery(built, sample.delivered(CUSTOMER), sample.delivered(ACCELEROMETER))
     merged = readings()
-    deliveries.refresh_after_delivery(landed, sample.lines_by_source())
+    deliveries.refresh_after_delivery(built, sample.lines_by_source())
     assert_same_rows(merged, readings())
 
 
-def test_a_purge_leaves_no_trace_of_withdrawn_people_in_the_zones(landed, sample):
-    build.build_zones(landed)
-    layout.convert_to_parquet(landed, zones.ACCELEROMETER_TRUSTED)
-    layout.publish_by_day(landed, landed.read("machine_learning_curated"))
+def test_a_purge_leaves_no_trace_of_withdrawn_people_in_the_zones(built, sample):
+    layout.convert_to_parquet(built, zones.ACCELEROMETER_TRUSTED)
+    layout.publish_by_day(built, built.read("machine_learning_curated"))
     people = withdrawn_people(sample.customers)
 
-    report = withdrawal.purge_withdrawn(landed)
+    report = withdrawal.purge_withdrawn(built)
     assert all(row.rows_removed > 0 for row in report.collect())
     remaining = drop_matching(sample.customers, "email", people, "email")
-    assert_zones_follow_from(landed, sample, remaining)
-    by_day = landed.read(layout.TRAINING_BY_DAY.name).drop("reading_date")
-    assert_same_rows(by_day, landed.read("machine_learning_curated"))
-    text = "".join(file.read_text() for file in files_in(landed, ".") if file.suffix == ".json")
+    assert_zones_follow_from(built, sample, remaining)
+    by_day = built.read(layout.TRAINING_BY_DAY.name).drop("reading_date")
+    assert_same_rows(by_day, built.read("machine_learning_curated"))
+    text = "".join(file.read_text() for file in files_in(built, ".") if file.suffix == ".json")
     text = text.lower()
     assert not [email for (email,) in people.collect() if f'"{email}"' in text]
 
-    before = zone_files(landed)
-    assert all(row.rows_removed == 0 for row in withdrawal.purge_withdrawn(landed).collect())
-    assert zone_files(landed) == before
-    assert_same_rows(landed.read("customer_landing"), sample.customers)
+    before = zone_files(built)
+    assert all(row.rows_removed == 0 for row in withdrawal.purge_withdrawn(built).collect())
+    assert zone_files(built) == before
+    assert_same_rows(built.read("customer_landing"), sample.customers)
 
-    build.build_zones(landed)
-    assert_zones_follow_from(landed, sample, remaining)
+    build.build_zones(built)
+    assert_zones_follow_from(built, sample, remaining)
 
 
 def test_only_clocks_that_are_clearly_off_are_corrected(spark):
