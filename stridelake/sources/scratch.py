@@ -12,13 +12,14 @@ from stridelake.sources.location import Location
 _scoped_folder: ContextVar[Location | None] = ContextVar("scoped_folder", default=None)
 
 
-def shared_folder(spark: SparkSession) -> Location:
+def shared_folder(spark: SparkSession, scoped: bool = True) -> Location:
     """The folder of this application, or of its ``scratch_scope``, below ``spark.checkpoint.dir``.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out; it then gets a temporary folder. Without
+    ``scoped``, it is the application's folder also within a scope.
     """
-    if scoped := _scoped_folder.get():
-        return scoped
+    if scoped and (folder := _scoped_folder.get()):
+        return folder
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
