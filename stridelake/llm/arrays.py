@@ -11,7 +11,7 @@ _CHUNK = 256
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once. A lambda would otherwise compute it again for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -6,16 +6,18 @@ then look their words up in the result. That table has to reach every task, so i
 it takes the most frequent words, and the same fold encodes the rare rest where they stand. Thus
 only word counts are shuffled, and never a text.
 
+Spark searches a map entry by entry, so both large maps are held as arrays of buckets.
+
 Odd rows are treated as the package says; an empty or null text has no ids.
 """
 
 import base64
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,13 +42,11 @@ _NEWER_NUMBERS = """
     1D2C0-1D2D3 1E4F0-1E4F9 1E5F1-1E5FA
 """
 
-# Spark searches a map entry by entry, so a large map is held as an array of small ones.
-_RANK_BUCKETS = 1 << 14
-_WORDS_PER_BUCKET = 2
-
 # Longer words stay out of the word table, which bounds its bytes as well as its rows.
 _MAX_TABLE_WORD_BYTES = 48
 
+_STEPS_PER_RUN = 256
+
 
 def _ranges(listed: str) -> str:
     """A character class of hexadecimal ranges, behind a test that common characters fail at once."""
@@ -65,7 +65,10 @@ SPLIT_PATTERN = (
 
 @dataclass(frozen=True)
 class BytePairs:
-    """A vocabulary: the rank, which is also the id, of each token's bytes."""
+    """A vocabulary: the rank, which is also the id, of each token's bytes.
+
+    As BPE training leaves it, it has every single byte, and a token ranks after its two parts.
+    """
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
@@ -76,24 +79,28 @@ class BytePairs:
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def encode(self, docs: DataFrame, table_words: int = 1 << 18) -> DataFrame:
+    def encode(self, docs: DataFrame, table_words: int = 1 << 19) -> DataFrame:
         """For every row its doc_id and ``ids``. ``table_words`` changes only the cost."""
         words = F.regexp_extract_all(whole_text(), F.lit(self.pattern), 0)
-        buckets = max(table_words // _WORDS_PER_BUCKET, 1)
+        buckets = 1 << (table_words // 8).bit_length()
         table = self._word_table(docs.select(F.explode(words).alias("word")), table_words, buckets)
 
-        def ids(table: Column, ranks: Column) -> Column:
+        def ids(table: Column) -> Column:
             def of_word(word: Column) -> Column:
-                known = F.try_element_at(table[_bucket(word, buckets)], word)
-                return F.coalesce(known, _fold_merges(word, ranks))
+                return F.coalesce(table[_bucket(word, buckets)][word], self.encode_word(word))
 
             return F.flatten(F.transform(words, of_word))
 
         # A lambda may hold no subquery. Named once, the column is inlined and not copied per row.
-        return docs.select("doc_id", "text", table.scalar().alias("table")).select(
-            F.col("doc_id").cast("long"),
-            let(F.col("table"), lambda t: let(self._rank_map(), lambda r: ids(t, r))).alias("ids"),
-        )
+        with_table = docs.select("doc_id", "text", table.scalar().alias("table"))
+        return with_table.select(F.col("doc_id").cast("long"), let(F.col("table"), ids).alias("ids"))
+
+    def encode_word(self, word: Column) -> Column:
+        """The ids of one word, given as text or as bytes."""
+        byte_ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
+        characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+        single_bytes = F.transform(characters, lambda character: byte_ids[F.ascii(character)])
+        return let(single_bytes, lambda ids: _fold_merges(ids, self._rank_map))
 
     def decode(self, ids: Column) -> Column:
         """The bytes of an array of ids. An id outside the vocabulary gives those of U+FFFD."""
@@ -105,71 +112,105 @@ class BytePairs:
         joined = F.array_join(F.transform(ids, lambda token: F.get(pieces, token)), "", "�")
         return joined.cast("binary")
 
-    def _rank_map(self) -> Column:
-        buckets = [{} for _ in range(_RANK_BUCKETS)]
+    @cached_property
+    def _rank_map(self) -> "_RankMap":
+        buckets = [{} for _ in range(1 << max(self.ranks.values()).bit_length())]
         for token, rank in self.ranks.items():
-            key = token.hex().upper()
-            buckets[xxhash.xxh64_intdigest(key.encode(), seed=42) % _RANK_BUCKETS][key] = rank
-        return _literal(buckets, "array<map<string, int>>")
+            for cut in range(1, len(token)):
+                left, right = self.ranks.get(token[:cut], rank), self.ranks.get(token[cut:], rank)
+                if left < rank and right < rank:
+                    buckets[left ^ right][left] = rank
+        lefts = [list(bucket) or None for bucket in buckets]
+        ranks = [[None, *bucket.values()] if bucket else None for bucket in buckets]
+        return _RankMap(_literal(lefts, "array<array<int>>"), _literal(ranks, "array<array<int>>"))
 
     def _word_table(self, words: DataFrame, most: int, buckets: int) -> DataFrame:
-        """One row with the ids of the ``most`` frequent words, as an array of maps."""
+        """One row with the ids of the ``most`` frequent words."""
+        spark = words.sparkSession
         short = words.where(F.octet_length("word") <= _MAX_TABLE_WORD_BYTES)
         frequent = short.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most)
-        ids = let(self._rank_map(), lambda ranks: _fold_merges(F.col("word"), ranks))
+        entry = F.struct("word", self.encode_word(F.col("word")).alias("ids"))
         encoded = (
             frequent.withColumn("id", _bucket(F.col("word"), buckets))
-            .repartition(words.sparkSession.sparkContext.defaultParallelism, "id")
-            .groupBy("id")
-            .agg(F.map_from_entries(F.collect_list(F.struct("word", ids))).alias("words"))
+            .repartition(spark.sparkContext.defaultParallelism)
+            .select("id", entry.alias("entry"))
         )
-        slots = words.sparkSession.range(buckets).join(store(encoded), "id", "left")
-        listed = slots.agg(F.collect_list(F.struct("id", "words")).alias("slots"))
+        slots = store(encoded).unionByName(spark.range(buckets), allowMissingColumns=True)
+        maps = slots.groupBy("id").agg(F.map_from_entries(F.collect_list("entry")).alias("words"))
+        listed = maps.agg(F.collect_list(F.struct("id", "words")).alias("slots"))
         in_order = F.array_sort("slots", lambda a, b: (a["id"] - b["id"]).cast("int"))
         return listed.select(in_order["words"])
 
 
+@dataclass(frozen=True)
+class _RankMap:
+    """A literal hash map from two tokens to their rank together.
+
+    Their bucket is ``left ^ right``, within which the left token tells the pairs apart.
+    """
+
+    lefts: Column
+    ranks: Column
+
+    def rank(self, left: Column, right: Column) -> Column:
+        bucket = left.bitwiseXOR(right)
+        return self.ranks[bucket][F.array_position(self.lefts[bucket], left)]
+
+
 def _literal(value: list, data_type: str) -> Column:
     """A large constant, sent as one JSON text that the optimizer folds into a literal."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _bucket(key: Column, buckets: int) -> Column:
-    """Spark's xxhash64 has the seed 42."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def _bucket(word: Column, buckets: int) -> Column:
+    return F.hash(word).bitwiseAND(buckets - 1)
+
+
+def _fold_merges(single_bytes: Column, rank_map: _RankMap) -> Column:
+    """Merge the pair of the lowest rank wherever it occurs, until no pair has a rank."""
+
+    def state(ids: Column, is_final: bool) -> Column:
+        return F.struct(ids.alias("ids"), F.lit(is_final).alias("is_final"))
+
+    def merge(ids: Column, ranks: Column, best: Column) -> Column:
+        def joined(ranks: Column) -> Column:
+            lefts = F.zip_with(ids, ranks, lambda id, pair: F.when(pair == best, pair).otherwise(id))
+            return F.filter(lefts, lambda _, at: ~F.get(ranks, at - 1).eqNullSafe(best))
 
+        first = F.array_position(ranks, best).cast("int")
+        may_overlap = let(first, lambda at: ids[at - 1] == ids[at])
+        return let(F.when(may_overlap, _without_overlaps(ranks, best)).otherwise(ranks), joined)
 
-def _fold_merges(word: Column, rank_map: Column) -> Column:
-    """The ids of a word. Its pieces are held in hexadecimal, and start as single bytes."""
+    def advance(ids: Column) -> Column:
+        def by_ranks(ranks: Column) -> Column:
+            return let(
+                F.array_min(ranks),
+                lambda best: F.when(best.isNull(), state(ids, True)).otherwise(
+                    state(merge(ids, ranks, best), False)
+                ),
+            )
 
-    def rank(piece: Column) -> Column:
-        return F.try_element_at(rank_map[_bucket(piece, _RANK_BUCKETS)], piece)
+        return let(F.zip_with(ids, F.slice(ids, 2, F.size(ids)), rank_map.rank), by_ranks)
 
-    def ranked(pieces: Column) -> Column:
-        """The pieces, the rank of each together with the next, and the best of those."""
-        pairs = F.transform(pieces, lambda piece, at: F.concat(piece, F.get(pieces, at + 1)))
-        return let(
-            F.transform(pairs, rank),
-            lambda ranks: F.struct(
-                pieces.alias("pieces"), ranks.alias("ranks"), F.array_min(ranks).alias("best")
-            ),
+    def repeat(times: Column, start: Column, step: Callable[[Column], Column]) -> Column:
+        return F.aggregate(
+            F.array_repeat(F.lit(0), times),
+            start,
+            lambda now, _: F.when(now["is_final"], now).otherwise(step(now)),
         )
 
-    def merged(state: Column, at: Column) -> Column:
-        """Join the pair that ends ``at`` a place wherever it occurs, from the left."""
-        pieces, space = state["pieces"], F.lit(" ")
-        left, right = F.concat(space, pieces[at - 1]), F.concat(pieces[at], space)
-        spelled = F.concat(space, F.array_join(pieces, "  "), space)
-        joined = F.replace(spelled, F.concat(left, F.lit("  "), right), F.concat(left, right))
-        return F.split(F.trim(F.replace(joined, F.lit("  "), space)), " ")
+    # Every merge shortens the word, so one step per byte is enough. A fold cannot stop early and
+    # copies its state at each step, so steps come in runs that a finished word skips as a whole.
+    def run(start: Column) -> Column:
+        steps = F.least(F.size(start["ids"]) - 1, F.lit(_STEPS_PER_RUN))
+        return repeat(steps, start, lambda now: let(now["ids"], advance))
 
-    def step(state: Column, _: Column) -> Column:
-        at = F.array_position(state["ranks"], state["best"]).cast("int")
-        following = let(let(at, lambda place: merged(state, place)), ranked)
-        return F.when(state["best"].isNull(), state).otherwise(following)
+    runs = F.ceil(F.size(single_bytes) / _STEPS_PER_RUN).cast("int")
+    return repeat(runs, state(single_bytes, False), run)["ids"]
 
-    def fold(single_bytes: Column) -> Column:
-        start = ranked(single_bytes).cast("struct<pieces: array<string>, ranks: array<int>, best: int>")
-        return F.aggregate(single_bytes, start, step, lambda end: F.transform(end["pieces"], rank))
 
-    return let(F.regexp_extract_all(F.hex(word), F.lit(".."), 0), fold)
+def _without_overlaps(ranks: Column, best: Column) -> Column:
+    """In a run of one token, leave the rank ``best`` only on every other pair from the left."""
+    marks = F.array_join(F.transform(ranks, lambda pair: F.when(pair == best, "x")), "", "-")
+    apart = F.split(F.replace(marks, F.lit("xx"), F.lit("x-")), "")
+    return F.transform(apart, lambda mark: F.when(mark == "x", best))

@@ -1,6 +1,7 @@
 import random
 import sys
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -37,6 +38,12 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
     assert "Python" not in plan and "from_json" not in plan and "AS table#" not in plan
 
 
+def test_every_token_is_reached_from_its_bytes(spark, vocabulary):
+    tokens = spark.createDataFrame(pa.table({"token": list(vocabulary.ranks)}))
+    folded = tokens.repartition(4).select("token", vocabulary.encode_word(F.col("token")).alias("ids"))
+    assert all(row.ids == [vocabulary.ranks[row.token]] for row in folded.collect())
+
+
 def test_unknown_ids_decode_to_the_replacement_character(spark, vocabulary):
     ids = F.lit([vocabulary.ranks[b"\xff"], 10**6, -1])
     assert spark.range(1).select(vocabulary.decode(ids)).first()[0] == b"\xff" + "��".encode()
