@@ -61,7 +61,8 @@ def measure_lines(docs: DataFrame) -> DataFrame:
         line_chars array<long>, features array<float>"""
     measured = store(map_texts(keyed(docs), _measure, schema))
     places = F.coalesce("templates", F.array().cast("array<int>"))
-    return measured.join(store(_templates(measured)), "doc", "left").withColumn("templates", places)
+    with_templates = measured.drop("family", "line_hashes").join(_templates(measured), "doc", "left")
+    return store(with_templates.withColumn("templates", places))
 
 
 def fit_line_model(measured: DataFrame, labels: DataFrame, max_examples: int = 3000) -> ChainField:
@@ -73,10 +74,11 @@ def fit_line_model(measured: DataFrame, labels: DataFrame, max_examples: int = 3
     """
     known = labels.select("doc_id", "quality").dropna()
     grades = known.groupBy("doc_id").agg(F.bool_or(F.col("quality") == 0).alias("poor"))
+    sampled = grades.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     size, width = _LINES_PER_EXAMPLE, len(_LOCAL_FEATURES)
     first = F.col("first")
     examples = (
-        measured.join(grades, "doc_id")
+        measured.join(F.broadcast(sampled), "doc_id")
         .where(F.size("line_chars") > 0)
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.size("line_chars") - 1, F.lit(size))))
         .select(
@@ -112,7 +114,7 @@ def judge_lines(
     least ``min_content_share``.
     """
     schema = f"{_COUNTS_SCHEMA}, content_share double, boilerplate array<boolean>"
-    labelled = map_batches(measured.drop("line_hashes"), partial(_label, model), schema)
+    labelled = map_batches(measured, partial(_label, model), schema)
     words = F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     kept = ~failed & (F.col("content_share") >= min_content_share)
