@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from stridelake.llm.arrays import offsets
 from stridelake.llm.documents import keyed
+from stridelake.llm.sieve import sieve
 from stridelake.llm.tasks import text_slices, whole_groups
 from stridelake.llm.words import Spans, Texts
 from tests.llm.corpus import words_of
@@ -47,6 +48,14 @@ def test_offsets_of_short_and_long_arrays(spark):
     assert found == [np.cumsum([0, *each])[:-1].tolist() for each in lengths]
 
 
+def test_a_sieve_loses_no_match_and_lets_few_others_through(spark):
+    rows = spark.range(100_000).withColumns({"word": F.lit(1), "bits": F.lit(2)})
+    possible, others = sieve(rows, F.col("id"), spark.range(0, 100_000, 10))
+    assert possible.columns == others.columns == rows.columns
+    assert others.where("id % 10 = 0").isEmpty()
+    assert 100_000 - others.count() == possible.count() < 11_500
+
+
 def test_bytes_that_are_no_text_are_replaced(spark):
     # Corrupted on purpose.
     docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS string) AS text")
