@@ -49,7 +49,7 @@ _STEPS_PER_RUN = 256
 
 
 def _ranges(listed: str) -> str:
-    """A character class of hexadecimal ranges, behind a test that common characters fail at once."""
+    """A character class of hexadecimal ranges, behind a test that common characters fail."""
     spelled = ("-".join(f"\\x{{{code}}}" for code in item.split("-")) for item in listed.split())
     return rf"[[^\x00-\x{{86F}}]&&[{''.join(spelled)}]]"
 
@@ -92,8 +92,8 @@ class BytePairs:
             return F.flatten(F.transform(words, of_word))
 
         # A lambda may hold no subquery. Named once, the column is inlined and not copied per row.
-        with_table = docs.select("doc_id", "text", table.scalar().alias("table"))
-        return with_table.select(F.col("doc_id").cast("long"), let(F.col("table"), ids).alias("ids"))
+        rows = docs.select(F.col("doc_id").cast("long"), "text", table.scalar().alias("table"))
+        return rows.select("doc_id", let(F.col("table"), ids).alias("ids"))
 
     def encode_word(self, word: Column) -> Column:
         """The ids of one word, given as text or as bytes."""
@@ -173,8 +173,11 @@ def _fold_merges(single_bytes: Column, rank_map: _RankMap) -> Column:
         return F.struct(ids.alias("ids"), F.lit(is_final).alias("is_final"))
 
     def merge(ids: Column, ranks: Column, best: Column) -> Column:
+        def grown(token: Column, pair: Column) -> Column:
+            return F.when(pair == best, pair).otherwise(token)
+
         def joined(ranks: Column) -> Column:
-            lefts = F.zip_with(ids, ranks, lambda id, pair: F.when(pair == best, pair).otherwise(id))
+            lefts = F.zip_with(ids, ranks, grown)
             return F.filter(lefts, lambda _, at: ~F.get(ranks, at - 1).eqNullSafe(best))
 
         first = F.array_position(ranks, best).cast("int")

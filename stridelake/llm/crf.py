@@ -73,7 +73,8 @@ class ChainField:
             forward[:, step] = _normalized(forward[:, step - 1] @ moves * odds[:, step])
         for step in range(present.shape[1] - 1, 0, -1):
             rows = present[:, step]
-            backward[rows, step - 1] = _normalized(odds[rows, step] * backward[rows, step] @ moves.T)
+            onward = odds[rows, step] * backward[rows, step]
+            backward[rows, step - 1] = _normalized(onward @ moves.T)
         ones = _normalized((forward * backward)[present])[:, 1]
         before, after = forward[:, :-1][present[:, 1:]], (odds * backward)[:, 1:][present[:, 1:]]
         totals = (before @ moves * after).sum(axis=1, keepdims=True)

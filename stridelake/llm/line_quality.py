@@ -61,8 +61,8 @@ def measure_lines(docs: DataFrame) -> DataFrame:
         line_chars array<long>, features array<float>"""
     measured = store(map_texts(keyed(docs), _measure, schema))
     places = F.coalesce("templates", F.array().cast("array<int>"))
-    with_templates = measured.drop("family", "line_hashes").join(_templates(measured), "doc", "left")
-    return store(with_templates.withColumn("templates", places))
+    joined = measured.drop("family", "line_hashes").join(_templates(measured), "doc", "left")
+    return store(joined.withColumn("templates", places))
 
 
 def fit_line_model(measured: DataFrame, labels: DataFrame, max_examples: int = 3000) -> ChainField:

@@ -72,7 +72,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     sequences = packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(pieces)
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda done, piece: F.concat(done, piece))
-    return sequences.select("sequence_id", F.col("pieces.length").alias("lengths"), ids.alias("ids"))
+    lengths = F.col("pieces.length")
+    return sequences.select("sequence_id", lengths.alias("lengths"), ids.alias("ids"))
 
 
 def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int], list[int]]:

@@ -72,7 +72,7 @@ def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each text without the passages of 50 or more words seen before, and the spans that were cut."""
+    """Each text without the passages of 50 or more words seen before, and where they were."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     lengths = F.transform("spans", lambda span: (span["end"] - span["start"]).cast("long"))
     removed = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)

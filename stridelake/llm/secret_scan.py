@@ -5,7 +5,7 @@ candidate, and is reported if some window of it is as random as a generated key.
 code points from 0, and a span excludes its end. Odd rows are treated as the package says.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -101,7 +101,7 @@ def redact_secrets(
     classes: Sequence[CharacterClass] = CLASSES,
     allowed: Sequence[str] = ALLOWED,
 ) -> DataFrame:
-    """All documents, with one ``mask`` for each stretch of secrets. Other texts stay as they are."""
+    """All documents, with one ``mask`` for each stretch of secrets. Other texts are unchanged."""
 
     def redacted(text: Column) -> Column:
         return let(
@@ -126,18 +126,17 @@ def peak_entropy(candidate: Column, window: int) -> Column:
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
+    def recount(counts: Column, new: Column, old: Column) -> Column:
+        return F.transform(
+            counts, lambda n, code: n + (code == new).cast("int") - code.eqNullSafe(old).cast("int")
+        )
+
     def slide(codes: Column) -> Column:
         def step(before: Column, place: Column) -> Column:
             counts, entering, leaving = before["counts"], codes[place], F.get(codes, place - window)
             gain = rise(counts[entering] - entering.eqNullSafe(leaving).cast("int"))
             total = before["total"] + gain - F.coalesce(rise(F.get(counts, leaving) - 1), F.lit(0))
-            moved = let(
-                F.array(entering, F.coalesce(leaving, F.lit(-1))),
-                lambda pair: F.transform(
-                    counts,
-                    lambda n, code: n + (code == pair[0]).cast("int") - (code == pair[1]).cast("int"),
-                ),
-            )
+            moved = let(entering, lambda new: let(leaving, lambda old: recount(counts, new, old)))
             return state(moved, total, F.least(before["least"], F.when(place >= window - 1, total)))
 
         empty = F.array_repeat(F.lit(0), 0x80 - _FIRST_CODE)
@@ -176,7 +175,9 @@ def _random_spans(
     return _spans(text, pattern, secret_length, characters.kind, rank)
 
 
-def _spans(text: Column, pattern: str, secret_length, kind: str, rank: int) -> Column:
+def _spans(
+    text: Column, pattern: str, secret_length: Callable[[Column], Column], kind: str, rank: int
+) -> Column:
     """The last ``secret_length`` characters of each match for which that is not null."""
 
     def span(end: Column, length: Column) -> Column:
@@ -184,9 +185,8 @@ def _spans(text: Column, pattern: str, secret_length, kind: str, rank: int) -> C
 
     def locate(matches: Column) -> Column:
         # Spark gives no positions of matches, so they are summed up from the gaps between them.
-        steps = F.zip_with(
-            F.split(text, pattern), matches, lambda gap, match: F.length(F.concat_ws("", gap, match))
-        )
+        gaps = F.split(text, pattern)
+        steps = F.zip_with(gaps, matches, lambda gap, match: F.length(F.concat_ws("", gap, match)))
         ends = F.slice(offsets(steps), 2, F.size(matches))
         spans = F.array_compact(F.zip_with(ends, F.transform(matches, secret_length), span))
         return F.when(F.size(matches) > 0, spans.cast(_SPANS)).otherwise(F.array())

@@ -1,4 +1,4 @@
-"""Keeping the rows that cannot match out of a join's shuffle, with a Bloom filter of bounded size."""
+"""Keeping rows that cannot match out of a join's shuffle, with a Bloom filter of bounded size."""
 
 from functools import reduce
 

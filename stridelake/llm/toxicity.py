@@ -17,8 +17,15 @@ from pyspark.sql import functions as F
 
 from stridelake.llm.documents import KEY_TYPE, keyed, sample_ids, whole_text
 from stridelake.llm.folding import folded_words
-from stridelake.llm.tasks import Batches, Columns, map_batches, map_texts, ship_library, store
-from stridelake.llm.tasks import text_slices
+from stridelake.llm.tasks import (
+    Batches,
+    Columns,
+    map_batches,
+    map_texts,
+    ship_library,
+    store,
+    text_slices,
+)
 from stridelake.llm.words import Texts, families
 
 THRESHOLD = 0.3
@@ -169,8 +176,10 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """One sampled document per family and label: doc, toxic, and how many ``rows`` repeat it."""
     known = labels.select("doc_id", "toxic").dropna()
     grades = known.groupBy("doc_id").agg(F.bool_or(F.col("toxic") != 0).alias("toxic"))
-    toxic = sample_ids(grades.where("toxic"), most // 5).withColumn("toxic", F.lit(True))
-    clean = sample_ids(grades.where("not toxic"), most - most // 5).withColumn("toxic", F.lit(False))
+    toxic, clean = (
+        sample_ids(grades.where(F.col("toxic") == label), size).withColumn("toxic", F.lit(label))
+        for label, size in ((True, most // 5), (False, most - most // 5))
+    )
     texts = keyed(docs).join(F.broadcast(toxic.union(clean)), "doc_id")
     related = map_texts(texts, _name_families, f"doc {KEY_TYPE}, toxic boolean, family long")
     distinct = related.groupBy("family", "toxic", "doc").agg(F.count("*").alias("rows"))

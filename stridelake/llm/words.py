@@ -152,7 +152,7 @@ class Spans:
         return np.flatnonzero(self.owners[: len(later)] == later)
 
     def gram_hashes(self, size: int) -> np.ndarray:
-        """A hash of the ``size`` spans from each span on. ``windows`` says which are in one text."""
+        """A hash of the ``size`` spans from each span on. Only ``windows`` lie in one text."""
         count = max(len(self) - size + 1, 0)
         grams = self.hashes[:count].copy()
         for shift in range(1, size):

@@ -40,7 +40,7 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
 
 def test_every_token_is_reached_from_its_bytes(spark, vocabulary):
     tokens = spark.createDataFrame(pa.table({"token": list(vocabulary.ranks)}))
-    folded = tokens.repartition(4).select("token", vocabulary.encode_word(F.col("token")).alias("ids"))
+    folded = tokens.repartition(4).withColumn("ids", vocabulary.encode_word(F.col("token")))
     assert all(row.ids == [vocabulary.ranks[row.token]] for row in folded.collect())
 
 

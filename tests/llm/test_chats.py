@@ -21,7 +21,9 @@ def test_keeps_the_conversations_that_begin_no_other(spark, part_turns):
     said = [("user", "a"), ("user", "b"), ("bot", "a")]
     chats = {n: chance.choices(said, [8, 1, 1], k=chance.randint(1, 9)) for n in range(300)}
     rows = [
-        (n, n % 5 + at * (1 + n % 2), *turn) for n, chat in chats.items() for at, turn in enumerate(chat)
+        (n, n % 5 + at * (1 + n % 2), *turn)
+        for n, chat in chats.items()
+        for at, turn in enumerate(chat)
     ]
     chance.shuffle(rows)
     expected = {}

@@ -27,7 +27,7 @@ def plain_counts(text: str | None) -> tuple:
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     triples = list(zip(words, words[1:], words[2:]))
     often = Counter(triples)
-    repeats = len({at + n for at, triple in enumerate(triples) if often[triple] > 1 for n in range(3)})
+    repeats = len({at + n for at, run in enumerate(triples) if often[run] > 1 for n in range(3)})
     symbols = sum(sign in "#*$%&|<>" for sign in text or "")
     failed = len(words) < 50 or 2 * repeats > len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -55,10 +55,11 @@ def test_training_recovers_the_field_that_drew_the_labels():
         features = chance.normal(size=(length, 2))
         paths = list(product((0, 1), repeat=length))
         odds = np.exp([path_score(truth, features, path) for path in paths])
-        sequences.append((features, np.array(paths[chance.choice(len(paths), p=odds / odds.sum())])))
+        sequences.append((features, chance.choice(paths, p=odds / odds.sum())))
     fitted = ChainField(np.zeros(2), np.zeros((2, 2))).fit(sequences)
     assert fitted.weights == pytest.approx(truth.weights, abs=0.15)
-    assert fitted.transitions - fitted.transitions.mean() == pytest.approx(truth.transitions, abs=0.15)
+    centred = fitted.transitions - fitted.transitions.mean()
+    assert centred == pytest.approx(truth.transitions, abs=0.15)
 
 
 def test_counts_equal_a_plain_reading(spark):

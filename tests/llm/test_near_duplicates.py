@@ -18,7 +18,7 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 def plain_links(rows) -> list[tuple[int, int, float]]:
     sets = {id: set(zip(*(words_of(text)[n:] for n in range(5)))) for id, text in sorted(rows)}
-    scored = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
+    scored = ((a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sets.items(), 2))
     return [link for link in scored if link[2] >= 0.8]
 
 

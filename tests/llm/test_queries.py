@@ -43,7 +43,8 @@ def test_line_labels_keep_good_documents_and_drop_poor_ones(spark, tables):
 
 
 def test_resampling_prefers_good_documents(spark, tables):
-    kept = held_out_rates(spark, tables, queries.resampled_documents(spark, tables), "quality", "kept")
+    drawn = queries.resampled_documents(spark, tables)
+    kept = held_out_rates(spark, tables, drawn, "quality", "kept")
     assert kept[1] > 0.95 and kept[0] < 0.2
 
 
@@ -99,7 +100,8 @@ def test_each_stage_acts_on_its_planted_case_alone(spark, tmp_path):
     for number, ((_, stage), change) in enumerate(zip(corpus_pipeline.STAGES, changes)):
         docs = store(stage(spark, docs, folder))
         planted = {doc_id: text for doc_id, text in (planted | change).items() if text}
-        assert_same_rows(texts_of(docs), [*planted.items(), *(set(ODD_ROWS) if number else ODD_ROWS)])
+        odd_rows = set(ODD_ROWS) if number else ODD_ROWS
+        assert_same_rows(texts_of(docs), [*planted.items(), *odd_rows])
 
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     pieces = corpus_pipeline.packed(spark, docs, folder).where(F.col("doc_id").between(1, 7))

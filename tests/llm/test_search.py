@@ -1,4 +1,5 @@
 import math
+import operator
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ def vectors_table(spark, rows):
 def plain_top(queries, vectors, k: int) -> list[tuple]:
     found = []
     for query_id, query in queries:
-        products = ((sum(a * b for a, b in zip(query, v)), id) for id, v in vectors if id != query_id)
+        products = ((sum(map(operator.mul, query, v)), id) for id, v in vectors if id != query_id)
         ordered = sorted((-max(min(score, 2**63 - 1), -(2**63)), id) for score, id in products)
         found += [(query_id, rank, id, -low) for rank, (low, id) in enumerate(ordered[:k], 1)]
     return found
