@@ -3,14 +3,15 @@
 import datetime
 import json
 import re
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, replace
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.operators.partitions import distinct_values
 from stridelake.sources.location import Location
-from stridelake.sources.scratch import materialize, shared_folder
+from stridelake.sources.scratch import shared_folder
 
 # A carriage return is white space within a JSON line, and uploads may be sorted into subfolders.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -20,6 +21,9 @@ _FORMAT_OPTIONS = {"json": {}, "parquet": {"compression": "snappy"}, "text": TEX
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# An empty file that shows whether a write has replaced the folder it lies in.
+_OUTGOING = "_outgoing"
+
 PartitionValue = datetime.date | int | None
 
 
@@ -58,12 +62,6 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _reads_from(rows: DataFrame, folder: Location) -> bool:
-    files = (unquote(file).replace(":///", ":/", 1) for file in rows.inputFiles())
-    prefix = f"{folder}/"
-    return any(file.startswith(prefix) for file in files)
-
-
 @dataclass(frozen=True)
 class Lake:
     """Stores tables below ``root`` and registers them as external tables of ``database``.
@@ -148,54 +146,90 @@ class Lake:
     def publish(self, table: Table, rows: DataFrame) -> None:
         """Replace all files of a table, and let its catalog entry follow the rows' columns.
 
-        The table is out of the catalog while it is written, and stays out if the write fails, so
-        nobody reads half of it. A stream that filled the table cannot go on afterwards.
+        The rows are written once, beside the table, and take its place only when they are whole.
+        So a failed write leaves the table as it was, and the rows may be computed from it. A stream
+        that filled the table cannot go on afterwards.
         """
-        table = replace(self.current(table), stream=None)
-        if _reads_from(rows, self.root / table.folder):
-            raise LakeError(f"{table.name} cannot be replaced while it is read; use rewrite()")
-        self._replace(table, rows)
+        self._replace(replace(self.current(table), stream=None), rows)
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace a table by rows that are computed from it. Its stream, if any, can go on.
-
-        The rows are first saved below ``<root>/_rewrites``, where a failed rewrite leaves them.
-        """
-        with (self.root / "_rewrites").temporary_folder(table.name) as folder:
-            self._replace(self.current(table), materialize(rows, folder))
+        """Like ``publish``, but the table's stream, if it has one, can go on."""
+        self._replace(self.current(table), rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a stored table."""
-        table = self.current(table)
-        table.writer(rows).mode("append").save(self.output_folder(table))
-        self._find_partitions(table)
+        self._write_partitions(self.current(table), rows, "append")
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, and leave the files of all others.
 
         An unpartitioned table counts as one partition.
         """
-        table = self.current(table)
-        writer = table.writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.output_folder(table))
-        self._find_partitions(table)
+        self._write_partitions(self.current(table), rows, "overwrite")
 
     def replace_partition(self, table: Table, value: PartitionValue, rows: DataFrame) -> None:
-        """Replace one partition of a table with one partition column, also by no rows at all."""
+        """Replace one partition of a table, also by no rows at all."""
         table = self.current(table)
         (column,) = table.partition_by
-        partition = f"{column}={_NULL_PARTITION if value is None else value}"
-        writer = replace(table, partition_by=()).writer(rows.drop(column))
-        writer.mode("overwrite").save(f"{self.output_folder(table)}/{partition}")
-        self._find_partitions(table)
+        folder = f"{table.folder}/{column}={_NULL_PARTITION if value is None else value}"
+        self._swap(replace(table, folder=folder, partition_by=()), rows.drop(column))
+        self._add_partitions(table, [value])
 
     def _replace(self, table: Table, rows: DataFrame) -> None:
-        folder = self.output_folder(table)
-        self._drop(table.name)
-        self._write_note(table, schema=None)
-        table.writer(rows).mode("overwrite").save(folder)
+        if not self._is_external(table.name):
+            folder = self.output_folder(table)
+            self._write_note(table, schema=None)
+            table.writer(rows).mode("overwrite").save(folder)
+        elif table.partition_by:
+            (column,) = table.partition_by
+            stored = distinct_values(self.partitions(table), F.col(column))
+            for emptied in stored - self._write_partitions(table, rows, "overwrite"):
+                self.replace_partition(table, emptied, rows.limit(0))
+        else:
+            self._swap(table, rows)
         self.register(table, schema_of(rows))
 
+    def _swap(self, table: Table, rows: DataFrame) -> None:
+        """Replace the content of an unpartitioned folder when the write commits, and not before.
+
+        Spark does that only for partitions. So the folder is made the one partition of a passing
+        table in ``<root>/_staging``, where the files are written. Making that table anew also
+        overwrites what a killed write has left there.
+        """
+        folder, outgoing = self.output_folder(table), self.root / f"{table.folder}/{_OUTGOING}"
+        passing = Table(f"{table.name}__next", f"_staging/{table.name}", table.format, ("_slot",))
+        name, slotted = self.qualified(passing.name), rows.withColumn("_slot", F.lit(0))
+        self._drop(passing.name)
+        passing.writer(slotted.limit(0)).mode("overwrite").save(self.output_folder(passing))
+        self._create_entry(passing, schema_of(slotted), partitionOverwriteMode="dynamic")
+        try:
+            self.spark.sql(f"ALTER TABLE {name} ADD PARTITION (_slot=0) LOCATION {_quoted(folder)}")
+            outgoing.write_text("")
+            slotted.write.insertInto(name, overwrite=True)
+        finally:
+            self._drop(passing.name)
+        # Without rows, Spark has replaced nothing.
+        if outgoing.exists():
+            table.writer(rows.limit(0)).mode("overwrite").save(folder)
+
+    def _write_partitions(self, table: Table, rows: DataFrame, mode: str) -> set[PartitionValue]:
+        """Write rows into their partitions, and tell the catalog of just those."""
+        folder = self.output_folder(table)
+        if not table.partition_by:
+            table.writer(rows).mode(mode).save(folder)
+            return set()
+        (column,) = table.partition_by
+        values = distinct_values(rows, F.col(column))
+        table.writer(rows).option("partitionOverwriteMode", "dynamic").mode(mode).save(folder)
+        self._add_partitions(table, values)
+        return values
+
+    def _add_partitions(self, table: Table, values: Collection[PartitionValue]) -> None:
+        (column,) = table.partition_by
+        spelled = ("NULL" if value is None else _quoted(str(value)) for value in values)
+        if clauses := " ".join(f"PARTITION ({column} = {value})" for value in spelled):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table.name)} ADD IF NOT EXISTS {clauses}")
+
     def _claim_database(self) -> None:
         label = f"Lake at {self.root}"
         if not self.spark.catalog.databaseExists(self.database):
@@ -208,28 +242,29 @@ class Lake:
         if owner.startswith("Lake at ") and owner != label:
             raise LakeError(f"database {self.database} is taken: {owner}")
 
-    def _create_entry(self, table: Table, schema: str) -> None:
+    def _create_entry(self, table: Table, schema: str, **more_options: str) -> None:
         clauses = [f"CREATE TABLE {self.qualified(table.name)} ({schema}) USING {table.format}"]
-        if options := _FORMAT_OPTIONS[table.format]:
+        if options := _FORMAT_OPTIONS[table.format] | more_options:
             pairs = ", ".join(f"{key} {_quoted(value)}" for key, value in options.items())
             clauses.append(f"OPTIONS ({pairs})")
         if table.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(table.partition_by)})")
         clauses.append(f"LOCATION {_quoted(str(self.root / table.folder))}")
         self.spark.sql(" ".join(clauses))
-        self._find_partitions(table)
+        if table.partition_by:
+            self.spark.catalog.recoverPartitions(self.qualified(table.name))
 
-    def _drop(self, name: str) -> None:
-        """Remove a catalog entry, but never a managed table, whose files would go with it."""
+    def _is_external(self, name: str) -> bool:
+        """Whether the catalog has a table. A managed one, whose files go with it, is refused."""
         if not self.has(name):
-            return
+            return False
         if self.spark.catalog.getTable(self.qualified(name)).tableType != "EXTERNAL":
             raise LakeError(f"{self.qualified(name)} exists and is not an external table")
-        self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        return True
 
-    def _find_partitions(self, table: Table) -> None:
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(self.qualified(table.name))
+    def _drop(self, name: str) -> None:
+        if self._is_external(name):
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
 
     def _note(self, name: str) -> Location:
         return self.root / f"_tables/{name}"

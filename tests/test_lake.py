@@ -51,28 +51,50 @@ def test_publishing_again_replaces_files_and_columns(spark, lake):
     assert "".join(file.read_text() for file in files_in(lake, NUMBERS.folder)) == '{"other":0}\n'
 
 
-def test_a_table_cannot_be_published_from_itself_but_can_be_rewritten(spark, lake):
+@pytest.mark.parametrize("partition_by", [(), ("odd",)])
+def test_a_table_can_be_replaced_by_some_or_none_of_its_own_rows(spark, lake, partition_by):
+    table = dataclasses.replace(NUMBERS, partition_by=partition_by)
+    lake.publish(table, spark.range(5).withColumn("odd", F.nullif(F.col("id") % 2, F.lit(0))))
+    lake.publish(table, lake.read("numbers").where("id < 2"))
+    assert_same_rows(lake.read("numbers"), [(0, None), (1, 1)])
+    lake.rewrite(table, lake.read("numbers").where("id > 0"))
+    assert_same_rows(lake.read("numbers"), [(1, 1)])
+    lake.rewrite(table, lake.read("numbers").where("id > 1"))
+    assert lake.read("numbers").isEmpty()
+    assert not any(file.read_text() for file in files_in(lake, "some") | files_in(lake, "_staging"))
+
+
+@pytest.mark.parametrize("write", [Lake.publish, Lake.rewrite])
+def test_a_write_that_fails_leaves_the_table_as_it_was(spark, lake, write):
     lake.publish(NUMBERS, spark.range(5))
-    with pytest.raises(ValueError, match="while it is read"):
-        lake.publish(NUMBERS, lake.read("numbers").where("id < 2"))
-    lake.rewrite(NUMBERS, lake.read("numbers").where("id < 2"))
-    assert_same_rows(lake.read("numbers"), [(0,), (1,)])
-    assert not files_in(lake, "_rewrites")
+    before = files_in(lake, NUMBERS.folder)
+    with pytest.raises(Exception, match="stop"):
+        write(lake, NUMBERS, failing_at(spark.range(9), 8))
+    assert files_in(lake, NUMBERS.folder) == before
+    assert lake.read("numbers").count() == reopened(lake).read("numbers").count() == 5
 
 
-def test_a_rewrite_that_fails_to_compute_leaves_the_table(spark, lake):
+def test_what_a_killed_write_has_staged_does_not_outlive_the_next(spark, lake):
     lake.publish(NUMBERS, spark.range(5))
-    with pytest.raises(Exception, match="stop"):
-        lake.rewrite(NUMBERS, failing_at(lake.read("numbers"), 3))
-    assert lake.read("numbers").count() == 5
+    (lake.root / "_staging/numbers/killed/part-0.json").write_text('{"id":7}')
+    lake.publish(NUMBERS, spark.range(1))
+    assert lake.read("numbers").count() == 1 and not files_in(lake, "_staging")
+
+
+def test_an_append_registers_only_its_own_partitions(spark, lake):
+    by_id = Table("by_id", "by_id", "json", partition_by=("id",))
+    lake.publish(by_id, spark.range(1).select(F.lit("a").alias("text"), "id"))
+    (lake.root / "by_id/id=7/stray.json").write_text("{}")
+    lake.append(by_id, frame(spark, [("b", 1), ("c", None)], "text string, id bigint"))
+    lake.append(by_id, lake.read("by_id").limit(0))
+    assert_same_rows(lake.read("by_id"), [("a", 0), ("b", 1), ("c", None)])
 
 
 def test_a_new_application_finds_whole_tables_only(spark, lake):
     by_id = Table("by_id", "by_id", partition_by=("id",))
     lake.publish(by_id, spark.range(3).select(F.lit("a").alias("text"), "id"))
-    lake.publish(NUMBERS, spark.range(5))
     with pytest.raises(Exception, match="stop"):
-        lake.publish(NUMBERS, failing_at(spark.range(5), 3))
+        lake.publish(NUMBERS, failing_at(spark.range(5, numPartitions=1), 3))
     before = files_in(lake, ".")
     lake = reopened(lake)
     assert not lake.has("numbers") and files_in(lake, ".") == before
