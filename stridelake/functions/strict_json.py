@@ -11,8 +11,8 @@ from collections.abc import Sequence
 _INTEGER = r"-?+(?:0|[1-9][0-9]*+)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 
-# How the parser renders a number that is too large for a double.
-_OVERFLOW = '"-?Infinity"'
+# How the parser renders the numbers whose spelling it does not keep.
+_RENDERED_NUMBER = r"(?:0|-?+[0-9]++\.[0-9]++(?:E-?+[0-9]++)?+)"
 
 # A string literal. The possessive loops keep long strings off the regex engine's stack.
 _STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
@@ -47,25 +47,41 @@ def is_object(parsed: str) -> str:
     return f"({parsed} IS NOT NULL AND {parsed}._error IS NULL)"
 
 
-def number_value(text: str, sql_type: str) -> str:
+def number_value(text: str, sql_type: str, line: str, key: str) -> str:
     """A field's text as ``sql_type``; null unless it is a JSON number of that type and range."""
+    pattern = _NUMBER if sql_type == "double" else _INTEGER
+    cases = rf"WHEN {text} RLIKE r'\A{pattern}\z' THEN try_cast({text} AS {sql_type})"
     if sql_type == "double":
-        pattern, digits = f"{_NUMBER}|{_OVERFLOW}", f"""replace({text}, '"')"""
-    else:
-        pattern, digits = _INTEGER, text
-    return rf"CASE WHEN {text} RLIKE r'\A(?:{pattern})\z' THEN try_cast({digits} AS {sql_type}) END"
+        cases += f" WHEN {_overflows(text)} THEN try_cast({_as_spelled(line, key)} AS double)"
+    return f"CASE {cases} END"
 
 
 def text_value(text: str, line: str, key: str) -> str:
-    """A field's text, with a bare number spelled as in its line.
+    """A field's text, with bare numbers spelled as in its line.
 
     The parser turns the phone number 5551234567.0 into 5.551234567E9, and -0 into 0. Only texts
-    that could be such a number are looked up again.
+    that could be or hold such a number are read again.
     """
-    suspect = f"left({text}, 1) <= '9' AND (contains({text}, '.') OR {text} = '0')"
-    spelled = rf"""regexp_extract({line}, r'"{key}"\s*:\s*({_NUMBER})')"""
-    same_number = f"try_cast({spelled} AS double) = try_cast({text} AS double)"
-    return f"IF({suspect} AND {same_number}, {spelled}, {text})"
+    suspect = rf"{text} RLIKE r'\A(?:[\[{{]|{_RENDERED_NUMBER}\z)' OR {_overflows(text)}"
+    is_word = f"left({text}, 1) BETWEEN 'a' AND 'z'"
+    return f"IF(NOT {is_word} AND ({suspect}), {_as_spelled(line, key)}, {text})"
+
+
+def _overflows(text: str) -> str:
+    """Whether a text is how the parser renders a number that is too large for a double."""
+    return f"""{text} IN ('"Infinity"', '"-Infinity"')"""
+
+
+def _as_spelled(line: str, key: str) -> str:
+    """A top-level key's text, parsed with every number hidden in a string.
+
+    Those strings are marked at both ends with the line's hash, which the line cannot hold.
+    """
+    mark = f"concat('#', xxhash64({line}), '#')"
+    up_to_number = rf"""\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})"""
+    quoted = f"""concat('$1"', {mark}, '$3', {mark}, '"')"""
+    value = f"get_json_object(regexp_replace({line}, r'{up_to_number}', {quoted}), '$.{key}')"
+    return f"""replace(replace(replace({value}, '"' || {mark}), {mark} || '"'), {mark})"""
 
 
 def _parse(line: str, document: str, schema: str) -> str:

@@ -29,7 +29,7 @@ def _typed_columns(source: Source, as_text: Collection[str] = ()) -> list[str]:
     def value(field: Field) -> str:
         if field.sql_type == "string" or field.column in as_text:
             return text_value(_text(field), "raw_line", field.json_key)
-        return number_value(_text(field), field.sql_type)
+        return number_value(_text(field), field.sql_type, "raw_line", field.json_key)
 
     return [f"{value(field)} AS {field.column}" for field in source.fields]
 

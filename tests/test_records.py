@@ -88,7 +88,8 @@ def test_damaged_lines_are_records_exactly_when_a_strict_parser_says_so(spark):
             "x",
             {"1": 1.0, '"-2.5e-3"': -0.0025, "0.30000000000000004": 0.1 + 0.2, "1e999": math.inf}
             | {'-1e999,"inner":{}': -math.inf, '12345678.9,"inner":{"x":2}': 12345678.9}
-            | dict.fromkeys(['"NaN"', '"Infinity"', '"1d"', '"0x1p3"', '".5"', '"n/a"']),
+            | dict.fromkeys(['"NaN"', '"Infinity"', '"1d"', '"0x1p3"', '".5"', '"n/a"'])
+            | {'"\\"Infinity\\""': None},
         ),
         (
             CUSTOMER,
@@ -97,7 +98,9 @@ def test_damaged_lines_are_records_exactly_when_a_strict_parser_says_so(spark):
             {'" A\\u00e9\\n"': " Aé\n", '""': "", "555": "555", "true": "true", "null": None}
             | {'"null"': "null", '{"a": [1, "b c"]}': '{"a":[1,"b c"]}'}
             | {text: text for text in ["5551234567.0", "1.10", "1e3", "-0", '{"phone":1}']}
-            | {'"\\"phone\\":1,"': '"phone":1,'},
+            | {'"\\"phone\\":1,"': '"phone":1,'}
+            | {text: text for text in ["1e400", '[1.50,{"a":-0},"1.50",1E+2]']}
+            | {'"\\"Infinity\\""': '"Infinity"', '"[1.50, 2]"': "[1.50, 2]", '"0"': "0"},
         ),
     ],
 )
@@ -105,8 +108,19 @@ def test_values_fit_their_column_or_read_as_null(spark, source, column, key, exp
     assert column_for(spark, source, column, key, list(expected)) == expected
 
 
+def test_a_nested_key_of_the_same_name_is_ignored(spark):
+    phones = {
+        '{"extra":{"phone":1.50},"phone":"1.5"}': "1.5",
+        '{"extra":{"phone":2},"phone":5551234567.0}': "5551234567.0",
+        '{"note":"\\"phone\\":1.0","\\u0070hone":1.00}': "1.00",
+    }
+    records = read_records(lines_of(spark, phones), CUSTOMER, keep=["raw_line"])
+    assert dict(records.select("raw_line", "phone").collect()) == phones
+
+
 def test_a_number_column_can_be_kept_as_text(spark):
     column, expected = "sharewithresearchasofdate", {"0": "0", '""': "", '" "': " ", "null": None}
+    expected["[ 1700000000000.0 ]"] = "[1700000000000.0]"
     key = "shareWithResearchAsOfDate"
     assert column_for(spark, CUSTOMER, column, key, list(expected), as_text=[column]) == expected
 
