@@ -3,77 +3,97 @@
 Distance follows vertical acceleration along an S-curve, which no single line fits. The model
 cuts z into bands of 1 m/s² and fits a ridge regression on all three axes in each. The ridge pulls
 a band with few examples towards its plain mean, and a band without any predicts the overall mean.
-Training is one aggregation. The model is a table with one row per band.
+Training is one aggregation. The model is a table with one row per band, however many there are.
 """
 
-import numpy as np
+from itertools import combinations_with_replacement
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.measures import AXES
-from stridelake.models.moments import Moments
-from stridelake.sources.summaries import summary_table
-
-# Acceleration is clipped to this, well beyond a phone's range, which bounds the number of bands.
-_MAX_ACCELERATION = 64
+from stridelake.functions.measures import AXES, is_finite
+from stridelake.operators.skew import lookup_join
 
 # A band's slopes reach half of their least squares value with this many examples.
 _RIDGE_EXAMPLES = 20
 
+# Keeps the equations solvable where an axis is constant.
+_MIN_VARIANCE = 1e-9
+
 # A band's line is followed for this many standard deviations from its centre, and flat beyond.
 _REACH = 3
 
-_MODEL_SCHEMA = (
-    "band long, level double, lowest double, highest double,"
-    " centre array<double>, reach array<double>, slope array<double>"
-)
+# Beyond about this acceleration x and y count by their logarithm, so that squares stay finite.
+_LINEAR_RANGE = 64
 
 
 def train(examples: DataFrame, target: Column) -> DataFrame:
     """The model of ``target`` given finite x, y and z. It has no rows if there are no examples."""
-    clipped = examples.select(*map(_clipped, AXES), target.cast("double").alias("target"))
-    summaries = clipped.groupBy(_band()).agg(*Moments.aggregates(clipped.columns)).collect()
-    seen = {row.band: Moments.from_row(row) for row in summaries}
-    bands = []
-    if seen:
-        levels, sizes = zip(*((moments.mean[-1], moments.size) for moments in seen.values()))
-        overall, flat = np.average(levels, weights=sizes), [0.0] * len(AXES)
-        unseen = (overall, overall, overall, flat, flat, flat)
-        for band in range(-_MAX_ACCELERATION, _MAX_ACCELERATION + 1):
-            bands.append((band, *(_fit_band(seen[band]) if band in seen else unseen)))
-    return summary_table(examples.sparkSession, bands, _MODEL_SCHEMA)
+    features = [value.alias(axis) for axis, value in _features().items()]
+    pairs = list(combinations_with_replacement((*AXES, "t"), 2))[:-1]
+    bands = (
+        examples.select(_band().alias("band"), *features, target.cast("double").alias("t"))
+        .groupBy("band")
+        .agg(
+            F.count("*").alias("examples"),
+            F.avg("t").alias("level"),
+            F.min("t").alias("lowest"),
+            F.max("t").alias("highest"),
+            F.array(*map(F.avg, AXES)).alias("centre"),
+            *(F.covar_pop(a, b).alias(a + b) for a, b in pairs),
+        )
+        .withColumn("reach", F.array(*(_REACH * F.sqrt(F.abs(axis + axis)) for axis in AXES)))
+    )
+    ridge = 1 + _RIDGE_EXAMPLES / F.col("examples")
+    damped = bands.withColumns({a + a: F.col(a + a) * ridge + _MIN_VARIANCE for a in AXES})
+    return damped.withColumn("slope", _slopes()).drop(*(a + b for a, b in pairs))
 
 
 def predict(rows: DataFrame, model: DataFrame, name: str) -> DataFrame:
-    """Add the model's prediction as column ``name``. It stays within the targets seen."""
-    fit = F.col("band_fit")
+    """Add the model's prediction as column ``name``. It stays within the targets seen.
+
+    It is null if an axis is null or not finite, or if the model is empty.
+    """
+    fit = F.col("_fit")
     value = fit["level"]
-    for i, axis in enumerate(AXES):
+    for i, feature in enumerate(_features().values()):
         centre, reach, slope = fit["centre"][i], fit["reach"][i], fit["slope"][i]
-        value += slope * _clamp(_clipped(axis) - centre, -reach, reach)
-    prediction = _clamp(value, fit["lowest"], fit["highest"])
-    fits = model.select("band", F.struct("*").alias("band_fit"))
-    # The model has 2 * _MAX_ACCELERATION + 1 rows, whatever it was trained on.
-    banded = rows.select("*", _band()).join(F.broadcast(fits), "band", "left")
+        value += slope * _clamp(feature - centre, -reach, reach)
+    in_band = F.when(fit.isNotNull(), _clamp(value, fit["lowest"], fit["highest"]))
+    overall = model.select(F.sum(F.col("level") * F.col("examples")) / F.sum("examples")).scalar()
+    x, y, z = map(is_finite, AXES)
+    prediction = F.when(x & y & z, F.coalesce(in_band, overall))
+    fits = model.select(F.col("band").alias("_band"), F.struct("*").alias("_fit"))
+    banded = lookup_join(rows.withColumn("_band", _band()), fits, "_band", "left")
     return banded.select(*rows.columns, prediction.alias(name))
 
 
-def _fit_band(moments: Moments) -> tuple:
-    axes, with_target = moments.covariance[:-1, :-1], moments.covariance[:-1, -1]
-    variances = np.diag(axes)
-    penalty = np.diag(variances) * _RIDGE_EXAMPLES / moments.size
-    slope = np.linalg.lstsq(axes + penalty, with_target)[0]
-    reach = _REACH * np.sqrt(variances)
-    return moments.mean[-1], moments.low[-1], moments.high[-1], moments.mean[:-1], reach, slope
+def _slopes() -> Column:
+    """Solve the three normal equations by Cramer's rule. Covariances are named like ``xt``."""
 
+    def determinant(columns: str) -> Column:
+        def cell(row: int, column: int) -> Column:
+            return F.col("".join(sorted(AXES[row] + columns[column % 3], key="xyzt".index)))
 
-def _clamp(value: Column, lowest: Column, highest: Column) -> Column:
-    return F.least(F.greatest(value, lowest), highest)
+        return sum(
+            cell(0, i) * (cell(1, i + 1) * cell(2, i + 2) - cell(1, i + 2) * cell(2, i + 1))
+            for i in range(3)
+        )
 
+    solved = (F.try_divide(determinant("xyz".replace(a, "t")), determinant("xyz")) for a in AXES)
+    return F.array(*(F.coalesce(slope, F.lit(0.0)) for slope in solved))
 
-def _clipped(axis: str) -> Column:
-    return _clamp(F.col(axis), F.lit(-_MAX_ACCELERATION), F.lit(_MAX_ACCELERATION)).alias(axis)
+
+def _features() -> dict[str, Column]:
+    x, y = (_LINEAR_RANGE * F.signum(a) * F.log1p(F.abs(a) / _LINEAR_RANGE) for a in "xy")
+    return {"x": x, "y": y, "z": F.col("z") - _band()}
 
 
 def _band() -> Column:
-    return F.floor(_clipped("z")).alias("band")
+    """z rounded down, as a double. Spark's own floor would stop at 64 bits."""
+    nearest = F.rint("z")
+    return nearest - (nearest > F.col("z")).cast("double") + 0.0
+
+
+def _clamp(value: Column, lowest: Column, highest: Column) -> Column:
+    return F.least(F.greatest(value, lowest), highest)

@@ -13,6 +13,7 @@ from stridelake.models import attribution, holdout, linear, piecewise, queries,
 from stridelake.operators.alignment import device_links
 from stridelake.plans.zones import training_rows, trusted_phone_readings
 from stridelake.reports.activity import phone_sessions
+from stridelake.sources.schemas import CUSTOMER
 from tests.support import add_to_export, assert_same_rows, frame, settings
 
 EXAMPLES = "x double, y double, z double, distancefromobject int"
@@ -68,7 +69,7 @@ def test_the_step_detector_beats_the_share_per_band(spark, export):
 
 def test_predictions_stay_sane_far_from_the_examples_and_are_null_without_any(spark):
     examples = frame(spark, [(0, 0, 1, 10), (1e300, 0, 1.5, 20), (0, 0, -1e300, 60)], EXAMPLES)
-    rows = frame(spark, [(-1e308, 1e308, 1.2, 0), (0, 0, 30, 1), (0, 0, -70, 2)], EXAMPLES)
+    rows = frame(spark, [(-1e308, 1e308, 1.2, 0), (0, 0, 30, 1), (0, 0, -1e300, 2)], EXAMPLES)
 
     def predictions(training):
         model = piecewise.train(training, F.col("distancefromobject"))
@@ -79,6 +80,19 @@ def test_predictions_stay_sane_far_from_the_examples_and_are_null_without_any(sp
     assert predictions(examples.limit(0)) == [None] * 3
 
 
+@pytest.mark.parametrize("bands", [2, 100_000])
+def test_every_band_has_its_own_fit_however_far_out(spark, bands):
+    band = F.col("id") % bands
+    examples = spark.range(max(3 * bands, 1200)).select(
+        F.sin("id").alias("x"),
+        F.lit(0.0).alias("y"),
+        (70.5 + 10 * band).alias("z"),
+        (100 + 800 * (band % 2) + F.col("id") % 7).alias("distance"),
+    )
+    scored = piecewise.predict(examples, piecewise.train(examples, F.col("distance")), "guess")
+    assert scored.agg(F.max(F.abs(F.col("guess") - F.col("distance")))).first()[0] <= 6
+
+
 def test_an_exact_plane_is_fitted_without_residual(spark):
     corners = product((0, 7), (1, 4), (2, 99))
     points = [(x, y, z, 900 + 2 * x - 3 * y + 5 * z) for x, y, z in corners]
@@ -189,6 +203,21 @@ def test_sessions_go_to_the_owner_with_that_rhythm_but_only_one_who_consents(spa
     assert_same_rows(result.select("serialnumber", "start_ms", "user_email"), expected)
 
 
+def test_owners_who_fit_equally_are_not_named_and_close_ones_are_told_apart(spark):
+    schema = (
+        "serialnumber string, start_ms bigint, end_ms bigint, instants bigint,"
+        " pace double, cadence double, user_email string"
+    )
+    # The habits of a and b round to one grid point.
+    paces = {"a": 6.005, "b": 6.001, "c": 5.0, "d": 7.0}
+    known = frame(spark, [("x", 0, 0, 9, pace, 0, who) for who, pace in paces.items()] * 9, schema)
+    unknown = frame(spark, [(serial, 1, 1, 9, 6, 0, None) for serial in ("close", "new")], schema)
+    owners = [customer(who, "close") for who in "ab"] + [customer(who, "new") for who in "cef"]
+    result = attribution.attribute(unknown, known, frame(spark, owners, CUSTOMER.schema))
+    verdicts = result.select("serialnumber", "user_email", "withheld")
+    assert_same_rows(verdicts, [("close", "b", None), ("new", None, "tie")])
+
+
 def test_attribution_of_hidden_sessions_is_far_better_than_chance(spark, sample):
     tenths = queries.shared_device_attribution_accuracy(spark, sample.folder).toPandas()
     assert np.average(tenths.chance, weights=tenths.sessions) <= 0.5
