@@ -3,13 +3,15 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def sql_over(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run a statement in which each alias of ``tables`` names its DataFrame.
 
     The aliases hold for this call only. The result stays bound to these tables whatever later
-    calls bind, and temporary views of the same names are put back.
+    calls bind, and temporary views of the same names are put back. A table that was persisted
+    stays so.
     """
     catalog = spark.catalog
     hidden = {
@@ -19,7 +21,8 @@ def sql_over(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame
     }
     try:
         for alias, rows in tables.items():
-            rows.createOrReplaceTempView(alias)
+            # Dropping a view uncaches its plan, so the view must not have the caller's own.
+            rows.where(F.lit(True)).createOrReplaceTempView(alias)
         return spark.sql(statement)
     finally:
         for alias in tables:

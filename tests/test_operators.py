@@ -17,6 +17,7 @@ from stridelake.operators.named_sql import sql_over
 from stridelake.operators.overlaps import count_overlaps
 from stridelake.operators.sequences import constant_runs, with_previous
 from stridelake.operators.sessions import cut_sessions
+from stridelake.sources.scratch import cached
 from tests.odd_export import LONG_MAX, LONG_MIN
 from tests.support import assert_same_rows, frame
 
@@ -146,6 +147,12 @@ def test_overlaps_count_the_crowded_elements_too(spark, at_least):
     )
 
 
+def test_a_persisted_table_stays_persisted_after_a_statement(spark):
+    with cached(spark.range(4)) as rows:
+        assert sql_over(spark, "SELECT count(*) FROM mine", {"mine": rows}).first() == (4,)
+        assert rows.storageLevel.useMemory
+
+
 def test_aliases_hold_for_one_statement(spark):
     spark.range(7).createOrReplaceTempView("mine")
     statement = "WITH n AS (SELECT count(*) FROM mine JOIN other USING (id)) SELECT *, '{}' FROM n"
