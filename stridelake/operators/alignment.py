@@ -104,10 +104,11 @@ def count_lags(tagged_phone: DataFrame, device: DataFrame, max_lag_ms: int) -> D
     """Per device and ``lag_ms``, the ``pairs`` of a distinct device time and a distinct phone time.
 
     A lag is device minus phone time, up to ``max_lag_ms`` either way. The null lag counts the
-    device's distinct times. Both sensors meet in one shuffle, as sets of times per cell of a few
-    seconds, so that a set holds at most one item per millisecond in reach of its cell.
+    device's distinct times. Both sensors meet in one shuffle, as sets of times per cell. A set
+    holds at most one item per millisecond in reach of its cell, and cells are so narrow that two
+    in three of their pairs are within reach.
     """
-    width_ms = _cell_width(max_lag_ms)
+    width_ms = max(max_lag_ms, 1)
     marks = _in_own_cell(device.select(*DEVICE_INSTANT), width_ms).unionByName(
         _in_cells_near(tagged_phone.select("serialnumber", "timestamp_ms"), width_ms, max_lag_ms),
         allowMissingColumns=True,

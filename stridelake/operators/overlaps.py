@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.operators.skew import lookup_join, splittable
+from stridelake.sources.scratch import materialize
 
 
-def count_overlaps(left: DataFrame, right: DataFrame, element: str, at_least: int) -> DataFrame:
+def count_overlaps(
+    left: DataFrame, right: DataFrame, element: str, at_least: int, crowd: int = 8
+) -> DataFrame:
     """The pairs of a left and a right set with an exact ``overlap`` of ``at_least`` elements.
 
     Both tables have distinct rows of a set's name and an ``element``. Joining them on the element
     would pair all sets that hold a crowded one, such as the instant at which clocks restart. But a
     pair with ``at_least`` elements in common has one outside any ``at_least - 1`` of them. So each
-    left set holds back its most crowded elements, pairs are found by the others, and the elements
-    held back are only looked up for those pairs.
+    left set holds back its most crowded elements, if over ``crowd`` right sets have them. Pairs are
+    found by the others, and what was held back is looked up only for pairs that it could save.
     """
     (left_name,) = left.drop(element).columns
     (right_name,) = right.drop(element).columns
@@ -21,9 +24,10 @@ def count_overlaps(left: DataFrame, right: DataFrame, element: str, at_least: in
     right = right.where(F.col(right_name).isNotNull())
 
     crowds = right.groupBy(element).agg(F.count("*").alias("_crowd"))
+    crowds = materialize(crowds.where(F.col("_crowd") > crowd))
     place = F.row_number().over(Window.partitionBy(left_name).orderBy(F.desc("_crowd"), element))
     # Spark cuts each set down to these places before the shuffle.
-    held_back = (
+    held_back = materialize(
         lookup_join(left, crowds, element)
         .withColumn("_place", place)
         .where(F.col("_place") < at_least)
@@ -32,7 +36,12 @@ def count_overlaps(left: DataFrame, right: DataFrame, element: str, at_least: in
 
     others = left.join(held_back, [left_name, element], "anti")
     found = others.join(right, element).groupBy(*pair).agg(F.count("*").alias("overlap"))
-    to_look_up = found.join(splittable(held_back), left_name)
+    reserves = held_back.groupBy(left_name).agg(F.collect_list(element).alias("_reserve"))
+    to_look_up = (
+        found.join(splittable(reserves), left_name)
+        .where(F.col("overlap") + F.size("_reserve") >= at_least)
+        .select(*pair, F.explode("_reserve").alias(element))
+    )
     confirmed = to_look_up.join(right, [right_name, element], "semi")
     return (
         found.unionByName(confirmed.select(*pair, F.lit(1).alias("overlap")))

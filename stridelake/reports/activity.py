@@ -18,8 +18,13 @@ from stridelake.operators.alignment import DEVICE_INSTANT, device_instants, time
 from stridelake.operators.medians import with_median_and_spread
 from stridelake.operators.sequences import constant_runs, with_previous
 from stridelake.operators.sessions import cut_sessions
-from stridelake.operators.skew import splittable
-from stridelake.plans.zones import consenting_people, curated_devices, trusted_customers
+from stridelake.plans.zones import (
+    consenting_people,
+    curated_devices,
+    trusted_customers,
+    trusted_phone_readings,
+)
+from stridelake.sources.scratch import materialize
 
 
 def phone_sessions(
@@ -64,8 +69,8 @@ def stuck_runs(device_readings: DataFrame, min_instants: int = 10) -> DataFrame:
 
 def jolts(phone_readings: DataFrame, customers: DataFrame, spreads: float = 10) -> DataFrame:
     """The trusted readings more than ``spreads`` median deviations from the person's median."""
-    measured = (
-        timed_phone_readings(phone_readings)
+    measured = materialize(
+        timed_phone_readings(trusted_phone_readings(phone_readings, customers))
         .select("user_email", "timestamp_ms", magnitude().alias("magnitude"))
         .where(F.col("magnitude").isNotNull())
     )
@@ -73,8 +78,6 @@ def jolts(phone_readings: DataFrame, customers: DataFrame, spreads: float = 10)
     return (
         with_median_and_spread(measured, "user_email", "magnitude")
         .where((spread > 0) & (deviation > spreads * spread))
-        # Not a semi join: Spark would push that down to all readings, hot keys included.
-        .join(splittable(consenting_people(customers)), "user_email")
         .withColumnRenamed("median", "median_magnitude")
     )
 

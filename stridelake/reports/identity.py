@@ -11,7 +11,7 @@ from stridelake.operators.matching import distinct_keys, join_by_key
 from stridelake.operators.named_sql import sql_over
 from stridelake.operators.overlaps import count_overlaps
 from stridelake.operators.skew import lookup_join
-from stridelake.plans.zones import consenting_people, curated_devices
+from stridelake.plans.zones import curated_devices, trusted_phone_readings
 from stridelake.reports.consent import consent_by
 from stridelake.sources.scratch import materialize
 
@@ -122,18 +122,14 @@ def suggest_owners(
     registered = distinct_keys(customers, "serialnumber")
     unregistered = distinct_keys(device, "serialnumber").join(registered, "serialnumber", "anti")
     device = materialize(lookup_join(device, materialize(unregistered), "serialnumber").distinct())
-    phone = timed_phone_readings(phone_readings)
+    phone = timed_phone_readings(trusted_phone_readings(phone_readings, customers))
     phone = phone.select("user_email", F.col("timestamp_ms").alias("instant"))
     phone = lookup_join(phone, device.select("instant").distinct(), "instant", "semi")
 
     overlaps = count_overlaps(device, materialize(phone.distinct()), "instant", min_shared_instants)
     best = F.min_by("user_email", F.struct(-F.col("overlap"), "user_email"))
-    return (
-        overlaps.join(consenting_people(customers), "user_email", "semi")
-        .groupBy("serialnumber")
-        .agg(
-            best.alias("user_email"),
-            F.max("overlap").alias("shared_instants"),
-            F.count("*").alias("candidates"),
-        )
+    return overlaps.groupBy("serialnumber").agg(
+        best.alias("user_email"),
+        F.max("overlap").alias("shared_instants"),
+        F.count("*").alias("candidates"),
     )

@@ -99,6 +99,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def most_rows_made(rows: DataFrame) -> int:
+    """Run a query without adaptive execution, and give the largest output of any of its steps."""
+
+    def outputs(step) -> Iterator[int]:
+        if step.metrics().contains("numOutputRows"):
+            yield step.metrics().apply("numOutputRows").value()
+        for place in range(step.children().size()):
+            yield from outputs(step.children().apply(place))
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    return max(outputs(rows._jdf.queryExecution().executedPlan()))
+
+
 def _roughly(value: object) -> object:
     if isinstance(value, float):
         return pytest.approx(value, rel=1e-9, abs=1e-9, nan_ok=True)

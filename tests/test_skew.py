@@ -3,13 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stridelake.operators.alignment import align_readings, device_links, tag_with_devices
+from stridelake.operators.alignment import (
+    align_readings,
+    count_lags,
+    device_links,
+    tag_with_devices,
+)
 from stridelake.operators.overlaps import count_overlaps
 from stridelake.operators.skew import lookup_join
 from stridelake.plans.zones import trusted_phone_readings
 from stridelake.reports.identity import devices_per_person
 from stridelake.sources.schemas import STEP_TRAINER
-from tests.support import NO_BROADCAST, assert_same_rows, physical_plan, settings
+from tests.support import NO_BROADCAST, assert_same_rows, most_rows_made, physical_plan, settings
 
 FIXED_PARTITIONS = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}
 
@@ -130,3 +135,21 @@ def test_an_instant_that_everyone_shares_does_not_pair_everyone(spark):
     sets = spark.range(size).selectExpr("id", "explode(array(-1, id)) AS element")
     overlaps = count_overlaps(sets.toDF("a", "element"), sets.toDF("b", "element"), "element", 2)
     assert overlaps.groupBy(F.col("a") == F.col("b")).count().collect() == [(True, size)]
+
+
+def test_chance_pairs_of_people_in_the_same_minutes_are_not_multiplied(spark):
+    # 2,000 sets of 10 elements, each of which a left set shares with about four right ones.
+    members = spark.range(20_000)
+    left, right = (
+        members.selectExpr(f"id div 10 AS {name}", f"pmod(hash(id, '{name}'), 5000) AS element")
+        for name in "ab"
+    )
+    overlaps = count_overlaps(left.distinct(), right.distinct(), "element", 5)
+    assert most_rows_made(overlaps) < 4.2 * 20_000
+
+
+def test_a_device_that_reports_every_millisecond_makes_few_needless_pairs(spark):
+    device = spark.range(8_000).selectExpr("'s' AS serialnumber", "id AS sensorreadingtime")
+    lags = count_lags(device.toDF("serialnumber", "timestamp_ms"), device, 100)
+    assert most_rows_made(lags) < 1.6 * 8_000 * 201
+    assert {row.pairs + abs(row.lag_ms or 0) for row in lags.collect()} == {8_000}
