@@ -1,6 +1,6 @@
 """What the lake holds about each person, for access requests and audits of consent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.consent import RESEARCH_CONSENT, has_consent
@@ -45,23 +45,45 @@ def outside_consent(phone_readings: DataFrame, customers: DataFrame) -> DataFram
     """The people with trusted readings from before their consent or after its withdrawal.
 
     The zones ask only whether any record carries a consent date, so they hold such readings.
-    ``withdrawn_ms`` is the date of the person's latest record, if that withdraws consent.
+    A withdrawal holds from the date of the record that makes it to that of the next record that
+    consents again. It wins a tie with a consenting record, and without a date it has always held.
+    ``withdrawn_ms`` is the person's first dated withdrawal.
     """
-    has_withdrawn = consent_state(has_consent()) == "withdrawn"
-    periods = by_person(customers).agg(
-        F.min(RESEARCH_CONSENT).alias("consent_ms"),
-        F.when(has_withdrawn, F.max("lastupdatedate")).alias("withdrawn_ms"),
-    )
-    periods = periods.dropna(subset="consent_ms").withColumnRenamed("email", "user_email")
+    periods = _consent_periods(customers)
     instants = timed_phone_readings(phone_readings).select(*PHONE_INSTANT)
     time = F.col("timestamp_ms")
+
+    def covers(gap: Column) -> Column:
+        has_begun = gap["start"].isNull() | (time >= gap["start"])
+        return has_begun & (gap["end"].isNull() | (time < gap["end"]))
+
     return (
         lookup_join(instants, periods, "user_email")
-        .groupBy(*periods.columns)
+        .groupBy("user_email", "consent_ms", "withdrawn_ms")
         .agg(
             F.count("*").alias("trusted_readings"),
             F.count_if(time < F.col("consent_ms")).alias("before_consent"),
-            F.count_if(time >= F.col("withdrawn_ms")).alias("after_withdrawal"),
+            F.count_if(F.exists("gaps", covers)).alias("after_withdrawal"),
         )
         .where(F.col("before_consent") + F.col("after_withdrawal") > 0)
     )
+
+
+def _consent_periods(customers: DataFrame) -> DataFrame:
+    """For everyone who ever consented: since when, and the ``gaps`` that withdrawals have left."""
+    versions = customers.groupBy(fold("email", "user_email"), "lastupdatedate").agg(
+        F.min(RESEARCH_CONSENT).alias("consent_ms"), F.bool_and(has_consent()).alias("consents")
+    )
+    in_order = Window.partitionBy("user_email").orderBy("lastupdatedate")
+    is_out, date = F.col("is_out"), F.col("lastupdatedate")
+    has_consented = F.count("consent_ms").over(in_order) > 0
+    gap = F.struct(date.alias("start"), F.lead(date).over(in_order).alias("end"))
+    return (
+        versions.withColumn("is_out", ~F.col("consents") & has_consented)
+        .withColumn("consent_ms", F.min("consent_ms").over(Window.partitionBy("user_email")))
+        .withColumn("was_out", F.lag(is_out).over(in_order))
+        .where(F.col("consent_ms").isNotNull() & ~is_out.eqNullSafe(F.col("was_out")))
+        .withColumn("gap", F.when(is_out, gap))
+        .groupBy("user_email", "consent_ms")
+        .agg(F.min("gap.start").alias("withdrawn_ms"), F.collect_list("gap").alias("gaps"))
+    )
