@@ -12,7 +12,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+def stack(label: str, parts: Mapping[str | int, DataFrame]) -> DataFrame:
     """All rows of all parts, with the name of their part in a first column ``label``."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 
@@ -51,10 +51,11 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
     Neither is shuffled: they are compared by their size and the exact sum of their rows' 64-bit
     hashes, which overlooks a difference about once in 10**19 cases.
     """
-    return left.dtypes == right.dtypes and _fingerprint(left) == _fingerprint(right)
+    return left.dtypes == right.dtypes and fingerprint(left) == fingerprint(right)
 
 
-def _fingerprint(rows: DataFrame) -> Row:
+def fingerprint(rows: DataFrame) -> Row:
+    """The number of rows and the sum of their hashes, which is null if there are none."""
     # The hash skips nulls, so it has to be told where they are.
     row_hash = F.xxhash64(*map(F.isnull, rows.columns), *rows.columns)
     return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28)"))).first()

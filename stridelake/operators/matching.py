@@ -3,11 +3,12 @@
 The rows come back as they are spelled, and neither lose repeats nor gain any.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.keys import fold
 from stridelake.operators.skew import lookup_join
+from stridelake.sources.scratch import materialize
 
 
 def distinct_keys(rows: DataFrame, column: str, alias: str | None = None) -> DataFrame:
@@ -25,6 +26,18 @@ def drop_matching(rows: DataFrame, column: str, other: DataFrame, other_column:
     return join_by_key(rows, column, distinct_keys(other, other_column), other_column, "anti")
 
 
+def keep_sharing(
+    rows: DataFrame, value: Column, other: DataFrame, other_value: Column
+) -> DataFrame:
+    """The rows whose computed ``value`` some row of ``other`` has too.
+
+    The distinct values of ``other`` are stored first. Their size is then known, so a few of them
+    cut a large table down in its scan, without a shuffle.
+    """
+    wanted = materialize(other.select(other_value.alias("_value")).distinct())
+    return lookup_join(rows.withColumn("_value", value), wanted, "_value", "semi").drop("_value")
+
+
 def join_by_key(
     rows: DataFrame, column: str, lookup: DataFrame, folded_column: str, how: str = "inner"
 ) -> DataFrame:

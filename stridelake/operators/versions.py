@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.consent import RESEARCH_CONSENT, has_consent
@@ -26,6 +26,28 @@ def latest_record(columns: Sequence[str]) -> Column:
     return F.min(newest_first)["record"]
 
 
+def record_history(customers: DataFrame) -> DataFrame:
+    """One version per ``email_key`` and ``lastupdatedate``, chosen as ``latest_record`` does.
+
+    A version holds until ``valid_to_ms``, which is null for the last. ``consent_change`` is
+    ``given`` or ``withdrawn`` where it differs in consent from the one before.
+    """
+    versions = (
+        customers.where(F.col("email").isNotNull())
+        .groupBy(fold("email", "email_key"), F.col("lastupdatedate").alias("_since"))
+        .agg(latest_record(customers.columns).alias("record"))
+        .select("email_key", "record.*")
+    )
+    in_order = Window.partitionBy("email_key").orderBy("lastupdatedate")
+    had_consent = F.lag(has_consent(), default=False).over(in_order)
+    change = F.when(has_consent(), "given").otherwise("withdrawn")
+    return versions.select(
+        "*",
+        F.lead("lastupdatedate").over(in_order).alias("valid_to_ms"),
+        F.when(has_consent() != had_consent, change).alias("consent_change"),
+    )
+
+
 def consent_state(ever_consented: Column) -> Column:
     """An aggregate over one person's records: consent is ``given``, ``withdrawn`` or ``none``.
 

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.plans.validation import require_valid_zones
-from stridelake.plans.zones import JOBS, MACHINE_LEARNING_CURATED
+from stridelake.plans.zones import JOBS, MACHINE_LEARNING_CURATED, jobs_with
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import open_with_landing
 from stridelake.sources.location import Location
@@ -13,10 +13,15 @@ from stridelake.sources.location import Location
 log = logging.getLogger(__name__)
 
 
-def build_zones(lake: Lake) -> dict[str, int]:
-    """Rebuild all five zone tables in place. Returns what ``resume_zones`` returns."""
+def build_zones(lake: Lake, duplicates: str = "keep_all") -> dict[str, int]:
+    """Rebuild all five zone tables in place. Returns what ``resume_zones`` returns.
+
+    ``duplicates`` is the training job's setting, which also holds if the build is resumed.
+    """
     builds = lake.root / "_builds"
-    return _run(lake, builds.numbered(builds.last_number() + 1))
+    build = builds.numbered(builds.last_number() + 1)
+    (build / "_duplicates").write_text(jobs_with(duplicates)[-1].duplicates)
+    return _run(lake, build)
 
 
 def resume_zones(lake: Lake) -> dict[str, int]:
@@ -43,8 +48,8 @@ def _run(lake: Lake, build: Location) -> dict[str, int]:
     run_no = build.last_number() + 1
     run = build.numbered(run_no)
     run.make_folder()
-    inputs_finished_in = 1
-    for job in JOBS:
+    inputs_finished_in, setting = 1, build / "_duplicates"
+    for job in jobs_with(setting.read_text()) if setting.exists() else JOBS:
         table = job.target.name
         if finished.get(table, 0) < inputs_finished_in or not lake.has(table):
             log.info("running %s", job.name)

@@ -1,7 +1,6 @@
-"""Taking in a delivery: by a full refresh, or by merges that can safely be run again."""
+"""Taking a delivery into single tables, by steps that can safely be run again."""
 
 from collections.abc import Mapping
-from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,28 +8,20 @@ from pyspark.sql import functions as F
 from stridelake.functions.consent import RESEARCH_CONSENT
 from stridelake.functions.keys import fold
 from stridelake.functions.measures import AXES
-from stridelake.functions.times import utc_date
+from stridelake.functions.times import MINUTE_MS, slot
 from stridelake.operators.bags import absent_from
-from stridelake.operators.matching import drop_matching, keep_matching
-from stridelake.operators.partitions import among, distinct_values
-from stridelake.operators.versions import latest_record
-from stridelake.plans.build import build_zones
-from stridelake.plans.validation import zone_sizes
-from stridelake.plans.zones import (
-    ACCELEROMETER_TRUSTED,
-    admitted,
-    trusted_customers,
-    trusted_phone_readings,
-)
+from stridelake.operators.matching import drop_matching, keep_matching, keep_sharing
+from stridelake.operators.skew import lookup_join
+from stridelake.operators.versions import latest_record, record_history
+from stridelake.plans.zones import ACCELEROMETER_TRUSTED, trusted_customers, trusted_phone_readings
 from stridelake.sources.lake import Lake, Table
-from stridelake.sources.landing import land_delivery
 from stridelake.sources.records import classify_delivery
 from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, Source
 from stridelake.sources.scratch import cached, materialize
-from stridelake.sources.summaries import summary_table
 
 QUARANTINE = Table("landing_quarantine", "quarantine")
 CUSTOMER_LATEST = Table("customer_latest", "customer/latest")
+CUSTOMER_HISTORY = Table("customer_history", "customer/history")
 
 # Two phone readings are the same if they agree in these; "person" is the folded email.
 _SAME_READING = ("person", "timestamp_ms", *AXES)
@@ -41,15 +32,6 @@ def accepted_table(source: Source) -> Table:
     return Table(f"{source.name}_accepted", f"{source.name}/accepted")
 
 
-def refresh_after_delivery(lake: Lake, lines: Mapping[Source, DataFrame]) -> DataFrame:
-    """Land a delivery and rebuild all zones in place. Returns their sizes before and after."""
-    before = zone_sizes(lake)
-    land_delivery(lake, lines)
-    build_zones(lake)
-    sizes = [(table, before[table], after) for table, after in zone_sizes(lake).items()]
-    return summary_table(lake.spark, sizes, "table_name string, rows_before long, rows_after long")
-
-
 def quarantine_delivery(lake: Lake, lines: Mapping[Source, DataFrame]) -> None:
     """Sort a delivery's lines into ``<source>_accepted`` and ``landing_quarantine``.
 
@@ -66,20 +48,6 @@ def quarantine_delivery(lake: Lake, lines: Mapping[Source, DataFrame]) -> None:
             lake.publish(accepted_table(source), accepted.select(*source.columns))
 
 
-def merge_delivery(lake: Lake, customers: DataFrame, phone_readings: DataFrame) -> None:
-    """Let records that have not landed yet into ``customer_latest`` and ``accelerometer_trusted``.
-
-    This is much cheaper than a rebuild, and can safely be run again.
-    """
-    known = lake.read(CUSTOMER.landing_table)
-    if not lake.has(CUSTOMER_LATEST.name):
-        start_latest_customers(lake, known)
-    upsert_customers(lake, customers)
-    before, now = admitted(lake, known), admitted(lake, known.unionByName(customers))
-    backfill_late_consent(lake, lake.read(ACCELEROMETER.landing_table), before, now)
-    merge_phone_readings(lake, phone_readings, now)
-
-
 def start_latest_customers(lake: Lake, customers: DataFrame) -> None:
     """Store ``customer_latest``: one row per ``email_key`` with the person's latest record."""
     people = _keyed(customers).groupBy("email_key")
@@ -108,27 +76,43 @@ def upsert_customers(lake: Lake, delivered: DataFrame) -> None:
     lake.rewrite(CUSTOMER_LATEST, merged.select("email_key", "latest.*", outcome.alias("outcome")))
 
 
+def start_customer_history(lake: Lake, customers: DataFrame) -> None:
+    """Store ``customer_history``: every version of each person, with the period it held for."""
+    lake.publish(CUSTOMER_HISTORY, record_history(customers))
+
+
+def merge_customer_history(lake: Lake, delivered: DataFrame) -> None:
+    """Merge records into ``customer_history``, stale ones at their place in the past.
+
+    Only the delivered people's versions are ordered anew. Merging them again changes nothing.
+    """
+    stored, delivered = lake.read(CUSTOMER_HISTORY.name), materialize(delivered)
+    theirs = keep_matching(stored, "email", delivered, "email").select(*CUSTOMER.columns)
+    others = drop_matching(stored, "email", delivered, "email")
+    lake.rewrite(CUSTOMER_HISTORY, others.unionByName(record_history(theirs.union(delivered))))
+
+
 def merge_phone_readings(lake: Lake, delivered: DataFrame, customers: DataFrame) -> DataFrame:
     """Add to ``accelerometer_trusted`` each trusted delivered reading that it lacks, once.
 
-    Only stored readings of the delivery's dates are compared. Returns the table afterwards, with
-    ``added`` true on the new rows.
+    Only stored readings of the delivery's people and minutes are compared. Returns the table
+    afterwards, with ``added`` true on the new rows.
     """
-    stored = lake.read(ACCELEROMETER_TRUSTED.name)
-    old_files = set(stored.inputFiles())
-    candidates = (
+    candidates = materialize(
         _with_person(trusted_phone_readings(delivered, customers))
         .groupBy(*_SAME_READING)
         .agg(F.min("user_email").alias("user_email"))
     )
-    with cached(candidates):
-        date = utc_date("timestamp_ms")
-        nearby = _with_person(stored.where(among(date, distinct_values(candidates, date))))
-        new = absent_from(candidates, nearby, _SAME_READING)
-        lake.append(ACCELEROMETER_TRUSTED, new.select(*ACCELEROMETER.columns))
-    table = lake.read(ACCELEROMETER_TRUSTED.name)
-    new_files = [basename(file) for file in table.inputFiles() if file not in old_files]
-    return table.withColumn("added", F.col("_metadata.file_name").isin(new_files))
+    minute = F.xxhash64("person", slot("timestamp_ms", MINUTE_MS))
+    stored = _with_person(lake.read(ACCELEROMETER_TRUSTED.name))
+    nearby = keep_sharing(stored, minute, candidates, minute)
+    new = materialize(absent_from(candidates, nearby, _SAME_READING).select(*ACCELEROMETER.columns))
+    lake.append(ACCELEROMETER_TRUSTED, new)
+
+    reading = F.struct(*ACCELEROMETER.columns).alias("reading")
+    table = lake.read(ACCELEROMETER_TRUSTED.name).select(reading)
+    marked = lookup_join(table, new.select(reading, F.lit(True).alias("added")), "reading", "left")
+    return marked.select("reading.*", F.col("added").isNotNull().alias("added"))
 
 
 def backfill_late_consent(

@@ -7,12 +7,30 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.consent import RESEARCH_CONSENT
 from stridelake.operators import alignment
-from stridelake.plans import build, clocks, deliveries, layout, validation, withdrawal, zones
+from stridelake.operators.bags import stack
+from stridelake.plans import (
+    build,
+    clocks,
+    deliveries,
+    layout,
+    merge,
+    release,
+    validation,
+    withdrawal,
+    zones,
+)
 from stridelake.sources.export import Export
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import lake_over, land_delivery, register_landing
 from stridelake.sources.records import read_records
 from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, SOURCES
+from stridelake.sources.summaries import summary_table
+
+# 8 April 2024, UTC: where an export's two weeks of lines are parted into weekly deliveries.
+_SECOND_WEEK_MS = 1_712_534_400_000
+
+# No secret: it makes trial releases comparable. The release command takes a real key.
+_TRIAL_KEY = "trial release"
 
 
 def customer_landing_to_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +76,19 @@ def zones_refresh_after_delivery(spark: SparkSession, data_dir: str) -> DataFram
     """Build the zones, land the delivery, rebuild in place, and compare the tables' sizes."""
     export = Export(spark, data_dir)
     lake = _lake_before_delivery(export)
-    return deliveries.refresh_after_delivery(lake, export.lines_by_source())
+    return merge.refresh_after_delivery(lake, export.lines_by_source())
+
+
+def zones_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and purge the zones, merge two deliveries, and count what each adds and removes."""
+    export = Export(spark, data_dir)
+    lake = _lake_before_delivery(export)
+    withdrawal.purge_withdrawn(lake)
+    is_first, reports = F.col("landed_ms") < _SECOND_WEEK_MS, {}
+    for number, belongs in ((1, is_first), (2, ~is_first)):
+        lines = {source: export.lines(source).where(belongs) for source in SOURCES}
+        reports[number] = merge.merge_delivery(lake, lines)
+    return stack("delivery_no", reports)
 
 
 def zone_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +123,24 @@ def ml_one_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.align_one_per_instant(*_alignment_inputs(Export(spark, data_dir)))
 
 
+def ml_job_duplicate_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the training table under each setting for duplicates, and count its rows and keys."""
+    lake, counts = _lake_before(Export(spark, data_dir), "machine_learning_curated"), []
+    for setting in zones.DUPLICATE_SETTINGS:
+        stored = zones.run_job(lake, "machine_learning_curated", setting)
+        counts.append((setting, *validation.count_row_keys(stored).first()))
+    return summary_table(
+        spark, counts, "setting string, row_count long, row_keys long, repeated_keys long"
+    )
+
+
+def ml_pseudonymized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the training table with pseudonyms, as a trial under a key that is no secret."""
+    lake = lake_over(Export(spark, data_dir))
+    build.build_zones(lake)
+    return release.publish_release(lake, _TRIAL_KEY)
+
+
 def ml_nearest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table with each device reading beside the nearest phone reading in 100 ms."""
     return alignment.align_nearest(*_alignment_inputs(Export(spark, data_dir)))
@@ -101,7 +149,7 @@ def ml_nearest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 def ml_clock_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table after setting right the device clocks that are clearly off."""
     device, phone, customers = Export(spark, data_dir).readings_and_customers()
-    corrected = clocks.correct_clocks(device, clocks.clock_offsets(device, phone, customers))
+    corrected = clocks.correct_clocks(device, phone, customers)
     return zones.training_rows(corrected, phone, customers)
 
 
@@ -148,6 +196,14 @@ def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(deliveries.CUSTOMER_LATEST.name)
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each customer with its period, then merge the delivered ones in."""
+    export, lake = Export(spark, data_dir), Lake.scratch(spark)
+    deliveries.start_customer_history(lake, export.customers)
+    deliveries.merge_customer_history(lake, export.delivered(CUSTOMER))
+    return lake.read(deliveries.CUSTOMER_HISTORY.name)
+
+
 def accelerometer_merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store accelerometer_trusted, then add the delivered readings that it lacks."""
     export = Export(spark, data_dir)
@@ -173,10 +229,15 @@ def consent_withdrawal_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_up_to(export: Export, name: str) -> DataFrame:
     """Run a job after the jobs that build its inputs."""
+    return zones.run_job(_lake_before(export, name), name)
+
+
+def _lake_before(export: Export, name: str) -> Lake:
+    """A lake in which the jobs before the named one have run."""
     lake = lake_over(export)
     for job in takewhile(lambda job: job.name != name, zones.JOBS):
         job.run(lake)
-    return zones.run_job(lake, name)
+    return lake
 
 
 def _lake_before_delivery(export: Export) -> Lake:

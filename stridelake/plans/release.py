@@ -5,31 +5,49 @@ import secrets
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.measures import MEASUREMENTS
-from stridelake.sources.lake import Lake, Table
+from stridelake.plans.zones import MACHINE_LEARNING_CURATED
+from stridelake.sources.lake import Lake, LakeError, Table
 from stridelake.sources.summaries import summary_table
 
 PSEUDONYM_KEY = Table("pseudonym_key", "secrets/pseudonym_key")
+RELEASE = Table("machine_learning_release", "step_trainer/release")
 
 # Half of a SHA-256 digest, in hexadecimal digits.
 _PSEUDONYM_LENGTH = 32
 
+_IDS = {"user_email": "user_id", "serialnumber": "device_id"}
 
-def pseudonymize(lake: Lake, aligned: DataFrame) -> DataFrame:
-    """Training rows with a ``person_id`` and a ``device_id`` for the email and the serial number.
 
-    The ids are keyed hashes, so they need no shuffle, are the same in every release of this lake,
-    and cannot be found by trying out emails. The key is made on first use. Queries read it from
-    its table, which keeps it out of plans and logs.
+def publish_release(lake: Lake, key: str | None = None) -> DataFrame:
+    """Store the training table under pseudonyms as ``machine_learning_release``, and return it.
+
+    Without a ``key``, the lake's own is used, which is made on first use.
+    """
+    aligned = lake.read(MACHINE_LEARNING_CURATED.name)
+    lake.publish(RELEASE, pseudonymize(aligned, _own_key(lake) if key is None else key))
+    return lake.read(RELEASE.name)
+
+
+def pseudonymize(aligned: DataFrame, key: str) -> DataFrame:
+    """Training rows with a ``user_id`` and a ``device_id`` for the email and the serial number.
+
+    The ids are keyed hashes, so they need no shuffle, are the same in every release under one key,
+    and cannot be found by trying out emails. The key enters the query as a table and not as a
+    literal, which keeps it out of plans and logs.
     """
+    if not key:
+        raise LakeError("the key for pseudonyms must not be empty")
+    hidden_key = summary_table(aligned.sparkSession, [(key,)], "key string").scalar()
+
+    def pseudonym(column: str) -> Column:
+        digest = F.sha2(F.concat(hidden_key, F.lit(f":{_IDS[column]}:"), F.lower(column)), 256)
+        return F.substring(digest, 1, _PSEUDONYM_LENGTH)
+
+    return aligned.withColumns({name: pseudonym(name) for name in _IDS}).withColumnsRenamed(_IDS)
+
+
+def _own_key(lake: Lake) -> str:
     if not lake.has(PSEUDONYM_KEY.name):
         new_key = summary_table(lake.spark, [(secrets.token_hex(32),)], "key string")
         lake.publish(PSEUDONYM_KEY, new_key)
-    key = lake.read(PSEUDONYM_KEY.name).scalar()
-
-    def pseudonym(column: str, name: str) -> Column:
-        digest = F.sha2(F.concat(key, F.lit(f":{name}:"), column), 256)
-        return F.substring(digest, 1, _PSEUDONYM_LENGTH).alias(name)
-
-    ids = pseudonym("user_email", "person_id"), pseudonym("serialnumber", "device_id")
-    return aligned.select(*ids, "timestamp_ms", *MEASUREMENTS)
+    return lake.read(PSEUDONYM_KEY.name).first().key

@@ -3,14 +3,16 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.consent import consent_gap_counts, has_consent
 from stridelake.functions.keys import fold
 from stridelake.operators.bags import count_differences, stack, union_all
-from stridelake.plans.zones import JOBS, ZONE_TABLES
-from stridelake.sources.lake import Lake
+from stridelake.plans.zones import ZONE_TABLES, derive_zones, read_input, stored_duplicates
+from stridelake.sources.lake import Lake, schema_of
+from stridelake.sources.location import Location
+from stridelake.sources.schemas import SOURCES
 from stridelake.sources.summaries import summary_table
 
 log = logging.getLogger(__name__)
@@ -57,29 +59,58 @@ def validate_zones(lake: Lake) -> DataFrame:
     return checks.withColumn("passed", F.col("observed") == F.col("expected"))
 
 
-def require_valid_zones(lake: Lake) -> None:
-    """Log all checks, and raise ``InvalidZones`` if one fails."""
-    checks = validate_zones(lake).collect()
+def require_valid_zones(lake: Lake, evidence: str | None = None) -> None:
+    """Log all checks, add them to any ``evidence``, and raise ``InvalidZones`` if one fails."""
+    checks = (record_validation(lake, evidence) if evidence else validate_zones(lake)).collect()
     for check in checks:
         log.info("%s: %s", check.check_name, check.observed)
     if failed := {check.check_name: check.observed for check in checks if check.passed is False}:
         raise InvalidZones(f"expected 0 but found {failed}")
 
 
+def record_validation(lake: Lake, evidence: str) -> DataFrame:
+    """Run the checks and add them, failed or not, as the next run in the folder ``evidence``."""
+    folder = Location(lake.spark, evidence)
+    run_no = max((int(name.removeprefix("run_no=")) for name in folder.names()), default=0) + 1
+    checks, run = validate_zones(lake), str(folder / f"run_no={run_no}")
+    summary_table(lake.spark, checks.collect(), schema_of(checks)).coalesce(1).write.parquet(run)
+    return lake.spark.read.parquet(run)
+
+
+def validation_history(spark: SparkSession, evidence: str) -> DataFrame:
+    """All recorded checks, each with its ``observed_change`` since the run before."""
+    before = F.lag("observed").over(Window.partitionBy("check_name").orderBy("run_no"))
+    change = (F.col("observed") - before).alias("observed_change")
+    recorded = spark.read.parquet(evidence)
+    return recorded.select("run_no", "check_name", "observed", "expected", "passed", change)
+
+
 def reconcile_zones(lake: Lake) -> DataFrame:
-    """Per zone table, the rows that its job would add and remove if it ran now.
+    """Per zone table, the rows that a rebuild from the landing data would add and remove.
 
-    This shows how far each table lags behind its inputs, and whether merges and streams have left
+    This shows how far each table lags behind a delivery, and whether merges and streams have left
     exactly what a full refresh would.
     """
+    landing = {source.landing_table: read_input(lake, source.landing_table) for source in SOURCES}
+    rebuilt = derive_zones(landing, stored_duplicates(lake))
     differences = {
-        job.target.name: count_differences(lake.read(job.target.name), job.derive(lake))
-        for job in JOBS
+        table.name: count_differences(lake.read(table.name), rebuilt[table.name])
+        for table in ZONE_TABLES
     }
     up_to_date = F.col("missing_rows") + F.col("surplus_rows") == 0
     return stack("table_name", differences).withColumn("up_to_date", up_to_date)
 
 
+def count_row_keys(aligned: DataFrame) -> DataFrame:
+    """One row: how many training rows, keys of person, time and device, and repeated keys."""
+    per_key = aligned.groupBy("user_email", "timestamp_ms", "serialnumber").count()
+    return per_key.agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("row_keys"),
+        F.count_if(F.col("count") > 1).alias("repeated_keys"),
+    ).fillna(0)
+
+
 def zone_sizes(lake: Lake) -> dict[str, int]:
     """The number of rows that each zone table holds now; 0 for one that is not built."""
     sizes = {table.name: 0 for table in ZONE_TABLES}

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stridelake.functions.keys import fold
@@ -26,6 +26,7 @@ _OWNER_COLUMNS = {
     "machine_learning_curated": "user_email",
     "machine_learning_by_day": "user_email",
     "seen_readings": "user_email",
+    "step_scores": "user_email",
 }
 
 _REPORT_SCHEMA = "table_name string, rows_before long, rows_removed long, rows_after long"
@@ -61,18 +62,27 @@ def purge_withdrawn(lake: Lake) -> DataFrame:
     honour_withdrawals(lake)
     with scratch_scope(lake.spark):
         people = materialize(withdrawn_people(lake.read("customer_landing")).toDF("key"))
-        devices = materialize(_abandoned_devices(lake, people))
-        removals = {
-            name: _Removal(lake.read(name), column, devices if column == "serialnumber" else people)
-            for name, column in _stored_owner_columns(lake).items()
-        }
-        report = stack("name", {name: each.sizes() for name, each in removals.items()}).collect()
-
-        def purge(name: str) -> None:
+        report = remove_owners(lake, people, materialize(_abandoned_devices(lake, people)))
+    return summary_table(lake.spark, report, _REPORT_SCHEMA)
+
+
+def remove_owners(lake: Lake, people: DataFrame, devices: DataFrame) -> list[Row]:
+    """Remove the rows of these people and devices, each given as folded ``key``, from all zones.
+
+    Returns for each table its ``name`` and its rows ``before``, ``removed`` and ``after``.
+    """
+    removals = {
+        name: _Removal(lake.read(name), column, devices if column == "serialnumber" else people)
+        for name, column in _stored_owner_columns(lake).items()
+    }
+    report = stack("name", {name: each.sizes() for name, each in removals.items()}).collect()
+
+    def purge(name: str) -> None:
+        with scratch_scope(lake.spark):
             lake.rewrite(lake.layout(name), removals[name].kept())
 
-        run_concurrently(lake.spark, [partial(purge, row.name) for row in report if row.removed])
-    return summary_table(lake.spark, report, _REPORT_SCHEMA)
+    run_concurrently(lake.spark, [partial(purge, row.name) for row in report if row.removed])
+    return report
 
 
 def _stored_owner_columns(lake: Lake) -> dict[str, str]:

@@ -1,17 +1,21 @@
 """The five zone tables: what each holds, where it is stored and what it is built from."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.consent import RESEARCH_CONSENT, has_consent
-from stridelake.operators.alignment import align_readings
+from stridelake.operators.alignment import (
+    align_distinct_readings,
+    align_one_per_instant,
+    align_readings,
+)
 from stridelake.operators.matching import distinct_keys, join_by_key, keep_matching
 from stridelake.operators.versions import withdrawn_people
 from stridelake.sources.lake import Lake, Table
-from stridelake.sources.scratch import scratch_scope
+from stridelake.sources.scratch import materialize, scratch_scope
 
 CUSTOMER_TRUSTED = Table("customer_trusted", "customer/trusted", "json")
 ACCELEROMETER_TRUSTED = Table("accelerometer_trusted", "accelerometer/trusted", "json")
@@ -21,9 +25,19 @@ MACHINE_LEARNING_CURATED = Table("machine_learning_curated", "step_trainer/curat
 
 TRAINING_INPUTS = ("step_trainer_trusted", "accelerometer_trusted", "customer_curated")
 
+# What the training job does about repeated readings and customer records.
+DUPLICATE_SETTINGS = {
+    "keep_all": align_readings,
+    "distinct_inputs": align_distinct_readings,
+    "one_row_per_key": align_one_per_instant,
+}
+
 # An empty file of this name in the lake's root.
 _HONOURS_WITHDRAWALS = "_honours_withdrawals"
 
+# A file in the lake's root with the setting that the training table was last built with.
+_DUPLICATES = "_training_duplicates"
+
 
 def trusted_customers(customers: DataFrame) -> DataFrame:
     """The customer records that carry research consent. Each record is judged by itself."""
@@ -99,6 +113,7 @@ class Job:
     inputs: tuple[str, ...]
     transform: Callable[..., DataFrame]
     target: Table
+    duplicates: str | None = None
 
     def derive(self, lake: Lake) -> DataFrame:
         """What the job would write, given its inputs as they are stored now."""
@@ -108,6 +123,8 @@ class Job:
         """Replace the target table in full."""
         with scratch_scope(lake.spark):
             lake.publish(self.target, self.derive(lake))
+        if self.duplicates:
+            (lake.root / _DUPLICATES).write_text(self.duplicates)
 
 
 # In the order in which they run: each job reads what the ones before it wrote.
@@ -141,24 +158,44 @@ JOBS = (
         inputs=TRAINING_INPUTS,
         transform=align_readings,
         target=MACHINE_LEARNING_CURATED,
+        duplicates="keep_all",
     ),
 )
 
 ZONE_TABLES = tuple(job.target for job in JOBS)
 
 
-def run_job(lake: Lake, name: str) -> DataFrame:
+def jobs_with(duplicates: str) -> tuple[Job, ...]:
+    """The ``JOBS``, with the training job set to one of the ``DUPLICATE_SETTINGS``."""
+    if duplicates not in DUPLICATE_SETTINGS:
+        raise ValueError(f"duplicates must be one of {', '.join(DUPLICATE_SETTINGS)}")
+    training = replace(JOBS[-1], transform=DUPLICATE_SETTINGS[duplicates], duplicates=duplicates)
+    return (*JOBS[:-1], training)
+
+
+def stored_duplicates(lake: Lake) -> str:
+    """The setting with which the lake's training table was built."""
+    note = lake.root / _DUPLICATES
+    return note.read_text() if note.exists() else "keep_all"
+
+
+def run_job(lake: Lake, name: str, duplicates: str = "keep_all") -> DataFrame:
     """Run one job by itself, as a full refresh of its table, and return the stored rows."""
-    jobs = {job.name: job for job in JOBS}
+    jobs = {job.name: job for job in jobs_with(duplicates)}
     if name not in jobs:
         raise ValueError(f"unknown job {name!r}; the jobs are {', '.join(jobs)}")
     jobs[name].run(lake)
     return lake.read(jobs[name].target.name)
 
 
-def derive_zones(landing: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The three landing tables and the five zone tables by name, without storing anything."""
+def derive_zones(
+    landing: Mapping[str, DataFrame], duplicates: str = "keep_all"
+) -> dict[str, DataFrame]:
+    """The three landing tables and the five zone tables by name, each computed once.
+
+    No table of a lake is read or changed.
+    """
     tables = dict(landing)
-    for job in JOBS:
-        tables[job.target.name] = job.transform(*(tables[name] for name in job.inputs))
+    for job in jobs_with(duplicates):
+        tables[job.target.name] = materialize(job.transform(*(tables[name] for name in job.inputs)))
     return tables

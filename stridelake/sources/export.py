@@ -68,12 +68,15 @@ class Export:
         return {source: self.lines(source) for source in sources}
 
     def landing_stream(self, source: Source) -> DataFrame:
-        return self._stream(source.landing_table, source.schema)
+        return parquet_stream(self.spark, self.path(source.landing_table), source.schema)
 
     def lines_stream(self, source: Source) -> DataFrame:
-        return self._stream(source.lines_table, LINES_SCHEMA)
+        return parquet_stream(self.spark, self.path(source.lines_table), LINES_SCHEMA)
 
-    def _stream(self, table: str, schema: str) -> DataFrame:
-        # A file stream rejects the path of a single file, but takes a pattern that matches it.
-        pattern = self.path("{" + table + "}")
-        return self.spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(pattern)
+
+def parquet_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet folder, or a single file, as a stream."""
+    # A file stream rejects the path of a single file, but takes a pattern that matches it.
+    folder, _, name = path.rpartition("/")
+    reader = spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS)
+    return reader.parquet(f"{folder}/{{{name}}}")

@@ -1,13 +1,15 @@
 """The landing zone: raw files that stay where they are, readable as typed tables."""
 
 from collections.abc import Collection, Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stridelake.operators.bags import fingerprint, stack, union_all
 from stridelake.session import run_concurrently
-from stridelake.sources.export import FILE_STREAM_OPTIONS, Export
+from stridelake.sources.export import FILE_STREAM_OPTIONS, Export, parquet_stream
 from stridelake.sources.lake import TEXT_OPTIONS, Lake, Table
 from stridelake.sources.location import Location
 from stridelake.sources.records import read_records, records_query
@@ -35,6 +37,10 @@ def _files_table(source: Source) -> Table:
     return Table(f"{source.name}_landing_files", f"{source.name}/landing", "text")
 
 
+def _history_name(source: Source) -> str:
+    return f"{source.name}_landing_history"
+
+
 def _export_table(name: str, export: Export, source: Source) -> Table:
     return Table(name, str(Location(export.spark, export.path(source.landing_table))))
 
@@ -49,6 +55,28 @@ def land_delivery(lake: Lake, lines: Mapping[Source, DataFrame]) -> None:
     run_concurrently(lake.spark, [partial(land_lines, lake, *each) for each in lines.items()])
 
 
+def delivery_name(lines: Mapping[Source, DataFrame]) -> str:
+    """A name that follows from a delivery's content, so that it is known when it comes again."""
+    sourced = stack("source", {source.name: rows for source, rows in lines.items()})
+    size, checksum = fingerprint(sourced.select("source", "file_path", "line_no", "raw_line"))
+    return f"delivery-{size}-{int(checksum or 0) % 2**64:016x}"
+
+
+def land_once(lake: Lake, name: str, lines: Mapping[Source, DataFrame]) -> dict[Source, DataFrame]:
+    """Land a delivery in subfolders called ``name``, unless it is there. Returns its records."""
+
+    def land(source: Source) -> DataFrame:
+        files = _files_table(source)
+        own = replace(files, folder=f"{files.folder}/{name}")
+        folder, whole = lake.output_folder(own), lake.root / f"{own.folder}/_landed"
+        if not whole.exists():
+            own.writer(lines[source].select("raw_line")).mode("overwrite").save(folder)
+            whole.write_text("")
+        return read_landing(lake.spark, folder, source)
+
+    return {source: land(source) for source in lines}
+
+
 def register_landing(lake: Lake, source: Source, loaded: Export | None = None) -> None:
     """Make the JSON files in ``<source>/landing`` readable as ``<source>_landing``.
 
@@ -57,7 +85,7 @@ def register_landing(lake: Lake, source: Source, loaded: Export | None = None) -
     landing data too, from then on, and so do those in the source's ``typed_table``. Registering
     again changes nothing.
     """
-    files, history = _files_table(source), f"{source.name}_landing_history"
+    files, history = _files_table(source), _history_name(source)
     lake.ensure(files, "raw_line string")
     if loaded:
         lake.register(_export_table(history, loaded, source), source.schema)
@@ -93,10 +121,13 @@ def export_landing(lake: Lake, folder: str) -> Export:
 
 
 def stream_landing(lake: Lake, source: Source) -> DataFrame:
-    """The records of the source's landing folder as a stream."""
+    """All records of the source's landing table as a stream: landed, ingested and loaded ones."""
     reader = lake.spark.readStream.options(**FILE_STREAM_OPTIONS, **TEXT_OPTIONS)
     lines = reader.text(str(lake.root / _files_table(source).folder))
-    return read_records(lines.toDF("raw_line"), source)
+    (lake.root / typed_table(source).folder).make_folder()
+    typed = filter(None, (typed_table(source), lake.layout(_history_name(source))))
+    others = (parquet_stream(lake.spark, str(lake.root / t.folder), source.schema) for t in typed)
+    return union_all([read_records(lines.toDF("raw_line"), source), *others])
 
 
 def landed_lines(lake: Lake, source: Source) -> DataFrame:

@@ -34,8 +34,9 @@ entries AS (
     -- The null key gives an object without keys a row as well.
     FROM (SELECT *, unnest(list_append(json_keys(raw_line), NULL)) AS json_key FROM objects)
 ),
-customer_text_records AS (
+landed_customers AS (
     SELECT
+        landed_ms,
         max(as_text) FILTER (json_key = 'customerName') AS customername,
         max(as_text) FILTER (json_key = 'email') AS email,
         max(as_text) FILTER (json_key = 'phone') AS phone,
@@ -47,23 +48,28 @@ customer_text_records AS (
         max(as_bigint) FILTER (json_key = 'shareWithPublicAsOfDate') AS sharewithpublicasofdate,
         max(as_bigint) FILTER (json_key = 'shareWithFriendsAsOfDate') AS sharewithfriendsasofdate,
         max(as_text) FILTER (json_key = 'shareWithResearchAsOfDate') AS consent_text
-    FROM entries WHERE source = 'customer' GROUP BY file_path, line_no
+    FROM entries WHERE source = 'customer' GROUP BY file_path, line_no, landed_ms
 ),
-customer_records AS (SELECT * EXCLUDE (consent_text) FROM customer_text_records),
-accelerometer_records AS (
+landed_phone AS (
     SELECT
+        landed_ms,
         max(as_text) FILTER (json_key = 'user') AS user_email,
         max(as_bigint) FILTER (json_key = 'timestamp') AS timestamp_ms,
         max(as_double) FILTER (json_key = 'x') AS x,
         max(as_double) FILTER (json_key = 'y') AS y,
         max(as_double) FILTER (json_key = 'z') AS z
-    FROM entries WHERE source = 'accelerometer' GROUP BY file_path, line_no
+    FROM entries WHERE source = 'accelerometer' GROUP BY file_path, line_no, landed_ms
 ),
-step_trainer_records AS (
+landed_device AS (
     SELECT
+        landed_ms,
         max(as_bigint) FILTER (json_key = 'sensorReadingTime') AS sensorreadingtime,
         max(as_text) FILTER (json_key = 'serialNumber') AS serialnumber,
         max(try_cast(as_bigint AS INTEGER)) FILTER (json_key = 'distanceFromObject')
             AS distancefromobject
-    FROM entries WHERE source = 'step_trainer' GROUP BY file_path, line_no
-)
+    FROM entries WHERE source = 'step_trainer' GROUP BY file_path, line_no, landed_ms
+),
+customer_text_records AS (SELECT * EXCLUDE (landed_ms) FROM landed_customers),
+accelerometer_records AS (SELECT * EXCLUDE (landed_ms) FROM landed_phone),
+step_trainer_records AS (SELECT * EXCLUDE (landed_ms) FROM landed_device),
+customer_records AS (SELECT * EXCLUDE (consent_text) FROM customer_text_records)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stridelake.operators.matching import drop_matching
 from stridelake.operators.versions import withdrawn_people
 from stridelake.plans import build, deliveries, layout, release, validation, withdrawal, zones
-from stridelake.plans.clocks import clock_offsets, correct_clocks
+from stridelake.plans.clocks import correct_clocks
 from stridelake.plans.queries import zone_previews
 from stridelake.sources.lake import Lake
 from stridelake.sources.landing import open_with_landing, register_landing
@@ -73,9 +73,10 @@ def test_a_build_that_fails_while_writing_is_resumed_at_that_job(built, sample):
     # A made-up upload that claims to be compressed: the fourth job fails when it gets there.
     upload = built.root / "step_trainer/landing/upload.json.gz"
     upload.write_text("this is not gzip")
+    readings = built.read("step_trainer_trusted").collect()
     with pytest.raises(Exception, match="upload.json.gz"):
         build.build_zones(built)
-    assert not built.has("step_trainer_trusted")
+    assert_same_rows(built.read("step_trainer_trusted"), readings)
     (built.root / "step_trainer/trusted/part-left-over.json").write_text("{}\n")
     before = zone_files(built)
 
@@ -200,15 +201,13 @@ def test_a_backfill_makes_up_the_difference_to_a_rebuild_once(with_readings, odd
         assert_same_rows(with_readings.read("accelerometer_trusted"), rebuilt)
 
 
-def test_a_merged_delivery_gives_the_distinct_readings_of_a_rebuild(built, sample):
-    def readings():
-        rows = built.read("accelerometer_trusted")
-        return rows.withColumn("user_email", F.lower("user_email")).distinct().collect()
-
-    deliveries.merge_delivery(built, sample.delivered(CUSTOMER), sample.delivered(ACCELEROMETER))
-    merged = readings()
-    deliveries.refresh_after_delivery(built, sample.lines_by_source())
-    assert_same_rows(merged, readings())
+def test_stale_records_find_their_place_in_the_history_once(lake, odd):
+    deliveries.start_customer_history(lake, odd.customers.union(odd.delivered(CUSTOMER)))
+    expected = lake.read("customer_history").collect()
+    deliveries.start_customer_history(lake, odd.delivered(CUSTOMER))
+    for _ in range(2):
+        deliveries.merge_customer_history(lake, odd.customers)
+        assert_same_rows(lake.read("customer_history"), expected)
 
 
 def test_a_purge_leaves_no_trace_of_withdrawn_people_in_the_zones(built, sample):
@@ -238,7 +237,9 @@ def test_a_purge_leaves_no_trace_of_withdrawn_people_in_the_zones(built, sample)
 def test_only_clocks_that_are_clearly_off_are_corrected(spark):
     times = [i * i + 300 * i for i in range(40)]
     late = [time + 170 for time in times]
+    far = {f"{ms}": [time + ms for time in times] for ms in (1_600, -3_600_000, 90 * 86_400_000)}
     reported = {"late": late, "right": times, "brief": late[:4], "two clocks": late + times[:20]}
+    reported |= far | {"cut short": far["1600"][1:-5]}
 
     def device_rows(clocks):
         return [(time, serial, 1) for serial in clocks for time in clocks[serial]]
@@ -247,23 +248,35 @@ def test_only_clocks_that_are_clearly_off_are_corrected(spark):
     customers = frame(spark, [("a", serial, 1) for serial in reported], owners)
     phone = frame(spark, [("a", time, 0, 0, 0) for time in times], ACCELEROMETER.schema)
     device = frame(spark, device_rows(reported), STEP_TRAINER.schema)
-    corrected = correct_clocks(device, clock_offsets(device, phone, customers))
-    assert_same_rows(corrected, device_rows(reported | {"late": times}))
+    corrected = correct_clocks(device, phone, customers)
+    mended = dict.fromkeys([*far, "late"], times) | {"cut short": times[1:-5]}
+    assert_same_rows(corrected, device_rows(reported | mended))
+
+
+def test_evenly_spaced_samples_fit_too_many_offsets_to_be_corrected(spark):
+    owners = "email string, serialnumber string, sharewithresearchasofdate bigint"
+    phone = frame(spark, [("a", 300 * i, 0, 0, 0) for i in range(60)], ACCELEROMETER.schema)
+    device = frame(spark, [(300 * i + 1_600, "s", i) for i in range(60)], STEP_TRAINER.schema)
+    assert_same_rows(correct_clocks(device, phone, frame(spark, [("a", "s", 1)], owners)), device)
 
 
 def test_pseudonyms_are_keyed_hashes_that_last_and_keep_the_key_out_of_plans(lake, odd):
-    aligned = zones.training_rows(*odd.readings_and_customers())
-    first = release.pseudonymize(lake, aligned).collect()
-    (key,) = lake.read("pseudonym_key").first()
-
-    def pseudonym(kind, value):
-        return hashlib.sha256(f"{key}:{kind}_id:{value}".encode()).hexdigest()[:32]
-
-    expected = [
-        (pseudonym("person", email), pseudonym("device", serial), time, x, y, z, distance)
-        for email, time, x, y, z, serial, _, distance in aligned.collect()
-    ]
-    second = release.pseudonymize(lake, aligned)
-    assert_same_rows(first, expected)
-    assert_same_rows(second, expected)
-    assert key not in physical_plan(second)
+    lake.publish(zones.MACHINE_LEARNING_CURATED, zones.training_rows(*odd.readings_and_customers()))
+    aligned = lake.read("machine_learning_curated")
+    first = release.publish_release(lake).collect()
+    (own_key,) = lake.read("pseudonym_key").first()
+
+    def expected(key):
+        def pseudonym(kind, value):
+            return hashlib.sha256(f"{key}:{kind}_id:{value}".encode()).hexdigest()[:32]
+
+        return [
+            (pseudonym("user", email), *phone, pseudonym("device", serial), time, distance)
+            for email, *phone, serial, time, distance in aligned.collect()
+        ]
+
+    assert_same_rows(first, expected(own_key))
+    assert_same_rows(release.publish_release(lake), first)
+    # This key is made up for the test.
+    assert_same_rows(release.publish_release(lake, "another"), expected("another"))
+    assert own_key not in release.pseudonymize(aligned, own_key)._jdf.queryExecution().toString()
