@@ -2,10 +2,13 @@
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_CONCURRENT_MOVES = 32
+
 
 class Location:
     """A fully qualified path. ``str()`` gives the form that Spark's readers and writers take."""
@@ -67,12 +70,19 @@ class Location:
             stream.close()
 
     def move_files_to(self, folder: "Location") -> None:
-        """Move the data files of this folder into another one on the same file system."""
-        for name in self.names():
+        """Move the data files of this folder into another one on the same file system.
+
+        Many moves run at once, since on an object store each of them is a copy.
+        """
+
+        def move(name: str) -> None:
             origin = self._hadoop_path(self._path, name)
             if not self._fs.rename(origin, self._hadoop_path(folder._path, name)):
                 raise OSError(f"could not move {name} from {self} to {folder}")
 
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+            list(pool.map(move, self.names()))
+
     def new_folder(self, prefix: str) -> "Location":
         """Make a folder with a name of its own below this one."""
         folder = self / f"{prefix}_{uuid.uuid4().hex}"

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.times import utc_date
+from stridelake.functions.times import MINUTE_MS, slot, utc_date
 from stridelake.operators.alignment import timed_device_readings
 from stridelake.operators.bags import new_distinct_rows
+from stridelake.operators.matching import keep_sharing
 from stridelake.operators.partitions import distinct_values
 from stridelake.sources.lake import Lake, Table
 from stridelake.sources.landing import typed_table
@@ -68,12 +69,17 @@ def drop_resent_readings(lake: Lake, device_stream: DataFrame) -> None:
     """Append to ``step_trainer_distinct`` each device reading that it does not hold yet.
 
     The table is its own memory, so a copy is dropped however late it comes, and a batch that is
-    handed over again adds only what its first attempt left out.
+    handed over again adds only what its first attempt left out. A batch is compared only with the
+    stored readings of its own devices and minutes.
     """
+    minute = F.xxhash64("serialnumber", slot(STEP_TRAINER.time, MINUTE_MS))
 
     def handle(batch: Batch) -> None:
-        stored = batch.stored(DISTINCT_READINGS, distinct_values(batch.rows, F.col("reading_date")))
-        batch.lake.append(DISTINCT_READINGS, new_distinct_rows(batch.rows, stored))
+        with cached(batch.rows) as new:
+            stored = batch.stored(DISTINCT_READINGS, distinct_values(new, F.col("reading_date")))
+            nearby = keep_sharing(stored, minute, new, minute)
+            with cached(new_distinct_rows(new, nearby)) as unseen:
+                batch.lake.append(DISTINCT_READINGS, unseen)
 
     date = utc_date(STEP_TRAINER.time)
     stream = timed_device_readings(device_stream).withColumn("reading_date", date)

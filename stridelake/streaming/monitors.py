@@ -10,7 +10,7 @@ from stridelake.functions.times import HOUR_MS, slot_start, utc_date
 from stridelake.operators import sessions
 from stridelake.operators.alignment import DEVICE_INSTANT, timed_device_readings
 from stridelake.operators.partitions import among, distinct_values
-from stridelake.operators.versions import consent_state, latest_record
+from stridelake.operators.versions import by_person, consent_state, latest_record
 from stridelake.plans.zones import consenting_people
 from stridelake.sources.lake import Lake, Table
 from stridelake.sources.scratch import cached
@@ -21,10 +21,9 @@ HOURLY_PEOPLE = Table("hourly_people", "monitors/hourly_people", partition_by=("
 DEVICE_SESSIONS = Table(
     "device_sessions", "monitors/device_sessions", partition_by=("within_date",)
 )
-CONSENT_STATE = Table("consent_state", "monitors/consent_state", partition_by=("bucket",))
+CONSENT_CHANGES = Table("consent_changes", "monitors/consent_changes")
 
-# Part of the stored layout: a table cannot be carried on with another number.
-_CONSENT_BUCKETS = 32
+_CONSENT_RECORD = ["lastupdatedate", RESEARCH_CONSENT]
 
 
 def monitor_hourly_consent(lake: Lake, phone_stream: DataFrame, customers: DataFrame) -> None:
@@ -87,34 +86,36 @@ def monitor_device_sessions(lake: Lake, device_stream: DataFrame) -> None:
     run_stream(lake, DEVICE_SESSIONS.name, stream, {DEVICE_SESSIONS: schema}, handle)
 
 
-def monitor_consent(lake: Lake, customer_stream: DataFrame) -> None:
-    """Keep ``consent_state``: each person's consent, as ``given``, ``withdrawn`` or ``none``.
+def monitor_consent(lake: Lake, customer_stream: DataFrame, compact_every: int = 32) -> None:
+    """Keep the table ``consent_changes``, from which ``current_consent`` reads everyone's state.
+
+    A batch inserts or updates its people by appending one row for each, and touches nobody else.
+    After ``compact_every`` batches the table is folded into one row per person. Repeated rows
+    change nothing, so a batch can be handed over again.
+    """
+
+    def handle(batch: Batch) -> None:
+        arrived = batch.rows.withColumn("consent_state", F.lit("none"))
+        batch.lake.append(CONSENT_CHANGES, _per_person(arrived))
+        if (batch.number + 1) % compact_every == 0:
+            batch.lake.rewrite(CONSENT_CHANGES, current_consent(batch.lake))
+
+    schema = f"email string, lastupdatedate bigint, {RESEARCH_CONSENT} bigint, consent_state string"
+    stream = customer_stream.select("email", *_CONSENT_RECORD)
+    run_stream(lake, "consent_state", stream, {CONSENT_CHANGES: schema}, handle)
+
+
+def current_consent(lake: Lake) -> DataFrame:
+    """Each person's ``consent_state``: ``given``, ``withdrawn`` or ``none``.
 
     The latest record decides. A stale one never displaces it, but may show that there was a
     consent to withdraw.
     """
-    record = ["lastupdatedate", RESEARCH_CONSENT]
-    state = consent_state(has_consent() | (F.col("consent_state") == "withdrawn"))
+    return _per_person(lake.read(CONSENT_CHANGES.name))
 
-    def handle(batch: Batch) -> None:
-        with cached(batch.rows) as new:
-            buckets = distinct_values(new, F.col("bucket"))
-            people = (
-                batch.stored(CONSENT_STATE, buckets)
-                .unionByName(new, allowMissingColumns=True)
-                .groupBy("email", "bucket")
-                .agg(latest_record(record).alias("latest"), state.alias("consent_state"))
-                .select("email", "latest.*", "consent_state", "bucket")
-            )
-            batch.revise(CONSENT_STATE, buckets, people)
 
-    schema = (
-        f"email string, lastupdatedate bigint, {RESEARCH_CONSENT} bigint,"
-        " consent_state string, bucket int"
-    )
-    stream = (
-        customer_stream.where(F.col("email").isNotNull())
-        .select(fold("email"), *record)
-        .withColumn("bucket", F.pmod(F.hash("email"), F.lit(_CONSENT_BUCKETS)))
-    )
-    run_stream(lake, CONSENT_STATE.name, stream, {CONSENT_STATE: schema}, handle)
+def _per_person(changes: DataFrame) -> DataFrame:
+    state = consent_state(has_consent() | (F.col("consent_state") == "withdrawn"))
+    latest = latest_record(_CONSENT_RECORD)
+    people = by_person(changes).agg(latest.alias("latest"), state.alias("consent_state"))
+    return people.select("email", "latest.*", "consent_state")

@@ -1,7 +1,10 @@
 """The incremental jobs, run over the tables of an export folder into a new scratch lake."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.models import holdout
 from stridelake.plans.zones import (
     ACCELEROMETER_TRUSTED,
     CUSTOMER_CURATED,
@@ -14,7 +17,9 @@ from stridelake.sources.lake import Lake, Table
 from stridelake.sources.records import read_records
 from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, SOURCES, STEP_TRAINER
 from stridelake.sources.scratch import materialize
-from stridelake.streaming import ingest, monitors, zones
+from stridelake.streaming import ingest, monitors, scores, zones
+
+log = logging.getLogger(__name__)
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +84,19 @@ def stream_consent_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each person's current research consent from the delivered customer lines."""
     export, lake = Export(spark, data_dir), Lake.scratch(spark)
     monitors.monitor_consent(lake, read_records(export.lines_stream(CUSTOMER), CUSTOMER))
-    return _content(lake, monitors.CONSENT_STATE)
+    return monitors.current_consent(lake)
+
+
+def stream_delivery_step_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the delivered phone readings with a stored step detector, and log its Brier score."""
+    export, lake = Export(spark, data_dir), Lake.scratch(spark)
+    holdout.learn_steps(lake, holdout.examples(*export.readings_and_customers()))
+    phone_stream = read_records(export.lines_stream(ACCELEROMETER), ACCELEROMETER)
+    scores.score_steps(lake, phone_stream, export.customers)
+    scored = _content(lake, scores.STEP_SCORES)
+    tests = holdout.examples(export.delivered(STEP_TRAINER), scored, export.customers)
+    log.info("%s test examples, Brier score %s", *holdout.step_brier_score(lake, tests).first())
+    return scored
 
 
 def _content(lake: Lake, table: Table) -> DataFrame:

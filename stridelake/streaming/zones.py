@@ -7,25 +7,25 @@ that arrive before their owner consents are dropped; ``backfill_late_consent`` r
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.times import utc_date
+from stridelake.functions.times import SECOND_MS, slot, utc_date
 from stridelake.operators.alignment import (
     ALIGNED_SCHEMA,
     timed_device_readings,
     timed_phone_readings,
 )
 from stridelake.operators.bags import new_distinct_rows, union_all
-from stridelake.operators.matching import distinct_keys
+from stridelake.operators.matching import distinct_keys, keep_sharing
 from stridelake.operators.partitions import distinct_values
 from stridelake.operators.skew import lookup_join
 from stridelake.plans import zones
 from stridelake.sources.lake import Lake, Table
-from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, STEP_TRAINER, Source
+from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, SENSORS, STEP_TRAINER, Source
+from stridelake.sources.scratch import materialize
 from stridelake.streaming.batches import Batch, run_stream
 
-# Both sensors' readings so far. Each row fills the columns of one of them.
-SEEN_READINGS = Table(
-    "seen_readings", "step_trainer/seen_readings", partition_by=("reading_date", "batch_no")
-)
+# Both sensors' readings so far. Each row fills the columns of one of them, and says how many
+# copies of it came in which batch.
+SEEN_READINGS = Table("seen_readings", "step_trainer/seen_readings", partition_by=("reading_date",))
 
 
 def follow_phone_readings(lake: Lake, phone_stream: DataFrame, customers: DataFrame) -> None:
@@ -65,32 +65,36 @@ def follow_training_rows(
 ) -> None:
     """Append to ``machine_learning_curated`` each pair of readings when its second half arrives.
 
-    Consenting people's readings wait in ``seen_readings``, where a batch looks up only its own
-    dates. They stay after they have met a partner, since a repeat may still follow.
+    Consenting people's readings wait in ``seen_readings``, of which a batch scans only its own
+    dates and joins only its own seconds. They stay after they have met a partner, since a repeat
+    may still follow.
     """
     table = zones.MACHINE_LEARNING_CURATED
+    second = F.coalesce(*(slot(sensor.time, SECOND_MS) for sensor in SENSORS))
 
     def pairs(device_side: DataFrame, phone_side: DataFrame) -> DataFrame:
         device, phone = _of(STEP_TRAINER, device_side), _of(ACCELEROMETER, phone_side)
         return zones.training_rows(device, phone, customers)
 
     def handle(batch: Batch) -> None:
-        arrived = _of_consenting(batch.rows, customers).withColumn("batch_no", F.lit(batch.number))
-        batch.lake.replace_partitions(SEEN_READINGS, arrived)
-
-        is_new = F.col("batch_no") == batch.number
-        written = batch.lake.partitions(SEEN_READINGS).where(is_new)
-        seen = batch.stored(SEEN_READINGS, distinct_values(written, F.col("reading_date")))
-        new, old = seen.where(is_new), seen.where(~is_new)
-        completed = pairs(new, seen)
-        batch.append(table, completed if old.isEmpty() else completed.union(pairs(old, new)))
+        arrived = _of_consenting(batch.rows, customers).groupBy(*batch.rows.columns)
+        number = F.lit(batch.number).cast("long").alias("batch_no")
+        new = materialize(arrived.agg(F.count("*").alias("copies"), number))
+        completed = pairs(new, new)
+        if batch.number:
+            stored = batch.stored(SEEN_READINGS, distinct_values(new, F.col("reading_date")))
+            earlier = stored.where(F.col("batch_no") < batch.number)
+            # A batch that was handed over twice has appended the same rows twice.
+            old = materialize(keep_sharing(earlier, second, new, second).distinct())
+            completed = union_all([completed, pairs(new, old), pairs(old, new)])
+        batch.append(table, completed)
+        batch.lake.append(SEEN_READINGS, new)
 
     readings = union_all([timed_device_readings(device_stream), timed_phone_readings(phone_stream)])
-    date = F.coalesce(utc_date("sensorreadingtime"), utc_date("timestamp_ms"))
-    stream = readings.withColumn("reading_date", date)
+    stream = readings.withColumn("reading_date", F.coalesce(*(utc_date(s.time) for s in SENSORS)))
     tables = {
         table: ALIGNED_SCHEMA,
-        SEEN_READINGS: f"{ALIGNED_SCHEMA}, reading_date date, batch_no bigint",
+        SEEN_READINGS: f"{ALIGNED_SCHEMA}, copies bigint, batch_no bigint, reading_date date",
     }
     run_stream(lake, table.name, stream, tables, handle)
 
@@ -105,4 +109,6 @@ def _of_consenting(readings: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _of(sensor: Source, readings: DataFrame) -> DataFrame:
-    return readings.where(F.col(sensor.key).isNotNull()).select(*sensor.columns)
+    own = readings.where(F.col(sensor.key).isNotNull())
+    copies = own.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return copies.select(*sensor.columns)

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, the batch cuts and the stops."""
 
+import math
 import os
 import random
 from collections.abc import Callable
@@ -10,16 +11,24 @@ from pyspark.errors import StreamingQueryException
 
 from stridelake.definitions import definition
 from stridelake.functions.times import DAY_MS, MINUTE_MS
-from stridelake.plans.zones import ACCELEROMETER_TRUSTED, curated_customers
+from stridelake.models import holdout
+from stridelake.operators.matching import keep_sharing
+from stridelake.plans.zones import ACCELEROMETER_TRUSTED, curated_customers, trusted_phone_readings
 from stridelake.sources.export import Export
 from stridelake.sources.lake import Lake, Table
 from stridelake.sources.landing import register_landing, stream_landing
 from stridelake.sources.location import Location
 from stridelake.sources.records import classify_lines, read_records
 from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, SOURCES, STEP_TRAINER
-from stridelake.streaming import batches, ingest, monitors, zones
+from stridelake.streaming import batches, ingest, monitors, scores, zones
 from tests.odd_export import MIDNIGHT, odd_tables
-from tests.support import add_to_export, assert_matches_sql, assert_same_rows, files_in
+from tests.support import (
+    add_to_export,
+    assert_matches_sql,
+    assert_same_rows,
+    files_in,
+    physical_plan,
+)
 
 
 @dataclass(frozen=True)
@@ -72,7 +81,7 @@ CASES = {
         lambda lake, new, whole: monitors.monitor_device_sessions(lake, device(new)),
     ),
     "stream_consent_state": Case(
-        "consent_state",
+        "consent_changes",
         lambda lake, new, whole: monitors.monitor_consent(
             lake, read_records(new.lines_stream(CUSTOMER), CUSTOMER)
         ),
@@ -90,7 +99,7 @@ def stop_before_commit(patch):
 
         batches.run_stream(lake, name, stream, tables, handle_and_stop)
 
-    for module in (ingest, monitors, zones):
+    for module in (ingest, monitors, scores, zones):
         patch.setattr(module, "run_stream", run_and_stop)
 
 
@@ -115,7 +124,8 @@ def test_a_stopped_stream_neither_loses_nor_doubles_input(name, lake, odd, tmp_p
     case = CASES[name]
     deliver_in_two_halves(lake, tmp_path, lambda export: case.run(lake, export, odd))
     layout = lake.current(Table(case.table, "")).partition_by
-    result = lake.read(case.table).drop(*layout)
+    is_log = case.table == monitors.CONSENT_CHANGES.name
+    result = monitors.current_consent(lake) if is_log else lake.read(case.table).drop(*layout)
     assert_matches_sql(result, definition("streaming", name), odd.folder)
 
 
@@ -135,6 +145,77 @@ def test_ingest_accounts_for_every_line_once(lake, odd, tmp_path):
         assert_same_rows(set_aside.drop("source"), malformed.select(*lines.columns))
 
 
+def test_every_trusted_reading_is_scored_once_by_the_stored_model(lake, odd, tmp_path):
+    examples = holdout.examples(*odd.readings_and_customers())
+    holdout.learn_steps(lake, examples)
+    deliver_in_two_halves(
+        lake, tmp_path, lambda new: scores.score_steps(lake, phone(new), odd.customers)
+    )
+    scored = lake.read("step_scores")
+    trusted = trusted_phone_readings(odd.phone_readings, odd.customers)
+    assert_same_rows(scored.drop("probability"), trusted)
+    for *axes, probability in scored.select("x", "y", "z", "probability").collect():
+        is_complete = all(axis is not None and math.isfinite(axis) for axis in axes)
+        assert 0 <= probability <= 1 if is_complete else probability is None
+    assert holdout.step_brier_score(lake, examples).first().brier_score < 0.25
+
+
+@pytest.mark.parametrize(
+    ("name", "module", "stored_rows"),
+    [("stream_distinct_readings", ingest, 1), ("stream_machine_learning_curated", zones, 2)],
+)
+def test_a_late_reading_is_joined_with_its_neighbours_and_not_its_whole_day(
+    spark, lake, tmp_path, monkeypatch, name, module, stored_rows
+):
+    times, compared = range(0, DAY_MS, MINUTE_MS), []
+    day = {
+        "customer_landing": [(None, "ann", None, None, "a", None, None, 1, None, None)],
+        "accelerometer_landing": [("ann", time, 0.0, 0.0, 0.0) for time in times],
+        "step_trainer_landing": [(time, "a", 1) for time in times],
+    }
+    export = Export(spark, add_to_export(tmp_path, day))
+    CASES[name].run(lake, export, export)
+
+    def watched(*arguments):
+        nearby = keep_sharing(*arguments)
+        compared.append((nearby.count(), "hashpartitioning" in physical_plan(nearby)))
+        return nearby
+
+    monkeypatch.setattr(module, "keep_sharing", watched)
+    add_to_export(tmp_path, {"step_trainer_landing": [(times[9], "a", 2)]})
+    CASES[name].run(lake, export, export)
+    assert compared == [(stored_rows, False)]
+    assert lake.read(CASES[name].table).count() == len(times) + 1
+
+
+def test_new_consent_leaves_the_stored_files_alone_until_they_are_compacted(spark, lake, tmp_path):
+    def deliver(date, consent, emails):
+        records = [(None, e, None, None, None, None, date, consent, None, None) for e in emails]
+        export = Export(spark, add_to_export(tmp_path, {"customer_landing": records}))
+        monitors.monitor_consent(lake, export.landing_stream(CUSTOMER), compact_every=3)
+        return files_in(lake, "monitors").items()
+
+    assert deliver(1, 1, "abc") < deliver(2, None, "a")
+    deliver(3, None, "d")
+    states = lake.read("consent_changes").select("email", "consent_state")
+    assert_same_rows(states, [("a", "withdrawn"), ("b", "given"), ("c", "given"), ("d", "none")])
+
+
+def test_a_landing_stream_holds_loaded_ingested_and_landed_rows(spark, lake, tmp_path):
+    reading = '{"serialNumber":"a","sensorReadingTime":%d}'
+    tables = {
+        "step_trainer_landing": [(1, "a", 0)],
+        "step_trainer_lines": [("f", 1, 0, reading % 2)],
+    }
+    export = Export(spark, add_to_export(tmp_path, tables))
+    register_landing(lake, STEP_TRAINER, loaded=export)
+    ingest.drop_resent_readings(lake, stream_landing(lake, STEP_TRAINER))
+    ingest.ingest_lines(lake, {STEP_TRAINER: export.lines_stream(STEP_TRAINER)})
+    (lake.root / "step_trainer/landing/new.json").write_text(reading % 3)
+    ingest.drop_resent_readings(lake, stream_landing(lake, STEP_TRAINER))
+    assert sorted(row[0] for row in lake.read("step_trainer_distinct").collect()) == [1, 2, 3]
+
+
 def test_a_stop_between_staging_and_moving_loses_nothing(lake, odd, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(Location, "move_files_to", lambda *folders: 1 / 0)
