@@ -11,15 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.models import holdout
 from stridelake.operators.named_sql import sql_over
-from stridelake.plans import build, deliveries, layout, release, validation, withdrawal, zones
+from stridelake.plans import (
+    build,
+    deliveries,
+    layout,
+    merge,
+    release,
+    validation,
+    withdrawal,
+    zones,
+)
 from stridelake.session import start_session
 from stridelake.sources import landing
 from stridelake.sources.export import Export
 from stridelake.sources.lake import Lake, LakeError
 from stridelake.sources.location import Location
 from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, SOURCES, STEP_TRAINER
-from stridelake.sources.scratch import materialize, scratch_scope
-from stridelake.streaming import batches, ingest, monitors
+from stridelake.sources.scratch import scratch_scope
+from stridelake.streaming import batches, ingest, monitors, scores
 from stridelake.streaming import zones as zone_streams
 
 log = logging.getLogger(__name__)
@@ -54,6 +63,7 @@ _STREAMS = {
     "hourly_consent": (monitors.monitor_hourly_consent, [ACCELEROMETER], ["customer_landing"]),
     "device_sessions": (monitors.monitor_device_sessions, [STEP_TRAINER], []),
     "consent_state": (monitors.monitor_consent, [CUSTOMER], []),
+    "step_scores": (scores.score_steps, [ACCELEROMETER], ["customer_landing"]),
 }
 
 _ZONE_TABLES = {table.name: table for table in zones.ZONE_TABLES}
@@ -83,10 +93,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     app_name = f"stridelake {args.command} {vars(args).get('name', '')}".strip()
     spark = spark or start_session(app_name, dict(args.conf))
     try:
-        if args.command == "query":
-            _hand_over(named_queries()[args.name](spark, args.export), args)
-        else:
-            with scratch_scope(spark):
+        with scratch_scope(spark):
+            if args.command == "query":
+                _hand_over(named_queries()[args.name](spark, args.export), args)
+            else:
                 _hand_over(args.run(_open_lake(spark, args), args), args)
     except validation.InvalidZones as error:
         log.error("%s", error)
@@ -121,12 +131,12 @@ def _register(lake: Lake, args: argparse.Namespace) -> None:
 
 def _job(lake: Lake, args: argparse.Namespace) -> None:
     """Run one zone job by itself."""
-    zones.run_job(lake, args.name)
+    zones.run_job(lake, args.name, args.duplicates)
 
 
-def _build(lake: Lake, _: argparse.Namespace) -> None:
+def _build(lake: Lake, args: argparse.Namespace) -> None:
     """Rebuild all zones from the landing data, and validate them."""
-    build.build_zones(lake)
+    build.build_zones(lake, args.duplicates)
     validation.require_valid_zones(lake)
 
 
@@ -136,13 +146,18 @@ def _resume(lake: Lake, _: argparse.Namespace) -> None:
     validation.require_valid_zones(lake)
 
 
-def _validate(lake: Lake, _: argparse.Namespace) -> None:
+def _validate(lake: Lake, args: argparse.Namespace) -> None:
     """Check the stored zones."""
-    validation.require_valid_zones(lake)
+    validation.require_valid_zones(lake, args.output)
+
+
+def _evidence(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Show the checks that validate has kept in a folder, and what changed from run to run."""
+    return validation.validation_history(lake.spark, args.folder).orderBy("run_no", "check_name")
 
 
 def _reconcile(lake: Lake, _: argparse.Namespace) -> DataFrame:
-    """Count the rows that each zone job would add and remove if it ran now."""
+    """Count the rows that a rebuild would add to and remove from each zone table."""
     return validation.reconcile_zones(lake)
 
 
@@ -155,6 +170,8 @@ def _sql(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Run a SQL statement over the lake's tables."""
     tables = lake.spark.catalog.listTables(lake.database)
     bound = {table.name: lake.read(table.name) for table in tables if not table.isTemporary}
+    if monitors.CONSENT_CHANGES.name in bound:
+        bound["consent_state"] = monitors.current_consent(lake)
     return sql_over(lake.spark, args.statement, bound)
 
 
@@ -167,15 +184,25 @@ def _quarantine(lake: Lake, _: argparse.Namespace) -> DataFrame:
 def _deliver(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Land the lines of an export, rebuild all zones and validate them."""
     lines = Export(lake.spark, args.export).lines_by_source()
-    sizes = deliveries.refresh_after_delivery(lake, lines)
+    sizes = merge.refresh_after_delivery(lake, lines)
     validation.require_valid_zones(lake)
     return sizes
 
 
-def _merge(lake: Lake, args: argparse.Namespace) -> None:
-    """Merge the customer and phone lines of an export into the stored tables, without a rebuild."""
-    delivery = Export(lake.spark, args.export)
-    deliveries.merge_delivery(lake, delivery.delivered(CUSTOMER), delivery.delivered(ACCELEROMETER))
+def _merge(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Land the lines of an export and bring all zones up to date, without a rebuild."""
+    return merge.merge_delivery(lake, Export(lake.spark, args.export).lines_by_source())
+
+
+def _customers(lake: Lake, args: argparse.Namespace) -> None:
+    """Store customer_latest and customer_history, or merge the lines of an export into them."""
+    if args.export:
+        delivered = Export(lake.spark, args.export).delivered(CUSTOMER)
+        deliveries.upsert_customers(lake, delivered)
+        deliveries.merge_customer_history(lake, delivered)
+    else:
+        deliveries.start_latest_customers(lake, lake.read(CUSTOMER.landing_table))
+        deliveries.start_customer_history(lake, lake.read(CUSTOMER.landing_table))
 
 
 def _ingest(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -210,13 +237,13 @@ def _partition(lake: Lake, args: argparse.Namespace) -> None:
 
 def _train(lake: Lake, _: argparse.Namespace) -> DataFrame:
     """Store the distance and step models, and show their errors on held-out days."""
-    examples = holdout.examples(*map(lake.read, zones.TRAINING_INPUTS))
-    return holdout.train_both(lake, materialize(examples))
+    return holdout.train_both(lake, holdout.examples(*map(lake.read, zones.TRAINING_INPUTS)))
 
 
-def _release(lake: Lake, _: argparse.Namespace) -> DataFrame:
-    """Give out the training table with pseudonyms for emails and serial numbers."""
-    return release.pseudonymize(lake, lake.read(zones.MACHINE_LEARNING_CURATED.name))
+def _release(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Store and give out the training table with pseudonyms for emails and serial numbers."""
+    key = Location(lake.spark, args.key_file).read_text().strip() if args.key_file else None
+    return release.publish_release(lake, key)
 
 
 def _follow(lake: Lake, args: argparse.Namespace) -> None:
@@ -254,6 +281,13 @@ def _parser() -> argparse.ArgumentParser:
     with_result = argparse.ArgumentParser(add_help=False)
     with_result.add_argument("--output", help="write the whole result to this new Parquet folder")
     with_result.add_argument("--show", type=int, default=100, help="otherwise, the rows to print")
+    training = argparse.ArgumentParser(add_help=False)
+    training.add_argument(
+        "--duplicates",
+        choices=zones.DUPLICATE_SETTINGS,
+        default="keep_all",
+        help="what the training job does about repeated rows",
+    )
 
     def lake_command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = run.__name__.lstrip("_")
@@ -262,23 +296,25 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     lake_command(_register).add_argument("--loaded", help="an export with earlier landing data")
-    lake_command(_job).add_argument("name", choices=[job.name for job in zones.JOBS])
-    lake_command(_build)
+    lake_command(_job, training).add_argument("name", choices=[job.name for job in zones.JOBS])
+    lake_command(_build, training)
     lake_command(_resume)
-    lake_command(_validate)
+    lake_command(_validate).add_argument("--output", help="a folder that keeps every run's checks")
+    lake_command(_evidence, with_result).add_argument("folder")
     lake_command(_reconcile, with_result)
     lake_command(_preview, with_result).add_argument("tables", nargs="+")
     lake_command(_sql, with_result).add_argument("statement")
     lake_command(_quarantine, with_result)
     lake_command(_deliver, with_result).add_argument("export")
-    lake_command(_merge).add_argument("export")
+    lake_command(_merge, with_result).add_argument("export")
+    lake_command(_customers).add_argument("export", nargs="?")
     lake_command(_ingest, with_result).add_argument("export")
     lake_command(_purge, with_result)
     lake_command(_convert).add_argument("name", choices=_ZONE_TABLES)
     lake_command(_compact).add_argument("name", choices=_ZONE_TABLES)
     lake_command(_partition).add_argument("--date", type=datetime.date.fromisoformat)
     lake_command(_train, with_result)
-    lake_command(_release, with_result)
+    lake_command(_release, with_result).add_argument("--key-file", help="a file with a secret key")
     follow = lake_command(_follow)
     follow.add_argument("name", choices=_STREAMS)
     follow.add_argument("--restart", action="store_true", help="empty the table and start over")

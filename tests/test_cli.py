@@ -6,6 +6,8 @@ from uuid import uuid4
 import pytest
 
 from stridelake.cli import main
+from stridelake.plans.validation import validation_history
+from stridelake.sources.scratch import shared_folder
 from tests.support import add_to_export
 
 # A made-up delivery: one person who consents and one who does not.
@@ -55,8 +57,25 @@ def test_build_inspect_and_validate(spark, run, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert "Ann@x.example" in printed and "malformed" in printed and "bob@" not in printed
 
+    evidence = str(tmp_path / "evidence")
+    assert run("validate", "--output", evidence) == 0
     (tmp_path / "step_trainer/trusted/stray.json").write_text('{"serialnumber":"b"}')
-    assert run("validate") == run("resume") == 1
+    assert run("validate", "--output", evidence) == run("resume") == 1
+    changed = validation_history(spark, evidence).where("observed_change <> 0")
+    assert sorted(changed.collect()) == [
+        (2, "orphan_step_rows", 1, 0, False, 1),
+        (2, "step_trainer_trusted_count", 2, None, None, 1),
+    ]
+
+
+def test_the_build_and_the_single_job_take_a_setting_for_duplicates(spark, run, tmp_path):
+    (tmp_path / "step_trainer/landing/again.json").write_text(json.dumps(FILES["step_trainer"][0]))
+    training = str(tmp_path / "step_trainer/curated")
+    assert run("build", "--duplicates", "one_row_per_key") == 0
+    assert spark.read.parquet(training).collect() == [TRAINING_ROW]
+    assert run("merge", add_to_export(tmp_path / "delivery", {})) == 2
+    assert run("job", "machine_learning_curated", "--duplicates", "keep_all") == 0
+    assert spark.read.parquet(training).collect() == [TRAINING_ROW] * 2
 
 
 def test_follow_the_landing_folders(spark, run, tmp_path):
@@ -98,6 +117,9 @@ def test_named_queries_run_on_an_export_of_the_lake(spark, run, tmp_path, capsys
     words = ["query", "orphan_step_readings", "--export", export, "--output", output]
     assert main(words, spark) == 0
     assert spark.read.parquet(output).collect() == [("b", "no_consent", 1)]
+    scratch = shared_folder(spark).names()
+    assert main(["query", "customer_landing_to_trusted", "--export", export], spark) == 0
+    assert shared_folder(spark).names() == scratch
     assert main(["queries"]) == 0
     assert "orphan_step_readings" in capsys.readouterr().out
 
