@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelake.llm.sieve import sieve
 from stridelake.llm.tasks import Columns, store
 from stridelake.llm.words import GOLDEN, as_lists, mix
 from stridelake.operators.skew import lookup_join
@@ -29,7 +30,7 @@ _MAX_DEPTH = 12
 
 @dataclass(frozen=True)
 class Forest:
-    """Two texts of similarity ``threshold`` meet with probability ``recall``; closer ones more often.
+    """Two texts of similarity ``threshold`` or more meet at least with probability ``recall``.
 
     A node of over ``crowd`` texts is crowded. A stem of over ``max_sorted`` texts is too much to
     sort in one task, and counts as crowded throughout.
@@ -103,8 +104,9 @@ class Forest:
         """
         label = F.inline(F.arrays_zip("stems", "twigs")).alias("stem", "twig")
         leaves = texts.select("doc", label)
-        stems = leaves.groupBy("stem").agg(F.count("*").alias("texts")).where(F.col("texts") > 1)
-        paths = self._shorten(lookup_join(leaves, store(stems), "stem"))
+        stems = store(leaves.groupBy("stem").agg(F.count("*").alias("texts")).where("texts > 1"))
+        accompanied, _ = sieve(leaves, F.col("stem"), stems.select("stem"))
+        paths = self._shorten(lookup_join(accompanied, stems, "stem"))
 
         reached = paths.groupBy("doc").agg(
             F.count_if(~F.col("level").eqNullSafe(0)).alias("avoided"),
@@ -121,7 +123,8 @@ class Forest:
                 lambda level: F.xxhash64(path["stem"], level, _prefix(path["twig"], level)),
             )
 
-        return reached.select("doc", F.explode(F.flatten(F.transform("paths", stops))).alias("node"))
+        nodes = F.flatten(F.transform("paths", stops))
+        return reached.select("doc", F.explode(nodes).alias("node"))
 
     def _shorten(self, leaves: DataFrame) -> DataFrame:
         """Add the ``level`` below the stem of each leaf's highest uncrowded node; null if none.

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stridelake.llm.documents import KEY_TYPE, attach, document_key, id_of, keyed
 from stridelake.llm.forest import Forest
+from stridelake.llm.sieve import sieve
 from stridelake.llm.tasks import Columns, map_groups, map_texts, store
 from stridelake.llm.words import Texts, shingles
 from stridelake.operators.components import connected_components
@@ -63,9 +64,9 @@ class JaccardJoin:
             .agg(F.min("doc").alias("doc"), F.count("*").alias("copies"), *alike)
         )
         trips = store(_trips(store(_blocks(store(forest.nodes(texts)), texts, block_weight))))
+        travelling, _ = sieve(keyed(docs), F.col("doc"), trips.select("doc"))
         tiles = (
-            keyed(docs)
-            .join(trips, "doc")
+            travelling.join(trips, "doc")
             .dropDuplicates(["doc"])
             .withColumn("other", F.explode("others"))
             .select(
@@ -105,13 +106,20 @@ class JaccardJoin:
 
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """Of the indexed ``docs``, the one row of each class that has its smallest id."""
-        keepers = self._classified().where(F.col("doc") == F.col("root")).select("doc").distinct()
-        kept, facts = attach(docs, store(keepers), "inner")
+        fates = self._classified().groupBy("doc", (F.col("doc") == F.col("root")).alias("stays"))
+        affected = store(fates.count().where(~F.col("stays") | (F.col("count") > 1)))
+        doubtful, untouched = sieve(docs, document_key(), affected.select("doc"))
+        judged, facts = attach(doubtful, affected, "left")
         # Repeated rows may differ in other columns. Their hash makes the choice repeatable.
-        others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name != "text"]
-        repeats = Window.partitionBy(document_key()).orderBy(F.hash(F.struct(others).cast("string")))
-        numbered = kept.withColumn(facts, F.row_number().over(repeats))
-        return numbered.where(F.col(facts) == 1).drop(facts)
+        whole_row = F.xxhash64(F.struct("*").cast("string"))
+        repeats = Window.partitionBy(document_key()).orderBy(facts)
+        firsts = (
+            judged.where(~F.col(facts)["stays"].eqNullSafe(False))
+            .withColumn(facts, whole_row)
+            .withColumn(facts, F.row_number().over(repeats))
+            .where(F.col(facts) == 1)
+        )
+        return untouched.union(firsts.drop(facts))
 
     def _classified(self) -> DataFrame:
         schema = f"doc {KEY_TYPE}, leader {KEY_TYPE}, links long"
@@ -161,8 +169,8 @@ def _blocks(nodes: DataFrame, texts: DataFrame, block_weight: int) -> DataFrame:
 
     Its home is the first text that it meets in any node. Heavy homes are dealt into several blocks.
     """
-    named = nodes.groupBy("node").agg(F.min(F.xxhash64("doc")).alias("first"), F.count("*"))
-    shared = lookup_join(nodes, named.where(F.col("count(1)") > 1).select("node", "first"), "node")
+    first = F.when(F.count("*") > 1, F.min(F.xxhash64("doc")))
+    shared = lookup_join(nodes, nodes.groupBy("node").agg(first.alias("first")).dropna(), "node")
     homes = shared.groupBy("doc").agg(
         F.min("first").alias("home"), F.collect_list("node").alias("nodes")
     )
@@ -230,8 +238,11 @@ def _overlaps(size: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
 def _list_links(threshold: float, shingle_words: int, tile: pa.Table) -> Columns:
     tile, similarity = _verify(threshold, shingle_words, tile)
     first, second = np.nonzero(np.triu(similarity))
-    docs = tile["doc"]
-    return {"doc": docs.take(first), "other": docs.take(second), "jaccard": similarity[first, second]}
+    return {
+        "doc": tile["doc"].take(first),
+        "other": tile["doc"].take(second),
+        "jaccard": similarity[first, second],
+    }
 
 
 def _sum_links(threshold: float, shingle_words: int, tile: pa.Table) -> Columns:
