@@ -12,25 +12,23 @@ nothing. Repeated rows count as copies. Other odd rows are treated as the packag
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelake.llm import blocks
 from stridelake.llm.documents import KEY_TYPE, attach, document_key, id_of, keyed
 from stridelake.llm.forest import Forest
 from stridelake.llm.sieve import sieve
-from stridelake.llm.tasks import Columns, map_groups, map_texts, store
+from stridelake.llm.tasks import Columns, map_groups, map_texts, store, store_only
 from stridelake.llm.words import Texts, shingles
 from stridelake.operators.components import connected_components
 from stridelake.operators.skew import lookup_join
 
-# A text weighs its words and this much more, which bounds a block's texts as well as its words.
-_TEXT_WEIGHT = 1000
-
 # The most cells of a table of texts by shingles that a task holds at a time.
 _MATRIX_CELLS = 1 << 22
 
@@ -39,11 +37,13 @@ _MATRIX_CELLS = 1 << 22
 class JaccardJoin:
     """The candidates of a corpus, from which its links and classes are computed."""
 
+    docs: DataFrame
     rows: DataFrame
     texts: DataFrame
-    tiles: DataFrame
+    homes: DataFrame
     threshold: float
     shingle_words: int
+    block_weight: int
 
     @classmethod
     def of(
@@ -63,19 +63,14 @@ class JaccardJoin:
             .groupBy("digest")
             .agg(F.min("doc").alias("doc"), F.count("*").alias("copies"), *alike)
         )
-        trips = store(_trips(store(_blocks(store(forest.nodes(texts)), texts, block_weight))))
-        travelling, _ = sieve(keyed(docs), F.col("doc"), trips.select("doc"))
-        tiles = (
-            travelling.join(trips, "doc")
-            .dropDuplicates(["doc"])
-            .withColumn("other", F.explode("others"))
-            .select(
-                F.least("block", "other").alias("low"),
-                F.greatest("block", "other").alias("high"),
-                *("block", "doc", "copies", "text"),
-            )
-        )
-        return cls(rows, texts, tiles, forest.threshold, shingle_words)
+        homes = blocks.find_homes(store(forest.nodes(texts)))
+        homes = store(homes.join(texts.select("doc", "n_words", "copies"), "doc"))
+        return cls(docs, rows, texts, homes, forest.threshold, shingle_words, block_weight)
+
+    @cached_property
+    def tiles(self) -> DataFrame:
+        """The texts that each two blocks, ``low`` and ``high``, have to compare."""
+        return self._tiles(blocks.presence(self.homes, self.block_weight), F.lit(False))
 
     def pairs(self) -> DataFrame:
         """Every link between different texts: doc_id, other_doc_id and jaccard.
@@ -97,34 +92,70 @@ class JaccardJoin:
         ``class_id`` is the smallest id that a chain of links reaches, and ``text_id`` the smallest
         with the same words. ``n_links`` counts the other rows that are similar enough, copies too.
         """
-        return self._classified().select(
+        return self._classified(self._links(self.tiles)).select(
             "doc_id",
             id_of(F.col("root")).alias("class_id"),
             "n_links",
             id_of(F.col("original")).alias("text_id"),
         )
 
-    def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
-        """Of the indexed ``docs``, the one row of each class that has its smallest id."""
-        fates = self._classified().groupBy("doc", (F.col("doc") == F.col("root")).alias("stays"))
-        affected = store(fates.count().where(~F.col("stays") | (F.col("count") > 1)))
-        doubtful, untouched = sieve(docs, document_key(), affected.select("doc"))
-        judged, facts = attach(doubtful, affected, "left")
-        # Repeated rows may differ in other columns. Their hash makes the choice repeatable.
-        whole_row = F.xxhash64(F.struct("*").cast("string"))
-        repeats = Window.partitionBy(document_key()).orderBy(facts)
-        firsts = (
-            judged.where(~F.col(facts)["stays"].eqNullSafe(False))
-            .withColumn(facts, whole_row)
-            .withColumn(facts, F.row_number().over(repeats))
-            .where(F.col(facts) == 1)
+    def surplus(self, max_blocks: int = 16) -> DataFrame:
+        """Each ``doc`` that is not the first of its class, or is but ``stays`` in several rows.
+
+        This needs fewer comparisons than counts of links do. In a group of over ``max_blocks``
+        blocks, texts that are connected already are not compared, so the work for a mass of near
+        copies grows with their number and not with its square.
+        """
+        classified = self._classified(self._connecting_links(max_blocks))
+        fates = classified.groupBy("doc", (F.col("doc") == F.col("root")).alias("stays")).count()
+        return fates.where(~F.col("stays") | (F.col("count") > 1)).drop("count")
+
+    def _tiles(self, present: DataFrame, is_quiet: Column) -> DataFrame:
+        trips = store(blocks.trips(present, is_quiet))
+        travelling, _ = sieve(keyed(self.docs), F.col("doc"), trips.select("doc"))
+        return (
+            travelling.join(trips, "doc")
+            .dropDuplicates(["doc"])
+            .withColumn("other", F.explode("others"))
+            .select(
+                F.least("block", "other").alias("low"),
+                F.greatest("block", "other").alias("high"),
+                *("block", "doc", "copies", "text"),
+            )
         )
-        return untouched.union(firsts.drop(facts))
 
-    def _classified(self) -> DataFrame:
+    def _links(self, tiles: DataFrame) -> DataFrame:
         schema = f"doc {KEY_TYPE}, leader {KEY_TYPE}, links long"
         work = partial(_sum_links, self.threshold, self.shingle_words)
-        linked = store(map_groups(self.tiles, ["low", "high"], work, schema))
+        return store(map_groups(tiles, ["low", "high"], work, schema))
+
+    def _connecting_links(self, max_blocks: int) -> DataFrame:
+        """Enough links for the classes.
+
+        The blocks of a large node first meet only one of them, its hub, which connects most texts.
+        Those that stay outside the node's main component then meet everyone.
+        """
+        present = blocks.presence(self.homes, self.block_weight)
+        hub = F.when(F.count("*") > max_blocks, F.min("block"))
+        hubs = store(present.groupBy("node").agg(hub.alias("hub")).dropna())
+        if hubs.isEmpty():
+            return self._links(self._tiles(present, F.lit(False)))
+        is_spoke = F.coalesce(F.col("block") != F.col("hub"), F.lit(False))
+        first = self._links(self._tiles(lookup_join(present, hubs, "node", "left"), is_spoke))
+
+        roots = connected_components(first.select("doc", "leader")).toDF("doc", "root")
+        component = F.xxhash64(F.lit("component"), F.coalesce("root", "doc"))
+        texts = store(self.homes.join(roots, "doc", "left").withColumn("main", component))
+        sizes = texts.withColumn("node", F.explode("nodes")).groupBy("node", "main").count()
+        largest = F.max(F.struct("count", "main"))["main"].alias("main")
+        mains = store(lookup_join(sizes, hubs, "node", "semi").groupBy("node").agg(largest))
+        new_homes = mains.select("main", F.col("main").alias("new_home")).distinct()
+        moved = lookup_join(texts, new_homes, "main", "left")
+        moved = moved.withColumn("home", F.coalesce("new_home", "home"))
+        present = lookup_join(blocks.presence(moved, self.block_weight), mains, "node")
+        return first.union(self._links(self._tiles(present, F.col("home") == F.col("main"))))
+
+    def _classified(self, linked: DataFrame) -> DataFrame:
         roots = connected_components(linked.select("doc", "leader"))
         findings = linked.select("doc", "links").unionByName(
             roots.withColumnRenamed("node", "doc"), allowMissingColumns=True
@@ -150,7 +181,18 @@ class JaccardJoin:
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Keep one row of every class of copies and near copies: that with the smallest id."""
-    return JaccardJoin.of(docs, forest).keep_one_per_class(docs)
+    surplus = store_only(docs.sparkSession, lambda: JaccardJoin.of(docs, forest).surplus())
+    doubtful, untouched = sieve(docs, document_key(), surplus.select("doc"))
+    judged, facts = attach(doubtful, surplus, "left")
+    # Repeated rows may differ in other columns. Their hash makes the choice repeatable.
+    repeats = Window.partitionBy(document_key()).orderBy(facts)
+    firsts = (
+        judged.where(~F.col(facts)["stays"].eqNullSafe(False))
+        .withColumn(facts, F.xxhash64(F.struct("*").cast("string")))
+        .withColumn(facts, F.row_number().over(repeats))
+        .where(F.col(facts) == 1)
+    )
+    return untouched.union(firsts.drop(facts))
 
 
 def _sign(forest: Forest, shingle_words: int, batch: pa.RecordBatch) -> Columns:
@@ -164,44 +206,6 @@ def _sign(forest: Forest, shingle_words: int, batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _blocks(nodes: DataFrame, texts: DataFrame, block_weight: int) -> DataFrame:
-    """Put each text that has candidates into a block, if possible with all of them.
-
-    Its home is the first text that it meets in any node. Heavy homes are dealt into several blocks.
-    """
-    first = F.when(F.count("*") > 1, F.min(F.xxhash64("doc")))
-    shared = lookup_join(nodes, nodes.groupBy("node").agg(first.alias("first")).dropna(), "node")
-    homes = shared.groupBy("doc").agg(
-        F.min("first").alias("home"), F.collect_list("node").alias("nodes")
-    )
-    housed = store(homes.join(texts.select("doc", "n_words", "copies"), "doc"))
-    rooms = F.ceil(F.sum(F.col("n_words") + _TEXT_WEIGHT) / block_weight)
-    sized = lookup_join(housed, housed.groupBy("home").agg(rooms.alias("rooms")), "home")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc"), "rooms"))
-    return sized.select("doc", "copies", "nodes", block.alias("block"))
-
-
-def _trips(blocks: DataFrame) -> DataFrame:
-    """For each text, its own ``block`` and the ``others`` that hold candidates for it."""
-    present = (
-        blocks.withColumn("node", F.explode("nodes"))
-        .groupBy("node", "block")
-        .agg(F.collect_list(F.struct("doc", "copies")).alias("members"))
-    )
-    hosts = present.select("node", F.col("block").alias("other"))
-    meetings = present.join(hosts, "node").where(
-        (F.col("block") != F.col("other")) | (F.size("members") > 1)
-    )
-    travellers = F.array_distinct(F.flatten(F.collect_set("members")))
-    return (
-        meetings.groupBy("block", "other")
-        .agg(travellers.alias("members"))
-        .select("block", "other", F.inline("members"))
-        .groupBy("doc", "copies", "block")
-        .agg(F.collect_list("other").alias("others"))
-    )
-
-
 def _verify(threshold: float, shingle_words: int, tile: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """A tile in the order of its keys, and the similarity of its linked texts; 0 for the rest.
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stridelake.sources.scratch import materialize, shared_folder
+from stridelake.sources.location import Location
+from stridelake.sources.scratch import materialize, scratch_scope, shared_folder
 
 Columns = dict[str, np.ndarray | pa.Array | list]
 Batches = Iterable[pa.RecordBatch]
@@ -44,17 +45,24 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, under: Location | None = None) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files behind them at once."""
     conf = rows.sparkSession.conf
     before = conf.get(_SHUFFLE_CLEANUP)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, under)
     finally:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def store_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store a result, and remove the tables that were stored on the way to it."""
+    outside = shared_folder(spark)
+    with scratch_scope(spark):
+        return store(compute(), outside)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:

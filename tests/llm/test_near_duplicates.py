@@ -45,6 +45,22 @@ def test_links_and_classes_equal_brute_force(spark):
         assert join.tiles.groupBy("low", "high").count().groupBy().max("count").first()[0] < 110
 
 
+def test_a_mass_of_near_copies_is_classed_without_comparing_all_its_blocks(spark, monkeypatch):
+    rows = [(n, edited(prose(1, 120), n, 1 if n % 20 else 3)) for n in range(600)]
+    join, shipped = JaccardJoin.of(documents(spark, rows), block_weight=22_000), []
+    links = JaccardJoin._links
+
+    def counted(self, tiles):
+        shipped.append(tiles.count())
+        return links(self, tiles)
+
+    monkeypatch.setattr(JaccardJoin, "_links", counted)
+    expected = [(id, False) for id, first, _ in plain_classes(rows) if id != first]
+    assert_same_rows(join.surplus(max_blocks=4).select("doc.id", "stays"), expected)
+    # Meeting all others, each text would travel to 31 blocks.
+    assert sum(shipped) < 31 * len(rows) / 2
+
+
 def test_pairs_at_the_threshold_are_found_and_those_below_it_are_not(spark):
     # Of 100 shingles, the shorter text has 80 or 79.
     texts = [prose(n, 104).split() for n in range(600)]
@@ -78,7 +94,7 @@ def test_odd_rows(spark):
     linked = [(1, 1, 2, 1), (2, 1, 2, 1), (3, 3, 0, 3), (None, 1, 2, 1), (4, 4, 0, 4)]
     assert_same_rows(join.classes(), alone + linked)
     kept = {*ODD_ROWS, (1, "a b"), (3, "b a"), (4, "")}
-    assert_same_rows(texts_of(join.keep_one_per_class(docs)), kept)
+    assert_same_rows(texts_of(drop_near_duplicates(docs)), kept)
 
 
 def test_empty_table(spark):
