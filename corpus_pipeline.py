@@ -6,17 +6,22 @@ tables. All but the last return the columns they were given. Odd rows are treate
 repeated rows one stays.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.llm.documents import unused_name
 from stridelake.llm.near_duplicates import drop_near_duplicates
-from stridelake.llm.packing import pack
+from stridelake.llm.packing import assemble_sequences, pack
 from stridelake.llm.queries import learned_lexicon, read_table, token_pieces
 from stridelake.llm.repeats import cut_repeats, find_repeats
 from stridelake.llm.secret_scan import redact_secrets
-from stridelake.llm.tasks import store
+from stridelake.llm.tasks import store_only
 from stridelake.llm.toxicity import drop_toxic
+from stridelake.session import start_session
+from stridelake.sources.scratch import scratch_scope
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +37,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 or more words seen before, and drop the documents that this empties."""
     spans = unused_name(docs, "spans")
-    cut = cut_repeats(docs, find_repeats(docs), spans_as=spans)
+    cut = cut_repeats(docs, store_only(spark, partial(find_repeats, docs)), spans_as=spans)
     return cut.where((F.size(spans) == 0) | (F.col("text") != "")).drop(spans)
 
 
@@ -59,5 +64,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, handing each result on as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    spark = start_session("corpus pipeline")
+    with scratch_scope(spark):
+        assemble_sequences(run(spark, args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
