@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelake.llm.documents import KEY_TYPE, attach, keyed, rewrite_text, whole_text
+from stridelake.llm.documents import KEY_TYPE, attach, document_key, keyed, rewrite_text, whole_text
+from stridelake.llm.sieve import sieve
 from stridelake.llm.tasks import Batches, Columns, map_batches, map_texts, store, whole_groups
 from stridelake.llm.words import GOLDEN, Spans, Texts, as_binary, mix, offsets_of, ranges
 from stridelake.operators.skew import lookup_join
@@ -47,8 +48,10 @@ def find_repeats(
     index = _SparseSuffixes(min_words, min(seed_words, min_words))
     texts = keyed(docs).drop("doc_id")
     seeds = store(map_texts(texts, index.seeds, f"doc {KEY_TYPE}, place int, seed long"))
+    wanted = store(_shared_seeds(seeds, shard_rows))
+    sharing, _ = sieve(texts, F.col("doc"), wanted.select("doc"))
     suffixes = map_texts(
-        texts.join(store(_shared_seeds(seeds, shard_rows)), "doc"),
+        sharing.join(wanted, "doc"),
         index.suffixes,
         f"shard long, suffix binary, before binary, doc {KEY_TYPE}, place int, is_split boolean",
     )
@@ -72,21 +75,25 @@ def cut_repeats(docs: DataFrame, repeats: DataFrame, spans_as: str | None = None
     Other texts stay as they are, null ones too. A text that is all repeats becomes empty. With
     ``spans_as``, a column of that name holds the spans that were cut.
     """
-    found, facts = attach(docs, repeats, "left")
+    doubtful, untouched = sieve(docs, document_key(), repeats.select("doc"))
+    found, facts = attach(doubtful, repeats, "left")
     spans = F.col(facts)["spans"]
     cut = F.udf(_without_words, "string", useArrow=True)
     affected = F.when(spans.isNotNull(), whole_text())
     result = rewrite_text(found, cut(affected, spans["start"], spans["end"]))
     if spans_as:
         result = result.withColumn(spans_as, F.coalesce(spans, F.array()))
-    return result if spans_as == facts else result.drop(facts)
+        untouched = untouched.withColumn(spans_as, F.array())
+    return untouched.union(result if spans_as == facts else result.drop(facts))
 
 
 def _shared_seeds(seeds: DataFrame, shard_rows: int) -> DataFrame:
     """For each document, the places of its seeds that occur again, and their numbers of shards."""
     counts = seeds.groupBy("seed").count().where(F.col("count") > 1)
     shards = F.ceil(F.least(F.col("count") / shard_rows, F.sqrt("count"))).cast("int")
-    shared = lookup_join(seeds, store(counts.select("seed", shards.alias("shards"))), "seed")
+    repeated = store(counts.select("seed", shards.alias("shards")))
+    likely, _ = sieve(seeds, F.col("seed"), repeated.select("seed"))
+    shared = lookup_join(likely, repeated, "seed")
     wanted = shared.groupBy("doc").agg(F.collect_set(F.struct("place", "shards")).alias("seeds"))
     return wanted.select("doc", F.col("seeds.place").alias("places"), "seeds.shards")
 
@@ -186,7 +193,10 @@ class _SparseSuffixes:
         lasts = np.flatnonzero(np.diff(picked, append=-1))
         return picked[firsts], grams[picked[firsts]], windows[firsts], windows[lasts]
 
-    def _common_prefixes(self, batch: pa.RecordBatch, suffixes: np.ndarray, lengths: np.ndarray):
+    @staticmethod
+    def _common_prefixes(
+        batch: pa.RecordBatch, suffixes: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         """How many words each suffix shares with the one that sorts before it in its shard."""
         agreeing = np.logical_and.accumulate(suffixes[1:] == suffixes[:-1], axis=1).sum(axis=1)
         same_shard = np.diff(batch["shard"].to_numpy()) == 0
