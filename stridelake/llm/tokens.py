@@ -1,6 +1,5 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
-import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -11,19 +10,19 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stridelake.llm.documents import keyed
 from stridelake.llm.tasks import Batches, Columns, map_batches, text_slices
-from stridelake.llm.words import Texts, as_binary, byte_set, offsets_of, ranges
+from stridelake.llm.word_edges import cut_words
+from stridelake.llm.words import Texts, as_binary, offsets_of, ranges
 
 TOKEN_ID = np.dtype("<u4")
 
-# The bytes with which a white space character of Unicode can begin.
-_SPACE_LEADS = byte_set(bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]))
-
-# What a worker may remember of the words it has encoded, and what one entry costs beyond its bytes.
-_MEMORY_BYTES = 64 << 20
-_ENTRY_BYTES = 120
+# How much a worker remembers of the words it has encoded, and how many new ones it takes at once.
+_REMEMBERED_BYTES = 2 << 20
+_WORDS_PER_CALL = 1000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,7 +54,7 @@ def _pieces(
     definition: Broadcast, max_tokens: int, end_id: int, batches: Batches
 ) -> Iterator[Columns]:
     for batch in text_slices(batches, 4 << 20):
-        ids, bounds = _encoder(definition.value).encode(Texts.of(batch["text"]))
+        ids, bounds = _encoder(definition.value).encode(batch["text"])
         totals = np.diff(bounds) + 1
         counts = -(-totals // max_tokens)
         rows = np.repeat(np.arange(len(batch)), counts)
@@ -71,56 +70,75 @@ def _pieces(
         }
 
 
-class _Encoder:
-    """A tokenizer that encodes each distinct word once, if its tokens never cross a space."""
+class _TextEncoder:
+    """Any tokenizer, applied to whole texts."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._by_word = _splits_at_spaces(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._room = _MEMORY_BYTES
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
 
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where those of each text start."""
-        is_cut = np.zeros(len(texts.data) + 1, bool)
-        if self._by_word:
-            is_cut[:-2] = (texts.data[:-1] == ord(" ")) & (texts.classes(_SPACE_LEADS)[1:] == 0)
-        is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = as_binary(cuts, texts.data).dictionary_encode()
-        known = self._known.get
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([known(word) or self._learn(word) for word in distinct], pa.binary())
-        ids = Texts.of(encoded.cast(pa.large_binary()).take(words.indices))
-        bounds = ids.offsets[np.searchsorted(cuts, texts.offsets)]
-        return ids.data.view(TOKEN_ID), bounds // TOKEN_ID.itemsize
-
-    def _learn(self, word: bytes) -> bytes:
-        ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        packed = np.array(ids, TOKEN_ID).tobytes()
-        if self._room < 0:
-            self._known.clear()
-            self._room = _MEMORY_BYTES
-        self._known[word] = packed
-        self._room -= _ENTRY_BYTES + len(word) + len(packed)
-        return packed
+        encoded = [self._ids([text.as_py()]) for text in column]
+        return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
+
+    def _ids(self, parts: list[str]) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast(
+            [parts], is_pretokenized=True, add_special_tokens=False
+        )
+        return np.array(encoding.ids, TOKEN_ID)
+
+
+class _WordEncoder(_TextEncoder):
+    """A byte-level tokenizer, which is asked only about the words that it has not seen lately."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        vocabulary = tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known = self._known_ids = pa.array([], pa.large_binary())
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        (used, bounds), known = cut_words(column), len(self._known)
+        words = pa.concat_arrays([self._known, used]).dictionary_encode()
+        new = range(known, len(words.dictionary), _WORDS_PER_CALL)
+        learned = (self._ids_per_word(words.dictionary.slice(at, _WORDS_PER_CALL)) for at in new)
+        encoded = pa.concat_arrays([self._known_ids, *learned])
+        self._remember(words, encoded)
+        ids = Texts.of(encoded.take(words.indices[known:]))
+        return ids.data.view(TOKEN_ID), ids.offsets[bounds] // TOKEN_ID.itemsize
+
+    def _ids_per_word(self, words: pa.Array) -> pa.Array:
+        ids = self._ids(words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
+        token_starts = offsets_of(self._token_bytes[ids])
+        return as_binary(np.searchsorted(token_starts, Texts.of(words).offsets), ids)
+
+    def _remember(self, words: pa.DictionaryArray, encoded: pa.Array) -> None:
+        """Keep the most used words, and among equals those that were known before."""
+        by_use = np.argsort(-np.bincount(words.indices.to_numpy()), kind="stable")
+        lengths = np.diff(Texts.of(words.dictionary).offsets)
+        kept = by_use[np.cumsum(lengths[by_use]) <= _REMEMBERED_BYTES]
+        self._known, self._known_ids = words.dictionary.take(kept), encoded.take(kept)
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
+def _encoder(definition: str) -> _TextEncoder:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return (_WordEncoder if _is_plain_byte_level(tokenizer) else _TextEncoder)(tokenizer)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether a new token always starts at a space that is followed by no other white space."""
-    splitter = definition.get("pre_tokenizer") or {}
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether texts are split by the usual pattern alone, and tokens spell out all their bytes."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and all(token["special"] for token in definition.get("added_tokens", []))
+        isinstance(splitter, ByteLevel)
+        and isinstance(model, BPE)
+        and splitter.use_regex
+        and not (splitter.add_prefix_space or tokenizer.normalizer or model.dropout)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
