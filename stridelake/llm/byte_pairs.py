@@ -1,29 +1,34 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
 A word is an array of bytes, over which a fold applies the merges in the order of their ranks, as
-looked up in a literal map. The fold runs once for each distinct word of the corpus, and documents
-then look their words up in the result. That table has to reach every task, so its size is bounded:
-it takes the most frequent words, and the same fold encodes the rare rest where they stand. Thus
-only word counts are shuffled, and never a text.
-
-Spark searches a map entry by entry, so both large maps are held as arrays of buckets.
+looked up in a literal map. The fold is dear, so it runs on distinct words only: once for each of
+the corpus's frequent words, and for the rare rest once in each block of texts that has it. Arrow
+code finds the distinct words of a block and strings their ids together again. Thus only word counts
+are shuffled and never a text, and all that is broadcast has a fixed bound.
 
 Odd rows are treated as the package says; an empty or null text has no ids.
 """
 
 import base64
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import accumulate, chain
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.arrays import let
-from stridelake.llm.documents import whole_text
-from stridelake.llm.tasks import store
+from stridelake.llm.documents import keyed
+from stridelake.llm.tasks import Batches, Columns, map_batches, store, text_slices
+from stridelake.llm.word_edges import cut_words
+from stridelake.llm.words import as_lists
 
 # The letters and numbers that Unicode 14 to 16 added, which Java 17 does not know.
 _NEWER_LETTERS = """
@@ -43,9 +48,11 @@ _NEWER_NUMBERS = """
 """
 
 # Longer words stay out of the word table, which bounds its bytes as well as its rows.
-_MAX_TABLE_WORD_BYTES = 48
+_MAX_TABLE_WORD_BYTES = 32
 
+_BLOCK_BYTES = 4 << 20
 _STEPS_PER_RUN = 256
+_IDS = pa.list_(pa.int32())
 
 
 def _ranges(listed: str) -> str:
@@ -71,7 +78,6 @@ class BytePairs:
     """
 
     ranks: Mapping[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
     def load(cls, path: str) -> "BytePairs":
@@ -79,21 +85,24 @@ class BytePairs:
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def encode(self, docs: DataFrame, table_words: int = 1 << 19) -> DataFrame:
+    def encode(self, docs: DataFrame, table_words: int = 1 << 20) -> DataFrame:
         """For every row its doc_id and ``ids``. ``table_words`` changes only the cost."""
-        words = F.regexp_extract_all(whole_text(), F.lit(self.pattern), 0)
-        buckets = 1 << (table_words // 8).bit_length()
-        table = self._word_table(docs.select(F.explode(words).alias("word")), table_words, buckets)
-
-        def ids(table: Column) -> Column:
-            def of_word(word: Column) -> Column:
-                return F.coalesce(table[_bucket(word, buckets)][word], self.encode_word(word))
-
-            return F.flatten(F.transform(words, of_word))
+        texts = keyed(docs).drop("doc")
+        frequent = _frequent_words(texts, table_words)
+        table = frequent.withColumn("ids", self.encode_text(F.col("word"))).toArrow()
+        blocks = map_batches(
+            texts,
+            partial(_look_up, docs.sparkSession.sparkContext.broadcast(table.combine_chunks())),
+            """doc_ids array<long>, bounds array<long>, uses binary, known array<array<int>>,
+            rare array<string>""",
+        )
+        folded = blocks.withColumn("rare", F.transform("rare", self.encode_text))
+        return map_batches(folded, _string_together, "doc_id long, ids array<int>")
 
-        # A lambda may hold no subquery. Named once, the column is inlined and not copied per row.
-        rows = docs.select(F.col("doc_id").cast("long"), "text", table.scalar().alias("table"))
-        return rows.select("doc_id", let(F.col("table"), ids).alias("ids"))
+    def encode_text(self, text: Column) -> Column:
+        """The ids of a text, by built-in functions alone. It folds every word where it stands."""
+        words = F.regexp_extract_all(text, F.lit(SPLIT_PATTERN), 0)
+        return F.flatten(F.transform(words, self.encode_word))
 
     def encode_word(self, word: Column) -> Column:
         """The ids of one word, given as text or as bytes."""
@@ -114,47 +123,33 @@ class BytePairs:
 
     @cached_property
     def _rank_map(self) -> "_RankMap":
-        buckets = [{} for _ in range(1 << max(self.ranks.values()).bit_length())]
-        for token, rank in self.ranks.items():
-            for cut in range(1, len(token)):
-                left, right = self.ranks.get(token[:cut], rank), self.ranks.get(token[cut:], rank)
-                if left < rank and right < rank:
-                    buckets[left ^ right][left] = rank
-        lefts = [list(bucket) or None for bucket in buckets]
-        ranks = [[None, *bucket.values()] if bucket else None for bucket in buckets]
-        return _RankMap(_literal(lefts, "array<array<int>>"), _literal(ranks, "array<array<int>>"))
-
-    def _word_table(self, words: DataFrame, most: int, buckets: int) -> DataFrame:
-        """One row with the ids of the ``most`` frequent words."""
-        spark = words.sparkSession
-        short = words.where(F.octet_length("word") <= _MAX_TABLE_WORD_BYTES)
-        frequent = short.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most)
-        entry = F.struct("word", self.encode_word(F.col("word")).alias("ids"))
-        encoded = (
-            frequent.withColumn("id", _bucket(F.col("word"), buckets))
-            .repartition(spark.sparkContext.defaultParallelism)
-            .select("id", entry.alias("entry"))
-        )
-        slots = store(encoded).unionByName(spark.range(buckets), allowMissingColumns=True)
-        maps = slots.groupBy("id").agg(F.map_from_entries(F.collect_list("entry")).alias("words"))
-        listed = maps.agg(F.collect_list(F.struct("id", "words")).alias("slots"))
-        in_order = F.array_sort("slots", lambda a, b: (a["id"] - b["id"]).cast("int"))
-        return listed.select(in_order["words"])
+        return _RankMap(self.ranks)
 
 
-@dataclass(frozen=True)
 class _RankMap:
     """A literal hash map from two tokens to their rank together.
 
-    Their bucket is ``left ^ right``, within which the left token tells the pairs apart.
+    A pair's bucket and its left token determine its right one, so only the left ones are listed.
     """
 
-    lefts: Column
-    ranks: Column
+    # Parts the pairs of single bytes, which are looked up most and have neighbouring ids.
+    _SPREAD = 1021
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._mask = (1 << max(ranks.values()).bit_length()) - 1
+        buckets = [{} for _ in range(self._mask + 1)]
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut], rank), ranks.get(token[cut:], rank)
+                if left < rank and right < rank:
+                    buckets[(left * self._SPREAD ^ right) & self._mask][left] = rank
+        self._lefts = _literal([list(bucket) or None for bucket in buckets], "array<array<int>>")
+        listed = [[None, *bucket.values()] if bucket else None for bucket in buckets]
+        self._ranks = _literal(listed, "array<array<int>>")
 
     def rank(self, left: Column, right: Column) -> Column:
-        bucket = left.bitwiseXOR(right)
-        return self.ranks[bucket][F.array_position(self.lefts[bucket], left)]
+        bucket = (left * self._SPREAD).bitwiseXOR(right).bitwiseAND(self._mask)
+        return self._ranks[bucket][F.array_position(self._lefts[bucket], left)]
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -162,8 +157,56 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _bucket(word: Column, buckets: int) -> Column:
-    return F.hash(word).bitwiseAND(buckets - 1)
+def _frequent_words(texts: DataFrame, most: int) -> DataFrame:
+    """The short words that occur so often that no more than ``most`` of them do."""
+    uses = map_batches(texts, _count_words, "word string, uses long")
+    short = uses.where(F.octet_length("word") <= _MAX_TABLE_WORD_BYTES)
+    counts = store(short.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 1"))
+    # On this scale, 64-bit counts have about 500 levels.
+    level = F.floor(8 * F.log2("uses")).alias("level")
+    levels = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    sizes = accumulate(size for _, size in levels)
+    fitting = [row.level for row, size in zip(levels, sizes) if size <= most]
+    frequent = counts.where(level.isin(fitting)).select("word")
+    return frequent.repartition(texts.sparkSession.sparkContext.defaultParallelism)
+
+
+def _count_words(batches: Batches) -> Iterator[Columns]:
+    for block in text_slices(batches, _BLOCK_BYTES):
+        words, uses = cut_words(block["text"])[0].value_counts().flatten()
+        yield {"word": words, "uses": uses}
+
+
+def _look_up(table: Broadcast, batches: Batches) -> Iterator[Columns]:
+    """One row per block of texts: its distinct words, and the ``uses`` of them in order.
+
+    The words in the table come first, as their ``known`` ids, and the ``rare`` ones follow.
+    """
+    for block in text_slices(batches, _BLOCK_BYTES):
+        used, bounds = cut_words(block["text"])
+        words = used.dictionary_encode()
+        distinct = words.dictionary.cast(pa.string())
+        places = pc.index_in(distinct, table.value["word"])
+        is_rare = places.is_null().to_numpy(zero_copy_only=False)
+        numbers = np.where(is_rare, np.cumsum(is_rare) + np.sum(~is_rare), np.cumsum(~is_rare)) - 1
+        lists = {
+            "doc_ids": block["doc_id"],
+            "bounds": bounds,
+            "known": table.value["ids"].take(places.drop_null()).combine_chunks(),
+            "rare": distinct.filter(is_rare),
+        }
+        yield {
+            "uses": [numbers.astype(np.int32)[words.indices.to_numpy()].tobytes()],
+            **{name: as_lists([0, len(values)], values) for name, values in lists.items()},
+        }
+
+
+def _string_together(batches: Batches) -> Iterator[Columns]:
+    for block in chain.from_iterable(batch.to_struct_array() for batch in batches):
+        words = pa.concat_arrays([block[name].values.cast(_IDS) for name in ("known", "rare")])
+        used = words.take(np.frombuffer(block["uses"].as_buffer(), np.int32))
+        ids = as_lists(used.offsets.take(block["bounds"].values), used.values)
+        yield {"doc_id": block["doc_ids"].values, "ids": ids}
 
 
 def _fold_merges(single_bytes: Column, rank_map: _RankMap) -> Column:

@@ -6,6 +6,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -45,7 +46,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
-def as_lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+def as_lists(offsets: ArrayLike, values: ArrayLike) -> pa.Array:
     """Cut flat values into an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 

@@ -35,7 +35,7 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
     encoded = vocabulary.encode(documents(spark, rows), table_words=5000)
     assert_same_rows(encoded.withColumn("decoded", vocabulary.decode(F.col("ids"))), expected)
     plan = physical_plan(encoded)
-    assert "Python" not in plan and "from_json" not in plan and "AS table#" not in plan
+    assert "Exchange" not in plan and "from_json" not in plan
 
 
 def test_every_token_is_reached_from_its_bytes(spark, vocabulary):
