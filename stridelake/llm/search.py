@@ -18,7 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelake.functions.times import slot
 from stridelake.llm.tasks import Columns, map_groups
+from stridelake.operators.bags import stack
 
 _LONG_RANGE = -(2**63), 2**63 - 1
 
@@ -50,10 +52,10 @@ def top_k(
         raise ValueError("k and all sizes must be positive")
     queries, vectors = _usable(queries), _usable(vectors)
     batches, shards = -(-queries.count() // batch_rows), -(-vectors.count() // shard_rows)
-    asking = _deal(queries, "batch", batches, "shard", shards).withColumn("is_query", F.lit(True))
-    stored = _deal(vectors, "shard", shards, "batch", batches).withColumn("is_query", F.lit(False))
+    asking = _deal(queries, 1, "batch", batches, "shard", shards)
+    stored = _deal(vectors, 4 * block_rows, "shard", shards, "batch", batches)
     found = map_groups(
-        asking.unionByName(stored),
+        stack("is_query", {True: asking, False: stored}),
         ["batch", "shard"],
         partial(_search_shard, k, skip_own_id, block_rows),
         "query_id long, vec_id long, score long",
@@ -110,9 +112,9 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _deal(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-    """Deal rows into ``parts`` by id, once for each part of the other side."""
-    dealt = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(max(parts, 1))))
+def _deal(rows: DataFrame, run: int, own: str, parts: int, other: str, copies: int) -> DataFrame:
+    """Deal runs of consecutive ids into ``parts``, once for each part of the other side."""
+    dealt = rows.withColumn(own, F.pmod(F.hash(slot("vec_id", run)), F.lit(max(parts, 1))))
     return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(max(copies, 1) - 1))))
 
 
