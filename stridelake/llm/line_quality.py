@@ -68,9 +68,10 @@ def measure_lines(docs: DataFrame) -> DataFrame:
 def fit_line_model(measured: DataFrame, labels: DataFrame, max_examples: int = 3000) -> ChainField:
     """Train the field from ``labels`` (doc_id, quality), which judge whole documents.
 
-    Templates and all lines of a document of quality 0 count as boilerplate. The sample is
-    ``max_examples`` runs of up to 16 lines. Null labels are ignored and the worse of two labels
-    counts. Without any, the result is ``UNTRAINED``.
+    Templates count as boilerplate, and so do the lines of a document of quality 0 that look poor by
+    themselves. Its sound lines would teach the field to condemn a line for its neighbours alone.
+    The sample is ``max_examples`` runs of up to 16 lines. Null labels are ignored and the worse of
+    two labels counts. Without any, the result is ``UNTRAINED``.
     """
     known = labels.select("doc_id", "quality").dropna()
     grades = known.groupBy("doc_id").agg(F.bool_or(F.col("quality") == 0).alias("poor"))
@@ -95,7 +96,9 @@ def fit_line_model(measured: DataFrame, labels: DataFrame, max_examples: int = 3
     for example in examples.orderBy("lot").take(max_examples):
         features = _with_templates(np.array(example.features), example.templates)
         sequences.append((features, (features[:, -1] > 0) | example.poor))
-    return UNTRAINED.fit(sequences)
+    single_lines = [(x[at, None], y[at, None]) for x, y in sequences for at in range(len(y))]
+    alone = UNTRAINED.fit(single_lines).weights
+    return UNTRAINED.fit([(x, y & (x @ alone > 0)) for x, y in sequences])
 
 
 def judge_lines(

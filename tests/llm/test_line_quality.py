@@ -91,6 +91,19 @@ def test_unlabelled_documents_lose_their_boilerplate_and_junk_goes(spark):
     assert_same_rows(texts_of(strip_boilerplate(docs, verdicts)), clean + copies)
 
 
+def test_sound_lines_in_poor_documents_do_not_condemn_a_line_between_templates(spark):
+    def text(n: int) -> str:
+        if n % 2:
+            return paragraphs(n)
+        frame_line = FOOTER if n % 10 == 0 else prose(-n, 20).replace(" ", " | ")
+        return f"{frame_line}\n{prose(1000 + n, 70)}.\n{frame_line}"
+
+    measured = measure_lines(documents(spark, [(n, text(n)) for n in range(2, 102)]))
+    labels = frame(spark, [(n, int(n % 10 == 0 or n % 2)) for n in range(2, 102)], LABELS)
+    verdicts = judge_lines(measured, fit_line_model(measured, labels)).where("doc_id % 10 = 0")
+    assert [row.boilerplate for row in verdicts.collect()] == [[True, False, True]] * 10
+
+
 def test_empty_tables(spark):
     measured = measure_lines(documents(spark, []))
     assert fit_line_model(measured, frame(spark, [], LABELS)) is UNTRAINED
