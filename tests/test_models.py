@@ -221,7 +221,8 @@ def test_owners_who_fit_equally_are_not_named_and_close_ones_are_told_apart(spar
 def test_attribution_of_hidden_sessions_is_far_better_than_chance(spark, sample):
     tenths = queries.shared_device_attribution_accuracy(spark, sample.folder).toPandas()
     assert np.average(tenths.chance, weights=tenths.sessions) <= 0.5
-    assert tenths.correct.sum() / tenths.sessions.sum() > 0.75
+    assert tenths.correct.sum() / tenths.named.sum() > 0.9
+    assert tenths.named.sum() / tenths.sessions.sum() > 2 / 3
 
 
 def test_every_phoneless_session_of_a_shared_device_is_listed_once(export):
