@@ -22,13 +22,30 @@ Batches = Iterable[pa.RecordBatch]
 
 # Arrays over this much text fit the processor's cache.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the Python workers, and keep the batches that they get small.
+
+    Both the JVM and a worker hold several copies of a batch outside the heap. The limit stays in
+    the session, since results are computed only when the caller asks for them.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    _ship_library(spark)
+
+
+def _release_memory() -> None:
+    """Give freed memory back. Workers outlive their tasks, and would keep the most any has used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library, also where it is not installed on them."""
     context = spark.sparkContext
     package = Path(__file__).parents[1]
@@ -67,12 +84,13 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, fields)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -88,7 +106,7 @@ def map_groups(
     rows: DataFrame, keys: list[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Apply ``work`` to each group as a whole. The caller has to bound the size of the groups."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
@@ -100,8 +118,8 @@ def map_groups(
 def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of about ``size`` bytes of text. No text is ever cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 

@@ -22,7 +22,7 @@ from stridelake.llm.tasks import (
     Columns,
     map_batches,
     map_texts,
-    ship_library,
+    prepare_workers,
     store,
     text_slices,
 )
@@ -161,7 +161,7 @@ def _spaced(words: list[str]) -> str:
 
 
 def _score(docs: DataFrame, lexicon: Lexicon) -> Column:
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
