@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.keys import fold
 from stridelake.functions.measures import AXES, DISTANCE
 from stridelake.functions.times import SECOND_MS, round_down, slot, slots_in_reach
-from stridelake.operators.skew import lookup_join
+from stridelake.operators.skew import lookup_join, reusable
 from stridelake.sources.scratch import materialize
 
 PHONE_INSTANT = ["user_email", "timestamp_ms"]
@@ -72,12 +72,13 @@ def tag_with_devices(
     If some account, such as a showroom's, owns many devices, its readings must not be copied to
     them all. Such links are followed from the device's end, and count only when the device reports.
     """
+    links = reusable(links)
     counts = links.groupBy("user_email").agg(F.count("*").alias("_devices"))
     large_accounts = counts.where(F.col("_devices") > FEW_DEVICES)
     if large_accounts.isEmpty():
         return lookup_join(phone, links, "user_email")
 
-    links, large_accounts = materialize(links), materialize(large_accounts)
+    large_accounts = materialize(large_accounts)
     from_device = materialize(_cheaper_from_device(links, large_accounts))
     from_phone = links.join(from_device, ["user_email", "serialnumber"], "anti")
 

@@ -6,6 +6,8 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.sources.scratch import materialize
+
 # With these, adaptive execution splits every oversized partition of a join.
 SKEW_JOIN_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -33,8 +35,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
     1. If ``lookup`` is within the broadcast threshold, the rows are not shuffled at all. If the
        rows are, no key of theirs can be too much for a task.
-    2. A somewhat larger ``lookup`` is measured, and broadcast if it takes no more memory than a
-       compressed table at the threshold would: 120 MB by default.
+    2. A somewhat larger ``lookup`` is stored and measured. It is broadcast if it takes no more
+       memory than a compressed table at the threshold would: 120 MB by default.
     3. In a session with the ``SKEW_JOIN_SETTINGS``, Spark splits the hot partitions as it runs.
     4. In any other session, one more pass over the rows finds the hot keys, which are then salted.
     """
@@ -42,8 +44,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     if estimate <= threshold or (rows_estimate := _estimated_bytes(rows)) <= threshold:
         return rows.join(lookup, key, how)
     limit = _UNPACKED_RATIO * threshold
-    if estimate <= min(limit, rows_estimate) and _measured_bytes(lookup) <= limit:
-        return rows.join(F.broadcast(lookup), key, how)
+    if estimate <= min(limit, rows_estimate):
+        lookup = materialize(lookup)
+        if _measured_bytes(lookup) <= limit:
+            return rows.join(F.broadcast(lookup), key, how)
+        # Its files may be small enough to mislead the planner into a broadcast.
+        lookup = lookup.hint("merge")
     conf = rows.sparkSession.conf
     if all(conf.get(name, None) == value for name, value in SKEW_JOIN_SETTINGS.items()):
         return rows.join(splittable(lookup), key, how)
@@ -59,6 +65,12 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
+def reusable(lookup: DataFrame) -> DataFrame:
+    """A lookup table for several jobs: stored, unless it is so small that writing costs more."""
+    is_small = _estimated_bytes(lookup) <= _broadcast_threshold(lookup.sparkSession)
+    return lookup if is_small else materialize(lookup)
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
