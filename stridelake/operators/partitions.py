@@ -1,16 +1,38 @@
 """Restricting a stored table to the dates or buckets that new rows fall into."""
 
-from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+# Nearly three years of dates. Only a backfill or broken clocks touch more at once.
+MAX_LISTED = 1000
 
-def distinct_values(rows: DataFrame, partition: Column) -> set:
-    """The values of a partition column, which the calendar or a bucket count keeps few."""
-    return {value for (value,) in rows.select(partition).distinct().collect()}
 
+@dataclass(frozen=True)
+class Touched:
+    """The partitions that new rows can affect: those with these ``values``, or with None all."""
+
+    values: frozenset | None
+
+    @classmethod
+    def by(cls, rows: DataFrame, partition: Column) -> "Touched":
+        """The partitions of ``rows``. Beyond ``MAX_LISTED`` of them, all count as touched."""
+        found = rows.select(partition).distinct().take(MAX_LISTED + 1)
+        return cls(frozenset(value for (value,) in found) if len(found) <= MAX_LISTED else None)
+
+    def with_null(self) -> "Touched":
+        """These partitions and the one for a null value."""
+        return self if self.values is None else Touched(self.values | {None})
 
-def among(partition: Column, values: Collection) -> Column:
-    """Whether a partition has one of these values, null included. Spark can prune with it."""
-    known = partition.isin([value for value in values if value is not None])
-    return partition.isNull() | known if None in values else partition.isNotNull() & known
+    def includes(self, partition: Column) -> Column:
+        """Whether a partition is one of them. It is never null, and Spark can prune with it."""
+        if self.values is None:
+            return F.lit(True)
+        known = partition.isin(sorted(self.values - {None}))
+        return partition.isNull() | known if None in self.values else partition.isNotNull() & known
+
+
+def distinct_values(rows: DataFrame, partition: Column) -> set:
+    """All values of a partition column, for upkeep of the catalog, which has an entry for each."""
+    return {value for (value,) in rows.select(partition).distinct().collect()}

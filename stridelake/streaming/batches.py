@@ -6,14 +6,14 @@ there and only completes the step into the table, which is safe to repeat. Unlik
 sink, this leaves plain folders that the batch jobs can also append to and purge.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from stridelake.operators.partitions import among, distinct_values
-from stridelake.sources.lake import Lake, LakeError, PartitionValue, Table
+from stridelake.operators.partitions import Touched, distinct_values
+from stridelake.sources.lake import Lake, LakeError, Table
 from stridelake.sources.location import Location
 from stridelake.sources.scratch import scratch_scope
 from stridelake.sources.summaries import summary_table
@@ -28,9 +28,9 @@ class Batch:
     lake: Lake
     staging: Location
 
-    def stored(self, table: Table, partitions: Collection[PartitionValue]) -> DataFrame:
+    def stored(self, table: Table, partitions: Touched) -> DataFrame:
         """What a table holds under these values of its first partition column."""
-        return self.lake.read(table.name).where(among(F.col(table.partition_by[0]), partitions))
+        return self.lake.read(table.name).where(partitions.includes(F.col(table.partition_by[0])))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table."""
@@ -47,12 +47,12 @@ class Batch:
         self.lake.replace_partitions(table, rows)
         return rows
 
-    def revise(self, table: Table, partitions: Collection[PartitionValue], rows: DataFrame) -> None:
+    def revise(self, table: Table, partitions: Touched, rows: DataFrame) -> None:
         """Like ``overwrite``, but also empty those of the ``partitions`` that get no rows."""
         column = F.col(table.partition_by[0])
         rows = self.overwrite(table, rows)
-        stored = distinct_values(self.lake.partitions(table), column)
-        if earlier := stored.intersection(partitions):
+        stored = self.lake.partitions(table).where(partitions.includes(column))
+        if earlier := distinct_values(stored, column):
             for emptied in earlier - distinct_values(rows, column):
                 self.lake.replace_partition(table, emptied, rows.where(F.lit(False)))
 

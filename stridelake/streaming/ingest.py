@@ -9,7 +9,7 @@ from stridelake.functions.times import MINUTE_MS, slot, utc_date
 from stridelake.operators.alignment import timed_device_readings
 from stridelake.operators.bags import new_distinct_rows
 from stridelake.operators.matching import keep_sharing
-from stridelake.operators.partitions import distinct_values
+from stridelake.operators.partitions import Touched
 from stridelake.sources.lake import Lake, Table
 from stridelake.sources.landing import typed_table
 from stridelake.sources.records import classify_delivery
@@ -76,7 +76,7 @@ def drop_resent_readings(lake: Lake, device_stream: DataFrame) -> None:
 
     def handle(batch: Batch) -> None:
         with cached(batch.rows) as new:
-            stored = batch.stored(DISTINCT_READINGS, distinct_values(new, F.col("reading_date")))
+            stored = batch.stored(DISTINCT_READINGS, Touched.by(new, F.col("reading_date")))
             nearby = keep_sharing(stored, minute, new, minute)
             with cached(new_distinct_rows(new, nearby)) as unseen:
                 batch.lake.append(DISTINCT_READINGS, unseen)

@@ -9,7 +9,7 @@ from stridelake.functions.measures import SESSION_GAP_MS
 from stridelake.functions.times import HOUR_MS, slot_start, utc_date
 from stridelake.operators import sessions
 from stridelake.operators.alignment import DEVICE_INSTANT, timed_device_readings
-from stridelake.operators.partitions import among, distinct_values
+from stridelake.operators.partitions import Touched
 from stridelake.operators.versions import by_person, consent_state, latest_record
 from stridelake.plans.zones import consenting_people
 from stridelake.sources.lake import Lake, Table
@@ -40,7 +40,7 @@ def monitor_hourly_consent(lake: Lake, phone_stream: DataFrame, customers: DataF
     def handle(batch: Batch) -> None:
         counted = batch.rows.groupBy(fold("user_email"), hour).agg(F.count("*").alias("readings"))
         with cached(counted.withColumn("reading_date", date)) as new:
-            dates = distinct_values(new, F.col("reading_date"))
+            dates = Touched.by(new, F.col("reading_date"))
             known = batch.stored(HOURLY_PEOPLE, dates)
             named = new.join(people, "user_email", "left").drop("user_email")
             merged = known.unionByName(named).groupBy("reading_date", "hour_start_ms", "person")
@@ -50,7 +50,7 @@ def monitor_hourly_consent(lake: Lake, phone_stream: DataFrame, customers: DataF
             F.sum(trusted).alias("trusted_readings"),
             F.count("person").alias("trusted_people"),
         )
-        others = batch.lake.read(HOURLY_CONSENT.name).where(~among(date, dates))
+        others = batch.lake.read(HOURLY_CONSENT.name).where(~dates.includes(date))
         batch.overwrite(HOURLY_CONSENT, others.unionByName(revised))
 
     tables = {
@@ -72,7 +72,7 @@ def monitor_device_sessions(lake: Lake, device_stream: DataFrame) -> None:
     enclosed = sessions.enclosing_day(SESSION_GAP_MS).isNotNull()
 
     def handle(batch: Batch) -> None:
-        dates = distinct_values(batch.rows, utc_date("sensorreadingtime")) | {None}
+        dates = Touched.by(batch.rows, utc_date("sensorreadingtime")).with_null()
         known = sessions.split_at_midnight(batch.stored(DEVICE_SESSIONS, dates), "serialnumber")
         new = sessions.reading_spans(batch.rows, *DEVICE_INSTANT, SESSION_GAP_MS)
         merged = sessions.merge_spans(known.unionByName(new), "serialnumber", SESSION_GAP_MS)

@@ -15,7 +15,7 @@ from stridelake.operators.alignment import (
 )
 from stridelake.operators.bags import new_distinct_rows, union_all
 from stridelake.operators.matching import distinct_keys, keep_sharing
-from stridelake.operators.partitions import distinct_values
+from stridelake.operators.partitions import Touched
 from stridelake.operators.skew import lookup_join
 from stridelake.plans import zones
 from stridelake.sources.lake import Lake, Table
@@ -82,7 +82,7 @@ def follow_training_rows(
         new = materialize(arrived.agg(F.count("*").alias("copies"), number))
         completed = pairs(new, new)
         if batch.number:
-            stored = batch.stored(SEEN_READINGS, distinct_values(new, F.col("reading_date")))
+            stored = batch.stored(SEEN_READINGS, Touched.by(new, F.col("reading_date")))
             earlier = stored.where(F.col("batch_no") < batch.number)
             # A batch that was handed over twice has appended the same rows twice.
             old = materialize(keep_sharing(earlier, second, new, second).distinct())

@@ -10,7 +10,8 @@ from stridelake.operators.alignment import (
     tag_with_devices,
 )
 from stridelake.operators.overlaps import count_overlaps
-from stridelake.operators.skew import lookup_join
+from stridelake.operators.partitions import MAX_LISTED, Touched
+from stridelake.operators.skew import lookup_join, reusable
 from stridelake.plans.zones import trusted_phone_readings
 from stridelake.reports.identity import devices_per_person
 from stridelake.sources.schemas import STEP_TRAINER
@@ -78,6 +79,32 @@ def test_beyond_the_estimate_the_measured_size_decides(spark, key_length, is_bro
         assert joined.count() == 1_000
 
 
+@pytest.mark.parametrize("prepare", [lambda lookup: lookup, reusable], ids=["as_given", "reusable"])
+def test_a_lookup_that_is_measured_is_computed_once(spark, prepare):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def key(number):
+        computed.add(1)
+        return str(number)
+
+    rows = spark.range(50_000).selectExpr("string(id) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        lookup = prepare(spark.range(1_000, numPartitions=1).select(key("id").alias("key")))
+        assert lookup_join(rows, lookup, "key").count() == 1_000
+    assert computed.value == 1_000
+
+
+def test_a_flood_of_partition_values_is_not_listed(spark):
+    part = F.col("part")
+    rows = spark.range(MAX_LISTED + 1).selectExpr("nullif(id, 0) AS part")
+    few, flood = Touched.by(rows.where(part < 3), part), Touched.by(rows, part)
+    assert (few.values, flood.values) == ({1, 2}, None)
+    assert rows.where(~few.includes(part)).count() == MAX_LISTED - 1
+    assert rows.where(few.with_null().includes(part)).count() == 3
+    assert rows.where(flood.with_null().includes(part)).count() == MAX_LISTED + 1
+
+
 def test_readings_are_not_shuffled_while_the_customers_fit_a_broadcast(sample):
     plan = physical_plan(trusted_phone_readings(sample.phone_readings, sample.customers))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan and "SortMergeJoin" not in plan

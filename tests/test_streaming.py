@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from stridelake.definitions import definition
 from stridelake.functions.times import DAY_MS, MINUTE_MS
 from stridelake.models import holdout
+from stridelake.operators import partitions
 from stridelake.operators.matching import keep_sharing
 from stridelake.plans.zones import ACCELEROMETER_TRUSTED, curated_customers, trusted_phone_readings
 from stridelake.sources.export import Export
@@ -129,6 +130,15 @@ def test_a_stopped_stream_neither_loses_nor_doubles_input(name, lake, odd, tmp_p
     assert_matches_sql(result, definition("streaming", name), odd.folder)
 
 
+@pytest.mark.parametrize("name", ["stream_hourly_consent_monitor", "stream_device_sessions"])
+def test_a_batch_with_too_many_dates_to_list_revises_all(name, lake, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "MAX_LISTED", 1)
+    case = CASES[name]
+    deliver_in_two_halves(lake, tmp_path, lambda export: case.run(lake, export, odd))
+    result = lake.read(case.table).drop(*lake.layout(case.table).partition_by)
+    assert_matches_sql(result, definition("streaming", name), odd.folder)
+
+
 def test_ingest_accounts_for_every_line_once(lake, odd, tmp_path):
     def run(export):
         ingest.ingest_lines(lake, {source: export.lines_stream(source) for source in SOURCES})
