@@ -14,7 +14,7 @@ import json
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -50,6 +50,9 @@ _NEWER_NUMBERS = """
 # Longer words stay out of the word table, which bounds its bytes as well as its rows.
 _MAX_TABLE_WORD_BYTES = 32
 
+# The fold passes over a word once per merge, so longer words are cut into parts first.
+_MAX_UNCUT_BYTES = 64
+
 _BLOCK_BYTES = 4 << 20
 _STEPS_PER_RUN = 256
 _IDS = pa.list_(pa.int32())
@@ -100,16 +103,18 @@ class BytePairs:
         return map_batches(folded, _string_together, "doc_id long, ids array<int>")
 
     def encode_text(self, text: Column) -> Column:
-        """The ids of a text, by built-in functions alone. It folds every word where it stands."""
+        """The ids of a text, by built-in functions alone. It folds every word where it stands.
+
+        Repartition rows from ``createDataFrame`` first. Spark evaluates expressions on those before
+        it folds constants, and would parse the rank map again for every lookup.
+        """
         words = F.regexp_extract_all(text, F.lit(SPLIT_PATTERN), 0)
         return F.flatten(F.transform(words, self.encode_word))
 
     def encode_word(self, word: Column) -> Column:
         """The ids of one word, given as text or as bytes."""
-        byte_ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
-        characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-        single_bytes = F.transform(characters, lambda character: byte_ids[F.ascii(character)])
-        return let(single_bytes, lambda ids: _fold_merges(ids, self._rank_map))
+        parts = let(word.cast("binary"), self._independent_parts)
+        return F.flatten(F.transform(parts, self._encode_part))
 
     def decode(self, ids: Column) -> Column:
         """The bytes of an array of ids. An id outside the vocabulary gives those of U+FFFD."""
@@ -121,6 +126,32 @@ class BytePairs:
         joined = F.array_join(F.transform(ids, lambda token: F.get(pieces, token)), "", "�")
         return joined.cast("binary")
 
+    def _independent_parts(self, word: Column) -> Column:
+        """Cut a long word between bytes that no token has side by side, as no merge joins them."""
+        followers = [set() for _ in range(256)]
+        for left, right in chain.from_iterable(map(pairwise, self.ranks)):
+            followers[left].add(right)
+        joinable = _literal(list(map(sorted, followers)), "array<array<int>>")
+
+        def byte(place: Column) -> Column:
+            return F.ascii(F.decode(F.substring(word, place, 1), "ISO-8859-1"))
+
+        def opens_part(place: Column) -> Column:
+            return (place == 1) | ~F.array_contains(joinable[byte(place - 1)], byte(place))
+
+        def cut(starts: Column) -> Column:
+            ends = F.array_append(F.slice(starts, 2, F.size(starts)), F.length(word) + 1)
+            return F.zip_with(starts, ends, lambda start, end: word.substr(start, end - start))
+
+        starts = F.filter(F.sequence(F.lit(1), F.length(word)), opens_part)
+        return F.when(F.length(word) > _MAX_UNCUT_BYTES, let(starts, cut)).otherwise(F.array(word))
+
+    def _encode_part(self, part: Column) -> Column:
+        byte_ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
+        characters = F.split(F.decode(part, "ISO-8859-1"), "")
+        single_bytes = F.transform(characters, lambda character: byte_ids[F.ascii(character)])
+        return let(single_bytes, lambda ids: _fold_merges(ids, self._rank_map))
+
     @cached_property
     def _rank_map(self) -> "_RankMap":
         return _RankMap(self.ranks)

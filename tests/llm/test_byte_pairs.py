@@ -1,4 +1,5 @@
 import random
+import string
 import sys
 
 import pyarrow as pa
@@ -20,16 +21,20 @@ def vocabulary() -> BytePairs:
     return BytePairs.load(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
 
-def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
+@pytest.fixture(scope="module")
+def encoding(vocabulary) -> tiktoken.Encoding:
+    return tiktoken.Encoding(
+        "test", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
+
+
+def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, encoding):
     chance = random.Random(0)
     signs = [*"aab10..!'\n\t 　\x85\x1cé日😀", " ", " ", "'s", "'ll", "<|endoftext|>"]
     others = [chr(code) for code in range(sys.maxunicode // 5) if not 0xD800 <= code < 0xE000]
     rows = [(n, "".join(chance.choices(signs, k=n))) for n in range(200)] + ODD_ROWS
     rows += [(200 + n, "'s ".join(chance.choices(others, k=200))) for n in range(50)]
     rows += [(300, prose(1, 800).replace(" ", "")), (301, " " * 5001 + "a" + "." * 999)]
-    encoding = tiktoken.Encoding(
-        "test", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
-    )
     expected = [(id, encoding.encode_ordinary(t or ""), (t or "").encode()) for id, t in rows]
     # The table is so small that both its words and the others are many.
     encoded = vocabulary.encode(documents(spark, rows), table_words=5000)
@@ -38,6 +43,15 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
     assert "Exchange" not in plan and "from_json" not in plan
 
 
+def test_endless_words_are_folded_in_parts_with_the_same_ids(spark, vocabulary, encoding):
+    chance = random.Random(1)
+    alphabets = {string.ascii_lowercase: 100_000, "日本語の文章はとても長い": 10_000, "=-#*": 500}
+    words = ["".join(chance.choices(signs, k=length)) for signs, length in alphabets.items()]
+    rows = list(enumerate(words + [words[0][:length] for length in range(60, 70)]))
+    encoded = vocabulary.encode(documents(spark, rows))
+    assert_same_rows(encoded, [(id, encoding.encode_ordinary(text)) for id, text in rows])
+
+
 def test_every_token_is_reached_from_its_bytes(spark, vocabulary):
     tokens = spark.createDataFrame(pa.table({"token": list(vocabulary.ranks)}))
     folded = tokens.repartition(4).withColumn("ids", vocabulary.encode_word(F.col("token")))
