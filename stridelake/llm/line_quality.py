@@ -26,6 +26,7 @@ _FEATURES = {
     "constant": -2.0,
     "shortness": 3.0,
     "symbol_share": 20.0,
+    "separator_share": 8.0,
     "capital_share": 5.0,
     "digit_share": 4.0,
     "stutter_share": 8.0,
@@ -164,6 +165,7 @@ def _measure(batch: pa.RecordBatch) -> Columns:
     n_words = np.diff(word_bounds)
     chars = _sums(words.ends - words.starts, word_bounds) - lines.count(_CONTINUATIONS)
     repeats = _in_repeated_triple(words)
+    separators = words.count(_SYMBOLS) == words.ends - words.starts
     stutters = words.hashes == np.roll(words.hashes, 1)
     stutters[word_bounds[:-1]] = False
     seen_above = pd.Index(_per_text(lines.hashes, lines.owners)).duplicated()
@@ -172,6 +174,7 @@ def _measure(batch: pa.RecordBatch) -> Columns:
         "constant": np.ones(len(lines)),
         "shortness": 1 / np.sqrt(n_words),
         "symbol_share": lines.count(_SYMBOLS) / chars,
+        "separator_share": _sums(separators, word_bounds) / n_words,
         "capital_share": lines.count(_CAPITALS) / chars,
         "digit_share": lines.count(_DIGITS) / chars,
         "stutter_share": _sums(stutters, word_bounds) / n_words,

@@ -104,6 +104,13 @@ def test_sound_lines_in_poor_documents_do_not_condemn_a_line_between_templates(s
     assert [row.boilerplate for row in verdicts.collect()] == [[True, False, True]] * 10
 
 
+def test_a_menu_is_boilerplate_however_long_its_words_are(spark):
+    words = [f"{word:x<30}" for word in prose(1, 60).split()]
+    docs = documents(spark, [(1, " | ".join(words) + "."), (2, " ".join(words) + ".")])
+    verdicts = judge_lines(measure_lines(docs), UNTRAINED)
+    assert_same_rows(verdicts.select("doc_id", "boilerplate"), [(1, [True]), (2, [False])])
+
+
 def test_empty_tables(spark):
     measured = measure_lines(documents(spark, []))
     assert fit_line_model(measured, frame(spark, [], LABELS)) is UNTRAINED
