@@ -69,17 +69,21 @@ _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
 def find_secrets(
-    text: Column, classes: Sequence[CharacterClass] = CLASSES, allowed: Sequence[str] = ALLOWED
+    text: Column,
+    classes: Sequence[CharacterClass] = CLASSES,
+    allowed: Sequence[str] = ALLOWED,
+    with_lead: bool = False,
 ) -> Column:
     """The spans (start, rank, end, kind) of a text, by start and then by the ``rank`` of the kind.
 
     Matches of one kind are leftmost and never overlap; those of different kinds may. A candidate
     needs a digit before a letter, which words and numbers lack, and must match no pattern that is
-    ``allowed``. The ``SHAPES`` are reported in any case.
+    ``allowed``. The ``SHAPES`` are reported in any case: by their value alone, or ``with_lead`` by
+    their whole match, which also covers a lead such as ``token=``.
     """
 
     def spans_in(text: Column) -> Column:
-        found = [_shape_spans(text, shape, rank) for rank, shape in enumerate(SHAPES)]
+        found = [_shape_spans(text, shape, rank, with_lead) for rank, shape in enumerate(SHAPES)]
         for rank, characters in enumerate(classes, len(SHAPES)):
             found.append(_random_spans(text, characters, rank, allowed))
         return F.sort_array(F.concat(*found))
@@ -88,10 +92,13 @@ def find_secrets(
 
 
 def scan_secrets(
-    docs: DataFrame, classes: Sequence[CharacterClass] = CLASSES, allowed: Sequence[str] = ALLOWED
+    docs: DataFrame,
+    classes: Sequence[CharacterClass] = CLASSES,
+    allowed: Sequence[str] = ALLOWED,
+    with_lead: bool = False,
 ) -> DataFrame:
     """For every row its doc_id and the ``spans`` of ``find_secrets``."""
-    spans = find_secrets(whole_text(), classes, allowed)
+    spans = find_secrets(whole_text(), classes, allowed, with_lead)
     return docs.select(F.col("doc_id").cast("long"), spans.alias("spans"))
 
 
@@ -151,12 +158,12 @@ def peak_entropy(candidate: Column, window: int) -> Column:
     return F.when(F.length(candidate) >= window, let(codes, slide))
 
 
-def _shape_spans(text: Column, shape: Shape, rank: int) -> Column:
+def _shape_spans(text: Column, shape: Shape, rank: int, with_lead: bool) -> Column:
     pattern = f"{shape.lead}({shape.value})"
 
     def secret_length(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, pattern, 1))
-        return F.when(length >= shape.min_length, length)
+        return F.when(length >= shape.min_length, F.length(match) if with_lead else length)
 
     return _spans(text, pattern, secret_length, shape.kind, rank)
 

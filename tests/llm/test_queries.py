@@ -64,12 +64,19 @@ def test_every_text_survives_the_round_trip(spark, sample):
 def test_secret_findings_are_listed_by_place_and_kind(spark, tmp_path):
     # The token is made up for the test.
     folder = folder_without_labels(tmp_path, [(1, "é token=" + "c0ffee" * 4), (2, None)])
-    listed = "assign:8:32,hex:8:32"
+    listed = "assign:2:32,hex:8:32"
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (listed, "")]
     expected = [(1, 1, 0, 1, digests[0], listed), (2, 0, 0, 0, digests[1], "")]
     assert_same_rows(queries.secret_findings(spark, folder), expected)
 
 
+def test_an_assignment_is_listed_whole_but_judged_by_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    folder = folder_without_labels(tmp_path, [(1, "😀 password=12345 'API_KEY' : 'abcdef'")])
+    digest = hashlib.sha256(b"assign:18:36").hexdigest()
+    assert_same_rows(queries.secret_findings(spark, folder), [(1, 1, 0, 0, digest, "assign:18:36")])
+
+
 def test_nearest_embeddings_equal_their_definition(spark, tables):
     connection = duckdb.connect()
     connection.read_parquet(f"{tables}/embeddings.parquet").create_view("embeddings")
