@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.operators.partitions import distinct_values
+from stridelake.operators.skew import estimated_bytes
 from stridelake.sources.location import Location
 from stridelake.sources.scratch import shared_folder
 
@@ -18,6 +19,16 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 _FORMAT_OPTIONS = {"json": {}, "parquet": {"compression": "snappy"}, "text": TEXT_OPTIONS}
 
+# Up to this estimated size, JSON lines stay plain, so that any editor opens them.
+_PLAIN_BYTES = 8 * 1024**2
+
+# A gzip file cannot be split among tasks, so each is kept small.
+_GZIP_OPTIONS = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": "250000",
+}
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -44,12 +55,17 @@ class Table:
     partition_by: tuple[str, ...] = ()
     stream: str | None = None
 
+    def write_options(self, rows: DataFrame) -> dict[str, str]:
+        """How to write rows. Every JSON line repeats its keys, so large writes are gzipped."""
+        is_bulky = self.format == "json" and estimated_bytes(rows) > _PLAIN_BYTES
+        return _FORMAT_OPTIONS[self.format] | (_GZIP_OPTIONS if is_bulky else {})
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that gives rows this table's format and partitions."""
         if self.partition_by:
             # Few files for a small partition, and many tasks for one that holds much of the data.
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.format(self.format).options(**_FORMAT_OPTIONS[self.format])
+        writer = rows.write.format(self.format).options(**self.write_options(rows))
         return writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
 
 
@@ -201,7 +217,8 @@ class Lake:
         name, slotted = self.qualified(passing.name), rows.withColumn("_slot", F.lit(0))
         self._drop(passing.name)
         passing.writer(slotted.limit(0)).mode("overwrite").save(self.output_folder(passing))
-        self._create_entry(passing, schema_of(slotted), partitionOverwriteMode="dynamic")
+        options = table.write_options(rows)
+        self._create_entry(passing, schema_of(slotted), partitionOverwriteMode="dynamic", **options)
         try:
             self.spark.sql(f"ALTER TABLE {name} ADD PARTITION (_slot=0) LOCATION {_quoted(folder)}")
             outgoing.write_text("")

@@ -113,6 +113,20 @@ def most_rows_made(rows: DataFrame) -> int:
     return max(outputs(rows._jdf.queryExecution().executedPlan()))
 
 
+def bytes_shuffled(rows: DataFrame) -> int:
+    """Run a query without adaptive execution, and sum up what its shuffles write."""
+
+    def written(step) -> Iterator[int]:
+        if step.nodeName() == "Exchange":
+            yield step.metrics().apply("shuffleBytesWritten").value()
+        for place in range(step.children().size()):
+            yield from written(step.children().apply(place))
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    return sum(written(rows._jdf.queryExecution().executedPlan()))
+
+
 def _roughly(value: object) -> object:
     if isinstance(value, float):
         return pytest.approx(value, rel=1e-9, abs=1e-9, nan_ok=True)
