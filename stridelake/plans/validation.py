@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.consent import consent_gap_counts, has_consent
 from stridelake.functions.keys import fold
+from stridelake.functions.times import HOUR_MS, slot
 from stridelake.operators.bags import count_differences, stack, union_all
+from stridelake.operators.stretches import by_stretch
 from stridelake.plans.zones import ZONE_TABLES, derive_zones, read_input, stored_duplicates
 from stridelake.sources.lake import Lake, schema_of
 from stridelake.sources.location import Location
@@ -103,7 +105,9 @@ def reconcile_zones(lake: Lake) -> DataFrame:
 
 def count_row_keys(aligned: DataFrame) -> DataFrame:
     """One row: how many training rows, keys of person, time and device, and repeated keys."""
-    per_key = aligned.groupBy("user_email", "timestamp_ms", "serialnumber").count()
+    hour = slot("timestamp_ms", HOUR_MS).alias("_hour")
+    keys = aligned.select("user_email", "timestamp_ms", "serialnumber", hour)
+    per_key = by_stretch(keys, ["serialnumber", "_hour"], lambda k: k.groupBy(*k.columns).count())
     return per_key.agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("row_keys"),

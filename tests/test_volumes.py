@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stridelake.operators import alignment
-from stridelake.plans import zones
+from stridelake.operators import alignment, stretches
+from stridelake.plans import validation, zones
 from stridelake.sources import lake as lake_module
 from tests.support import NO_BROADCAST, assert_same_rows, bytes_shuffled, files_in, settings
 
@@ -50,3 +50,30 @@ def test_consecutive_readings_share_their_keys_in_the_training_join(readings):
     pairs = alignment.at_same_instant(phone, device).select(*readings.columns)
     assert bytes_shuffled(pairs) < 80 * SIZE
     assert_same_rows(pairs, readings)
+
+
+@pytest.mark.parametrize("setting", ["distinct_inputs", "one_row_per_key"])
+def test_duplicate_control_adds_little_to_the_shuffles(readings, setting):
+    owners = readings.selectExpr("user_email AS email", "serialnumber").distinct()
+    aligned = zones.DUPLICATE_SETTINGS[setting](readings, readings, owners)
+    uncontrolled = alignment.align_readings(readings, readings, owners)
+    assert bytes_shuffled(aligned) < bytes_shuffled(uncontrolled) + 30 * SIZE
+    assert_same_rows(aligned, readings)
+
+
+def test_row_keys_are_counted_without_scattering_them(readings):
+    counts = validation.count_row_keys(readings.union(readings.where("timestamp_ms < 4000")))
+    assert bytes_shuffled(counts) < 30 * SIZE
+    assert counts.collect() == [(SIZE + 10, SIZE, 10)]
+
+
+def test_a_flooded_stretch_is_folded_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(stretches, "_READINGS_PER_TASK", 50_000)
+    rows = spark.range(400_000, numPartitions=2).selectExpr("IF(id < 50, id, NULL) AS key", "id")
+
+    def sums(part):
+        return part.groupBy("key").sum("id")
+
+    grouped = stretches.by_stretch(rows, ["key"], sums)
+    assert bytes_shuffled(grouped) < 10_000
+    assert_same_rows(grouped, sums(rows))
