@@ -21,6 +21,13 @@ log = logging.getLogger(__name__)
 
 MUST_BE_ZERO = ("trusted_missing_share_with_research", "curated_without_accel", "orphan_step_rows")
 
+# Whose reading a row is, and when it was taken. A delivery changes few of anyone's hours.
+_SENDER_AND_TIME = {
+    "accelerometer_trusted": ("user_email", "timestamp_ms"),
+    "step_trainer_trusted": ("serialnumber", "sensorreadingtime"),
+    "machine_learning_curated": ("user_email", "timestamp_ms"),
+}
+
 
 class InvalidZones(RuntimeError):
     """The stored zones break a rule that every correct build keeps."""
@@ -91,13 +98,15 @@ def reconcile_zones(lake: Lake) -> DataFrame:
     """Per zone table, the rows that a rebuild from the landing data would add and remove.
 
     This shows how far each table lags behind a delivery, and whether merges and streams have left
-    exactly what a full refresh would.
+    exactly what a full refresh would. Readings are compared one by one only in those hours of a
+    person or device whose checksums differ.
     """
     landing = {source.landing_table: read_input(lake, source.landing_table) for source in SOURCES}
     rebuilt = derive_zones(landing, stored_duplicates(lake))
+    parts = {name: (key, slot(time, HOUR_MS)) for name, (key, time) in _SENDER_AND_TIME.items()}
     differences = {
-        table.name: count_differences(lake.read(table.name), rebuilt[table.name])
-        for table in ZONE_TABLES
+        name: count_differences(lake.read(name), rebuilt[name], *parts.get(name, ()))
+        for name in (table.name for table in ZONE_TABLES)
     }
     up_to_date = F.col("missing_rows") + F.col("surplus_rows") == 0
     return stack("table_name", differences).withColumn("up_to_date", up_to_date)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stridelake.operators import alignment, stretches
+from stridelake.operators import alignment, bags, stretches
 from stridelake.plans import validation, zones
 from stridelake.sources import lake as lake_module
 from tests.support import NO_BROADCAST, assert_same_rows, bytes_shuffled, files_in, settings
@@ -77,3 +77,13 @@ def test_a_flooded_stretch_is_folded_before_the_shuffle(spark, monkeypatch):
     grouped = stretches.by_stretch(rows, ["key"], sums)
     assert bytes_shuffled(grouped) < 10_000
     assert_same_rows(grouped, sums(rows))
+
+
+def test_only_the_parts_that_differ_are_compared_row_by_row(readings):
+    altered = readings.withColumn("x", F.expr("IF(timestamp_ms = 400, NULL, x)"))
+    doubled = readings.where("timestamp_ms = 80000")
+    actual = altered.where("timestamp_ms != 80400").union(doubled).union(doubled)
+    differences = bags.count_differences(actual, readings, "user_email")
+    with settings(readings.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert bytes_shuffled(differences) < 2 * SIZE
+    assert differences.collect() == [(2, 3)]
