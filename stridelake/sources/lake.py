@@ -57,7 +57,7 @@ class Table:
 
     def write_options(self, rows: DataFrame) -> dict[str, str]:
         """How to write rows. Every JSON line repeats its keys, so large writes are gzipped."""
-        is_bulky = self.format == "json" and estimated_bytes(rows) > _PLAIN_BYTES
+        is_bulky = self.format in ("json", "text") and estimated_bytes(rows) > _PLAIN_BYTES
         return _FORMAT_OPTIONS[self.format] | (_GZIP_OPTIONS if is_bulky else {})
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridelake.operators import alignment, bags, stretches
-from stridelake.plans import validation, zones
+from stridelake.plans import build, merge, validation, zones
 from stridelake.sources import lake as lake_module
+from stridelake.sources.landing import register_landing
+from stridelake.sources.schemas import SOURCES
 from tests.support import NO_BROADCAST, assert_same_rows, bytes_shuffled, files_in, settings
 
 SIZE = 20_000
@@ -87,3 +89,20 @@ def test_only_the_parts_that_differ_are_compared_row_by_row(readings):
     with settings(readings.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         assert bytes_shuffled(differences) < 2 * SIZE
     assert differences.collect() == [(2, 3)]
+
+
+@pytest.fixture
+def compressed(lake, odd, every_write_is_large):
+    for source in SOURCES:
+        register_landing(lake, source, loaded=odd)
+    build.build_zones(lake)
+    return lake
+
+
+def test_a_large_delivery_lands_compressed_and_unchanged(compressed, odd):
+    merge.refresh_after_delivery(compressed, odd.lines_by_source())
+    for source in SOURCES:
+        for zone in ("landing", "trusted"):
+            assert suffixes(compressed, f"{source.name}/{zone}") == {".gz"}
+        expected = odd.landing(source).union(odd.delivered(source))
+        assert_same_rows(compressed.read(source.landing_table), expected)
