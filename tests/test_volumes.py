@@ -106,3 +106,13 @@ def test_a_large_delivery_lands_compressed_and_unchanged(compressed, odd):
             assert suffixes(compressed, f"{source.name}/{zone}") == {".gz"}
         expected = odd.landing(source).union(odd.delivered(source))
         assert_same_rows(compressed.read(source.landing_table), expected)
+
+
+def test_lags_are_counted_where_their_device_is_and_across_blocks(readings):
+    phone = readings.selectExpr("serialnumber", "timestamp_ms - 4000000 AS timestamp_ms")
+    device = phone.selectExpr("serialnumber", "timestamp_ms + hash(*) % 200 AS sensorreadingtime")
+    lags = alignment.count_lags(phone, device, 1_000)
+    assert bytes_shuffled(lags) < 30 * SIZE
+    lag = F.expr("sensorreadingtime - timestamp_ms")
+    pairs = phone.join(device, "serialnumber").where(F.abs(lag) <= 1_000)
+    assert_same_rows(lags.dropna(), pairs.groupBy("serialnumber", lag).count())
