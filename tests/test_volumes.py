@@ -1,10 +1,13 @@
 """Large tables take few bytes per row, on disk and in shuffles. All readings are made up."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
 from stridelake.operators import alignment, bags, stretches
-from stridelake.plans import build, merge, validation, zones
+from stridelake.operators.versions import withdrawn_people
+from stridelake.plans import build, merge, validation, withdrawal, zones
 from stridelake.sources import lake as lake_module
 from stridelake.sources.landing import register_landing
 from stridelake.sources.schemas import SOURCES
@@ -116,3 +119,17 @@ def test_lags_are_counted_where_their_device_is_and_across_blocks(readings):
     lag = F.expr("sensorreadingtime - timestamp_ms")
     pairs = phone.join(device, "serialnumber").where(F.abs(lag) <= 1_000)
     assert_same_rows(lags.dropna(), pairs.groupBy("serialnumber", lag).count())
+
+
+def test_a_purge_leaves_no_trace_in_compressed_files(compressed, odd):
+    people = [email for (email,) in withdrawn_people(odd.customers).collect() if email]
+
+    def traces():
+        files = [file for file in files_in(compressed, ".") if file.suffix == ".gz"]
+        text = b"".join(gzip.decompress(file.read_bytes()) for file in files).decode().lower()
+        return [email for email in people if f'email":"{email}"' in text]
+
+    assert traces()
+    withdrawal.purge_withdrawn(compressed)
+    assert suffixes(compressed, "accelerometer/trusted") == {".gz"}
+    assert not traces()
