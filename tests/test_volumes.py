@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stridelake.operators import alignment, bags, stretches
 from stridelake.operators.versions import withdrawn_people
 from stridelake.plans import build, merge, validation, withdrawal, zones
+from stridelake.reports.activity import stuck_runs
 from stridelake.sources import lake as lake_module
 from stridelake.sources.landing import register_landing
 from stridelake.sources.schemas import SOURCES
@@ -133,3 +134,12 @@ def test_a_purge_leaves_no_trace_in_compressed_files(compressed, odd):
     withdrawal.purge_withdrawn(compressed)
     assert suffixes(compressed, "accelerometer/trusted") == {".gz"}
     assert not traces()
+
+
+def test_more_device_readings_make_more_tasks_and_are_shuffled_once(readings, monkeypatch):
+    runs = stuck_runs(readings)
+    assert bytes_shuffled(runs) < 30 * SIZE
+    assert [run.instants for run in runs.collect()] == [20] * (SIZE // 20)
+    monkeypatch.setattr(stretches, "_READINGS_PER_TASK", 400)
+    per_task = alignment.device_instants(readings).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 3 * 400
