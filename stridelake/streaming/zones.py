@@ -7,7 +7,7 @@ that arrive before their owner consents are dropped; ``backfill_late_consent`` r
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.times import SECOND_MS, slot, utc_date
+from stridelake.functions.times import HOUR_MS, SECOND_MS, slot, utc_date
 from stridelake.operators.alignment import (
     ALIGNED_SCHEMA,
     timed_device_readings,
@@ -17,6 +17,7 @@ from stridelake.operators.bags import new_distinct_rows, union_all
 from stridelake.operators.matching import distinct_keys, keep_sharing
 from stridelake.operators.partitions import Touched
 from stridelake.operators.skew import lookup_join
+from stridelake.operators.stretches import by_stretch
 from stridelake.plans import zones
 from stridelake.sources.lake import Lake, Table
 from stridelake.sources.schemas import ACCELEROMETER, CUSTOMER, SENSORS, STEP_TRAINER, Source
@@ -77,9 +78,9 @@ def follow_training_rows(
         return zones.training_rows(device, phone, customers)
 
     def handle(batch: Batch) -> None:
-        arrived = _of_consenting(batch.rows, customers).groupBy(*batch.rows.columns)
+        arrived = _count_copies(_of_consenting(batch.rows, customers))
         number = F.lit(batch.number).cast("long").alias("batch_no")
-        new = materialize(arrived.agg(F.count("*").alias("copies"), number))
+        new = materialize(arrived.select("*", number))
         completed = pairs(new, new)
         if batch.number:
             stored = batch.stored(SEEN_READINGS, Touched.by(new, F.col("reading_date")))
@@ -108,6 +109,16 @@ def _of_consenting(readings: DataFrame, customers: DataFrame) -> DataFrame:
     return kept.drop("sender")
 
 
+def _count_copies(readings: DataFrame) -> DataFrame:
+    """The distinct readings with their ``copies``. A sender's hour stays together, to compress."""
+
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    hourly = readings.withColumn("_hour", F.coalesce(*(slot(s.time, HOUR_MS) for s in SENSORS)))
+    return by_stretch(hourly, [*(s.key for s in SENSORS), "_hour"], count).drop("_hour")
+
+
 def _of(sensor: Source, readings: DataFrame) -> DataFrame:
     own = readings.where(F.col(sensor.key).isNotNull())
     copies = own.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))

@@ -12,6 +12,7 @@ from stridelake.reports.activity import stuck_runs
 from stridelake.sources import lake as lake_module
 from stridelake.sources.landing import register_landing
 from stridelake.sources.schemas import SOURCES
+from stridelake.streaming.zones import _count_copies
 from tests.support import NO_BROADCAST, assert_same_rows, bytes_shuffled, files_in, settings
 
 SIZE = 20_000
@@ -143,3 +144,9 @@ def test_more_device_readings_make_more_tasks_and_are_shuffled_once(readings, mo
     monkeypatch.setattr(stretches, "_READINGS_PER_TASK", 400)
     per_task = alignment.device_instants(readings).groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < 3 * 400
+
+
+def test_a_stream_counts_copies_without_scattering_its_readings(readings):
+    counted = _count_copies(readings.union(readings.where("timestamp_ms = 0")))
+    assert bytes_shuffled(counted) < 50 * SIZE
+    assert_same_rows(counted, readings.selectExpr("*", "IF(timestamp_ms = 0, 2, 1)"))
