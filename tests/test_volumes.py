@@ -150,3 +150,15 @@ def test_a_stream_counts_copies_without_scattering_its_readings(readings):
     counted = _count_copies(readings.union(readings.where("timestamp_ms = 0")))
     assert bytes_shuffled(counted) < 50 * SIZE
     assert_same_rows(counted, readings.selectExpr("*", "IF(timestamp_ms = 0, 2, 1)"))
+
+
+def test_a_resumed_build_replaces_a_compressed_file_that_was_cut_off(compressed):
+    table = zones.STEP_TRAINER_TRUSTED
+    expected = compressed.read(table.name).collect()
+    assert suffixes(compressed, table.folder) == {".gz"}
+    # A stop within the fourth job, made up for the test.
+    for finished in zones.ZONE_TABLES[:3]:
+        ((compressed.root / "_builds").numbered(2).numbered(1) / finished.name).write_text("")
+    (compressed.root / table.folder / "cut-off.json.gz").write_bytes(gzip.compress(b"{}\n")[:12])
+    assert list(build.resume_zones(compressed).values()) == [1, 1, 1, 2, 2]
+    assert_same_rows(compressed.read(table.name), expected)
