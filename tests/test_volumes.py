@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators import alignment, bags, stretches
 from stridelake.operators.versions import withdrawn_people
-from stridelake.plans import build, merge, validation, withdrawal, zones
+from stridelake.plans import build, merge, release, validation, withdrawal, zones
 from stridelake.reports.activity import stuck_runs
 from stridelake.sources import lake as lake_module
 from stridelake.sources.landing import register_landing
@@ -162,3 +162,10 @@ def test_a_resumed_build_replaces_a_compressed_file_that_was_cut_off(compressed)
     (compressed.root / table.folder / "cut-off.json.gz").write_bytes(gzip.compress(b"{}\n")[:12])
     assert list(build.resume_zones(compressed).values()) == [1, 1, 1, 2, 2]
     assert_same_rows(compressed.read(table.name), expected)
+
+
+def test_a_release_from_compressed_zones_has_every_training_row(compressed, odd):
+    assert suffixes(compressed, "accelerometer/trusted") == {".gz"}
+    # The key is made up for the test.
+    expected = release.pseudonymize(zones.training_rows(*odd.readings_and_customers()), "key")
+    assert_same_rows(release.publish_release(compressed, "key"), expected)
