@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.models import holdout
+from stridelake.operators.matching import keep_matching
 from stridelake.plans.zones import (
     ACCELEROMETER_TRUSTED,
     CUSTOMER_CURATED,
@@ -94,7 +95,9 @@ def stream_delivery_step_scores(spark: SparkSession, data_dir: str) -> DataFrame
     phone_stream = read_records(export.lines_stream(ACCELEROMETER), ACCELEROMETER)
     scores.score_steps(lake, phone_stream, export.customers)
     scored = _content(lake, scores.STEP_SCORES)
-    tests = holdout.examples(export.delivered(STEP_TRAINER), scored, export.customers)
+    # Few of all customers are in one delivery, and only their devices need to be looked up.
+    senders = materialize(keep_matching(export.customers, "email", scored, "user_email"))
+    tests = holdout.examples(export.delivered(STEP_TRAINER), scored, senders)
     log.info("%s test examples, Brier score %s", *holdout.step_brier_score(lake, tests).first())
     return scored
 

@@ -5,6 +5,7 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from stridelake.models import holdout
 from stridelake.operators import alignment, bags, stretches
 from stridelake.operators.versions import withdrawn_people
 from stridelake.plans import build, merge, release, validation, withdrawal, zones
@@ -12,8 +13,16 @@ from stridelake.reports.activity import stuck_runs
 from stridelake.sources import lake as lake_module
 from stridelake.sources.landing import register_landing
 from stridelake.sources.schemas import SOURCES
+from stridelake.streaming.queries import stream_delivery_step_scores
 from stridelake.streaming.zones import _count_copies
-from tests.support import NO_BROADCAST, assert_same_rows, bytes_shuffled, files_in, settings
+from tests.support import (
+    NO_BROADCAST,
+    add_to_export,
+    assert_same_rows,
+    bytes_shuffled,
+    files_in,
+    settings,
+)
 
 SIZE = 20_000
 
@@ -169,3 +178,23 @@ def test_a_release_from_compressed_zones_has_every_training_row(compressed, odd)
     # The key is made up for the test.
     expected = release.pseudonymize(zones.training_rows(*odd.readings_and_customers()), "key")
     assert_same_rows(release.publish_release(compressed, "key"), expected)
+
+
+def test_scores_are_checked_with_the_customers_of_the_delivery_only(spark, tmp_path, monkeypatch):
+    tables = {
+        "customer_landing": [(None, n, None, None, n, None, None, 1, None, None) for n in "abc"],
+        "accelerometer_lines": [("f", 1, 0, '{"user":"A","timestamp":5,"x":0,"y":0,"z":9}')],
+        "step_trainer_lines": [
+            ("f", 1, 0, '{"serialNumber":"a","sensorReadingTime":5,"distanceFromObject":200}')
+        ],
+    }
+    examples, sizes = holdout.examples, []
+
+    def counted(device, phone, customers):
+        found = examples(device, phone, customers)
+        sizes.append((customers.count(), found.count()))
+        return found
+
+    monkeypatch.setattr(holdout, "examples", counted)
+    assert stream_delivery_step_scores(spark, add_to_export(tmp_path, tables)).count() == 1
+    assert sizes[-1] == (1, 1)
